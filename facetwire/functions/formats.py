@@ -40,6 +40,11 @@ def escape_html(text: Column) -> Column:
     return text
 
 
+def escaped(column: str) -> Column:
+    """A column as HTML text, empty where it is null."""
+    return escape_html(or_empty(column))
+
+
 def tsv_line(*columns: str, blanked: str = r"[\t\n\r]") -> Column:
     """Join fields with tabs. Nothing is quoted, so characters matching `blanked` become spaces."""
     fields = (F.coalesce(F.col(column).cast("string"), F.lit(NULL_FIELD)) for column in columns)

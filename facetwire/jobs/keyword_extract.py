@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from facetwire.functions.formats import folder_name, tsv_line
 from facetwire.operators.facets import KEYWORD_FACETS, count_facets
-from facetwire.operators.keywords import WatchList, as_items, parse_matches, per_word, tweet_identities
+from facetwire.operators.keywords import WatchList, as_items, parse_matches, per_word, tweet_identities, word_table
 from facetwire.scratch import materialize
 from facetwire.sinks.text_files import write_facets, write_lines
 from facetwire.sources.lines import bad_lines
@@ -31,9 +31,8 @@ def run_keyword_extract(
     spark: SparkSession, tweet_source: str, news_source: str, target: str, words: Sequence[str]
 ) -> KeywordExtract:
     """Search the gzipped files below two sources, each a folder or a glob."""
-    watch_words = spark.range(1).select(F.explode(F.lit(list(words)).cast("array<string>")).alias("word"))
     tweets = decode_tweets(read_tweet_lines(spark, tweet_source))
-    return write_keyword_extract(tweets, read_news_lines(spark, news_source), watch_words, target)
+    return write_keyword_extract(tweets, read_news_lines(spark, news_source), word_table(spark, words), target)
 
 
 def write_keyword_extract(

@@ -1,179 +1,59 @@
-"""Reports as self-contained HTML pages: a day chart, the panels, pictures and a listing.
-
-Every row is rendered on its own and pages are assembled by grouping. A section longer than
-`ROWS_PER_PAGE` continues on further linked pages, so nothing is left out and no page outgrows a
-task or a browser. All text from the archives is escaped.
-"""
+"""Publishing tweet and news reports as HTML pages. All text from the archives is escaped."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire import folders
-from facetwire.functions.formats import MEDIA_HTML, NEWS_HTML, TWEET_HTML, escape_html, fill, or_empty
+from facetwire.functions.formats import NEWS_HTML, TWEET_HTML, escaped, fill
 from facetwire.jobs.news_report import NewsReports
 from facetwire.jobs.tweet_report import TweetReports
-from facetwire.operators.panels import PICTURES, Panel, news_panels, tweet_panels
+from facetwire.operators.panels import news_panels, tweet_panels
 from facetwire.operators.periods import PERIOD_KEYS, with_names
-from facetwire.operators.ranking import rank_all
 from facetwire.operators.skew import lookup
-from facetwire.scratch import materialize
+from facetwire.sinks.html_pages import LINK, ROWS_PER_PAGE, safe_stem, write_pages
 from facetwire.sources.news_archive import NEWS_FIELDS
 
-ROWS_PER_PAGE = 10_000
-
-STYLE = (
-    "body{font:15px/1.4 sans-serif;max-width:70em;margin:auto;padding:1em;color:#222}"
-    "main{display:grid;grid-template-columns:repeat(auto-fit,minmax(18em,1fr));gap:1em}"
-    "section{border:1px solid #ccd;border-radius:4px;padding:0 1em 1em;overflow-wrap:anywhere}"
-    "section:not(.table){grid-column:1/-1}h2{font-size:1.1em}table{width:100%}td+td{text-align:right}"
-    "svg{width:100%;height:14em}rect{fill:#36a}img{max-width:20em}.pictures p{display:inline}"
-)
-PAGE = (
-    '<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>{title}</title><style>{style}</style></head>\n'
-    "<body><h1>{title}</h1>\n<main>\n{sections}\n</main>\n<nav>{links}</nav></body></html>"
-)
-SECTION = '<section class="{kind}"><h2>{heading}</h2>\n{body}</section>'
-TABLE_ROW = "<tr><td>{item}</td><td>{n}</td></tr>"
-CHART_BAR = '<rect x="{rank}" y="-{n}" width="0.9" height="{n}"><title>{item}: {n}</title></rect>'
-CHART = (
-    '<svg role="img" viewBox="{first_rank} -{peak} {n_rows} {peak}" preserveAspectRatio="none">{rows}</svg>'
-    "<p>{first_item} to {last_item}, at most {peak} a day</p>"
-)
-PAGE_LINK = '<a href="{name}">{label}</a>'
-NEWS_PAGE_NAME = "{file_day}_web_news"
-
+NEWS_PAGE = "{file_day}_web_news"
 
-def _escaped(column: str) -> Column:
-    return escape_html(or_empty(column))
 
-
-def _panel_rows(panels: DataFrame, layout: Sequence[Panel]) -> DataFrame:
-    """Panel rows, each with its section's position and kind and its own `html`, null if empty."""
-    panel = F.col("panel")
-    in_chart, is_picture = panel.isin([p.title for p in layout if p.series]), panel == PICTURES.title
-    html = (
-        F.when(in_chart, fill(CHART_BAR, item=_escaped("item")))
-        .when(is_picture, fill(MEDIA_HTML, url=escape_html(F.col("item"))))
-        .otherwise(fill(TABLE_ROW, item=_escaped("item")))
-    )
-    return panels.select(
-        "stem",
-        "title",
-        F.array_position(F.lit([p.title for p in layout]), panel).alias("position"),
-        panel.alias("heading"),
-        F.when(in_chart, "chart").when(is_picture, "pictures").otherwise("table").alias("kind"),
-        "rank",
-        "item",
-        "n",
-        html.alias("html"),
+def tweet_entries(listing: DataFrame) -> DataFrame:
+    """Add to listed tweets the heading, order and html of their entry on a page."""
+    line = fill(TWEET_HTML, **{field: escaped(field) for field in ("url", "screen_name", "text")})
+    return listing.withColumns(
+        {"heading": F.lit("Tweets"), "order": F.col("id"), "html": fill("<p>{line}</p>", line=line)}
     )
 
 
-def _listing_rows(entries: DataFrame, heading: str, position: int) -> DataFrame:
-    """Listing entries of stem, title, order and html, numbered within their report."""
-    ranked = rank_all(materialize(entries), ["stem"], ["order", "html"])
-    return ranked.withColumns({"position": F.lit(position), "heading": F.lit(heading), "kind": F.lit("listing")})
-
+def news_entries(news: DataFrame) -> DataFrame:
+    """Replace the fields of listed news by the heading, order and html of their entry on a page."""
+    entry = fill(NEWS_HTML, **{field: escaped(field) for field in NEWS_FIELDS})
+    is_web_link = F.col("link").rlike(r"\A\s*https?://")
+    details = F.when(is_web_link, fill(LINK, url=escaped("link"), label=F.lit("details")))
+    html = fill("<article>{entry}</article>", entry=F.concat_ws(" ", entry, details))
+    return news.withColumns({"heading": F.lit("News"), "order": F.col("source"), "html": html}).drop(*NEWS_FIELDS)
 
-def _page_path(page: Column) -> Column:
-    return F.concat_ws(".", "stem", F.when(page > 1, page), F.lit("html"))
 
+def publish_tweet_pages(reports: TweetReports, site: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """Write a page such as `<site>/searches/bikes_2024-03.html` per request, and return the pages.
 
-def _joined_in_order(order: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "\n")
-
-
-def _assemble(rows: DataFrame, rows_per_page: int) -> DataFrame:
-    """One row of stem, page, path, title and html per page."""
-    page, kind = F.col("page"), F.col("kind")
-    paged = rows.withColumn("page", F.ceil(F.col("rank") / rows_per_page).cast("int"))
-    sections = paged.groupBy("stem", "title", "page", "position", "heading", "kind").agg(
-        _joined_in_order("rank", F.col("html")).alias("rows"),
-        F.min("rank").alias("first_rank"),
-        F.count("*").alias("n_rows"),
-        F.max("n").alias("peak"),
-        escape_html(F.min("item")).alias("first_item"),
-        escape_html(F.max("item")).alias("last_item"),
-    )
-    chart = fill(CHART, first_item=or_empty("first_item"), last_item=or_empty("last_item"))
-    body = (
-        F.when(F.col("rows") == "", "<p>Nothing to show.</p>")
-        .when(kind == "chart", chart)
-        .when(kind == "table", fill("<table>{rows}</table>"))
-        .otherwise(F.col("rows"))
+    Where requests would share a name, all but the first get their request_id appended.
+    """
+    stem = safe_stem(F.substring_index("report", "/", 1), F.regexp_replace("page_name", r"\.html\z", ""))
+    is_repeat = F.col("request_id") > F.min("request_id").over(Window.partitionBy(F.lower(stem)))
+    named = with_names(reports.requests).withColumn(
+        "stem", F.concat_ws("~", stem, F.when(is_repeat, F.col("request_id")))
     )
-    pages = materialize(
-        sections.groupBy("stem", "title", "page").agg(
-            _joined_in_order("position", fill(SECTION, body=body)).alias("sections")
-        )
-    )
-
-    def link(label: str, to: Column) -> Column:
-        return fill(PAGE_LINK, name=F.substring_index(_page_path(to), "/", -1), label=F.lit(label))
-
-    continued = pages.select("stem", (page - 1).alias("page"), F.lit(True).alias("continues"))
-    links = F.concat_ws(" ", F.when(page > 1, link("previous", page - 1)), F.when(F.col("continues"), link("next", page + 1)))
-    html = fill(PAGE, title=_escaped("title"), style=F.lit(STYLE), links=links)
-    return pages.join(continued, ["stem", "page"], "left").select(
-        "stem", "page", _page_path(page).alias("path"), "title", html.alias("html")
-    )
-
-
-def _publish(pages: DataFrame, target: str) -> None:
-    """Let Spark write each page beside the site, then move the finished files to their names."""
-    spark = pages.sparkSession
-    incoming = f"{target}/_incoming-{uuid.uuid4().hex}"
-    files = pages.select(F.hex("path").alias("page"), "html")
-    files.write.partitionBy("page").text(incoming, compression="none")
-    for written in folders.matches(spark, f"{folders.escape_glob(incoming)}/page=*/part-*"):
-        path = bytes.fromhex(written.split("/")[-2].removeprefix("page=")).decode()
-        folders.move(spark, written, f"{target}/{path}")
-    file_system, location = folders.resolve(spark, incoming)
-    file_system.delete(location, True)
-
-
-def publish_tweet_pages(reports: TweetReports, target: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Write `<target>/<request_id>/<report>_<period>.html` for every request, and return the pages."""
-    name = F.regexp_replace(F.regexp_replace("page_name", r"\.html\z", ""), r"[^\w-]", "_")
-    named = with_names(reports.requests).withColumn("stem", F.concat_ws("/", "request_id", F.right(name, F.lit(80))))
-    layout = tweet_panels()
     panels = lookup(reports.panels, named.select("request_id", "stem", "title"), ["request_id"])
-
     listed = lookup(reports.listing, named.where("with_tweets").select(*PERIOD_KEYS, "stem", "title"), PERIOD_KEYS)
-    line = fill(TWEET_HTML, **{field: _escaped(field) for field in ("url", "screen_name", "text")})
-    entries = listed.select("stem", "title", F.col("id").alias("order"), fill("<p>{line}</p>", line=line).alias("html"))
+    pages = write_pages(panels, tweet_panels(), tweet_entries(listed), site, rows_per_page)
+    return named.select("request_id", "stem").join(pages, "stem").drop("stem")
 
-    rows = _panel_rows(panels, layout).unionByName(
-        _listing_rows(entries, "Tweets", len(layout) + 1), allowMissingColumns=True
-    )
-    pages = _assemble(rows, rows_per_page)
-    _publish(pages, target)
-    return pages.select(F.substring_index("stem", "/", 1).cast("bigint").alias("request_id"), "*").drop("stem")
-
-
-def publish_news_pages(reports: NewsReports, target: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
-    """Write `<target>/<yyyy-mm-dd>_web_news.html` for every day, and return the pages."""
-    stem = fill(NEWS_PAGE_NAME).alias("stem")
-    layout = news_panels()
-    titles = reports.panels.select("file_day", F.col("title").alias("report_title")).distinct()
 
-    entry = fill(NEWS_HTML, **{field: _escaped(field) for field in NEWS_FIELDS})
-    details = F.when(F.col("link").rlike(r"\A\s*https?://"), fill(PAGE_LINK, name=_escaped("link"), label=F.lit("details")))
-    entries = lookup(reports.listed, titles, ["file_day"]).select(
-        stem,
-        F.col("report_title").alias("title"),
-        F.col("source").alias("order"),
-        fill("<article>{entry}</article>", entry=F.concat_ws(" ", entry, details)).alias("html"),
-    )
-
-    rows = _panel_rows(reports.panels.select("*", stem), layout).unionByName(
-        _listing_rows(entries, "News", len(layout) + 1), allowMissingColumns=True
-    )
-    pages = _assemble(rows, rows_per_page)
-    _publish(pages, target)
-    return pages.select(F.substring_index("stem", "_", 1).cast("date").alias("file_day"), "*").drop("stem")
+def publish_news_pages(reports: NewsReports, site: str, rows_per_page: int = ROWS_PER_PAGE) -> DataFrame:
+    """Write `<site>/<yyyy-mm-dd>_web_news.html` for every day, and return the pages."""
+    panels = reports.panels.withColumn("stem", fill(NEWS_PAGE))
+    named = panels.select("file_day", "stem", "title").distinct()
+    entries = lookup(news_entries(reports.listed), named, ["file_day"])
+    pages = write_pages(panels, news_panels(), entries, site, rows_per_page)
+    return named.drop("title").join(pages, "stem").drop("stem")

@@ -1,4 +1,7 @@
-"""Tweet report panels from facet files that were saved earlier, without the tweets behind them."""
+"""Reports from statistics that were saved earlier as text, without the archives behind them.
+
+A facet that is missing, empty or without a good line gives an empty panel.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwire.analytics.listings import titled
+from facetwire.functions.formats import TWEET_URL, fill
+from facetwire.jobs.pages import news_entries, tweet_entries
 from facetwire.jobs.tweet_report import save_panels
-from facetwire.operators.panels import TOP_TWEET_ITEMS, build_panels, tweet_panels
+from facetwire.operators.panels import TOP_NEWS_ITEMS, TOP_TWEET_ITEMS, Panel, build_panels, news_panels, tweet_panels
 from facetwire.scratch import materialize
-from facetwire.sources.facet_files import parse_facet_lines, read_facet_lines
+from facetwire.sinks.html_pages import write_pages
+from facetwire.sources.facet_files import parse_facet_lines, read_facet_lines, read_fields
+from facetwire.sources.news_archive import NEWS_FIELDS
 
 
 class SavedReport(NamedTuple):
@@ -19,12 +27,42 @@ class SavedReport(NamedTuple):
 
 
 def run_saved_report(spark: SparkSession, source: str, target: str, top: int | None = TOP_TWEET_ITEMS) -> SavedReport:
-    """Write the panels of every report and period below `source` to `<target>/panels`.
-
-    A facet that is missing, empty or without a good line gives an empty panel.
-    """
+    """Write the tweet panels of every report and period below `source` to `<target>/panels`."""
     keys = ["report", "period"]
     lines = materialize(parse_facet_lines(read_facet_lines(spark, source)))
     is_good = F.col("n").isNotNull()
     panels = build_panels(lines.where(is_good), lines.select(*keys).distinct(), tweet_panels(top))
     return SavedReport(save_panels(panels, keys, target), lines.where(~is_good).count())
+
+
+def publish_tweet_stats(
+    spark: SparkSession, title: str, source: str, page: str, top: int | None = TOP_TWEET_ITEMS, with_tweets: bool = False
+) -> DataFrame:
+    """Turn the target of one tweet statistics run into the HTML file `page`."""
+    listing = read_fields(spark, f"{source}/tweets", ["text", "screen_name", "id"]).where(F.lit(with_tweets))
+    entries = tweet_entries(listing.withColumns({"id": F.col("id").try_cast("bigint"), "url": fill(TWEET_URL)}))
+    return _publish(title, f"{source}/facets", tweet_panels(top), entries, page)
+
+
+def publish_news_stats(
+    spark: SparkSession,
+    title: str,
+    source: str,
+    day: str,
+    page: str,
+    top: int | None = TOP_NEWS_ITEMS,
+    with_news: bool = False,
+) -> DataFrame:
+    """Turn one day (yyyy-mm-dd) in the target of the news statistics into the HTML file `page`."""
+    listing = read_fields(spark, f"{source}/news/file_day={day}", NEWS_FIELDS).where(F.lit(with_news))
+    return _publish(title, f"{source}/facets/file_day={day}", news_panels(top), news_entries(titled(listing)), page)
+
+
+def _publish(title: str, facets: str, layout: list[Panel], entries: DataFrame, page: str) -> DataFrame:
+    spark = entries.sparkSession
+    site, _, name = page.rpartition("/")
+    names = {"stem": F.lit(name.removesuffix(".html")), "title": F.lit(title)}
+    counts = parse_facet_lines(read_facet_lines(spark, facets, required=False)).dropna(subset="n")
+    report = spark.range(1).withColumns(names).drop("id")
+    panels = build_panels(materialize(counts.withColumns(names)), report, layout)
+    return write_pages(panels, layout, entries.withColumns(names), site or ".")

@@ -31,8 +31,9 @@ from facetwire.operators.periods import PERIOD_KEYS, hyphenated, listed_periods,
 from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 from facetwire.sinks.partitions import PartitionedTable
+from facetwire.sources.lines import read_lines
 from facetwire.sources.tables import SCHEMAS, TIMELINES
-from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines
+from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines, with_report_and_day
 
 PANEL_FACETS = tuple(facet for facet in TWEET_FACETS if facet is not WORDS)
 PANEL_ORDER = ("panel", "rank")
@@ -102,6 +103,12 @@ def run_tweet_report(
     return write_tweet_reports(read_requested(archive, request), request, target)
 
 
+def run_timeline_reports(spark: SparkSession, archive: str, target: str, year: str = "*", month: str = "*") -> DataFrame:
+    """The reports of every timeline in the raw archive, for one month or by default for all."""
+    lines = read_lines(spark, [f"{archive}/{TIMELINES}*/{year}/{month}"], "*.gz")
+    return write_timeline_reports(materialize(decode_tweets(with_report_and_day(lines, archive))), target)
+
+
 def write_timeline_reports(tweets: DataFrame, target: str) -> DataFrame:
     """Save the uncut monthly panels of every timeline found among the tweets, and return them.
 

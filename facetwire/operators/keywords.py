@@ -6,7 +6,9 @@ literally and raw, markup and links included, so that only matching lines need p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import utc_day
@@ -18,6 +20,7 @@ from facetwire.scratch import materialize
 from facetwire.session import INLINE_VALUES, size_limit
 from facetwire.sources.lines import good_lines
 from facetwire.sources.news_archive import parse_news_lines
+from facetwire.sources.tables import SCHEMAS
 
 # The published values and forms of an item's fields.
 TWEET, RSS = "tweet", "rss"
@@ -30,6 +33,11 @@ TWEET_IDENTITY = ("created_at", "screen_name", "id", "text")
 ANCHOR_LENGTH = 6
 
 
+def word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:
+    """Words as a table of watched words."""
+    return spark.createDataFrame([(word,) for word in words], SCHEMAS["watch_words"])
+
+
 def _mentions(upper_text: Column, word: Column, wildcards: bool) -> Column:
     if not wildcards:
         return F.contains(upper_text, F.upper(word))

@@ -6,12 +6,10 @@ archive's folder names as text, so month "3" selects nothing.
 
 from __future__ import annotations
 
-import calendar
-import datetime
-
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from facetwire.functions.dates import day_period, month_period
 from facetwire.functions.formats import fill
 from facetwire.operators.skew import lookup
 from facetwire.session import INLINE_VALUES, size_limit
@@ -49,25 +47,16 @@ def listed_periods(requests: DataFrame) -> list[Row] | None:
     return periods if len(periods) <= most else None
 
 
-def _days_of(year: str, month: str, day: str) -> list[datetime.date]:
-    try:
-        first = datetime.date(int(year), int(month), 1)
-        if day != WHOLE_MONTH:
-            return [first.replace(day=int(day))]
-    except (ValueError, OverflowError):
-        return []
-    return [first.replace(day=number + 1) for number in range(calendar.monthrange(first.year, first.month)[1])]
-
-
 def _prune(tweets: DataFrame, periods: list[Row]) -> DataFrame:
-    """Filter on literal reports and days, which lets the scan skip all other folders."""
-    reports = sorted({row.report for row in periods})
-    days = sorted({day for row in periods for day in _days_of(row.yyyy, row.mm, row.dd)})
-    files = sorted({f"{row.report}/{day}" for row in periods for day in _days_of(row.yyyy, row.mm, row.dd)})
-    if not days:
-        return tweets.where(F.lit(False))
-    return tweets.where(F.col("report").isin(reports) & F.col("file_day").between(days[0], days[-1])).where(
-        F.concat_ws("/", "report", "file_day").isin(files)
+    """Filter on literal reports and periods, which lets the scan skip all other folders."""
+    months = {f"{row.report}/{row.yyyy}/{row.mm}" for row in periods if row.dd == WHOLE_MONTH}
+    days = {"/".join(row) for row in periods if row.dd != WHOLE_MONTH}
+    calendar = {f"{row.yyyy}/{row.mm}" if row.dd == WHOLE_MONTH else "/".join(row[1:]) for row in periods}
+    month, day = month_period("file_day"), day_period("file_day")
+    return (
+        tweets.where(F.col("report").isin(sorted({row.report for row in periods})))
+        .where(month.isin(sorted(calendar)) | day.isin(sorted(calendar)))
+        .where(F.concat_ws("/", "report", month).isin(sorted(months)) | F.concat_ws("/", "report", day).isin(sorted(days)))
     )
 
 

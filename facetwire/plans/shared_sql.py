@@ -75,14 +75,16 @@ TWEET_PANELS = """(VALUES
 def panels(counts: str, reports: str, keys: str, layout: str, top: str) -> str:
     """`reports` has one row per report, and `top` may use its columns."""
     return f"""(
-        SELECT {keys} panel,
-            row_number() OVER (
-                PARTITION BY {keys} panel
-                ORDER BY if(panel LIKE '% by day', 0, n) DESC, item NULLS LAST, n DESC)::INT AS rank,
-            item, n
-        FROM (SELECT * FROM {reports}, {layout} AS layout(panel, facet))
-        LEFT JOIN {counts} USING ({keys} facet)
-        QUALIFY panel LIKE '% by day' OR coalesce(rank <= if(panel = 'Top Media', 6, {top}), true))"""
+        WITH wanted AS (SELECT * FROM {reports}, {layout} AS layout(panel, facet)),
+        ranked AS (
+            SELECT {keys} panel, item, n,
+                row_number() OVER (
+                    PARTITION BY {keys} panel
+                    ORDER BY if(panel LIKE '% by day', 0, n) DESC, item NULLS LAST, n DESC) AS place
+            FROM wanted JOIN {counts} USING ({keys} facet)
+            QUALIFY panel LIKE '% by day' OR coalesce(place <= if(panel = 'Top Media', 6, {top}), true))
+        SELECT {keys} panel, coalesce(place, 1)::INT AS rank, item, n
+        FROM wanted LEFT JOIN ranked USING ({keys} panel))"""
 
 
 TAGS = f"""(
@@ -110,19 +112,24 @@ IDENTIFIED = " AND ".join(
     f"json_type(doc, '{path}') LIKE '%BIGINT' AND try_cast(doc ->> '{path}' AS BIGINT) IS NOT NULL"
     for path in ("$.id", "$.createdAt", "$.user.id")
 )
+
+
+def _entities(name: str, fields: str) -> str:
+    offsets = "'start': (e ->> 'start')::INT, 'end': (e ->> 'end')::INT"
+    return f"[if(e IS NULL, NULL, {{{fields}, {offsets}}}) FOR e IN (doc -> '{name}')::JSON[]]"
+
+
+_HASHTAG = "'text': e ->> 'text'"
+_MENTION = "'screen_name': e ->> 'screenName', 'name': e ->> 'name', 'id': (e ->> 'id')::BIGINT"
+_MEDIUM = "'media_url_https': e ->> 'mediaURLHttps', 'media_url': e ->> 'mediaURL', 'id': (e ->> 'id')::BIGINT"
 DECODED_TWEETS = f"""(
     SELECT (doc ->> 'id')::BIGINT AS id, (doc ->> 'createdAt')::BIGINT AS created_at,
         doc ->> 'text' AS text, doc ->> 'lang' AS lang, doc ->> 'source' AS source,
         doc ->> 'inReplyToScreenName' AS in_reply_to_screen_name,
         (doc ->> 'inReplyToStatusId')::BIGINT AS in_reply_to_status_id,
-        [{{'text': e ->> 'text', 'start': (e ->> 'start')::INT, 'end': (e ->> 'end')::INT}}
-            FOR e IN (doc -> 'hashtagEntities')::JSON[]] AS hashtag_entities,
-        [{{'screen_name': e ->> 'screenName', 'name': e ->> 'name', 'id': (e ->> 'id')::BIGINT,
-                'start': (e ->> 'start')::INT, 'end': (e ->> 'end')::INT}}
-            FOR e IN (doc -> 'userMentionEntities')::JSON[]] AS user_mention_entities,
-        [{{'media_url_https': e ->> 'mediaURLHttps', 'media_url': e ->> 'mediaURL', 'id': (e ->> 'id')::BIGINT,
-                'start': (e ->> 'start')::INT, 'end': (e ->> 'end')::INT}}
-            FOR e IN (doc -> 'mediaEntities')::JSON[]] AS media_entities,
+        {_entities("hashtagEntities", _HASHTAG)} AS hashtag_entities,
+        {_entities("userMentionEntities", _MENTION)} AS user_mention_entities,
+        {_entities("mediaEntities", _MEDIUM)} AS media_entities,
         (u ->> 'id')::BIGINT AS user_id,
         {{'name': u ->> 'name', 'screen_name': u ->> 'screenName', 'location': u ->> 'location',
             'description': u ->> 'description', 'followers_count': (u ->> 'followersCount')::BIGINT,

@@ -1,10 +1,13 @@
-"""Saved facet counts: headerless `count<TAB>item` files, one folder per facet."""
+"""Saved statistics: headerless `count<TAB>item` files in one folder per facet, and listings."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from facetwire.functions.formats import NULL_FIELD
 from facetwire.sources import lines as files
 
 COUNT_AND_ITEM = r"(?s)\A([0-9]{1,18})\t(.+)\z"
@@ -12,14 +15,14 @@ FACET_FOLDER = r"(?s)/(?:facet=)?([^/]*)/[^/]*\z"
 REPORT_AND_PERIOD = r"(?s)\A(?:/(.*?))??/(\d{4}/\d\d(?:/\d\d)?)(?:/facets)?/[^/]*/[^/]*\z"
 
 
-def read_facet_lines(spark: SparkSession, source: str) -> DataFrame:
+def read_facet_lines(spark: SparkSession, source: str, required: bool = True) -> DataFrame:
     """The lines below `source`, with the `report`, `period` and `facet` that their folders name.
 
     `source` holds either `<report>/<yyyy>/<mm>[/<dd>]` folders or the facets of a single report,
     whose report and period are then empty. A facet's folder is `<facet>` or `facet=<facet>`.
     """
     path = files.path_below(spark, source)
-    return files.read_lines(spark, files.whole_archive(spark, source)).select(
+    return files.read_lines(spark, files.whole_archive(spark, source) if required else [source]).select(
         "line",
         F.regexp_extract(path, REPORT_AND_PERIOD, 1).alias("report"),
         F.regexp_extract(path, REPORT_AND_PERIOD, 2).alias("period"),
@@ -39,3 +42,10 @@ def parse_facet_lines(lines: DataFrame) -> DataFrame:
             "item": F.when(good, F.regexp_extract("line", COUNT_AND_ITEM, 2)),
         }
     ).drop("line")
+
+
+def read_fields(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """A saved listing as text columns. A missing folder has no rows, and neither has a misshapen line."""
+    rows = files.read_lines(spark, [folder]).select(F.split("line", "\t").alias("fields"))
+    columns = (F.nullif(F.get("fields", at), F.lit(NULL_FIELD)).alias(name) for at, name in enumerate(names))
+    return rows.where(F.size("fields") == len(names)).select(*columns)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from facetwire import folders
+
 PROFILE_TYPES = {
     "name": "string",
     "screen_name": "string",
@@ -63,3 +65,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the folder holds available to `spark.sql` under its name."""
+    for name in SCHEMAS:
+        if folders.exists(spark, f"{data_dir}/{name}.parquet"):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
