@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import DAY_MS
-from facetwire.functions.text import app_name, is_word, word_pieces
-from facetwire.operators.columns import overall
+from facetwire.functions.text import app_name, words
+from facetwire.operators.columns import overall, with_computed
 from facetwire.operators.facets import MIN_COUNT, MIN_LENGTH
 from facetwire.operators.posts import POST_COLUMNS, distinct_posts, fetched_posts, with_word
 from facetwire.operators.ranking import top_k
@@ -31,10 +31,10 @@ def posts_with_copies(tweets: DataFrame) -> DataFrame:
 
 def word_counts(tweets: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """Each word's occurrences `n`, and the number of posts that hold it."""
-    # In a post's sorted pieces a repeat follows its first occurrence, so posts are counted in passing.
-    pieces = distinct_posts(tweets).select(F.sort_array(word_pieces("text")).alias("pieces"))
-    occurrences = pieces.select("pieces", F.posexplode("pieces").alias("at", "word")).where(is_word("word"))
-    is_first = ~F.col("word").eqNullSafe(F.get("pieces", F.col("at") - 1))
+    # In a post's sorted words a repeat follows its first occurrence, so posts are counted in passing.
+    posts = with_computed(distinct_posts(tweets), "words", F.sort_array(words("text")))
+    occurrences = posts.select("words", F.posexplode("words").alias("at", "word"))
+    is_first = ~F.col("word").eqNullSafe(F.get("words", F.col("at") - 1))
     counts = occurrences.groupBy("word").agg(F.count("*").alias("n"), F.count_if(is_first).alias("n_posts"))
     return counts.where(F.col("n") >= min_count)
 
@@ -42,7 +42,7 @@ def word_counts(tweets: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 def app_counts(tweets: DataFrame) -> DataFrame:
     """Posts and authors per posting app, and the app's share of all posts."""
     apps = materialize(
-        distinct_posts(tweets)
+        distinct_posts(tweets, columns=["source", "screen_name"])
         .groupBy(app_name("source").alias("app"))
         .agg(F.count("*").alias("n"), F.count_distinct("screen_name").alias("n_users"))
     )

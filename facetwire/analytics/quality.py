@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import utc_day
-from facetwire.functions.text import digest
 from facetwire.operators.columns import overall
 from facetwire.scratch import materialize
 from facetwire.sources.lines import EMPTY, INCOMPLETE, MALFORMED
 from facetwire.sources.news_archive import parse_news_lines
-from facetwire.sources.tweet_archive import is_json_object, parse_tweet_lines
+from facetwire.sources.tweet_archive import parse_tweet_lines
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)-?\d[\d.eE+-]*'
-JSON_TYPE_BY_FIRST_SIGN = {"{": "object", "[": "array", "": "string", "0": "number", "t": "boolean", "f": "boolean"}
+JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
 class MalformedLineError(ValueError):
@@ -60,52 +62,44 @@ def line_audit(tweet_lines: DataFrame, news_lines: DataFrame, strict: bool = Fal
     return audit
 
 
-def _shape(line: Column) -> Column:
-    """A JSON text with every string value emptied and every number zeroed."""
-    return F.regexp_replace(F.regexp_replace(line, KEY_OR_STRING, "$1$2$3"), UP_TO_NUMBER, r"$1\0")
-
-
-def _children(nodes: DataFrame) -> DataFrame:
-    """Replace each object or list in `value` by its members, extending `path`."""
-    path, value = F.col("path"), F.col("value")
-    fields = F.transform(
-        F.map_entries(F.from_json(value, "map<string,string>")),
-        lambda field: F.struct(F.concat_ws(".", path, field["key"]).alias("path"), field["value"].alias("value")),
-    )
-    elements = F.transform(
-        F.array_distinct(F.from_json(value, "array<string>")),
-        lambda element: F.struct(F.concat(path, F.lit("[]")).alias("path"), element.alias("value")),
-    )
-    members = F.when(value.startswith("{"), fields).otherwise(elements)
-    return nodes.select(*nodes.drop("path", "value").columns, F.inline(members))
-
-
 def field_census(tweet_lines: DataFrame) -> DataFrame:
     """Every JSON field path and type in the archive, at any depth, and when it was seen.
 
-    Lines are first reduced to their shapes, of which there are few. Only those are taken apart,
-    one level of nesting per step.
+    No schema is assumed, so lines are walked in Python. Each block of lines is reduced to its
+    counts before anything returns to Spark.
     """
-    shapes = (
-        tweet_lines.where(is_json_object(F.col("line")))
-        .groupBy(_shape(F.col("line")).alias("value"))
-        .agg(F.count("*").alias("n_lines"), F.min("file_day").alias("first_day"), F.max("file_day").alias("last_day"))
-    )
-    level = found = materialize(_children(shapes.withColumns({"shape": digest("value"), "path": F.lit(None).cast("string")})))
-    first_sign = F.left("value", F.lit(1))
-    while not (nested := level.where(first_sign.isin("{", "["))).isEmpty():
-        level = materialize(_children(nested))
-        found = found.union(level)
-
-    json_type = F.coalesce(
-        *(F.when(first_sign == sign, name) for sign, name in JSON_TYPE_BY_FIRST_SIGN.items()), F.lit("null")
-    )
+
+    def fields(members: Iterable[tuple[str, object]]) -> set[tuple[str, type]]:
+        found, pending = set(), list(members)
+        while pending:
+            path, value = pending.pop()
+            found.add((path, type(value)))
+            if isinstance(value, dict):
+                pending += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                pending += [(f"{path}[]", element) for element in value]
+        return found
+
+    def count_blocks(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # NaN and Infinity are not JSON, and `int` rejects both.
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
+        for block in blocks:
+            for day, lines in block.groupby("file_day")["line"]:
+                counts = Counter()
+                for line in lines:
+                    with suppress(ValueError, RecursionError):
+                        if isinstance(root := decoder.decode(line), dict):
+                            counts.update(fields(root.items()))
+                # Half of a surrogate pair may stand in a JSON key, but not in UTF-8.
+                yield pd.DataFrame(
+                    [(path.encode(errors="replace"), JSON_TYPES[kind], day, n) for (path, kind), n in counts.items()]
+                )
+
     return (
-        found.withColumn("json_type", json_type)
-        .drop("value")
-        .distinct()
+        tweet_lines.select("file_day", "line")
+        .mapInPandas(count_blocks, "path string, json_type string, file_day date, n bigint")
         .groupBy("path", "json_type")
-        .agg(F.sum("n_lines").alias("n_lines"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .agg(F.sum("n").alias("n_lines"), F.min("file_day").alias("first_day"), F.max("file_day").alias("last_day"))
     )
 
 

@@ -46,7 +46,8 @@ def request_volumes(tweets: DataFrame, requests: DataFrame) -> DataFrame:
 def posts_by_local_day(tweets: DataFrame, zones: Sequence[str]) -> DataFrame:
     """The day series, with its running total, as readers in each of the zones see it."""
     days = (F.struct(F.lit(zone).alias("zone"), local_day("created_at", zone).alias("day")) for zone in zones)
-    counts = distinct_posts(tweets).select(F.inline(F.array(*days))).groupBy("zone", "day").agg(F.count("*").alias("n"))
+    posts = distinct_posts(tweets, columns=["created_at"])
+    counts = posts.select(F.inline(F.array(*days))).groupBy("zone", "day").agg(F.count("*").alias("n"))
     return counts.withColumn("running_n", F.sum("n").over(Window.partitionBy("zone").orderBy("day")))
 
 

@@ -155,7 +155,7 @@ def refresh_periods(spark: SparkSession, args: Namespace) -> None:
     """Recount the days of posting that got rows in files from a given day on; without one, all."""
     archived = read_table(spark, args.tables, "tweets")
     arrived = archived.where(archived.file_day >= args.filed_since) if args.filed_since else None
-    PeriodFacets(spark, args.target).refresh(archived, args.run, arrived)
+    PeriodFacets(spark, args.target).refresh(archived, arrived)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
@@ -248,9 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--first-day", type=date)
     sub.add_argument("--last-day", type=date)
 
-    sub = command(refresh_periods, "tables", "target")
-    sub.add_argument("--run", type=int, required=True, help="the number to mark this run's rows with")
-    sub.add_argument("--filed-since", type=date)
+    command(refresh_periods, "tables", "target").add_argument("--filed-since", type=date)
 
     sub = command(follow, "target")
     sub.add_argument("stream", choices=STREAMS)

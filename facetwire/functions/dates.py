@@ -23,6 +23,11 @@ def utc_day(epoch_ms: str) -> Column:
     return F.date_from_unix_date(time_slot(epoch_ms, DAY_MS).cast("int"))
 
 
+def day_start(day: Column | str) -> Column:
+    """The epoch milliseconds of the UTC midnight that starts a day."""
+    return F.unix_date(day).cast("bigint") * DAY_MS
+
+
 def local_day(epoch_ms: str, zone: str) -> Column:
     """The calendar day that a time has in a zone such as Europe/Paris."""
     wall_clock = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))

@@ -7,6 +7,8 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from facetwire.functions.text import blank_out
+
 # The published forms of links and listing entries.
 TWEET_URL = "https://twitter.com/{screen_name}/status/{id}"
 TWEET_HTML = '<a href="{url}">{screen_name}</a>: {text}'
@@ -45,10 +47,10 @@ def escaped(column: str) -> Column:
     return escape_html(or_empty(column))
 
 
-def tsv_line(*columns: str, blanked: str = r"[\t\n\r]") -> Column:
-    """Join fields with tabs. Nothing is quoted, so characters matching `blanked` become spaces."""
+def tsv_line(*columns: str, blanked: str = "\t\n\r") -> Column:
+    """Join fields with tabs. Nothing is quoted, so the characters of `blanked` become spaces."""
     fields = (F.coalesce(F.col(column).cast("string"), F.lit(NULL_FIELD)) for column in columns)
-    return F.concat_ws("\t", *(F.regexp_replace(field, blanked, " ") for field in fields))
+    return F.concat_ws("\t", *(blank_out(field, blanked) for field in fields))
 
 
 def folder_name(text: Column) -> Column:

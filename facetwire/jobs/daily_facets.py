@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwire.functions.dates import utc_day
+from facetwire.functions.dates import day_start, utc_day
 from facetwire.operators.facets import TWEET_FACETS, count_facets, count_tweet_facets
 from facetwire.operators.posts import fetched_posts
 from facetwire.operators.skew import lookup
@@ -22,24 +22,42 @@ LEDGER = "report string, file_day date, n_rows bigint, n_posts bigint, n_facet_r
 
 
 class PeriodFacets:
-    """Facets per report and UTC day of posting, each period a folder marked with the run that wrote it."""
+    """Facets per report and UTC day of posting. A run replaces whole periods and touches no other.
 
-    KEYS = ("day", "report")
+    There are too many periods to give each a folder. A run instead commits its counts, then the
+    list of its periods, and a period is read from the last run that lists it. A run that stops
+    halfway therefore changes nothing.
+    """
+
+    KEYS = ("report", "day")
 
     def __init__(self, spark: SparkSession, target: str):
-        schema = "report string, day date, facet string, item string, n bigint, run int"
-        self.table = PartitionedTable(spark, f"{target}/facets", schema, self.KEYS)
+        self._facets = Commits(spark, f"{target}/facets")
+        self._periods = Commits(spark, f"{target}/periods")
+
+    def refresh(self, tweets: DataFrame, arrived: DataFrame | None = None) -> int:
+        """Count every period of `tweets`, or only those in which the newly `arrived` ones lie.
 
-    def refresh(self, tweets: DataFrame, run: int, arrived: DataFrame | None = None) -> None:
-        """Count every period of `tweets`, or only those in which the newly `arrived` ones lie."""
+        Returns the number of this run, from 1.
+        """
         dated = tweets.withColumn("day", utc_day("created_at"))
         if arrived is None:
             periods = dated.select(*self.KEYS).distinct()
         else:
-            periods = materialize(arrived.select(utc_day("created_at").alias("day"), "report").distinct())
-            dated = lookup(dated, periods, self.KEYS, "left_semi")
-        counts = materialize(count_tweet_facets(dated, self.KEYS))
-        self.table.replace(counts.withColumn("run", F.lit(run)), periods)
+            periods = materialize(arrived.select("report", utc_day("created_at").alias("day")).distinct())
+            # As a plain bound on the stored column, the first day lets the scan skip older files.
+            since = periods.agg(day_start(F.min("day"))).first()[0]
+            dated = lookup(dated.where(F.col("created_at") >= F.lit(since)), periods, self.KEYS, "left_semi")
+        run = len(self._periods.numbers()) + 1
+        self._facets.write(count_tweet_facets(dated, self.KEYS).sortWithinPartitions("day", "report"), run)
+        self._periods.write(periods, run)
+        return run
+
+    def read(self) -> DataFrame:
+        """The current report, day, facet, item and n, with the `run` that wrote them."""
+        last_runs = self._periods.read().groupBy(*self.KEYS).agg(F.max("commit").alias("commit"))
+        current = lookup(self._facets.read(), last_runs, last_runs.columns, "left_semi")
+        return current.select(*self.KEYS, "facet", "item", "n", F.col("commit").cast("int").alias("run"))
 
 
 class Backfill:

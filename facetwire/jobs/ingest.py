@@ -7,11 +7,13 @@ skips the other row groups without a folder, and a tiny file, for every timeline
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sinks.quarantine import set_aside
 from facetwire.sources.lines import good_lines
@@ -37,11 +39,8 @@ def ingest_tweets(
     The table is returned and can be queried in SQL as `view`.
     """
     parsed = materialize(parse_tweet_lines(read_tweet_lines(spark, archive, periods)))
-    files = parsed.select("report", "file_day").distinct()
-    n_bad_lines = set_aside(parsed, f"{target}/bad_tweet_lines", files)
     table = PartitionedTable(spark, f"{target}/tweets.parquet", SCHEMAS["tweets"], ["file_day"], order=["report"])
-    table.replace(good_lines(parsed), files)
-    return Ingested(_registered(table, view), n_bad_lines)
+    return _load(parsed, table, f"{target}/bad_tweet_lines", view)
 
 
 def ingest_news(
@@ -56,15 +55,27 @@ def ingest_news(
     The table is returned and can be queried in SQL as `view`.
     """
     parsed = materialize(parse_news_lines(distinct_daily_lines(read_news_lines(spark, archive, period))))
-    days = parsed.select("file_day").distinct()
-    n_bad_lines = set_aside(parsed, f"{target}/bad_news_lines", days)
-    news = good_lines(parsed).select("file_day", *NEWS_FIELDS)
-    table = PartitionedTable(spark, f"{target}/news.parquet", news.schema, ["file_day"])
-    table.replace(news, days)
-    return Ingested(_registered(table, view), n_bad_lines)
+    schema = parsed.select("file_day", *NEWS_FIELDS).schema
+    table = PartitionedTable(spark, f"{target}/news.parquet", schema, ["file_day"])
+    return _load(parsed, table, f"{target}/bad_news_lines", view)
 
 
-def _registered(table: PartitionedTable, view: str) -> DataFrame:
+def ingest_lines(lines: DataFrame, target: str, name: str) -> None:
+    """Keep raw lines as the table `tweet_lines` or `rss_lines`, which audits and keyword searches read."""
+    table = PartitionedTable(lines.sparkSession, f"{target}/{name}.parquet", SCHEMAS[name], ["file_day"])
+    unpacked = materialize(lines)
+    table.replace(unpacked, _files_of(unpacked))
+
+
+def _files_of(rows: DataFrame) -> DataFrame:
+    return rows.select(*(column for column in ("report", "file_day") if column in rows.columns)).distinct()
+
+
+def _load(parsed: DataFrame, table: PartitionedTable, quarantine: str, view: str) -> Ingested:
+    files = _files_of(parsed)
+    n_bad_lines, _ = run_together(
+        table.spark, partial(set_aside, parsed, quarantine, files), partial(table.replace, good_lines(parsed), files)
+    )
     rows = table.read()
     rows.createOrReplaceTempView(view)
-    return rows
+    return Ingested(rows, n_bad_lines)

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from facetwire.functions.formats import folder_name, tsv_line
 from facetwire.operators.facets import KEYWORD_FACETS, count_facets
 from facetwire.operators.keywords import WatchList, as_items, parse_matches, per_word, tweet_identities, word_table
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.text_files import write_facets, write_lines
 from facetwire.sources.lines import bad_lines
 from facetwire.sources.news_archive import read_news_lines
@@ -39,16 +41,28 @@ def write_keyword_extract(
     tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame, target: str
 ) -> KeywordExtract:
     """Search for all words in one pass. Malformed lines that mention a word are counted and skipped."""
-    watch_list = WatchList(watch_words)
-    news = materialize(parse_matches(watch_list.matching(news_lines.select("line"), "line", wildcards=False)))
-    matching_tweets = materialize(watch_list.matching(tweet_identities(tweets), "text", wildcards=True))
+    spark, watch_list = tweets.sparkSession, WatchList(watch_words)
+    matching_tweets, news = run_together(
+        spark,
+        partial(materialize, watch_list.matching(tweet_identities(tweets), "text", wildcards=True)),
+        partial(materialize, parse_matches(watch_list.matching(news_lines.select("line"), "line", wildcards=False))),
+    )
     items = per_word(as_items(matching_tweets, news))
-    counts = materialize(count_facets(items, KEYWORD_FACETS, ["word"]))
+    scope = _by_folder(watch_list.words)
 
-    def by_folder(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("word", folder_name(F.col("word")))
+    def write_counts() -> DataFrame:
+        counts = materialize(count_facets(items, KEYWORD_FACETS, ["word"]))
+        write_facets(_by_folder(counts), f"{target}/facets", scope)
+        return counts
 
-    scope = by_folder(watch_list.words)
-    write_lines(by_folder(items), tsv_line("day", "source", "link", "text"), f"{target}/news", scope)
-    write_facets(by_folder(counts), f"{target}/facets", scope)
-    return KeywordExtract(counts, bad_lines(news).count())
+    counts, n_malformed_lines, _ = run_together(
+        spark,
+        write_counts,
+        bad_lines(news).count,
+        partial(write_lines, _by_folder(items), tsv_line("day", "source", "link", "text"), f"{target}/news", scope),
+    )
+    return KeywordExtract(counts, n_malformed_lines)
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("word", folder_name(F.col("word")))

@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from facetwire.functions.formats import fill
 from facetwire.operators.facets import count_news_facets
 from facetwire.operators.panels import TOP_NEWS_ITEMS, build_panels, news_panels
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sources.lines import good_lines
 from facetwire.sources.news_archive import distinct_daily_lines, parse_news_lines, read_news_lines
@@ -50,9 +52,16 @@ def write_news_reports(
     """Build and save the report of every day that has lines."""
     reports = build_news_reports(lines, with_news, top)
     days = reports.panels.select("file_day").distinct()
-    outputs = {"facets": reports.counts, "panels": reports.panels, "news": news_listing(reports.listed)}
-    for name, rows in outputs.items():
-        PartitionedTable(lines.sparkSession, f"{target}/{name}", rows.schema, ["file_day"]).replace(rows, days)
+
+    def save(name: str, rows: DataFrame) -> None:
+        PartitionedTable(rows.sparkSession, f"{target}/{name}", rows.schema, ["file_day"]).replace(rows, days)
+
+    run_together(
+        lines.sparkSession,
+        partial(save, "facets", reports.counts),
+        partial(save, "panels", reports.panels),
+        partial(save, "news", news_listing(reports.listed)),
+    )
     return reports
 
 

@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from facetwire.functions.formats import tsv_line
 from facetwire.operators.facets import count_news_facets
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.quarantine import set_aside
 from facetwire.sinks.text_files import write_facets, write_lines
 from facetwire.sources.lines import good_lines
@@ -54,11 +56,18 @@ def write_news_stats(lines: DataFrame, target: str) -> NewsStats:
     """Process every day that has lines, each on its own."""
     parsed = materialize(parse_news_lines(distinct_daily_lines(lines)))
     days = parsed.select("file_day").distinct()
-    n_bad_lines = set_aside(parsed, f"{target}/bad_lines", days)
     news = good_lines(parsed)
+    listing = news.select("file_day", tsv_line(*NEWS_FIELDS, blanked="\t\n").alias("line"))
 
-    counts = count_news_facets(news, ["file_day"])
-    write_facets(counts, f"{target}/facets", days)
-    listing = news.select("file_day", tsv_line(*NEWS_FIELDS, blanked=r"[\t\n]").alias("line"))
-    write_lines(listing, F.col("line"), f"{target}/news", days)
+    def write_counts() -> DataFrame:
+        counts = materialize(count_news_facets(news, ["file_day"]))
+        write_facets(counts, f"{target}/facets", days)
+        return counts
+
+    counts, n_bad_lines, _ = run_together(
+        lines.sparkSession,
+        write_counts,
+        partial(set_aside, parsed, f"{target}/bad_lines", days),
+        partial(write_lines, listing, F.col("line"), f"{target}/news", days),
+    )
     return NewsStats(counts, listing, n_bad_lines)

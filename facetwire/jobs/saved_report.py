@@ -14,6 +14,7 @@ from facetwire.analytics.listings import titled
 from facetwire.functions.formats import TWEET_URL, fill
 from facetwire.jobs.pages import news_entries, tweet_entries
 from facetwire.jobs.tweet_report import save_panels
+from facetwire.jobs.tweet_stats import LISTED_FIELDS
 from facetwire.operators.panels import TOP_NEWS_ITEMS, TOP_TWEET_ITEMS, Panel, build_panels, news_panels, tweet_panels
 from facetwire.scratch import materialize
 from facetwire.sinks.html_pages import write_pages
@@ -28,18 +29,17 @@ class SavedReport(NamedTuple):
 
 def run_saved_report(spark: SparkSession, source: str, target: str, top: int | None = TOP_TWEET_ITEMS) -> SavedReport:
     """Write the tweet panels of every report and period below `source` to `<target>/panels`."""
-    keys = ["report", "period"]
     lines = materialize(parse_facet_lines(read_facet_lines(spark, source)))
     is_good = F.col("n").isNotNull()
-    panels = build_panels(lines.where(is_good), lines.select(*keys).distinct(), tweet_panels(top))
-    return SavedReport(save_panels(panels, keys, target), lines.where(~is_good).count())
+    panels = build_panels(lines.where(is_good), lines.select("report", "period").distinct(), tweet_panels(top))
+    return SavedReport(save_panels(panels, "report", target), lines.where(~is_good).count())
 
 
 def publish_tweet_stats(
     spark: SparkSession, title: str, source: str, page: str, top: int | None = TOP_TWEET_ITEMS, with_tweets: bool = False
 ) -> DataFrame:
     """Turn the target of one tweet statistics run into the HTML file `page`."""
-    listing = read_fields(spark, f"{source}/tweets", ["text", "screen_name", "id"]).where(F.lit(with_tweets))
+    listing = read_fields(spark, f"{source}/tweets", LISTED_FIELDS).where(F.lit(with_tweets))
     entries = tweet_entries(listing.withColumns({"id": F.col("id").try_cast("bigint"), "url": fill(TWEET_URL)}))
     return _publish(title, f"{source}/facets", tweet_panels(top), entries, page)
 

@@ -10,6 +10,7 @@ side by side, so a month's run keeps the outputs of its days.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,9 @@ from facetwire.operators.panels import (
     tweet_panels,
 )
 from facetwire.operators.periods import PERIOD_KEYS, hyphenated, listed_periods, period, select_periods
-from facetwire.operators.skew import lookup
+from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sources.lines import read_lines
 from facetwire.sources.tables import SCHEMAS, TIMELINES
@@ -53,38 +55,57 @@ def read_requested(archive: str, requests: DataFrame) -> DataFrame:
     return materialize(decode_tweets(lines))
 
 
-def build_tweet_reports(tweets: DataFrame, requests: DataFrame, counts: DataFrame | None = None) -> TweetReports:
+def _request_panels(counts: DataFrame, requests: DataFrame) -> DataFrame:
     """Rank each requested period once, as deep as any request needs, and cut it for each request."""
-    if counts is None:
-        counts = materialize(count_tweet_facets(select_periods(tweets, requests), PERIOD_KEYS, PANEL_FACETS))
     top_n = F.col("top_n")
     deepest = requests.agg(F.when(F.every(top_n.isNotNull()), F.max(top_n))).first()[0]
     ranked = rank_panels(counts, PERIOD_KEYS, tweet_panels(deepest))
     shown = F.col("panel").isin(TWEET_SERIES.title, PICTURES.title) | top_n.isNull() | (F.col("rank") <= top_n)
-    cut = lookup(ranked, requests, PERIOD_KEYS).where(shown).select("request_id", *PANEL_ORDER, "item", "n")
-    panels = materialize(fill_empty_panels(cut, requests.select("request_id"), tweet_panels()))
-    listing = tweet_listing(select_periods(tweets, requests.where("with_tweets")), *PERIOD_KEYS)
-    return TweetReports(requests, panels, listing)
+    answers = Lookup.measure(counts, requests, PERIOD_KEYS).join(ranked, requests)
+    cut = answers.where(shown).select("request_id", *PANEL_ORDER, "item", "n")
+    return materialize(fill_empty_panels(cut, requests.select("request_id"), tweet_panels()))
+
+
+def _requested_listing(tweets: DataFrame, requests: DataFrame) -> DataFrame:
+    return tweet_listing(select_periods(tweets, requests.where("with_tweets")), *PERIOD_KEYS)
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", hyphenated(period())).drop("yyyy", "mm", "dd")
+
+
+def build_tweet_reports(tweets: DataFrame, requests: DataFrame) -> TweetReports:
+    """The report of every request, without saving anything."""
+    counts = materialize(count_tweet_facets(select_periods(tweets, requests), PERIOD_KEYS, PANEL_FACETS))
+    return TweetReports(requests, _request_panels(counts, requests), _requested_listing(tweets, requests))
 
 
 def write_tweet_reports(tweets: DataFrame, requests: DataFrame, target: str) -> TweetReports:
     """Build and save the report of every request."""
-    counts = materialize(count_tweet_facets(select_periods(tweets, requests), PERIOD_KEYS))
-    reports = build_tweet_reports(tweets, requests, counts)
-
-    def by_folder(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("period", hyphenated(period())).drop("yyyy", "mm", "dd")
+    spark = tweets.sparkSession
+    request_folders = _by_folder(requests).select("report", "period", "request_id")
+    scope = request_folders.drop("request_id").distinct()
 
     def save(rows: DataFrame, name: str, *keys: str, **layout) -> None:
-        table = PartitionedTable(rows.sparkSession, f"{target}/{name}", rows.schema, [*scope.columns, *keys], **layout)
-        table.replace(rows, scope)
+        PartitionedTable(spark, f"{target}/{name}", rows.schema, [*scope.columns, *keys], **layout).replace(rows, scope)
 
-    request_folders = by_folder(requests).select("report", "period", "request_id")
-    scope = request_folders.drop("request_id").distinct()
-    save(by_folder(counts), "facets", order=["facet"])
-    save(lookup(reports.panels, request_folders, ["request_id"]), "panels", "request_id", order=PANEL_ORDER, one_file=True)
-    save(by_folder(reports.listing), "tweets", order=["id"])
-    return reports
+    def save_request_panels(counts: DataFrame) -> DataFrame:
+        panels = _request_panels(counts, requests)
+        save(lookup(panels, request_folders, ["request_id"]), "panels", "request_id", order=PANEL_ORDER, one_file=True)
+        return panels
+
+    counts, listing = run_together(
+        spark,
+        lambda: materialize(count_tweet_facets(select_periods(tweets, requests), PERIOD_KEYS)),
+        lambda: materialize(_requested_listing(tweets, requests)),
+    )
+    panels, *_ = run_together(
+        spark,
+        partial(save_request_panels, counts),
+        partial(save, _by_folder(counts), "facets", order=["facet"]),
+        partial(save, _by_folder(listing), "tweets", order=["id"]),
+    )
+    return TweetReports(requests, panels, listing)
 
 
 def run_tweet_report(
@@ -103,7 +124,9 @@ def run_tweet_report(
     return write_tweet_reports(read_requested(archive, request), request, target)
 
 
-def run_timeline_reports(spark: SparkSession, archive: str, target: str, year: str = "*", month: str = "*") -> DataFrame:
+def run_timeline_reports(
+    spark: SparkSession, archive: str, target: str, year: str = "*", month: str = "*"
+) -> DataFrame:
     """The reports of every timeline in the raw archive, for one month or by default for all."""
     lines = read_lines(spark, [f"{archive}/{TIMELINES}*/{year}/{month}"], "*.gz")
     return write_timeline_reports(materialize(decode_tweets(with_report_and_day(lines, archive))), target)
@@ -112,20 +135,23 @@ def run_timeline_reports(spark: SparkSession, archive: str, target: str, year: s
 def write_timeline_reports(tweets: DataFrame, target: str) -> DataFrame:
     """Save the uncut monthly panels of every timeline found among the tweets, and return them.
 
-    They go to `<target>/panels/account=<name>/period=<month>/`.
+    They go to `<target>/panels/period=<month>/`, in place of earlier ones of the same account and month.
     """
     keys = ["account", "period"]
     timelines = tweets.where(F.col("report").startswith(TIMELINES)).withColumns(
         {"account": F.substr("report", F.lit(len(TIMELINES) + 1)), "period": month_period("file_day")}
     )
     counts = materialize(count_tweet_facets(timelines, keys, PANEL_FACETS))
-    return save_panels(build_panels(counts, timelines.select(*keys).distinct(), tweet_panels(None)), keys, target)
+    return save_panels(build_panels(counts, timelines.select(*keys).distinct(), tweet_panels(None)), "account", target)
 
 
-def save_panels(panels: DataFrame, keys: list[str], target: str) -> DataFrame:
-    """Replace the stored panels of each value of the keys, one of which is `period`."""
+def save_panels(panels: DataFrame, report: str, target: str) -> DataFrame:
+    """Replace the stored panels of each pair of `report` column and `period`, and no others.
+
+    Timelines are too many to give each a folder, so they lie sorted by name in their period's.
+    """
     panels = materialize(panels)
     in_folders = panels.withColumn("period", hyphenated(F.col("period")))
-    table = PartitionedTable(panels.sparkSession, f"{target}/panels", panels.schema, keys, PANEL_ORDER)
-    table.replace(in_folders, in_folders.select(*keys).distinct())
+    table = PartitionedTable(panels.sparkSession, f"{target}/panels", panels.schema, ["period"], [report, *PANEL_ORDER])
+    table.replace(in_folders, in_folders.select(report, "period").distinct())
     return panels

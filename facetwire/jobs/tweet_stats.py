@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,15 @@ from facetwire.functions.formats import tsv_line
 from facetwire.operators.facets import MIN_COUNT, count_tweet_facets
 from facetwire.operators.posts import latest_profiles
 from facetwire.scratch import materialize
+from facetwire.session import run_together
 from facetwire.sinks.quarantine import set_aside
 from facetwire.sinks.text_files import write_facets, write_lines
 from facetwire.sources.lines import good_lines
 from facetwire.sources.tables import PROFILE_FIELDS
 from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines
 
+LISTED_FIELDS = ("text", "screen_name", "id")
+
 
 class TweetStats(NamedTuple):
     counts: DataFrame
@@ -38,15 +42,22 @@ def run_tweet_stats(
     if folders.exists(spark, f"{target}/facets"):
         raise FileExistsError(f"{target} already holds statistics")
     parsed = materialize(parse_tweet_lines(read_tweet_lines(spark, source)))
-    n_bad_lines = set_aside(parsed, f"{target}/bad_lines")
     tweets = good_lines(parsed)
+    outputs = [
+        partial(_write_counts, tweets, target, min_count),
+        partial(set_aside, parsed, f"{target}/bad_lines"),
+        partial(write_profiles, tweets, target),
+    ]
+    if with_tweets:
+        outputs.append(partial(write_lines, tweet_listing(tweets), tsv_line(*LISTED_FIELDS), f"{target}/tweets"))
+    counts, n_bad_lines, *_ = run_together(spark, *outputs)
+    return TweetStats(counts, n_bad_lines)
 
+
+def _write_counts(tweets: DataFrame, target: str, min_count: int) -> DataFrame:
     counts = materialize(count_tweet_facets(tweets, min_count=min_count))
     write_facets(counts, f"{target}/facets")
-    write_profiles(tweets, target)
-    if with_tweets:
-        write_lines(tweet_listing(tweets), tsv_line("text", "screen_name", "id"), f"{target}/tweets")
-    return TweetStats(counts, n_bad_lines)
+    return counts
 
 
 def write_profiles(tweets: DataFrame, target: str) -> None:

@@ -13,48 +13,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import utc_day
-from facetwire.functions.text import app_name, word_pieces
+from facetwire.functions.text import app_name, words
 from facetwire.operators.posts import distinct_posts
 
 MIN_COUNT = 2
 MIN_LENGTH = 3
 
 
+def _own_value(column: str) -> Column:
+    return F.array(F.col(column).cast("string"))
+
+
+def _entity_field(field: str) -> Callable[[str], Column]:
+    return lambda entities: F.col(entities)[field]
+
+
 @dataclass(frozen=True)
 class Facet:
-    """`items` gives the array of a row's items. Without a `min_length` even null items count."""
+    """`items` turns a row's `column` into the array of its items. Without a `min_length` even nulls count."""
 
     name: str
-    items: Callable[[], Column]
+    column: str
+    items: Callable[[str], Column] = _own_value
     min_length: int | None = MIN_LENGTH
     lower_case: bool = False
 
 
-TWEETS_BY_DAY = Facet("tweets_by_day", lambda: F.array(utc_day("created_at").cast("string")))
-HASHTAGS = Facet("hashtags", lambda: F.col("hashtag_entities.text"), lower_case=True)
-LANGS = Facet("langs", lambda: F.array("lang"), min_length=2)
-REPLY_TO_USER = Facet("reply_to_user", lambda: F.array("in_reply_to_screen_name"))
-SOURCES = Facet("sources", lambda: F.array(app_name("source")))
-WORDS = Facet("words", lambda: word_pieces("text"))
-USERS = Facet("users", lambda: F.array("screen_name"))
-MENTIONS = Facet("users_mentions", lambda: F.col("user_mention_entities.screen_name"))
-MEDIA = Facet("media", lambda: F.col("media_entities.media_url_https"))
+TWEETS_BY_DAY = Facet("tweets_by_day", "created_at", lambda time: F.array(utc_day(time).cast("string")))
+HASHTAGS = Facet("hashtags", "hashtag_entities", _entity_field("text"), lower_case=True)
+LANGS = Facet("langs", "lang", min_length=2)
+REPLY_TO_USER = Facet("reply_to_user", "in_reply_to_screen_name")
+SOURCES = Facet("sources", "source", lambda source: F.array(app_name(source)))
+WORDS = Facet("words", "text", words)
+USERS = Facet("users", "screen_name")
+MENTIONS = Facet("users_mentions", "user_mention_entities", _entity_field("screen_name"))
+MEDIA = Facet("media", "media_entities", _entity_field("media_url_https"))
 
 TWEET_FACETS = (TWEETS_BY_DAY, HASHTAGS, LANGS, REPLY_TO_USER, SOURCES, WORDS, USERS, MENTIONS, MEDIA)
 
 NEWS_FACETS = (
-    Facet("language", lambda: F.array("language"), min_length=None),
-    Facet("source", lambda: F.array("source"), min_length=None),
-    Facet("category", lambda: F.array("category"), min_length=None),
-    Facet("pubDate", lambda: F.array(F.col("pub_date").cast("string")), min_length=None),
+    Facet("language", "language", min_length=None),
+    Facet("source", "source", min_length=None),
+    Facet("category", "category", min_length=None),
+    Facet("pubDate", "pub_date", min_length=None),
 )
 
-KEYWORD_FACETS = (WORDS, Facet("days", lambda: F.array("day")), Facet("sources", lambda: F.array("source")))
+KEYWORD_FACETS = (WORDS, Facet("days", "day"), Facet("sources", "source"))
 
 
 def facet_items(rows: DataFrame, facets: Sequence[Facet], keys: Sequence[str] = ()) -> DataFrame:
     """One row of keys, `facet` and `item` per occurrence of an item that is long enough."""
-    lists = F.array(*(F.struct(F.lit(f.name).alias("facet"), f.items().alias("items")) for f in facets))
+    lists = F.array(*(F.struct(F.lit(f.name).alias("facet"), f.items(f.column).alias("items")) for f in facets))
     occurrences = rows.select(*keys, F.inline(lists)).select(*keys, "facet", F.explode("items").alias("item"))
 
     item, long_enough = F.col("item"), F.lit(True)
@@ -82,7 +91,8 @@ def count_tweet_facets(
     min_count: int = MIN_COUNT,
 ) -> DataFrame:
     """Facet counts over the distinct posts of each value of the keys."""
-    return count_facets(distinct_posts(tweets, *keys), facets, keys, min_count)
+    posts = distinct_posts(tweets, *keys, columns={facet.column for facet in facets})
+    return count_facets(posts, facets, keys, min_count)
 
 
 def count_news_facets(news: DataFrame, keys: Sequence[str]) -> DataFrame:

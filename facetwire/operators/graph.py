@@ -1,45 +1,72 @@
 """Graph algorithms as repeated joins.
 
-Each step is written to the shared checkpoint folder, so plans stay short and a lost executor costs
-at most one step. Joins go through `Lookup`, which splits the edges of a hub over several tasks.
+The state is written to the shared checkpoint folder every few steps, so plans stay short and a lost
+executor costs no more than those. Joins go through `Lookup`, which splits the edges of a hub over
+several tasks, and what flows into a hub is combined before it is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.operators.columns import overall
 from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
 
+DAMPING = 0.85
+RANK_STEPS_PER_TABLE = 8
+SEARCH_STEPS_PER_TABLE = 4
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
+
+def page_rank(edges: DataFrame, tolerance: float = 4e-4) -> DataFrame:
     """Weighted PageRank of a materialized table of `src`, `dst` and `n`, as `node` and `score`.
 
     What a node without outgoing edges holds is spread evenly, like the undamped share, so both
-    only scale the result. It is enough to solve x = 1 + damping * inflow(x) and normalise. Once no
-    node's x moves by more than `tolerance`, every score is within that fraction of its limit.
+    only scale the result. It is enough to solve x = 1 + DAMPING * inflow(x) and normalise. Once no
+    node's x moves by more than `tolerance` in a step, every score is within twice that fraction
+    of its limit.
     """
     out_weights = materialize(edges.groupBy("src").agg(F.sum("n").alias("total")))
-    links = materialize(
-        lookup(edges, out_weights, ["src"]).select(
-            F.col("src").alias("node"), "dst", (damping * F.col("n") / F.col("total")).alias("share")
-        )
-    )
+    shares = lookup(edges, out_weights, ["src"]).select("src", "dst", DAMPING * F.col("n") / F.col("total"))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = materialize(nodes.withColumns({"x": F.lit(1.0), "gain": F.lit(1.0)}))
-    senders = Lookup.measure(links, state.select("node", "gain"), ["node"])
-
-    while not state.where(F.col("gain") > tolerance).isEmpty():
-        passed = F.col("gain") * F.col("share")
-        inflow = senders.join(links, state.where(F.col("gain") > 0).select("node", "gain"))
-        moves = inflow.select(F.col("dst").alias("node"), passed.alias("x"), passed.alias("gain"))
-        held = state.withColumn("gain", F.lit(0.0))
-        summed = moves.unionByName(held).groupBy("node").agg(F.sum("x").alias("x"), F.sum("gain").alias("gain"))
-        state, previous = materialize(summed), state
+    # A link to itself that passes nothing on carries each node's past values through a step.
+    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "dst", "share"))
+    senders = Lookup.shuffled(links, ["node"])
+
+    state = stored = links.where(F.col("share") == 0).select("node", F.lit(1.0).alias("x"))
+    while True:
+        state = state.withColumns({"start": F.col("x"), "gain": F.lit(0.0)})
+        for _ in range(RANK_STEPS_PER_TABLE):
+            state = _pass_scores(senders.join(links, state))
+        stored, previous = materialize(state), stored
         discard(previous)
-    return state.select("node", (F.col("x") / overall(state, F.sum("x"))).alias("score"))
+        largest_gain, fading = stored.agg(F.max(F.abs("gain")), F.try_divide(F.sum("gain"), F.sum("last_gain"))).first()
+        if not largest_gain or largest_gain <= tolerance:
+            return stored.select("node", (F.col("x") / overall(stored, F.sum("x"))).alias("score"))
+        state = stored.select("node", _extrapolated(fading or 0.0).alias("x"))
+
+
+def _pass_scores(linked: DataFrame) -> DataFrame:
+    """One step: each node's new `x` and its `gain`, with the gain before and the x it started from."""
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("share") == 0, F.col(column)))
+
+    x = 1 + F.sum(F.col("x") * F.col("share"))
+    return linked.groupBy(F.col("dst").alias("node")).agg(
+        x.alias("x"), (x - own("x")).alias("gain"), own("gain").alias("last_gain"), own("start").alias("start")
+    )
+
+
+def _extrapolated(fading: float) -> Column:
+    """Where x ends up if its gains keep shrinking by this factor per step, which saves a third of the steps.
+
+    This is power extrapolation (Haveliwala et al., 2003). No error fades slower than `DAMPING`, and
+    within that limit a wrong factor only slows the convergence down.
+    """
+    left = min(max(fading, 0.0), DAMPING) ** RANK_STEPS_PER_TABLE
+    return F.col("x") + (F.col("x") - F.col("start")) * (left / (1 - left))
 
 
 def find_roots(children: DataFrame) -> DataFrame:
@@ -77,31 +104,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _all_stars(edges):
-        pulled = materialize(_large_star(edges))
-        edges, previous = materialize(_small_star(pulled)), edges
-        discard(pulled)
-        discard(previous)
+        for step in (_large_star, _small_star):
+            edges, previous = materialize(step(edges)), edges
+            discard(previous)
     members = F.explode(F.array("high", "low")).alias("node")
     return edges.select(members, F.col("low").alias("component")).distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the `least` lesser neighbour of one end of each edge; null if that end has none."""
+    least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    # The least neighbours are a subset of the edges, whose size is cheaper to measure.
+    return Lookup.measure(edges, edges, [end]).join(edges, least, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    # The table of least neighbours is a subset of the edges, so their size bounds its own.
-    joined = Lookup.measure(edges, edges, ["low"]).join(edges, least, "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return _with_least_neighbour(edges, "low").select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    joined = Lookup.measure(edges, edges, ["high"]).join(edges, _least_neighbours(edges))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return _with_least_neighbour(edges, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -116,15 +141,20 @@ def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Gives each reachable node its `hops` and the least start at that distance, `nearest`.
     """
-    links = edges.select(F.col("src").alias("node"), "dst")
     reached = materialize(starts.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))
-    hops = 0
-    while not (frontier := reached.where(F.col("hops") == hops).drop("hops")).isEmpty():
-        hops += 1
-        offers = lookup(links, frontier, ["node"]).select(
-            F.col("dst").alias("node"), F.lit(hops).alias("hops"), "nearest"
-        )
-        best = reached.unionByName(offers).groupBy("node").agg(F.min(F.struct("hops", "nearest")).alias("best"))
-        reached, previous = materialize(best.select("node", "best.*")), reached
+    # A link of length 0 to itself carries each node that has been reached through a step.
+    stays = edges.select("dst").union(reached.select("node")).distinct().select("dst", "dst", F.lit(0))
+    links = materialize(edges.select("src", "dst", F.lit(1)).union(stays).toDF("node", "dst", "length"))
+    senders = Lookup.shuffled(links, ["node"])
+
+    hops, length, level = F.col("hops"), F.col("length"), 0
+    while not reached.where(hops == level).isEmpty():
+        state = reached
+        for _ in range(SEARCH_STEPS_PER_TABLE):
+            offers = senders.join(links, state).where((length == 0) | (hops == level))
+            best = F.min(F.struct((hops + length).alias("hops"), "nearest")).alias("best")
+            state = offers.groupBy(F.col("dst").alias("node")).agg(best).select("node", "best.*")
+            level += 1
+        reached, previous = materialize(state), reached
         discard(previous)
     return reached

@@ -6,7 +6,10 @@ literally and raw, markup and links included, so that only matching lines need p
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ NEWS_TEXT = "{title}: {description}"
 
 ITEM_COLUMNS = ("origin", "day", "source", "link", "text")
 TWEET_IDENTITY = ("created_at", "screen_name", "id", "text")
+WILDCARD = "[%_]"
 ANCHOR_LENGTH = 6
 
 
@@ -38,11 +42,19 @@ def word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(word,) for word in words], SCHEMAS["watch_words"])
 
 
-def _mentions(upper_text: Column, word: Column, wildcards: bool) -> Column:
+def _mentions(word: Column, wildcards: bool) -> Column:
+    """Whether a row's upper-cased text `_upper` mentions a word."""
     if not wildcards:
-        return F.contains(upper_text, F.upper(word))
+        return F.contains("_upper", F.upper(word))
     unescaped = F.replace(F.upper(word), F.lit("\\"), F.lit("\\\\"))
-    return F.like(upper_text, F.concat(F.lit("%"), unescaped, F.lit("%")))
+    return F.like("_upper", F.concat(F.lit("%"), unescaped, F.lit("%")))
+
+
+def _mentions_known(word: str, wildcards: bool) -> Column:
+    """The same for a word known in advance: its literal pieces are first sought in `_bytes`, which is faster."""
+    pieces = re.split(WILDCARD, word) if wildcards else [word]
+    has_pieces = reduce(and_, (F.contains("_bytes", F.upper(F.lit(piece)).cast("binary")) for piece in pieces))
+    return has_pieces if len(pieces) == 1 else has_pieces & _mentions(F.lit(word), wildcards)
 
 
 class WatchList:
@@ -62,9 +74,11 @@ class WatchList:
         """Add `words`, the sorted and possibly empty array of words that a row's text mentions."""
         if self._inline is None:
             return self._joined_matches(rows, text, wildcards)
-        hits = (F.when(_mentions(F.col("_upper"), F.lit(word), wildcards), word) for word in self._inline)
-        found = F.array_compact(F.array(*hits).cast("array<string>"))
-        return with_computed(rows.withColumn("_upper", F.upper(text)), "words", found).drop("_upper")
+        searched = rows.withColumn("_upper", F.upper(text)).withColumn("_bytes", F.col("_upper").cast("binary"))
+        hits = F.array(*(F.when(_mentions_known(word, wildcards), word) for word in self._inline))
+        # Unlike array_compact, this keeps the whole search in generated code.
+        found = F.array_except(hits.cast("array<string>"), F.array(F.lit(None).cast("string")))
+        return with_computed(searched, "words", found).drop("_upper", "_bytes")
 
     def matching(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
         """The distinct rows that mention any word, with their `words`."""
@@ -73,7 +87,7 @@ class WatchList:
         return self.with_matches(rows, text, wildcards).where(F.size("words") > 0).distinct()
 
     def _joined_matches(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
-        pieces = F.split(F.upper("word"), "[%_]") if wildcards else F.array(F.upper("word"))
+        pieces = F.split(F.upper("word"), WILDCARD) if wildcards else F.array(F.upper("word"))
         longest = F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p), p.alias("piece"))))["piece"]
         anchors = materialize(self.words.withColumn("anchor", F.left(longest, F.lit(ANCHOR_LENGTH))))
         lengths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
@@ -84,7 +98,7 @@ class WatchList:
         substrings = (F.regexp_extract_all("_upper", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths)
         grams = texts.select("_text", F.explode(F.array_distinct(F.concat(*substrings))).alias("anchor"))
         candidates = lookup(grams, anchors, ["anchor"]).groupBy("_text").agg(F.collect_set("word").alias("words"))
-        confirmed = F.filter("words", lambda word: _mentions(F.col("_upper"), word, wildcards))
+        confirmed = F.filter("words", lambda word: _mentions(word, wildcards))
         found = materialize(texts.join(candidates, "_text").select("_text", F.sort_array(confirmed).alias("words")))
         matched = lookup(keyed, found, ["_text"], "left")
         return matched.select(*rows.columns, F.coalesce("words", F.array()).alias("words"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from facetwire.operators.ranking import rank_all
 from facetwire.scratch import materialize
+from facetwire.session import shuffle_tasks
 
 TILE = 256
 
@@ -30,7 +31,7 @@ def count_pairs(sets: DataFrame, weights: Sequence[str]) -> DataFrame:
         .withColumn("i", F.explode(F.sequence(F.lit(0), last_tile)))
         .withColumn("j", F.explode(F.sequence("i", last_tile)))
         .select(tile("i").alias("left"), tile("j").alias("right"), *weights)
-        .repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "left", "right")
+        .repartition(shuffle_tasks(sets.sparkSession), "left", "right")
     )
     return (
         tiles.select(F.explode("left").alias("a"), "right", *weights)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from facetwire.functions.dates import day_period, month_period
 from facetwire.functions.formats import fill
 from facetwire.operators.skew import lookup
 from facetwire.session import INLINE_VALUES, size_limit
@@ -40,36 +39,39 @@ def with_names(requests: DataFrame) -> DataFrame:
     )
 
 
+def _periods_with_days(requests: DataFrame) -> DataFrame:
+    """The distinct periods that name a real day or month, each with the array of its `days`."""
+    whole_month = F.col("dd") == WHOLE_MONTH
+    stated = F.concat_ws("-", "yyyy", "mm", F.when(whole_month, "01").otherwise(F.col("dd")))
+    first = F.when(stated.rlike(r"\A\d{4}-\d\d-\d\d\z"), stated.try_cast("date"))
+    days = F.sequence(first, F.when(whole_month, F.last_day(first)).otherwise(first))
+    return requests.select(*PERIOD_KEYS).distinct().withColumn("days", days).dropna(subset="days")
+
+
+def _if_few(periods: DataFrame) -> list[Row] | None:
+    most = size_limit(periods.sparkSession, INLINE_VALUES)
+    listed = periods.take(most + 1)
+    return listed if len(listed) <= most else None
+
+
 def listed_periods(requests: DataFrame) -> list[Row] | None:
-    """The distinct requested periods, or None if there are too many to name one by one."""
-    most = size_limit(requests.sparkSession, INLINE_VALUES)
-    periods = requests.select(*PERIOD_KEYS).distinct().take(most + 1)
-    return periods if len(periods) <= most else None
-
-
-def _prune(tweets: DataFrame, periods: list[Row]) -> DataFrame:
-    """Filter on literal reports and periods, which lets the scan skip all other folders."""
-    months = {f"{row.report}/{row.yyyy}/{row.mm}" for row in periods if row.dd == WHOLE_MONTH}
-    days = {"/".join(row) for row in periods if row.dd != WHOLE_MONTH}
-    calendar = {f"{row.yyyy}/{row.mm}" if row.dd == WHOLE_MONTH else "/".join(row[1:]) for row in periods}
-    month, day = month_period("file_day"), day_period("file_day")
-    return (
-        tweets.where(F.col("report").isin(sorted({row.report for row in periods})))
-        .where(month.isin(sorted(calendar)) | day.isin(sorted(calendar)))
-        .where(F.concat_ws("/", "report", month).isin(sorted(months)) | F.concat_ws("/", "report", day).isin(sorted(days)))
-    )
+    """The `PERIOD_KEYS` of each requested period, or None if there are too many to name one by one."""
+    return _if_few(_periods_with_days(requests).drop("days"))
 
 
 def select_periods(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     """Each row once per requested period that holds it, with the `PERIOD_KEYS` of that period.
 
-    A row lies in one day and one month, so it is matched by equality, and requests for the same
-    period share their work.
+    Requests for the same period share their work, so a row is selected at most twice: for its day
+    and for its month. A short list of periods also becomes a filter that lets the scan skip all
+    other folders and row groups.
     """
-    periods = listed_periods(requests)
-    if periods is not None:
-        tweets = _prune(tweets, periods)
-    keyed = tweets.withColumns(
-        {"yyyy": F.date_format("file_day", "yyyy"), "mm": F.date_format("file_day", "MM")}
-    ).withColumn("dd", F.explode(F.array(F.date_format("file_day", "dd"), F.lit(WHOLE_MONTH))))
-    return lookup(keyed, requests.select(*PERIOD_KEYS), PERIOD_KEYS, "left_semi")
+    keys = ["report", "file_day"]
+    periods = _periods_with_days(requests)
+    files = periods.select(*PERIOD_KEYS, F.explode("days").alias("file_day"))
+    listed = _if_few(periods)
+    if listed is None:
+        return lookup(tweets, files, keys)
+    reports, days = {row.report for row in listed}, {day for row in listed for day in row.days}
+    wanted = F.col("report").isin(sorted(reports)) & F.col("file_day").isin(sorted(days))
+    return tweets.where(wanted).join(F.broadcast(files), keys)

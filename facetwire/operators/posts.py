@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwire.functions.text import is_word, word_pieces
+from facetwire.functions.text import digest, words
 from facetwire.operators.ranking import latest_per_key
 
 # Two fetches are the same post if they agree in all of these.
@@ -31,15 +33,21 @@ def fetched_posts(tweets: DataFrame, *keys: str) -> DataFrame:
     return tweets.withColumn("screen_name", F.col("author.screen_name")).select(*keys, *POST_COLUMNS)
 
 
-def distinct_posts(tweets: DataFrame, *keys: str) -> DataFrame:
-    """Each post once per value of the keys, however often it was fetched."""
-    return fetched_posts(tweets, *keys).distinct()
+def distinct_posts(tweets: DataFrame, *keys: str, columns: Collection[str] = POST_COLUMNS) -> DataFrame:
+    """The keys and `columns` of each post, once per value of the keys, however often it was fetched.
+
+    Where the text is not wanted, a fingerprint goes through the shuffle in place of all that isn't.
+    """
+    wanted = [*keys, *(column for column in POST_COLUMNS if column in columns)]
+    posts = fetched_posts(tweets, *keys)
+    if "text" not in columns:
+        posts = posts.select(*wanted, digest(*posts.drop(*wanted).columns))
+    return posts.distinct().select(*wanted)
 
 
-def with_word(rows: DataFrame, text: str = "text", name: str = "word", once: bool = False) -> DataFrame:
-    """One row per word of each row's text; with `once`, per distinct word."""
-    pieces = F.array_distinct(word_pieces(text)) if once else word_pieces(text)
-    return rows.withColumn(name, F.explode(pieces)).where(is_word(name))
+def with_word(rows: DataFrame) -> DataFrame:
+    """One row per occurrence of a `word` in each row's text."""
+    return rows.withColumn("word", F.explode(words("text")))
 
 
 def with_tag(tweets: DataFrame) -> DataFrame:

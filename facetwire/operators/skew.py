@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
@@ -9,10 +10,16 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwire.session import BROADCAST_BYTES, ROWS_PER_TASK, size_limit
+from facetwire.session import BROADCAST_BYTES, ROWS_PER_TASK, shuffle_tasks, size_limit
 
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+# A key with fewer rows is not worth splitting, whatever its share.
+MIN_HOT_ROWS = 50_000
+# Sizes are estimated from a draw in which the smallest hot key has about this many rows.
+DRAWN_PER_HOT_KEY = 500
+# Salts meet in a task by chance, so each holds only a part of a task's share.
+SALTS_PER_TASK = 4
 BYTES_PER_ROW = 16
 
 
@@ -24,11 +31,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each key that is too large for one task, the number of tasks it needs."""
-    rows_per_task = size_limit(rows.sparkSession, ROWS_PER_TASK)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > rows_per_task)
-    largest = sizes.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
-    return dict(largest.select("key", F.ceil(F.col("count") / rows_per_task)).collect())
+    """For the hash of each key with more rows than a task should get, the number of salts it needs.
+
+    The answer is an estimate. It decides only how rows are spread over tasks, never which are kept.
+    """
+    most, tasks = size_limit(rows.sparkSession, ROWS_PER_TASK), shuffle_tasks(rows.sparkSession)
+    least = min(most, MIN_HOT_ROWS)
+    fraction = min(1.0, DRAWN_PER_HOT_KEY / least)
+    drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sizes = drawn.rollup("key").agg((F.count("*") / fraction).alias("size")).where(F.col("size") > least)
+    largest = dict(sizes.orderBy(F.desc("size"), "key").take(MAX_HOT_KEYS + 1))
+
+    all_rows = largest.pop(None, 0)
+    share = min(most, max(least, all_rows / tasks))
+    return {key: SALTS_PER_TASK * min(tasks, math.ceil(size / share)) for key, size in largest.items() if size > share}
 
 
 @dataclass(frozen=True)
@@ -46,22 +62,28 @@ class Lookup:
 
     @classmethod
     def measure(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        small = fits_broadcast(table)
-        return cls(keys, small, {} if small else hot_keys(rows, keys))
+        return cls(keys, True, {}) if fits_broadcast(table) else cls.shuffled(rows, keys)
+
+    @classmethod
+    def shuffled(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A join that suits a table of any size."""
+        return cls(keys, False, hot_keys(rows, keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join on the measured keys."""
         keys = list(self.keys)
         if not self.hot:
             return rows.join(F.broadcast(table) if self.broadcast else table, keys, how)
-        # The salt comes from the row itself, so a retried task sends each row where it sent it before.
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), self._tasks()))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), self._tasks() - 1)))
+        # The salt comes from the row and its partition: exact copies are spread too, and a retried
+        # task sends each row where it sent it before.
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts()))
+        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)))
         return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def _tasks(self) -> Column:
+    def _salts(self) -> Column:
+        key = F.xxhash64(*self.keys)
         by_key = F.create_map(*(F.lit(number).cast("bigint") for number in chain(*self.hot.items())))
-        return F.coalesce(F.try_element_at(by_key, F.xxhash64(*self.keys)), F.lit(1))
+        return F.when(key.isin(list(self.hot)), F.element_at(by_key, key)).otherwise(1)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,9 +1,11 @@
-"""Spark session defaults and the settings that size this library's work."""
+"""Spark session defaults, the settings that size this library's work, and concurrent actions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -24,7 +26,7 @@ INLINE_VALUES = "spark.facetwire.inlineValues"
 LIMIT_DEFAULTS = {
     # Largest measured size of a table that is sent to every executor.
     BROADCAST_BYTES: 32 * 1024 * 1024,
-    # A key with more rows than this is hot, and is split over several tasks.
+    # A key with more rows than this, or than a task's fair share, is split over several tasks.
     ROWS_PER_TASK: 2_000_000,
     # Longest list of watch words or requested periods that is written into a query plan.
     INLINE_VALUES: 256,
@@ -40,3 +42,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def size_limit(spark: SparkSession, setting: str) -> int:
     """The session's value for one of the settings in `LIMIT_DEFAULTS`."""
     return int(spark.conf.get(setting, str(LIMIT_DEFAULTS[setting])))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that each uses the cores the others leave idle.
+
+    Returns their results in order. An error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

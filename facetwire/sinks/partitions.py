@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from facetwire import folders
-from facetwire.operators.skew import lookup
+from facetwire.operators.skew import hot_keys, lookup
+from facetwire.session import shuffle_tasks
 
 # The columns of Spark's binaryFile source, which opens no file unless its content is selected.
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -37,6 +38,16 @@ def with_blanks(rows: DataFrame, path: str, keys: Sequence[str], scope: DataFram
     return rows.unionByName(emptied, allowMissingColumns=True)
 
 
+def one_task_per_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A fixed number of tasks keeps Spark from leaving thousands of small files to a single one.
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a small folder becomes one file and a large one is written by many tasks."""
+    return rows.hint("rebalance", *keys) if hot_keys(rows, keys) else one_task_per_folder(rows, keys)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str], file_format: str) -> None:
     writer = rows.write.format(file_format).partitionBy(*keys)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
@@ -86,7 +97,7 @@ class PartitionedTable:
         if partitions.columns != scope.columns and self.exists():
             rows = rows.unionByName(lookup(self._read_only(partitions), scope, scope.columns, "left_anti"))
         complete = with_blanks(rows.withColumn("_present", F.lit(True)), self.path, self.keys, partitions)
-        grouped = complete.repartition(*self.keys) if self.one_file else complete.hint("rebalance", *self.keys)
+        grouped = (one_task_per_folder if self.one_file else by_folder)(complete, self.keys)
         overwrite_partitions(grouped.sortWithinPartitions(*self.keys, *self.order), self.path, self.keys, "parquet")
 
     def _read_only(self, partitions: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Headerless tab-separated output. Large folders have several part files, which read in name order.
 
-Given a scope, a writer replaces that scope's partitions. Without one its folder must be new.
+Given a scope, a writer replaces that scope's partitions. Without one its folder must be new. Rows
+that go to several folders are read more than once, so they should be cheap to read.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from facetwire.functions.formats import tsv_line
 from facetwire.operators.ranking import by_count
-from facetwire.sinks.partitions import overwrite_partitions, with_blanks
+from facetwire.operators.skew import hot_keys
+from facetwire.sinks.partitions import by_folder, one_task_per_folder, overwrite_partitions, with_blanks
 
 
 def write_lines(rows: DataFrame, line: Column, path: str, scope: DataFrame | None = None) -> None:
@@ -20,16 +22,20 @@ def write_lines(rows: DataFrame, line: Column, path: str, scope: DataFrame | Non
         return
     keys = scope.columns
     lines = with_blanks(rows.select(*keys, line.alias("line")), path, keys, scope)
-    overwrite_partitions(lines.hint("rebalance", *keys), path, keys, "text")
+    overwrite_partitions(by_folder(lines, keys), path, keys, "text")
 
 
 def write_facets(counts: DataFrame, path: str, scope: DataFrame | None = None) -> None:
     """Write `n<TAB>item` lines, highest n first, in one `facet=<name>` folder per facet."""
+    keys = ["facet"] if scope is None else [*scope.columns, "facet"]
+    complete = counts if scope is None else with_blanks(counts, path, keys, scope)
+    if hot_keys(counts, keys):
+        ordered = complete.orderBy(*keys, *by_count())
+    else:
+        ordered = one_task_per_folder(complete, keys).sortWithinPartitions(*keys, *by_count())
     # The item is the last field, so its tabs can stay.
-    line = F.when(F.col("n").isNotNull(), tsv_line("n", "item", blanked=r"\n")).alias("line")
+    lines = ordered.select(*keys, F.when(F.col("n").isNotNull(), tsv_line("n", "item", blanked="\n")).alias("line"))
     if scope is None:
-        counts.orderBy("facet", *by_count()).select("facet", line).write.partitionBy("facet").text(path)
-        return
-    keys = [*scope.columns, "facet"]
-    ordered = with_blanks(counts, path, keys, scope).orderBy(*keys, *by_count())
-    overwrite_partitions(ordered.select(*keys, line), path, keys, "text")
+        lines.write.partitionBy(*keys).text(path)
+    else:
+        overwrite_partitions(lines, path, keys, "text")

@@ -34,13 +34,17 @@ def read_news_lines(spark: SparkSession, root: str, period: tuple[str, str, str]
     return files.read_lines(spark, patterns, "*.gz").withColumn("file_day", files.day_of_file())
 
 
-def _with_marked_root(line: Column) -> Column:
-    """Give the line's first and last tag a name of their own; null if they don't match.
+def _as_one_element(line: Column) -> Column:
+    """The line in a form that Spark can only read to its very end; null if it has no single root.
 
-    Spark stops reading where the root closes. With marked tags, a root that closes before the end
-    of the line is an error instead of a shorter item.
+    Spark stops reading where the root closes. In the usual line nothing but the last tag could
+    close it. In any other, the first and last tag get a name of their own, so that a root which
+    closes early is an error instead of a shorter item.
     """
-    return F.when(line.rlike(ONE_ELEMENT), F.regexp_replace(line, ONE_ELEMENT, "$1<$2.root$3$4$2.root>"))
+    before_first_end = F.substring_index(line, "</item", 1)
+    is_usual = line.startswith("<item>") & (F.concat(before_first_end, F.lit("</item>")) == line)
+    marked = F.regexp_replace(line, ONE_ELEMENT, "$1<$2.root$3$4$2.root>")
+    return F.when(is_usual, line).when(line.rlike(ONE_ELEMENT), marked)
 
 
 def _child_text(name: str) -> Column:
@@ -59,7 +63,7 @@ def parse_news_lines(lines: DataFrame) -> DataFrame:
     problem = F.when(line == "", files.EMPTY).when(item.isNull() | item["_unread"].isNotNull(), files.MALFORMED)
     undated = is_undated(_child_text("pubDate"))
     filed = F.col("file_day") if "file_day" in lines.columns else F.lit(None)
-    return with_computed(lines, "item", F.from_xml(_with_marked_root(line), ITEM_XML, XML_OPTIONS)).select(
+    return with_computed(lines, "item", F.from_xml(_as_one_element(line), ITEM_XML, XML_OPTIONS)).select(
         *lines.drop("line").columns,
         _child_text("rss_language").alias("language"),
         _child_text("rss_source").alias("source"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from facetwire import folders
 
@@ -60,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a partitioned folder."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     # An ingested day that a reload left without tweets holds one blank row.
-    return table.where("id IS NOT NULL") if name == "tweets" else table
+    return table.where(F.col("id").isNotNull()) if name == "tweets" else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

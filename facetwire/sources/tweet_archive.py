@@ -42,6 +42,8 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unread",
 }
 CHECK_FIELDS = "_closed boolean, _unread string"
+UP_TO_LAST_BRACE = r"(?s)\A(.*)\}[ \t\r\n]*\z"
+EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
 
 def with_report_and_day(lines: DataFrame, root: str) -> DataFrame:
@@ -72,20 +74,21 @@ def _with_closing_field(line: Column) -> Column:
     Spark stops reading at the end of the first JSON value. It reaches the added field only if
     that value is the whole line.
     """
-    trimmed = F.btrim(line, F.lit(" \t\r\n"))
-    body = F.btrim(F.left(trimmed, F.length(trimmed) - 1), F.lit(" \t\r\n"))
-    separator = F.when(body == "{", "").otherwise(",")
-    return F.when(trimmed.endswith("}"), F.concat(body, separator, F.lit('"_closed":true}')))
+    # Dropping a byte costs nothing, while any pattern or character count walks the whole line.
+    without_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    before_padded_brace = F.nullif(F.regexp_extract(line, UP_TO_LAST_BRACE, 1), F.lit(""))
+    body = F.when(line.endswith("}"), without_last_byte).otherwise(before_padded_brace)
+    return F.concat(body, F.lit(',"_closed":true}'))
 
 
 def _read_cleanly(parsed: Column) -> Column:
     return F.coalesce(parsed["_closed"] & parsed["_unread"].isNull(), F.lit(False))
 
 
-def is_json_object(line: Column) -> Column:
+def _is_json_object(line: Column) -> Column:
     """Whether a line is one complete JSON object and nothing else."""
     checked = F.from_json(_with_closing_field(line), CHECK_FIELDS, STRICT_JSON)
-    return checked.eqNullSafe(F.struct(F.lit(True), F.lit(None).cast("string")))
+    return checked.eqNullSafe(F.struct(F.lit(True), F.lit(None).cast("string"))) | line.rlike(EMPTY_OBJECT)
 
 
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     problem = (
         F.when(line == "", files.EMPTY)
         # Only lines that failed to decode are read again, to tell bad syntax from a mistyped field.
-        .when(~_read_cleanly(tweet) & ~is_json_object(line), files.MALFORMED)
+        .when(~_read_cleanly(tweet) & ~_is_json_object(line), files.MALFORMED)
         .when(~identified, files.INCOMPLETE)
     )
     checked = with_computed(with_computed(lines, "tweet", decoded), "problem", problem)

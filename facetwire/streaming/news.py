@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from facetwire.analytics.news import linked_news, with_link
-from facetwire.functions.dates import DAY_MS, utc_day
+from facetwire.functions.dates import day_start, utc_day
 from facetwire.functions.text import digest
 from facetwire.operators.facets import MIN_COUNT
 from facetwire.operators.keywords import WatchList, dated, matching_items, origin_counts, per_word
@@ -101,7 +101,7 @@ class NewsTweetMatches(StreamingJob):
         return Commits(self.spark, f"{self.target}/matches")
 
     def start(self, tweets: DataFrame, news_lines: DataFrame) -> list[StreamingQuery]:
-        filed_at = F.timestamp_millis(F.unix_date("file_day").cast("bigint") * DAY_MS)
+        filed_at = F.timestamp_millis(day_start("file_day"))
         filed = linked_news(news_lines).select(
             F.col("link").alias("news_link"), F.col("file_day").alias("news_day"), filed_at.alias("news_at")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetwire.functions.dates import DAY_MS, time_slot
+from facetwire.functions.dates import day_start, time_slot
 from facetwire.operators.columns import overall
 from facetwire.operators.posts import latest_profiles
 from facetwire.scratch import discard, materialize
@@ -74,7 +74,7 @@ class PostingSessions(StreamingJob):
         pieces = half_hours.select(*SESSION_COLUMNS)
         if earlier := self.table.numbers(before=batch):
             pieces = pieces.union(self.table.read(earlier[-1:]).where(~F.col("closed")).select(*SESSION_COLUMNS))
-        oldest_to_come = overall(half_hours, (F.unix_date(F.max("file_day")).cast("bigint") - MAX_DELAY_DAYS) * DAY_MS)
+        oldest_to_come = overall(half_hours, day_start(F.date_sub(F.max("file_day"), MAX_DELAY_DAYS)))
         closed = F.coalesce(F.col("last_at") + SESSION_GAP_MS < oldest_to_come, F.lit(False))
         self.table.write(join_sessions(pieces).withColumn("closed", closed), batch)
         discard(half_hours)
