@@ -82,9 +82,9 @@ def top_retweets(tweets: DataFrame, top: int = 20) -> DataFrame:
 
 def media_spread(tweets: DataFrame) -> DataFrame:
     """For each picture in two or more tweets: who posted it first, and how far and fast it spread."""
-    shares = tweets.select(
-        F.explode("media_entities.media_url_https").alias("url"), "created_at", "id", "user_id", "report"
-    ).where(F.col("url") != "")
+    url = F.explode("media_entities.media_url_https").alias("url")
+    fetched = tweets.select(url, "created_at", "id", "user_id", "report")
+    shares = materialize(fetched.where(F.col("url") != "").distinct())
     pictures = materialize(
         shares.groupBy("url")
         .agg(
@@ -97,7 +97,7 @@ def media_spread(tweets: DataFrame) -> DataFrame:
         .where(F.col("n_tweets") >= MIN_COUNT)
     )
     first_day = (
-        lookup(shares.drop("report").distinct(), pictures.select("url", "first_at"), ["url"])
+        lookup(shares.drop("report"), pictures.select("url", "first_at"), ["url"])
         .where(F.col("created_at") - F.col("first_at") < DAY_MS)
         .groupBy("url")
         .agg(F.min(F.struct("created_at", "id", "user_id")).alias("first"), F.count_distinct("id").alias("n"))

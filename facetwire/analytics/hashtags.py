@@ -12,7 +12,7 @@ from facetwire.operators.facets import MIN_COUNT
 from facetwire.operators.pairs import TILE, count_pairs
 from facetwire.operators.posts import with_tag
 from facetwire.operators.ranking import top_k
-from facetwire.operators.skew import lookup
+from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import materialize
 
 
@@ -62,8 +62,8 @@ def hashtag_pairs(tweets: DataFrame) -> DataFrame:
     """Tags that share two or more tweets, and their lift over what chance would give."""
     sets = _tag_sets(tweets)
     totals = _tag_totals(sets)
-    pairs = _frequent_pairs(sets, totals)
+    pairs = counted = materialize(_frequent_pairs(sets, totals))
     for side in ("a", "b"):
-        pairs = lookup(pairs, totals.toDF(side, f"n_{side}"), [side])
+        pairs = Lookup.measure(counted, totals, [side]).join(pairs, totals.toDF(side, f"n_{side}"))
     lift = F.col("n").cast("double") * overall(sets, F.sum("n")) / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select(F.col("a").alias("tag_a"), F.col("b").alias("tag_b"), "n", "n_a", "n_b", lift.alias("lift"))

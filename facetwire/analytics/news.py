@@ -18,9 +18,9 @@ def _is_blank(column: str) -> Column:
     return F.col(column).isNull() | (F.col(column) == "")
 
 
-def linked_news(lines: DataFrame) -> DataFrame:
-    """The well-formed lines that have a link, repeats included."""
-    return decode_news(lines).where(~_is_blank("link"))
+def linked(news: DataFrame) -> DataFrame:
+    """The news whose link is neither null nor empty."""
+    return news.where(~_is_blank("link"))
 
 
 def with_link(tweets: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def month_facets(lines: DataFrame) -> DataFrame:
 def articles(lines: DataFrame) -> DataFrame:
     """One record per link: its time in the feeds, its number of versions and its latest version."""
     return (
-        linked_news(lines)
+        linked(daily_news(lines))
         .groupBy("link", digest("title", "description").alias("version"))
         .agg(
             F.collect_set("file_day").alias("days"),
@@ -60,7 +60,7 @@ def articles(lines: DataFrame) -> DataFrame:
 
 def shares_in_tweets(tweets: DataFrame, lines: DataFrame) -> DataFrame:
     """How often, and by how many users, each article was linked in tweets."""
-    published = linked_news(lines).groupBy("link").agg(F.min("file_day").alias("first_day"))
+    published = linked(daily_news(lines)).groupBy("link").agg(F.min("file_day").alias("first_day"))
     shared = with_link(tweets).groupBy("link").agg(
         F.count_distinct("id").alias("n_tweets"),
         F.count_distinct("user_id").alias("n_users"),
@@ -103,7 +103,7 @@ def feed_health(lines: DataFrame) -> DataFrame:
 
 def syndicated_headlines(lines: DataFrame) -> DataFrame:
     """Headlines that two or more feeds carry, ignoring case and punctuation, and who had each first."""
-    named = decode_news(lines).where(~_is_blank("source")).select("file_day", "source", "link", "title")
+    named = daily_news(lines).where(~_is_blank("source")).select("file_day", "source", "link", "title")
     return (
         with_computed(named, "headline", F.array_join(words("title"), " "))
         .where(~_is_blank("headline"))

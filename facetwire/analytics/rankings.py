@@ -24,15 +24,21 @@ def rank_changes(tweets: DataFrame, top: int = TOP_TWEET_ITEMS) -> DataFrame:
     """Which hashtags, authors and mentions entered, left or moved in each report's monthly top."""
     monthly = tweets.withColumn("month", F.trunc("file_day", "month"))
     counts = materialize(count_tweet_facets(monthly, ["report", "month"], [HASHTAGS, USERS, MENTIONS]))
-    ranked = rank_all(counts, ["report", "month", "facet"], by_count())
-
-    def a_month_later(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month", F.add_months("month", 1))
-
-    previous = a_month_later(ranked).withColumnsRenamed({"rank": "prev_rank", "n": "prev_n"})
+    month_after = F.add_months("month", 1)
     months = monthly.select("report", "month").distinct()
-    compared = months.intersect(a_month_later(months))
+    compared = months.intersect(months.select("report", month_after))
 
+    # Each place is filed under its own month and, as the previous place, under the month after.
+    is_previous = F.col("months_ago") == 1
+    places = (
+        rank_all(counts, ["report", "month", "facet"], by_count())
+        .select("*", F.posexplode(F.array("month", month_after)).alias("months_ago", "later_month"))
+        .groupBy("report", F.col("later_month").alias("month"), "facet", "item")
+        .agg(
+            *(F.max(F.when(~is_previous, F.col(value))).alias(value) for value in ("rank", "n")),
+            *(F.max(F.when(is_previous, F.col(value))).alias(f"prev_{value}") for value in ("rank", "n")),
+        )
+    )
     rank, prev_rank = F.col("rank"), F.col("prev_rank")
     is_top, was_top = (F.coalesce(column <= top, F.lit(False)) for column in (rank, prev_rank))
     move = (
@@ -43,8 +49,7 @@ def rank_changes(tweets: DataFrame, top: int = TOP_TWEET_ITEMS) -> DataFrame:
         .otherwise("same")
     )
     return (
-        ranked.join(previous, ["report", "month", "facet", "item"], "full")
-        .where(is_top | was_top)
+        places.where(is_top | was_top)
         .join(compared, ["report", "month"])
         .withColumns({"period": month_period("month"), "move": move})
         .select("report", "period", "facet", "item", "rank", "n", "prev_rank", "prev_n", "move")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from facetwire.analytics.quality import line_audit
 from facetwire.jobs import merge
 from facetwire.jobs.daily_facets import Backfill, PeriodFacets
-from facetwire.jobs.ingest import ingest_news, ingest_tweets
+from facetwire.jobs.ingest import ingest_lines, ingest_news, ingest_tweets
 from facetwire.jobs.keyword_extract import run_keyword_extract
 from facetwire.jobs.news_report import run_news_report
 from facetwire.jobs.news_stats import run_news_stats, write_news_stats
@@ -28,6 +28,7 @@ from facetwire.operators.panels import TOP_NEWS_ITEMS, TOP_TWEET_ITEMS
 from facetwire.operators.posts import latest_profiles
 from facetwire.plans import accounts, archive, estimates, news, reports, tweets
 from facetwire.session import build_session
+from facetwire.sinks.mail import mail_pages
 from facetwire.sources.news_archive import read_news_lines
 from facetwire.sources.tables import read_table, register_tables
 from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines
@@ -70,6 +71,11 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
+def _mail(pages: DataFrame, args: Namespace) -> None:
+    if args.email:
+        log.info("mailed %d page(s)", mail_pages(pages, args.email, args.sender, args.smtp_host))
+
+
 def tweet_stats(spark: SparkSession, args: Namespace) -> None:
     """Count the facets of raw tweet files, and save them with the users' profiles."""
     run_tweet_stats(spark, args.source, args.target, args.tweets, args.min_count)
@@ -94,7 +100,7 @@ def tweet_report(spark: SparkSession, args: Namespace) -> None:
     period = (args.year, args.month, args.day)
     built = run_tweet_report(spark, args.archive, args.target, *period, args.report, args.top, args.tweets)
     if args.site:
-        publish_tweet_pages(built, args.site)
+        _mail(publish_tweet_pages(built, args.site), args)
 
 
 def timeline_reports(spark: SparkSession, args: Namespace) -> None:
@@ -106,7 +112,7 @@ def news_report(spark: SparkSession, args: Namespace) -> None:
     """Build the news report of a day, or with day * of each day of a month."""
     built = run_news_report(spark, args.archive, args.target, args.year, args.month, args.day, args.news, args.top)
     if args.site:
-        publish_news_pages(built, args.site)
+        _mail(publish_news_pages(built, args.site), args)
 
 
 def saved_report(spark: SparkSession, args: Namespace) -> None:
@@ -128,8 +134,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load raw archives into typed Parquet tables."""
     if args.tweet_archive:
         ingest_tweets(spark, args.tweet_archive, args.target)
+        if args.keep_lines:
+            ingest_lines(read_tweet_lines(spark, args.tweet_archive), args.target, "tweet_lines")
     if args.news_archive:
         ingest_news(spark, args.news_archive, args.target)
+        if args.keep_lines:
+            ingest_lines(read_news_lines(spark, args.news_archive), args.target, "rss_lines")
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -226,6 +236,9 @@ def build_parser() -> argparse.ArgumentParser:
         command(news_report, "archive", "target", *period, top=TOP_NEWS_ITEMS, listing="news"),
     ):
         sub.add_argument("--site", help="also publish HTML pages in this folder")
+        sub.add_argument("--email", help="also mail the published pages to this address")
+        sub.add_argument("--sender", default="facetwire@localhost")
+        sub.add_argument("--smtp-host", default="localhost")
 
     sub = command(timeline_reports, "archive", "target")
     sub.add_argument("--year", default="*")
@@ -238,6 +251,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(ingest, "target")
     sub.add_argument("--tweet-archive")
     sub.add_argument("--news-archive")
+    sub.add_argument("--keep-lines", action="store_true", help="also store the raw lines, which many queries read")
 
     sub = with_output(command(audit, "tweet-archive", "news-archive"))
     sub.add_argument("--strict", action="store_true", help="fail if any line is malformed")
@@ -263,7 +277,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
+    if getattr(args, "email", None) and not args.site:
+        parser.error("--email needs --site")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("facetwire").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(), args)

@@ -1,8 +1,8 @@
 """Stories: the articles and tweets that report the same event.
 
-Two articles are one story if they appear within a few days and have the same headline or mostly
-the same words; stories grow through chains of such links. A tweet joins the story whose article it
-links to or whose headline it quotes.
+Two articles are one story if they appear within a few days and share a fingerprint: their headline,
+or a MinHash band of their three-word phrases. Stories grow through chains of such links. A tweet
+joins the story whose article it links to or whose headline it quotes.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from facetwire.analytics.news import articles, with_link
 from facetwire.functions.dates import utc_day
-from facetwire.functions.formats import fill
+from facetwire.functions.formats import fill, or_empty
 from facetwire.functions.text import words
-from facetwire.models.news_text import article_words
 from facetwire.operators.columns import with_computed
 from facetwire.operators.graph import connected_components
 from facetwire.operators.keywords import RSS, TWEET, TWEET_SOURCE, origin_counts
@@ -22,74 +21,75 @@ from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 
 MAX_DAYS_APART = 3
+# A fingerprint found on more days than this is standing text, such as a column's title or a footer.
+MAX_EVENT_DAYS = 7
 MIN_HEADLINE_WORDS = 4
-MIN_SHARED_WORDS = 0.5
-# MinHash bands: articles that share 80% of their words meet in at least one with probability 0.998.
-BANDS = 16
-HASHES_PER_BAND = 5
+PHRASE_WORDS = 3
+# Articles with 70% of their phrases in common share a band with probability 0.996, with 10% 0.002.
+BANDS = 20
+HASHES_PER_BAND = 4
 TWEET_MARKUP = r"https?://\S*|[@#]\S+"
 
 
-def _with_headline_key(rows: DataFrame, text: Column) -> DataFrame:
+def _with_headline(rows: DataFrame, text: Column) -> DataFrame:
     """Add `headline`, a hash of a text's words in order; null if they are too few to mean one event."""
     key = F.when(F.size("headline") >= MIN_HEADLINE_WORDS, F.xxhash64("headline"))
     return with_computed(rows, "headline", words(text)).withColumn("headline", key)
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """One row of link, day and `bucket` for an article's headline and for each of its MinHash bands."""
-    bands = (
-        F.xxhash64(*(F.min(F.xxhash64("word", F.lit(band), F.lit(row))) for row in range(HASHES_PER_BAND)))
-        for band in range(BANDS)
+def _fingerprints(texts: DataFrame) -> DataFrame:
+    """One row of `node`, day and `fingerprint` for an article's headline and for each of its bands."""
+    starts = F.explode(F.sequence(F.lit(1), F.size("words") - PHRASE_WORDS + 1))
+    phrases = (
+        texts.where(F.size("words") >= MIN_HEADLINE_WORDS)
+        .withColumn("start", starts)
+        .select("node", "day", "headline", F.xxhash64(F.slice("words", "start", PHRASE_WORDS)).alias("phrase"))
     )
+    least = [F.min(F.xxhash64("phrase", F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
+    bands = (F.xxhash64(*least[band::BANDS]) for band in range(BANDS))
     return (
-        texts.where(F.size("words") >= MIN_HEADLINE_WORDS)
-        .select("link", "day", "headline", F.explode("words").alias("word"))
-        .withColumn("word", F.xxhash64("word"))
-        .groupBy("link", "day", "headline")
-        .agg(F.array("headline", *bands).alias("buckets"))
-        .select("link", "day", F.explode("buckets").alias("bucket"))
+        phrases.groupBy("node", "day", "headline")
+        .agg(F.array("headline", *bands).alias("fingerprints"))
+        .select("node", "day", F.explode("fingerprints").alias("fingerprint"))
         .dropna()
     )
 
 
-def _candidate_links(buckets: DataFrame) -> DataFrame:
-    """Link a bucket's articles of one day to the least of them, and that one to the day before's.
+def _links(fingerprints: DataFrame) -> DataFrame:
+    """Link a fingerprint's articles of one day to the least of them, and that one to the day before's.
 
-    A bucket of any size thus yields fewer links than it has articles.
+    This connects the same articles as linking every two would, with fewer links than articles.
     """
-    leaders = materialize(buckets.groupBy("bucket", "day").agg(F.min("link").alias("b"), F.count("*").alias("size")))
-    same_day = lookup(buckets, leaders.where(F.col("size") > 1), ["bucket", "day"]).select(F.col("link").alias("a"), "b")
-    by_day = Window.partitionBy("bucket").orderBy("day")
-    across_days = leaders.select(
-        F.when(F.datediff("day", F.lag("day").over(by_day)) <= MAX_DAYS_APART, F.lag("b").over(by_day)).alias("a"), "b"
+    daily = fingerprints.groupBy("fingerprint", "day").agg(F.min("node").alias("b"), F.count("*").alias("size"))
+    all_days = Window.partitionBy("fingerprint")
+    by_day = all_days.orderBy("day")
+    before = F.when(F.datediff("day", F.lag("day").over(by_day)) <= MAX_DAYS_APART, F.lag("b").over(by_day))
+    shared = materialize(
+        daily.withColumns({"a": before, "n_days": F.count("*").over(all_days)})
+        .where(F.col("n_days") <= MAX_EVENT_DAYS)
+        .where((F.col("size") > 1) | F.col("a").isNotNull())
     )
-    return same_day.union(across_days).where(F.col("a") != F.col("b")).distinct()
+    same_day = lookup(fingerprints, shared.select("fingerprint", "day", "b"), ["fingerprint", "day"])
+    return shared.select("a", "b").union(same_day.select("node", "b"))
 
 
 def _article_stories(news_lines: DataFrame) -> DataFrame:
     """Each article with its `story`, which is named after its least link."""
-    texts = materialize(
-        _with_headline_key(articles(news_lines), F.col("title")).select(
-            "link", F.col("first_day").alias("day"), "source", "title", "headline", article_words().alias("words")
-        )
+    in_order = F.concat(words(or_empty("title")), words(or_empty("description"))).alias("words")
+    worded = _with_headline(articles(news_lines), F.col("title")).select(
+        "link", F.col("first_day").alias("day"), "source", "title", "headline", in_order
     )
-    candidates = materialize(_candidate_links(materialize(_buckets(texts))))
-    for side in ("a", "b"):
-        compared = texts.select("link", "headline", "words").toDF(side, f"headline_{side}", f"words_{side}")
-        candidates = lookup(candidates, compared, [side])
-    shared = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
-    alike = candidates.where((F.col("headline_a") == F.col("headline_b")) | (shared >= MIN_SHARED_WORDS))
-    stories = connected_components(alike).toDF("link", "story")
-    return materialize(texts.drop("words").join(stories, "link", "left").withColumn("story", F.coalesce("story", "link")))
-
+    texts = materialize(worded.withColumn("node", F.monotonically_increasing_id()))
+    components = connected_components(_links(materialize(_fingerprints(texts))))
+    members = materialize(texts.select("node", "link").join(components, "node"))
+    names = members.groupBy("component").agg(F.min("link").alias("story"))
+    stories = lookup(members, names, ["component"]).select("node", "story")
+    placed = texts.join(stories, "node", "left").withColumn("story", F.coalesce("story", "link"))
+    return materialize(placed.drop("node", "words"))
 
-def story_members(tweets: DataFrame, news_lines: DataFrame) -> DataFrame:
-    """One row per article, and per tweet about one: its story, origin, item (link or id), source and day.
 
-    A tweet about several stories is given to the first by name.
-    """
-    placed = _article_stories(news_lines)
+def _tweet_stories(tweets: DataFrame, placed: DataFrame) -> DataFrame:
+    """The item, story, day and source of each tweet about a story; of several, the first by name."""
     posts = tweets.select(
         F.col("id").cast("string").alias("item"),
         fill(TWEET_SOURCE, screen_name=F.col("author.screen_name")).alias("source"),
@@ -97,14 +97,22 @@ def story_members(tweets: DataFrame, news_lines: DataFrame) -> DataFrame:
         "text",
     )
     linking = lookup(with_link(posts).drop("text"), placed.select("link", "story"), ["link"]).drop("link")
+
     days_around = F.explode(F.sequence(F.date_sub("day", MAX_DAYS_APART), F.date_add("day", MAX_DAYS_APART)))
     headlines = placed.dropna(subset="headline").select("headline", days_around.alias("day"), "story").distinct()
-    quotes = _with_headline_key(posts, F.regexp_replace("text", TWEET_MARKUP, " ")).drop("text")
-    quoting = lookup(quotes.dropna(subset="headline"), headlines, ["headline", "day"]).drop("headline")
+    quotes = _with_headline(posts, F.regexp_replace("text", TWEET_MARKUP, " ")).dropna(subset="headline")
+    quoting = lookup(materialize(quotes.drop("text")), headlines, ["headline", "day"]).drop("headline")
+
+    first = F.min(F.struct("story", "day", "source")).alias("first")
+    return linking.unionByName(quoting).groupBy("item").agg(first).select("item", "first.*")
+
 
-    chosen = linking.unionByName(quoting).groupBy("item").agg(F.min(F.struct("story", "day", "source")).alias("first"))
-    from_tweets = chosen.select(F.lit(TWEET).alias("origin"), "item", "first.*")
-    from_news = placed.select("story", F.lit(RSS).alias("origin"), F.col("link").alias("item"), "source", "day", "title")
+def story_members(tweets: DataFrame, news_lines: DataFrame) -> DataFrame:
+    """One row per article, and per tweet about one: its story, origin, item (link or id), source and day."""
+    placed = _article_stories(news_lines)
+    item = F.col("link").alias("item")
+    from_news = placed.select("story", F.lit(RSS).alias("origin"), item, "source", "day", "title")
+    from_tweets = _tweet_stories(tweets, placed).withColumn("origin", F.lit(TWEET))
     return from_news.unionByName(from_tweets, allowMissingColumns=True)
 
 

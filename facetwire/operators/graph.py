@@ -27,24 +27,33 @@ def page_rank(edges: DataFrame, tolerance: float = 4e-4) -> DataFrame:
     node's x moves by more than `tolerance` in a step, every score is within twice that fraction
     of its limit.
     """
-    out_weights = materialize(edges.groupBy("src").agg(F.sum("n").alias("total")))
-    shares = lookup(edges, out_weights, ["src"]).select("src", "dst", DAMPING * F.col("n") / F.col("total"))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    # A link to itself that passes nothing on carries each node's past values through a step.
-    links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "dst", "share"))
-    senders = Lookup.shuffled(links, ["node"])
-
-    state = stored = links.where(F.col("share") == 0).select("node", F.lit(1.0).alias("x"))
+    nodes, links = _numbered_links(edges)
+    senders = Lookup.shuffled(links, ["id"])
+    state = stored = nodes.select("id", F.lit(1.0).alias("x"))
     while True:
         state = state.withColumns({"start": F.col("x"), "gain": F.lit(0.0)})
         for _ in range(RANK_STEPS_PER_TABLE):
             state = _pass_scores(senders.join(links, state))
         stored, previous = materialize(state), stored
         discard(previous)
-        largest_gain, fading = stored.agg(F.max(F.abs("gain")), F.try_divide(F.sum("gain"), F.sum("last_gain"))).first()
-        if not largest_gain or largest_gain <= tolerance:
-            return stored.select("node", (F.col("x") / overall(stored, F.sum("x"))).alias("score"))
-        state = stored.select("node", _extrapolated(fading or 0.0).alias("x"))
+        moved, fading = stored.agg(F.max(F.abs("gain")), F.try_divide(F.sum("gain"), F.sum("last_gain"))).first()
+        if not moved or moved <= tolerance:
+            return nodes.join(stored, "id").select("node", (F.col("x") / overall(stored, F.sum("x"))).alias("score"))
+        state = stored.select("id", _extrapolated(fading or 0.0).alias("x"))
+
+
+def _numbered_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `node` with an `id`, far cheaper to join on, and the `share` that each id passes to a `dst`."""
+    ends = edges.select(F.posexplode(F.array("dst", "src")).alias("is_src", "node"), "n")
+    weights = ends.groupBy("node").agg(F.sum(F.col("is_src") * F.col("n")).alias("total"))
+    nodes = materialize(weights.withColumn("id", F.monotonically_increasing_id()))
+
+    sent = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"])
+    receivers = nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"))
+    shares = Lookup.measure(edges, receivers, ["dst"]).join(sent, receivers)
+    links = shares.select("id", F.col("dst_id").alias("dst"), (DAMPING * F.col("n") / F.col("total")).alias("share"))
+    # A link to itself that passes nothing on carries each node's past values through a step.
+    return nodes, materialize(links.union(nodes.select("id", "id", F.lit(0.0))))
 
 
 def _pass_scores(linked: DataFrame) -> DataFrame:
@@ -54,7 +63,7 @@ def _pass_scores(linked: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("share") == 0, F.col(column)))
 
     x = 1 + F.sum(F.col("x") * F.col("share"))
-    return linked.groupBy(F.col("dst").alias("node")).agg(
+    return linked.groupBy(F.col("dst").alias("id")).agg(
         x.alias("x"), (x - own("x")).alias("gain"), own("gain").alias("last_gain"), own("start").alias("start")
     )
 

@@ -11,7 +11,7 @@ from facetwire.analytics import quality
 from facetwire.jobs import merge
 from facetwire.operators.posts import latest_profiles
 from facetwire.scratch import new_folder
-from facetwire.sources.tables import read_table, read_tables
+from facetwire.sources.tables import read_table, read_tables, spread
 
 
 def archive_line_audit(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -21,7 +21,7 @@ def archive_line_audit(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def tweet_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON field of the raw tweets, its types and when they were seen."""
-    return quality.field_census(read_table(spark, data_dir, "tweet_lines"))
+    return quality.field_census(spread(read_table(spark, data_dir, "tweet_lines")))
 
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None =
     """Store the tweets table and merge the raw delivery into it."""
     target = target or new_folder(spark, "tweet-store")
     merge.merge_tweets(read_table(spark, data_dir, "tweets"), target)
-    merged = merge.merge_tweets(merge.accept_delivery(read_table(spark, data_dir, "tweet_lines"), target), target)
+    delivered = merge.accept_delivery(spread(read_table(spark, data_dir, "tweet_lines")), target)
+    merged = merge.merge_tweets(delivered, target)
     return merged.select("report", "id", "file_day", "action", "created_at", "user_id", "text")
 
 
@@ -48,4 +49,5 @@ def facet_counts_merge(spark: SparkSession, data_dir: str, target: str | None =
     """Store the facet counts of the tweets table and add the raw delivery's new posts."""
     target = target or new_folder(spark, "facet-store")
     merge.merge_facet_counts(read_table(spark, data_dir, "tweets"), target)
-    return merge.merge_facet_counts(merge.accept_delivery(read_table(spark, data_dir, "tweet_lines"), target), target)
+    delivered = merge.accept_delivery(spread(read_table(spark, data_dir, "tweet_lines")), target)
+    return merge.merge_facet_counts(delivered, target)

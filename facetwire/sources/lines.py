@@ -16,7 +16,8 @@ INCOMPLETE = "incomplete"
 
 WHOLE_MONTH = "*"
 DATED_FILE = r"/(\d{4}/\d\d/\d\d)[^/]*\z"
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+TINY_FILE_BYTES = 256 * 1024
+LARGE_FILE_BYTES = 64 * 1024 * 1024
 
 
 def whole_archive(spark: SparkSession, root: str) -> list[str]:
@@ -46,14 +47,16 @@ def lines_with_file(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, patterns: Iterable[str], names: str = "*") -> DataFrame:
     """Every line of the files called `names` below the patterns. A pattern may match nothing.
 
-    A gzip file is read by one task, so the lines of large ones are dealt out before any parsing.
+    A gzip file is read by one task, and tiny files leave tasks almost empty, so the lines of both
+    are dealt out evenly before any parsing. Those of all other files are not shuffled.
     """
     found = [pattern for pattern in patterns if folders.has_match(spark, pattern)]
     if not found:
         return spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("file"))
     text = spark.read.text(found, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
-    large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > LARGE_FILE_BYTES)
-    return lines_with_file(text.where(~large)).union(lines_with_file(text.where(large)).hint("rebalance"))
+    size = F.col("_metadata.file_size")
+    uneven = (size < TINY_FILE_BYTES) | (F.col("_metadata.file_name").endswith(".gz") & (size > LARGE_FILE_BYTES))
+    return lines_with_file(text.where(~uneven)).union(lines_with_file(text.where(uneven)).hint("rebalance"))
 
 
 def path_below(spark: SparkSession, root: str) -> Column:

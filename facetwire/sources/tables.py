@@ -68,6 +68,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table of only a few blocks out to all cores, ahead of costly work on each of its rows."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Make each table that the folder holds available to `spark.sql` under its name."""
     for name in SCHEMAS:

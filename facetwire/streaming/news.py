@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetwire.analytics.news import linked_news, with_link
+from facetwire.analytics.news import linked, with_link
 from facetwire.functions.dates import day_start, utc_day
 from facetwire.functions.text import digest
 from facetwire.operators.facets import MIN_COUNT
@@ -17,7 +17,7 @@ from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.lines import bad_lines, good_lines
-from facetwire.sources.news_archive import NEWS_FIELDS, parse_news_lines
+from facetwire.sources.news_archive import NEWS_FIELDS, decode_news, parse_news_lines
 from facetwire.streaming.base import StreamingJob, first_arrivals, in_time, thinned
 
 DAYS_BEFORE_NEWS = 1
@@ -102,7 +102,7 @@ class NewsTweetMatches(StreamingJob):
 
     def start(self, tweets: DataFrame, news_lines: DataFrame) -> list[StreamingQuery]:
         filed_at = F.timestamp_millis(day_start("file_day"))
-        filed = linked_news(news_lines).select(
+        filed = linked(decode_news(news_lines)).select(
             F.col("link").alias("news_link"), F.col("file_day").alias("news_day"), filed_at.alias("news_at")
         )
         news = first_arrivals(filed.withWatermark("news_at", "1 day"), ["news_link", "news_at"]).withColumn(

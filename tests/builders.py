@@ -1,14 +1,19 @@
-"""Rows, lines and archives for tests. All accounts, texts and addresses are made up."""
+"""Rows, lines, archives and failures for tests. All accounts, texts and addresses are made up."""
 
 from __future__ import annotations
 
 import datetime
 import gzip
 import json
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,7 +94,8 @@ def item(title: str = "Tram line opens", **children: str | None) -> str:
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def table(spark: SparkSession, name: str, rows: list) -> DataFrame:
@@ -120,3 +126,34 @@ def text_lines(folder: Path) -> list[str]:
 def files_below(folder: Path) -> dict[Path, int]:
     """Every part file with the time it was written, to show that a folder was left alone."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Change settings that are otherwise at their defaults."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows that make the tasks which read them fail."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped on purpose").isNull())
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int = 1):
+    """Expect the enclosed job to die just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments):
+        if next(calls) == call:
+            raise InterruptedError("stopped on purpose")
+        return original(*arguments)
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield

@@ -5,12 +5,13 @@ import os
 import pytest
 
 from facetwire.session import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_TASK, build_session
+from tests.builders import settings
 from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -18,7 +19,7 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -33,15 +34,17 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths meant for huge tables: no broadcasts, salted keys, joined lists."""
     limits = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 4, INLINE_VALUES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for setting, value in limits.items():
-        spark.conf.set(setting, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting)
+    with settings(spark, limits):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])
