@@ -1,4 +1,4 @@
-"""What tweets say and share: posts, words, apps, retweets and pictures."""
+"""What tweets say and share: posts, words, apps, retweets, pictures and links."""
 
 from __future__ import annotations
 
@@ -9,12 +9,13 @@ from facetwire.functions.dates import DAY_MS
 from facetwire.functions.text import app_name, words
 from facetwire.operators.columns import overall, with_computed
 from facetwire.operators.facets import MIN_COUNT, MIN_LENGTH
-from facetwire.operators.posts import POST_COLUMNS, distinct_posts, fetched_posts, with_word
-from facetwire.operators.ranking import top_k
+from facetwire.operators.posts import POST_COLUMNS, distinct_posts, fetched_posts, with_link, with_word
+from facetwire.operators.ranking import by_count, top_k
 from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 
 RETWEET = r"(?s)\ART @([A-Za-z0-9_]+): (.*)"
+SITE = r"\Ahttps?://(?:www\.)?([a-z0-9-]++(?:\.[a-z0-9-]++)++)"
 
 
 def posts_with_copies(tweets: DataFrame) -> DataFrame:
@@ -108,3 +109,11 @@ def media_spread(tweets: DataFrame) -> DataFrame:
         F.col("first.user_id").alias("first_user_id"),
         F.col("n").alias("n_first_day"),
     )
+
+
+def linked_sites(tweets: DataFrame, top: int = 20) -> DataFrame:
+    """The web sites that most of each report's tweets link to, which no facet shows."""
+    sites = with_link(tweets).select("report", F.regexp_extract(F.lower("link"), SITE, 1).alias("site"), "id")
+    counts = sites.groupBy("report", "site").agg(F.count_distinct("id").alias("n"))
+    listed = counts.where((F.col("site") != "") & (F.col("n") >= MIN_COUNT))
+    return top_k(listed, ["report"], by_count("site"), top).select("report", "rank", "site", "n")

@@ -80,9 +80,8 @@ def distance_from_timelines(tweets: DataFrame) -> DataFrame:
 def reply_threads(tweets: DataFrame) -> DataFrame:
     """Each tweet's root, depth and thread size; a thread is cut off if its root answers a missing tweet."""
     replied_to = F.col("in_reply_to_status_id")
-    stated = materialize(
-        tweets.groupBy(F.col("id").alias("node")).agg(F.min(F.when(replied_to < F.col("id"), replied_to)).alias("parent"))
-    )
+    parent = F.min(F.when(replied_to < F.col("id"), replied_to))
+    stated = materialize(tweets.groupBy(F.col("id").alias("node")).agg(parent.alias("parent")))
     # Most tweets answer nothing, so only the replies whose parent is known enter the search.
     known = stated.select(F.col("node").alias("parent"))
     replies = materialize(lookup(stated.dropna(), known, ["parent"], "left_semi"))
@@ -94,8 +93,9 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
         .join(placed.groupBy("root_id").count(), "root_id", "left")
         .select("root_id", (F.zeroifnull("count") + 1).alias("thread_size"), "cut_off")
     )
-    root_rows = threads.select(F.col("root_id").alias("id"), "root_id", F.lit(0).alias("depth"), "thread_size", "cut_off")
-    return root_rows.unionByName(lookup(placed, threads.where(F.col("thread_size") > 1), ["root_id"]))
+    root_rows = threads.withColumns({"id": F.col("root_id"), "depth": F.lit(0)})
+    reply_rows = lookup(placed, threads.where(F.col("thread_size") > 1), ["root_id"])
+    return root_rows.unionByName(reply_rows).select("id", "root_id", "depth", "thread_size", "cut_off")
 
 
 def response_times(tweets: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import month_period
-from facetwire.functions.text import digest, links, words
+from facetwire.functions.text import digest, words
 from facetwire.operators.columns import overall, with_computed
 from facetwire.operators.facets import count_news_facets
+from facetwire.operators.posts import with_link
 from facetwire.operators.ranking import histogram_median
 from facetwire.scratch import materialize
 from facetwire.sources.news_archive import daily_news, decode_news
@@ -23,11 +24,6 @@ def linked(news: DataFrame) -> DataFrame:
     return news.where(~_is_blank("link"))
 
 
-def with_link(tweets: DataFrame) -> DataFrame:
-    """One row per distinct `link` in the text of each row."""
-    return tweets.where(F.col("text").contains("http")).withColumn("link", F.explode(links("text")))
-
-
 def month_facets(lines: DataFrame) -> DataFrame:
     """The news facets of whole months, in which a line delivered on several days counts once."""
     monthly = lines.groupBy(month_period("file_day").alias("period"), "line").agg(F.min("file_day").alias("file_day"))

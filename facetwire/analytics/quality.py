@@ -1,4 +1,4 @@
-"""The state of the archives: bad lines, schema drift and gaps in collection."""
+"""The state of the archives: bad lines, schema drift, and gaps and delays in collection."""
 
 from __future__ import annotations
 
@@ -135,3 +135,15 @@ def archive_coverage(tweets: DataFrame) -> DataFrame:
         .select(*daily.columns, gap_days.cast("int").alias("gap_days"))
         .fillna(0, ["n_rows", "n_ids", "n_new", "n_late"])
     )
+
+
+def filing_delays(tweets: DataFrame) -> DataFrame:
+    """How many of each report's tweets were first filed so many days after they were posted.
+
+    `share_filed` is the share that had come by then. It tells how long to wait before a day's
+    report is final, and what a stream's limit on lateness leaves out.
+    """
+    delay = F.min(F.datediff("file_day", utc_day("created_at"))).alias("delay_days")
+    delays = tweets.groupBy("report", "id").agg(delay).groupBy("report", "delay_days").agg(F.count("*").alias("n"))
+    report = Window.partitionBy("report")
+    return delays.withColumn("share_filed", F.sum("n").over(report.orderBy("delay_days")) / F.sum("n").over(report))

@@ -1,4 +1,4 @@
-"""Views on the report panels: dictionary order, month-to-month moves and profiles."""
+"""Views on the report panels: dictionary order, month-to-month moves, profiles and inflated tags."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import month_period
-from facetwire.operators.facets import HASHTAGS, MENTIONS, USERS, count_tweet_facets
+from facetwire.operators.facets import HASHTAGS, MENTIONS, MIN_COUNT, USERS, count_facets, count_tweet_facets
 from facetwire.operators.panels import TOP_TWEET_ITEMS
-from facetwire.operators.posts import latest_profiles
+from facetwire.operators.posts import distinct_posts, latest_profiles
 from facetwire.operators.ranking import by_count, latest_per_key, rank_all, top_k
 from facetwire.scratch import materialize
 
@@ -69,3 +69,25 @@ def top_mentions_with_profiles(tweets: DataFrame, top: int = TOP_TWEET_ITEMS) ->
         .join(holders, "account", "left")
         .select("report", "rank", "item", "n", "user_id", "name", "location", "followers_count")
     )
+
+
+def hashtag_concentration(tweets: DataFrame, top: int = TOP_TWEET_ITEMS) -> DataFrame:
+    """Each report's top hashtags with their number of authors and the share of the busiest one.
+
+    A share near 1 means that a single account, often an automated one, put the tag in the panel.
+    """
+    posts = distinct_posts(tweets, "report", columns=["screen_name", HASHTAGS.column])
+    uses = count_facets(posts, [HASHTAGS], ["report", "screen_name"], min_count=1)
+    named = F.when(F.col("screen_name").isNotNull(), F.struct((-F.col("n")).alias("order"), "screen_name", "n"))
+    tags = uses.groupBy("report", F.col("item").alias("tag")).agg(
+        F.sum("n").alias("n"), F.count("screen_name").alias("n_authors"), F.min(named).alias("busiest")
+    )
+    return top_k(tags.where(F.col("n") >= MIN_COUNT), ["report"], by_count("tag"), top).select(
+        "report",
+        "rank",
+        "tag",
+        "n",
+        "n_authors",
+        F.col("busiest.screen_name").alias("top_author"),
+        (F.col("busiest.n") / F.col("n")).alias("top_author_share"),
+    )

@@ -13,6 +13,7 @@ from facetwire.functions.dates import HOUR_MS, time_slot, utc_day, week_start
 from facetwire.operators.columns import overall
 from facetwire.operators.pairs import comparison_table, count_pairs
 from facetwire.operators.ranking import histogram_median, latest_per_key
+from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 from facetwire.sources.tables import SEARCHES
 
@@ -97,6 +98,24 @@ def profile_history(tweets: DataFrame) -> DataFrame:
     )
 
 
+def shared_screen_names(tweets: DataFrame) -> DataFrame:
+    """Each holder of a name that several users have posted under, and when they used it.
+
+    Panels and the mention graph go by name, so they add these users up as if they were one.
+    """
+    holders = materialize(
+        tweets.where(F.col("author.screen_name") != "")
+        .groupBy(F.lower("author.screen_name").alias("account"), "user_id")
+        .agg(
+            F.count_distinct("id").alias("n_tweets"),
+            F.min("file_day").alias("first_day"),
+            F.max("file_day").alias("last_day"),
+        )
+    )
+    names = holders.groupBy("account").agg(F.count("*").alias("n_holders"))
+    return lookup(holders, names.where(F.col("n_holders") > 1), ["account"])
+
+
 def follower_growth(tweets: DataFrame) -> DataFrame:
     """How the follower count moved, for users whose count was fetched on two or more days."""
     fetched = tweets.select("user_id", "file_day", "id", F.col("author.followers_count").alias("followers"))

@@ -60,7 +60,10 @@ def activity_by_hour(tweets: DataFrame) -> DataFrame:
         .groupBy("report", hour_of_week.cast("int").alias("slot"))
         .count()
         .groupBy("report")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("by_slot"), F.sum("count").alias("total"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("by_slot"),
+            F.sum("count").alias("total"),
+        )
     )
     slot = F.col("slot")
     n = F.zeroifnull(F.try_element_at("by_slot", slot))

@@ -1,20 +1,22 @@
-"""Publishing tweet and news reports as HTML pages. All text from the archives is escaped."""
+"""Publishing tweet, news and keyword reports as HTML pages. All text from the archives is escaped."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire.functions.formats import NEWS_HTML, TWEET_HTML, escaped, fill
+from facetwire.functions.formats import NEWS_HTML, TWEET_HTML, escaped, fill, folder_name
 from facetwire.jobs.news_report import NewsReports
 from facetwire.jobs.tweet_report import TweetReports
-from facetwire.operators.panels import news_panels, tweet_panels
+from facetwire.operators.panels import keyword_panels, news_panels, tweet_panels
 from facetwire.operators.periods import PERIOD_KEYS, with_names
 from facetwire.operators.skew import lookup
+from facetwire.scratch import materialize
 from facetwire.sinks.html_pages import LINK, ROWS_PER_PAGE, safe_stem, write_pages
 from facetwire.sources.news_archive import NEWS_FIELDS
 
 NEWS_PAGE = "{file_day}_web_news"
+KEYWORD_TITLE = "Tweets and news on {word}"
 
 
 def tweet_entries(listing: DataFrame) -> DataFrame:
@@ -57,3 +59,10 @@ def publish_news_pages(reports: NewsReports, site: str, rows_per_page: int = ROW
     entries = lookup(news_entries(reports.listed), named, ["file_day"])
     pages = write_pages(panels, news_panels(), entries, site, rows_per_page)
     return named.drop("title").join(pages, "stem").drop("stem")
+
+
+def publish_keyword_pages(panels: DataFrame, site: str) -> DataFrame:
+    """Write a page per watched word, named like the word's folders in the extract, and return the pages."""
+    named = materialize(panels.withColumns({"stem": folder_name(F.col("word")), "title": fill(KEYWORD_TITLE)}))
+    pages = write_pages(named, keyword_panels(), None, site)
+    return named.select("word", "stem").distinct().join(pages, "stem").drop("stem")

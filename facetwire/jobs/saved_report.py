@@ -36,7 +36,12 @@ def run_saved_report(spark: SparkSession, source: str, target: str, top: int | N
 
 
 def publish_tweet_stats(
-    spark: SparkSession, title: str, source: str, page: str, top: int | None = TOP_TWEET_ITEMS, with_tweets: bool = False
+    spark: SparkSession,
+    title: str,
+    source: str,
+    page: str,
+    top: int | None = TOP_TWEET_ITEMS,
+    with_tweets: bool = False,
 ) -> DataFrame:
     """Turn the target of one tweet statistics run into the HTML file `page`."""
     listing = read_fields(spark, f"{source}/tweets", LISTED_FIELDS).where(F.lit(with_tweets))

@@ -20,7 +20,8 @@ MIN_SHARED_NEIGHBOURS = 2
 
 def _usage_vectors(texts: DataFrame) -> DataFrame:
     """Per `term` and `neighbour`, as `weight`, their pointwise mutual information if it is positive."""
-    occurrences = with_computed(texts, "words", words("text")).select("words", F.posexplode("words").alias("at", "term"))
+    worded = with_computed(texts, "words", words("text"))
+    occurrences = worded.select("words", F.posexplode("words").alias("at", "term"))
     neighbours = F.explode(F.array(*(F.get("words", F.col("at") + offset) for offset in NEIGHBOUR_OFFSETS)))
     together = materialize(
         occurrences.select("term", neighbours.alias("neighbour")).dropna().groupBy("term", "neighbour").count()

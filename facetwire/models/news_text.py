@@ -11,7 +11,14 @@ from typing import NamedTuple
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    StringIndexer,
+    VarianceThresholdSelector,
+)
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,8 +48,8 @@ def article_words() -> Column:
     return F.array_union(words(or_empty("title")), words(or_empty("description")))
 
 
-def _hashed(output: str) -> HashingTF:
-    return HashingTF(inputCol="words", outputCol=output, numFeatures=N_FEATURES, binary=True)
+def _hashed() -> HashingTF:
+    return HashingTF(inputCol="words", outputCol="counts", numFeatures=N_FEATURES, binary=True)
 
 
 def learn_categories(lines: DataFrame, target: str, test_days: int = TEST_DAYS) -> Categories:
@@ -63,7 +70,9 @@ def learn_categories(lines: DataFrame, target: str, test_days: int = TEST_DAYS)
 
     classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
     steps = [
-        _hashed("features"),
+        _hashed(),
+        # Smoothing over features that no word has would favour the largest category.
+        VarianceThresholdSelector(featuresCol="counts", outputCol="features"),
         NaiveBayes(labelCol="class", modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0]),
     ]
@@ -92,7 +101,7 @@ def discover_topics(lines: DataFrame, n_topics: int = 10, n_words: int = 10, see
     if texts.isEmpty():
         assigned = texts.withColumn("topic", F.lit(0))
     else:
-        counts = _hashed("counts").transform(texts)
+        counts = _hashed().transform(texts)
         # A word found in every article would weigh nothing, and could leave an article without direction.
         rarity = IDF(inputCol="counts").fit(counts).idf.toArray() + MIN_WORD_WEIGHT
         weighted = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features")

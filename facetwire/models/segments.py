@@ -30,7 +30,9 @@ def author_segments(tweets: DataFrame, n_segments: int = 5, seed: int = 1) -> Da
         for count, (mean, deviation, varies) in zip(COUNTS, moments.first())
     }
     points = logs.withColumns(standardised).withColumn("features", array_to_vector(F.array(*COUNTS)))
-    assigned = KMeans(k=n_segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points).transform(points)
+    # The default solver fails where there are fewer distinct points than segments.
+    clustering = KMeans(k=n_segments, seed=seed, tol=1e-2, solver="row", predictionCol="segment")
+    assigned = clustering.fit(points).transform(points)
 
     means = materialize(assigned.groupBy("segment").agg(*(F.avg(count).alias(f"mean_{count}") for count in COUNTS)))
     distance = F.sqrt(sum((F.col(count) - F.col(f"mean_{count}")) ** 2 for count in COUNTS))

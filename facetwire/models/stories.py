@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire.analytics.news import articles, with_link
+from facetwire.analytics.news import articles
 from facetwire.functions.dates import utc_day
 from facetwire.functions.formats import fill, or_empty
 from facetwire.functions.text import words
 from facetwire.operators.columns import with_computed
 from facetwire.operators.graph import connected_components
 from facetwire.operators.keywords import RSS, TWEET, TWEET_SOURCE, origin_counts
+from facetwire.operators.posts import with_link
 from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 

@@ -55,7 +55,8 @@ def suggest_hashtags(tweets: DataFrame, per_user: int = 5) -> DataFrame:
     shares = materialize(lookup(usage, sizes, ["circle"]).select("circle", "tag", score.alias("score")))
     ranked = materialize(rank_all(shares, ["circle"], by_count("tag", "score")))
 
-    wanted = memberships.select("user_id", "circle", F.explode(F.sequence(F.lit(1), F.col("n_tags") + per_user)).alias("rank"))
+    places = F.explode(F.sequence(F.lit(1), F.col("n_tags") + per_user))
+    wanted = memberships.select("user_id", "circle", places.alias("rank"))
     candidates = (
         lookup(wanted, ranked, ["circle", "rank"])
         .groupBy("user_id", "tag")

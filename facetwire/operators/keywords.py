@@ -67,24 +67,28 @@ class WatchList:
     def __init__(self, watch_words: DataFrame):
         self.words = watch_words.select("word").distinct()
         most = size_limit(watch_words.sparkSession, INLINE_VALUES)
-        first = self.words.take(most + 1)
-        self._inline = sorted(row.word for row in first) if len(first) <= most else None
+        self._listed = sorted(row.word for row in self.words.take(most + 1))
+        self.is_inline = len(self._listed) <= most
 
     def with_matches(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
         """Add `words`, the sorted and possibly empty array of words that a row's text mentions."""
-        if self._inline is None:
+        if not self.is_inline:
             return self._joined_matches(rows, text, wildcards)
         searched = rows.withColumn("_upper", F.upper(text)).withColumn("_bytes", F.col("_upper").cast("binary"))
-        hits = F.array(*(F.when(_mentions_known(word, wildcards), word) for word in self._inline))
+        hits = F.array(*(F.when(_mentions_known(word, wildcards), word) for word in self._listed))
         # Unlike array_compact, this keeps the whole search in generated code.
         found = F.array_except(hits.cast("array<string>"), F.array(F.lit(None).cast("string")))
         return with_computed(searched, "words", found).drop("_upper", "_bytes")
 
+    def mentioning(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
+        """The rows that mention any word, with their `words`."""
+        return self.with_matches(rows, text, wildcards).where(F.size("words") > 0)
+
     def matching(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
-        """The distinct rows that mention any word, with their `words`."""
-        if self._inline is None:
-            return self.with_matches(rows.distinct(), text, wildcards).where(F.size("words") > 0)
-        return self.with_matches(rows, text, wildcards).where(F.size("words") > 0).distinct()
+        """The same without repeats, which are removed after a search in the scan and before a join."""
+        if self.is_inline:
+            return self.mentioning(rows, text, wildcards).distinct()
+        return self.mentioning(rows.distinct(), text, wildcards)
 
     def _joined_matches(self, rows: DataFrame, text: str, wildcards: bool) -> DataFrame:
         pieces = F.split(F.upper("word"), WILDCARD) if wildcards else F.array(F.upper("word"))

@@ -1,4 +1,4 @@
-"""From fetched rows to posts, and to the words, tags and profiles that they carry."""
+"""From fetched rows to posts, and to the words, tags, links and profiles that they carry."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from facetwire.functions.text import digest, words
+from facetwire.functions.text import digest, links, words
 from facetwire.operators.ranking import latest_per_key
 
 # Two fetches are the same post if they agree in all of these.
@@ -56,6 +56,11 @@ def with_tag(tweets: DataFrame) -> DataFrame:
     return tagged.withColumn("tag", F.lower("tag"))
 
 
+def with_link(tweets: DataFrame) -> DataFrame:
+    """One row per distinct `link` in the text of each row."""
+    return tweets.where(F.col("text").contains("http")).withColumn("link", F.explode(links("text")))
+
+
 def latest_profiles(tweets: DataFrame) -> DataFrame:
     """The profile that came with each user's newest tweet, never mixed from several rows."""
     latest = latest_per_key(tweets.select("user_id", *PROFILE_ORDER), ["user_id"], PROFILE_ORDER)

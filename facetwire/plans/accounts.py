@@ -24,6 +24,11 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.profile_history(read_table(spark, data_dir, "tweets"))
 
 
+def shared_screen_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen names that passed from one user to another."""
+    return users.shared_screen_names(read_table(spark, data_dir, "tweets"))
+
+
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each user's follower count moved."""
     return users.follower_growth(read_table(spark, data_dir, "tweets"))

@@ -37,6 +37,13 @@ SELECT user_id, row_number() OVER by_day::INT AS version, name, screen_name, loc
 FROM changes WINDOW by_day AS (PARTITION BY user_id ORDER BY file_day)
 """
 
+SHARED_SCREEN_NAMES = f"""
+SELECT account, user_id, count(DISTINCT id) AS n_tweets, min(file_day) AS first_day, max(file_day) AS last_day,
+    count(*) OVER (PARTITION BY account) AS n_holders
+FROM (SELECT *, {lower("author.screen_name")} AS account FROM tweets)
+WHERE account <> '' GROUP BY account, user_id QUALIFY n_holders > 1
+"""
+
 FOLLOWER_GROWTH = """
 WITH readings AS (
     SELECT user_id, file_day, first(author.followers_count ORDER BY id DESC, author.followers_count DESC) AS reading

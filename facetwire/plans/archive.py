@@ -29,6 +29,11 @@ def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.archive_coverage(read_table(spark, data_dir, "tweets"))
 
 
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days it takes until each report's tweets have been filed."""
+    return quality.filing_delays(read_table(spark, data_dir, "tweets"))
+
+
 def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the tweets table and merge the raw delivery into it."""
     target = target or new_folder(spark, "tweet-store")

@@ -45,6 +45,12 @@ SELECT report, file_day, coalesce(filed, 0) AS n_rows, coalesce(ids, 0) AS n_ids
 FROM runs
 """
 
+FILING_DELAYS = f"""
+SELECT DISTINCT report, delay_days, count(*) OVER (PARTITION BY report, delay_days) AS n,
+    cume_dist() OVER (PARTITION BY report ORDER BY delay_days) AS share_filed
+FROM (SELECT report, id, min(file_day - {DAY})::INT AS delay_days FROM tweets GROUP BY report, id)
+"""
+
 TWEET_ARCHIVE_MERGE = f"""
 SELECT report, id, file_day,
     CASE WHEN is_stored THEN 'kept' WHEN bool_or(is_stored) OVER (PARTITION BY report, id) THEN 'updated'

@@ -10,7 +10,8 @@ SELECT file_day,
 FROM {news()} WHERE title <> ''
 """
 
-_MONTHLY_LINES = "(SELECT strftime(file_day, '%Y/%m') AS period, line, min(file_day) AS file_day FROM rss_lines GROUP BY ALL)"
+_MONTHLY_LINES = """(
+    SELECT strftime(file_day, '%Y/%m') AS period, line, min(file_day) AS file_day FROM rss_lines GROUP BY ALL)"""
 RSS_MONTH_FACETS = f"SELECT * FROM {shared.news_facets(news(_MONTHLY_LINES), 'period,')}"
 
 NEWS_LINK_HISTORY = f"""

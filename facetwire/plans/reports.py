@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from facetwire.analytics.keywords import keyword_reports
 from facetwire.jobs.keyword_extract import write_keyword_extract
 from facetwire.jobs.news_report import build_news_reports, write_news_reports
-from facetwire.jobs.pages import publish_news_pages, publish_tweet_pages
+from facetwire.jobs.pages import publish_keyword_pages, publish_news_pages, publish_tweet_pages
 from facetwire.jobs.tweet_report import build_tweet_reports, write_timeline_reports, write_tweet_reports
 from facetwire.jobs.tweet_stats import read_profile_lines, write_profiles
 from facetwire.scratch import new_folder
@@ -58,3 +59,9 @@ def news_html_pages(spark: SparkSession, data_dir: str, target: str | None = Non
     """Publish the HTML page of every day's news report."""
     reports = build_news_reports(read_table(spark, data_dir, "rss_lines"), with_news=True)
     return publish_news_pages(reports, target or new_folder(spark, "news-pages"))
+
+
+def keyword_html_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the HTML page of every watched word's report."""
+    panels = keyword_reports(*read_tables(spark, data_dir, "tweets", "rss_lines", "watch_words"))
+    return publish_keyword_pages(panels, target or new_folder(spark, "keyword-pages"))

@@ -22,7 +22,8 @@ TIMELINE_REPORTS_JOB = "SELECT * FROM " + panels(
     top="NULL",
 )
 
-RSS_REPORT_JOB = "SELECT file_day, strftime(file_day, 'Web News %Y/%m/%d') AS title, panel, rank, item, n FROM " + panels(
+_NEWS_TITLE = "strftime(file_day, 'Web News %Y/%m/%d')"
+RSS_REPORT_JOB = f"SELECT file_day, {_NEWS_TITLE} AS title, panel, rank, item, n FROM " + panels(
     counts=shared.news_facets(shared.news(), "file_day,"),
     reports="(SELECT DISTINCT file_day FROM rss_lines)",
     keys="file_day,",

@@ -53,6 +53,11 @@ def media_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.media_spread(read_table(spark, data_dir, "tweets"))
 
 
+def linked_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web sites that each report's tweets link to most."""
+    return content.linked_sites(read_table(spark, data_dir, "tweets"))
+
+
 def tweet_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet once, as a report lists it."""
     return listings.tweet_listing(read_table(spark, data_dir, "tweets"))
@@ -83,6 +88,11 @@ def top_mentions_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_mentions_with_profiles(read_table(spark, data_dir, "tweets"))
 
 
+def hashtag_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each top hashtag's count comes from a single author."""
+    return rankings.hashtag_concentration(read_table(spark, data_dir, "tweets"))
+
+
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's fastest rising hashtags."""
     return hashtags.trending_hashtags(read_table(spark, data_dir, "tweets"))

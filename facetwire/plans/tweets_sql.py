@@ -62,6 +62,14 @@ FROM (
 WHERE url <> '' GROUP BY url HAVING n_tweets >= 2
 """
 
+LINKED_SITES = rf"""
+WITH sites AS (
+    SELECT DISTINCT report, id, regexp_extract(lower(link), '^https?://(www\.)?([a-z0-9-]+(\.[a-z0-9-]+)+)', 2) AS site
+    FROM {shared.TWEET_LINKS})
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY n DESC, site)::INT AS rank, site, n
+FROM (SELECT report, site, count(*) AS n FROM sites GROUP BY ALL) WHERE site <> '' AND n >= 2 QUALIFY rank <= 20
+"""
+
 TWEET_LISTING = f"""
 SELECT id, screen_name, {shared.cleaned("raw")} AS text,
     'https://twitter.com/' || screen_name || '/status/' || id AS url,
@@ -107,6 +115,18 @@ FROM mentioned LEFT JOIN {shared.LATEST_PROFILES} ON {shared.lower("screen_name"
 QUALIFY row_number() OVER (PARTITION BY report, rank ORDER BY tweet_id DESC, user_id DESC) = 1
 """
 
+HASHTAG_CONCENTRATION = f"""
+WITH panel AS (
+    SELECT report, row_number() OVER (PARTITION BY report ORDER BY n DESC, item)::INT AS rank, item AS tag, n
+    FROM ({FACETS_BY_REPORT}) WHERE facet = 'hashtags' QUALIFY rank <= 20),
+authors AS (
+    SELECT report, {shared.lower("h.text")} AS tag, screen_name, count(*) AS uses
+    FROM {posts(keys="report,")}, unnest(hashtag_entities) AS _(h) WHERE screen_name IS NOT NULL GROUP BY ALL)
+SELECT report, rank, tag, n, count(uses) AS n_authors, first(screen_name ORDER BY uses DESC, screen_name) AS top_author,
+    max(uses) / n AS top_author_share
+FROM panel LEFT JOIN authors USING (report, tag) GROUP BY report, rank, tag, n
+"""
+
 TRENDING_HASHTAGS = f"""
 WITH daily AS (SELECT day, tag, count(DISTINCT id) AS n FROM {TAGS} GROUP BY ALL),
 scored AS (

@@ -18,6 +18,7 @@ from facetwire.functions.formats import MEDIA_HTML, escape_html, escaped, fill
 from facetwire.operators.panels import PICTURES, Panel
 from facetwire.operators.ranking import rank_all
 from facetwire.scratch import materialize
+from facetwire.sinks.partitions import one_task_per_folder
 
 ROWS_PER_PAGE = 10_000
 
@@ -114,7 +115,8 @@ def _publish(pages: DataFrame, site: str) -> None:
     """Let Spark write each page beside the site, then move the finished files to their names."""
     spark = pages.sparkSession
     incoming = f"{site}/_incoming-{uuid.uuid4().hex}"
-    pages.select(F.hex("path").alias("page"), "html").write.partitionBy("page").text(incoming, compression="none")
+    named = one_task_per_folder(pages.select(F.hex("path").alias("page"), "html"), ["page"])
+    named.write.partitionBy("page").text(incoming, compression="none")
     for written in folders.matches(spark, f"{folders.escape_glob(incoming)}/page=*/part-*"):
         path = bytes.fromhex(written.split("/")[-2].removeprefix("page=")).decode()
         folders.move(spark, written, f"{site}/{path}")
@@ -125,7 +127,7 @@ def _publish(pages: DataFrame, site: str) -> None:
 def write_pages(
     panels: DataFrame,
     layout: Sequence[Panel],
-    entries: DataFrame,
+    entries: DataFrame | None,
     site: str,
     rows_per_page: int = ROWS_PER_PAGE,
 ) -> DataFrame:
@@ -134,7 +136,9 @@ def write_pages(
     `panels` has the stem, title, panel, rank, item and n of every panel row. `entries` has the
     stem, title, heading, order and html of every entry of the listings.
     """
-    rows = _panel_rows(panels, layout).unionByName(_listing_rows(entries, len(layout) + 1), allowMissingColumns=True)
+    rows = _panel_rows(panels, layout)
+    if entries is not None:
+        rows = rows.unionByName(_listing_rows(entries, len(layout) + 1), allowMissingColumns=True)
     pages = _assemble(rows, rows_per_page)
     _publish(pages, site)
     return pages

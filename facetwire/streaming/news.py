@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from facetwire.analytics.news import linked, with_link
+from facetwire.analytics.news import linked
 from facetwire.functions.dates import day_start, utc_day
 from facetwire.functions.text import digest
 from facetwire.operators.facets import MIN_COUNT
-from facetwire.operators.keywords import WatchList, dated, matching_items, origin_counts, per_word
+from facetwire.operators.keywords import (
+    WatchList,
+    as_items,
+    dated,
+    origin_counts,
+    parse_matches,
+    per_word,
+    tweet_identities,
+)
+from facetwire.operators.posts import with_link
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
+from facetwire.session import INLINE_VALUES
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.lines import bad_lines, good_lines
 from facetwire.sources.news_archive import NEWS_FIELDS, decode_news, parse_news_lines
@@ -25,16 +33,10 @@ DAYS_AFTER_NEWS = 3
 LINK_SALTS = 16
 
 
-def _not_in(rows: DataFrame, table: Commits, batch: int) -> DataFrame:
-    """The rows whose `key` no earlier batch has committed."""
-    earlier = table.numbers(before=batch)
-    return rows.join(table.read(earlier).select("key"), "key", "left_anti") if earlier else rows
-
-
 class NewItems(StreamingJob):
     """Each news item once, with the day it first came, however long its feed keeps delivering it.
 
-    Only lines that have not been published yet are parsed.
+    The state holds a fingerprint of every line seen, and only lines that are new to it are parsed.
     """
 
     @property
@@ -46,12 +48,15 @@ class NewItems(StreamingJob):
         return Commits(self.spark, f"{self.target}/bad_lines")
 
     def start(self, news_lines: DataFrame) -> list[StreamingQuery]:
-        return [self._for_each_batch(news_lines, self._publish)]
-
-    def _publish(self, lines: DataFrame, batch: int) -> None:
-        origin = F.struct("file_day", *lines.drop("line", "file_day").columns)
-        firsts = lines.groupBy("line").agg(F.min(origin).alias("first")).select("line", "first.*")
-        parsed = materialize(parse_news_lines(_not_in(firsts.withColumn("key", digest("line")), self.table, batch)))
+        keyed = news_lines.withColumn("key", digest("line"))
+        # The state lets any one copy through, so it only marks keys, and the batch picks their earliest copy.
+        marks = first_arrivals(keyed.select("key"), ["key"]).withColumn("is_new", F.lit(True))
+        copies = keyed.select("key", F.struct("file_day", *news_lines.drop("file_day").columns).alias("copy"))
+        return [self._for_each_batch(copies.unionByName(marks, allowMissingColumns=True), self._publish)]
+
+    def _publish(self, rows: DataFrame, batch: int) -> None:
+        lines = rows.groupBy("key").agg(F.min("copy").alias("first"), F.bool_or("is_new").alias("is_new"))
+        parsed = materialize(parse_news_lines(lines.where("is_new").select("first.*")))
         self.quarantine.write(bad_lines(parsed), batch)
         self.table.write(good_lines(parsed), batch)
         discard(parsed)
@@ -72,15 +77,21 @@ class KeywordAlerts(StreamingJob):
         return UpsertTable(self.spark, f"{self.target}/alerts", ["word", "day"])
 
     def start(self, tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame) -> list[StreamingQuery]:
-        from_tweets = tweets.select("id", "created_at", "text", F.struct("author.screen_name").alias("author"))
-        both = from_tweets.unionByName(news_lines.select("line"), allowMissingColumns=True)
-        return [self._for_each_batch(both, partial(self._alert, WatchList(watch_words)))]
+        watch_list = WatchList(watch_words)
+        if not watch_list.is_inline:
+            raise ValueError(f"to follow this many words in a stream, raise {INLINE_VALUES}")
+        found = as_items(
+            watch_list.mentioning(tweet_identities(tweets), "text", wildcards=True),
+            parse_matches(watch_list.mentioning(news_lines.select("line"), "line", wildcards=False)),
+        )
+        return [self._for_each_batch(per_word(first_arrivals(found, ["key"])), self._alert)]
 
-    def _alert(self, watch_list: WatchList, rows: DataFrame, batch: int) -> None:
-        found = matching_items(rows, rows.dropna(subset="line"), watch_list)
-        new = self.items.write(per_word(_not_in(found, self.items, batch), "key"), batch)
+    def _alert(self, items: DataFrame, batch: int) -> None:
+        """Append the new items, and count again those of the words and days that they belong to."""
         keys = self.table.keys
-        affected = lookup(self.items.read(), new.select(*keys).distinct(), keys, "left_semi")
+        new = self.items.write(items.sortWithinPartitions("day"), batch)
+        same_days = self.items.read().where(F.col("day").isin(new.agg(F.collect_set("day")).first()[0]))
+        affected = lookup(same_days.drop("link", "text"), new.select(*keys).distinct(), keys, "left_semi")
         n_sources = F.count_distinct(F.nullif("source", F.lit(""))).alias("n_sources")
         totals = dated(affected).groupBy(*keys).agg(*origin_counts(), n_sources)
         self.table.upsert(totals.where(F.col("n_tweets") + F.col("n_news") >= MIN_COUNT), batch)

@@ -59,7 +59,8 @@ class PostingSessions(StreamingJob):
         return Commits(self.spark, f"{self.target}/sessions")
 
     def start(self, tweets: DataFrame) -> list[StreamingQuery]:
-        posts = first_arrivals(in_time(tweets.select("user_id", "id", "created_at", "file_day")), ["user_id", "id", "at"])
+        timely = in_time(tweets.select("user_id", "id", "created_at", "file_day"))
+        posts = first_arrivals(timely, ["user_id", "id", "at"])
         return [self._for_each_batch(posts, self._extend), self._set_aside(too_late(tweets), "too_late")]
 
     def _extend(self, posts: DataFrame, batch: int) -> None:

@@ -25,6 +25,7 @@ SOURCES = [
     "ab",
     None,
 ]
+PICTURES = [*(f"https://img.example/{n}" for n in range(8)), "", None]
 PUB_DATES = [
     "Fri, 01 Mar 2024 10:00:00 GMT",
     "Tue, 05 MAR 2024 23:00:00 -0900",
@@ -70,7 +71,7 @@ def _tweets(rng: random.Random, count: int) -> list[dict]:
             in_reply_to_status_id=rng.choice([None, 2**60 + number - 1, 2**60 + rng.randrange(-9, count), 2**60]),
             hashtag_entities=_entities(rng, "text", TAGS),
             user_mention_entities=_entities(rng, "screen_name", NAMES),
-            media_entities=_entities(rng, "media_url_https", [f"https://img.example/{n}" for n in range(8)] + ["", None]),
+            media_entities=_entities(rng, "media_url_https", PICTURES),
             user_id=rng.choice([1, rng.randrange(2, 20), rng.randrange(2, 20)]),
             author=_author(rng),
             report=rng.choice(REPORTS),
@@ -104,7 +105,8 @@ def _news_lines(rng: random.Random) -> list[tuple]:
     prose = ["bike", "Tram", "rain", "r&amp;d", "&lt;b&gt;", "&lt;", "&gt;", "&#10;", "&#13;", "<![CDATA[r&d <i>]]>"]
 
     def text() -> str | None:
-        return rng.choice([" ".join(rng.choices(prose, k=4))] * 3 + ["Tram 'strike'\tends", "tram strike ends!", " ", "", None])
+        repeated = ["Tram 'strike'\tends", "tram strike ends!", " ", "", None]
+        return rng.choice([" ".join(rng.choices(prose, k=4))] * 3 + repeated)
 
     lines = []
     for _ in range(70):
@@ -118,7 +120,8 @@ def _news_lines(rng: random.Random) -> list[tuple]:
             image=rng.choice([None, "<title>logo</title><link>x</link>"]),
         )
         lines += [(line, march(rng.choice([1, 2, 31, 32, 33, 34, 44]))) for _ in range(rng.randrange(1, 4))]
-    broken = ["", "bike feed timed out", item("bike & tram"), item("&nbsp;"), item()[:-3], item() + item(), item() + "x"]
+    whole = item()
+    broken = ["", "bike feed timed out", item("bike & tram"), item("&nbsp;"), whole[:-3], whole + whole, whole + "x"]
     return lines + [(line, march(day)) for line in broken for day in (1, 45)]
 
 
@@ -132,7 +135,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
         "tweet_lines": _tweet_lines(rng, tweets),
         "rss_lines": _news_lines(rng),
         "known_users": [
-            {"user_id": user, "tweet_id": 2**60 + rng.choice([-5, 219, 999]), **profile("old")} for user in range(1, 30, 2)
+            {"user_id": user, "tweet_id": 2**60 + rng.choice([-5, 219, 999]), **profile("old")}
+            for user in range(1, 30, 2)
         ],
         "facet_lines": [
             (rng.choice(facet_texts), rng.choice(REPORTS), rng.choice(["2023/12", "2023/12/05"]), rng.choice(FACETS))

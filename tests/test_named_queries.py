@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 
 import pytest
@@ -18,8 +19,11 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(NAMED_QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def test_query_on_sample_tables(spark, sample_dir, name, capsys):
+    result = NAMED_QUERIES[name](spark, sample_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
+    assert_matches_sql(result, sample_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

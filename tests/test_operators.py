@@ -26,7 +26,7 @@ from tests.compare import bag
 
 def with_hot_key(spark, n_rows: int):
     """Rows of which a third are exact copies with key 0; all others have keys of their own."""
-    return spark.range(n_rows, numPartitions=32).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    return spark.range(n_rows, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
 
 def test_only_a_key_beyond_its_fair_share_is_hot(spark):
@@ -54,8 +54,9 @@ def test_a_table_is_broadcast_only_below_the_size_limit(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_size, how):
-    rows = spark.createDataFrame([(key, n % 7) for n, key in enumerate([1] * 40 + [2] * 9 + [None] * 9 + [3])], "k int, v int")
-    names = spark.createDataFrame([(1, "one"), (1, "uno"), (3, None), (4, "four"), (None, "null")], "k int, name string")
+    keys = [1] * 40 + [2] * 9 + [None] * 9 + [3]
+    rows = spark.createDataFrame([(key, n % 7) for n, key in enumerate(keys)], "k int, v int")
+    names = spark.createDataFrame([(1, "one"), (1, "uno"), (3, None), (4, "four"), (None, "null")], "k int, s string")
     assert bag(lookup(rows, names, ["k"], how)) == bag(rows.join(names, ["k"], how))
 
 
@@ -144,7 +145,7 @@ def test_a_period_is_compared_as_text(spark, either_size):
 
 
 def test_panels_are_cut_ordered_and_never_missing(spark):
-    rows = [("source", "b", 2), ("source", None, 2), ("source", "a", 2), ("pubDate", "03-02", 9), ("pubDate", "03-01", 1)]
+    rows = [("source", name, 2) for name in ("b", None, "a")] + [("pubDate", "03-02", 9), ("pubDate", "03-01", 1)]
     counts = spark.createDataFrame(rows, "facet string, item string, n bigint").withColumn("id", F.lit(0))
     assert bag(build_panels(counts, spark.range(1), news_panels(top=2)).drop("id")) == bag(
         [

@@ -64,8 +64,8 @@ def test_news_report_replaces_its_day_and_lists_news_when_asked(spark, tmp_path)
 
     run_news_report(spark, str(archive), str(target), "2024", "03", "01", with_news=True, top=1)
 
-    sources = spark.read.parquet(str(target / "panels")).where("panel = 'Top Sources'")
-    assert bag(sources.select("title", "item")) == bag([("Web News 2024/03/01", "bugle"), ("Web News 2024/03/02", None)])
+    sources = spark.read.parquet(str(target / "panels")).where("panel = 'Top Sources'").select("title", "item")
+    assert bag(sources) == bag([("Web News 2024/03/01", "bugle"), ("Web News 2024/03/02", None)])
     assert files_below(target / "panels/file_day=2024-03-02") == other_day
     assert [row.html for row in spark.read.parquet(str(target / "news")).collect()] == [
         "<h2>Tram line opens (city)</h2><i>post, 2024-03-01</i><br />First ride"
@@ -124,3 +124,10 @@ def test_news_pages_show_exactly_their_panels_and_every_listed_news(spark, odd_d
     shown = f"SELECT file_day, coalesce(item, ''), n FROM ({reports_sql.RSS_REPORT_JOB}) WHERE n > 0"
     assert bag((page.file_day, *cell) for page in pages for cell in cells(page.html)) == bag(run_sql(odd_dir, shown))
     assert sum(page.html.count("<article>") for page in pages) == len(run_sql(odd_dir, news_sql.NEWS_LISTING))
+
+
+def test_every_watched_word_gets_a_page_with_its_panels(spark, odd_dir):
+    pages = reports.keyword_html_pages(spark, odd_dir).collect()
+    shown = f"SELECT word, item, n FROM ({news_sql.KEYWORD_REPORT_PANELS}) WHERE n > 0"
+    assert bag((page.word,) for page in pages) == bag(run_sql(odd_dir, "SELECT DISTINCT word FROM watch_words"))
+    assert bag((page.word, *cell) for page in pages for cell in cells(page.html)) == bag(run_sql(odd_dir, shown))

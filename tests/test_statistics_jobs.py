@@ -9,7 +9,17 @@ import pytest
 from facetwire.jobs.keyword_extract import run_keyword_extract
 from facetwire.jobs.news_stats import day_before, run_news_stats
 from facetwire.jobs.tweet_stats import run_tweet_stats
-from tests.builders import files_below, item, json_line, march, profile, text_lines, tweet, write_file, write_tweet_archive
+from tests.builders import (
+    files_below,
+    item,
+    json_line,
+    march,
+    profile,
+    text_lines,
+    tweet,
+    write_file,
+    write_tweet_archive,
+)
 from tests.compare import bag
 
 

@@ -11,7 +11,18 @@ from facetwire.jobs.ingest import ingest_news, ingest_tweets
 from facetwire.operators.facets import count_tweet_facets
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.tables import read_table
-from tests.builders import failing, files_below, item, march, profile, stop_at, table, tweet, write_file, write_tweet_archive
+from tests.builders import (
+    failing,
+    files_below,
+    item,
+    march,
+    profile,
+    stop_at,
+    table,
+    tweet,
+    write_file,
+    write_tweet_archive,
+)
 from tests.compare import bag
 
 
@@ -92,7 +103,8 @@ def test_late_tweets_replace_only_their_periods(spark, tmp_path, either_size):
     assert store.refresh(everything, late) == 2
     assert store.refresh(everything, late.limit(0)) == 3
     users = store.read().where("facet = 'users'").select("report", "day", "n", "run")
-    assert bag(users) == bag([("a", march(1), 2, 1), ("a", march(2), 3, 2), ("b", march(1), 2, 1), ("b", march(2), 2, 1)])
+    untouched = [("a", march(1), 2, 1), ("b", march(1), 2, 1), ("b", march(2), 2, 1)]
+    assert bag(users) == bag([*untouched, ("a", march(2), 3, 2)])
 
 
 def test_a_backfill_resumes_without_redoing_or_doubling_days(spark, tmp_path):
