@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import DAY_MS
@@ -53,14 +53,13 @@ def app_counts(tweets: DataFrame) -> DataFrame:
 
 def distinctive_words(tweets: DataFrame, top: int = 20) -> DataFrame:
     """The words that most set each report apart: frequent there and found in few other reports."""
-    counts = with_word(distinct_posts(tweets, "report")).groupBy("report", "word").agg(F.count("*").alias("n"))
+    occurrences = with_word(distinct_posts(tweets, "report"))
+    counts = materialize(occurrences.groupBy("report", "word").agg(F.count("*").alias("n")))
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_reports"))
     all_reports = overall(tweets, F.count_distinct("report"))
-    # However common a word is, it has one row per report here.
-    scored = counts.withColumn("n_reports", F.count("*").over(Window.partitionBy("word"))).withColumn(
-        "score", F.round(F.col("n") * F.log(all_reports / F.col("n_reports")), 6)
-    )
-    candidates = scored.where((F.col("n") >= MIN_COUNT) & (F.col("score") > 0))
-    ranked = top_k(candidates, ["report"], [F.desc("score"), "word"], top)
+    score = F.round(F.col("n") * F.log(all_reports / F.col("n_reports")), 6)
+    scored = lookup(counts.where(F.col("n") >= MIN_COUNT), spread, ["word"]).withColumn("score", score)
+    ranked = top_k(scored.where(F.col("score") > 0), ["report"], [F.desc("score"), "word"], top)
     return ranked.select("report", "rank", "word", "n", "n_reports", "score")
 
 

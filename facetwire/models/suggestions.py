@@ -11,11 +11,13 @@ from facetwire.operators.posts import with_tag
 from facetwire.operators.ranking import by_count, rank_all, top_k
 from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
+from facetwire.session import shuffle_tasks
 
 FAVOURITE_TAGS = 5
 EVERYONE = "everyone"
 # Added to the size of every circle, so that a circle of two or three does not look unanimous.
 PRIOR_MEMBERS = 3.0
+RANKS_PER_BLOCK = 1000
 
 
 def before_last_days(tweets: DataFrame, days: int) -> DataFrame:
@@ -24,6 +26,14 @@ def before_last_days(tweets: DataFrame, days: int) -> DataFrame:
     return tweets.where(F.datediff(overall(tweets, F.max(day)), day) >= days)
 
 
+def _with_ranks(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `rank` up to its `depth`. A long run is dealt out in blocks first."""
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_BLOCK)))
+    blocks = rows.withColumn("first", first).repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "first")
+    ranks = F.explode(F.sequence("first", F.least("depth", F.col("first") + RANKS_PER_BLOCK - 1)))
+    return blocks.withColumn("rank", ranks).drop("first", "depth")
+
+
 def suggest_hashtags(tweets: DataFrame, per_user: int = 5) -> DataFrame:
     """For each author with a tag, the best tags that they have not used.
 
@@ -55,8 +65,7 @@ def suggest_hashtags(tweets: DataFrame, per_user: int = 5) -> DataFrame:
     shares = materialize(lookup(usage, sizes, ["circle"]).select("circle", "tag", score.alias("score")))
     ranked = materialize(rank_all(shares, ["circle"], by_count("tag", "score")))
 
-    places = F.explode(F.sequence(F.lit(1), F.col("n_tags") + per_user))
-    wanted = memberships.select("user_id", "circle", places.alias("rank"))
+    wanted = _with_ranks(memberships.select("user_id", "circle", (F.col("n_tags") + per_user).alias("depth")))
     candidates = (
         lookup(wanted, ranked, ["circle", "rank"])
         .groupBy("user_id", "tag")

@@ -15,6 +15,8 @@ from facetwire.session import INLINE_VALUES, size_limit
 from facetwire.sources.lines import WHOLE_MONTH
 
 PERIOD_KEYS = ("report", "yyyy", "mm", "dd")
+# Beyond this many requested folders, listing the whole archive is faster than looking each one up.
+MAX_LISTED_FOLDERS = 100_000
 
 # The published names of a tweet report.
 REPORT_TITLE = "Twitter/{report} {period}"
@@ -48,15 +50,14 @@ def _periods_with_days(requests: DataFrame) -> DataFrame:
     return requests.select(*PERIOD_KEYS).distinct().withColumn("days", days).dropna(subset="days")
 
 
-def _if_few(periods: DataFrame) -> list[Row] | None:
-    most = size_limit(periods.sparkSession, INLINE_VALUES)
+def _if_few(periods: DataFrame, most: int) -> list[Row] | None:
     listed = periods.take(most + 1)
     return listed if len(listed) <= most else None
 
 
 def listed_periods(requests: DataFrame) -> list[Row] | None:
     """The `PERIOD_KEYS` of each requested period, or None if there are too many to name one by one."""
-    return _if_few(_periods_with_days(requests).drop("days"))
+    return _if_few(_periods_with_days(requests).drop("days"), MAX_LISTED_FOLDERS)
 
 
 def select_periods(tweets: DataFrame, requests: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def select_periods(tweets: DataFrame, requests: DataFrame) -> DataFrame:
     keys = ["report", "file_day"]
     periods = _periods_with_days(requests)
     files = periods.select(*PERIOD_KEYS, F.explode("days").alias("file_day"))
-    listed = _if_few(periods)
+    listed = _if_few(periods, size_limit(requests.sparkSession, INLINE_VALUES))
     if listed is None:
         return lookup(tweets, files, keys)
     reports, days = {row.report for row in listed}, {day for row in listed for day in row.days}

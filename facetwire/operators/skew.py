@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwire.session import BROADCAST_BYTES, ROWS_PER_TASK, shuffle_tasks, size_limit
+from facetwire.session import BROADCAST_BYTES, ROWS_PER_TASK, TINY_BYTES, shuffle_tasks, size_limit
 
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -23,6 +23,12 @@ SALTS_PER_TASK = 4
 BYTES_PER_ROW = 16
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark's estimate from file sizes says that measuring the rows would cost more than any skew."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= size_limit(rows.sparkSession, TINY_BYTES)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
     row_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in table.columns)))
@@ -35,6 +41,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
     The answer is an estimate. It decides only how rows are spread over tasks, never which are kept.
     """
+    if is_tiny(rows):
+        return {}
     most, tasks = size_limit(rows.sparkSession, ROWS_PER_TASK), shuffle_tasks(rows.sparkSession)
     least = min(most, MIN_HOT_ROWS)
     fraction = min(1.0, DRAWN_PER_HOT_KEY / least)
@@ -57,17 +65,19 @@ class Lookup:
     """
 
     keys: Sequence[str]
-    broadcast: bool
-    hot: dict[int, int]
+    broadcast: bool = False
+    hot: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        return cls(keys, True, {}) if fits_broadcast(table) else cls.shuffled(rows, keys)
+        if is_tiny(rows):
+            return cls(keys)
+        return cls(keys, broadcast=True) if fits_broadcast(table) else cls.shuffled(rows, keys)
 
     @classmethod
     def shuffled(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         """A join that suits a table of any size."""
-        return cls(keys, False, hot_keys(rows, keys))
+        return cls(keys, hot=hot_keys(rows, keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left_semi or left_anti join on the measured keys."""

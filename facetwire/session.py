@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and splitting cost much per byte, so even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python line behind every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every post they have counted, which outgrows the heap.
@@ -24,6 +26,7 @@ SESSION_DEFAULTS = {
 BROADCAST_BYTES = "spark.facetwire.broadcastBytes"
 ROWS_PER_TASK = "spark.facetwire.rowsPerTask"
 INLINE_VALUES = "spark.facetwire.inlineValues"
+TINY_BYTES = "spark.facetwire.tinyBytes"
 
 LIMIT_DEFAULTS = {
     # Largest measured size of a table that is sent to every executor.
@@ -32,6 +35,8 @@ LIMIT_DEFAULTS = {
     ROWS_PER_TASK: 2_000_000,
     # Longest list of watch words or requested periods that is written into a query plan.
     INLINE_VALUES: 256,
+    # Rows that come from less stored data than this fit one task, and are not searched for hot keys.
+    TINY_BYTES: 4 * 1024 * 1024,
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from facetwire import folders
-from facetwire.operators.skew import hot_keys, lookup
+from facetwire.operators.skew import hot_keys, is_tiny, lookup
 from facetwire.session import shuffle_tasks
 
 # The columns of Spark's binaryFile source, which opens no file unless its content is selected.
@@ -39,8 +39,9 @@ def with_blanks(rows: DataFrame, path: str, keys: Sequence[str], scope: DataFram
 
 
 def one_task_per_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A fixed number of tasks keeps Spark from leaving thousands of small files to a single one.
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+    """A fixed number of tasks keeps Spark from leaving thousands of small files to a single one."""
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism if is_tiny(rows) else shuffle_tasks(spark), *keys)
 
 
 def by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from facetwire.session import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_TASK, build_session
+from facetwire.session import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_TASK, TINY_BYTES, build_session
 from tests.builders import settings
 from tests.odd_tables import write_odd_tables
 
@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", options)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -44,8 +45,8 @@ def data_dir(request) -> str:
 @pytest.fixture
 def as_if_large(spark):
     """Make a few rows take the paths meant for huge tables: no broadcasts, salted keys, joined lists."""
-    limits = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 4, INLINE_VALUES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
+    limits = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 4, INLINE_VALUES: 0, TINY_BYTES: -1}
+    with settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -18,9 +18,9 @@ from facetwire.operators.periods import select_periods
 from facetwire.operators.posts import POST_COLUMNS, distinct_posts, latest_profiles
 from facetwire.operators.ranking import by_count, histogram_median, rank_all, top_k
 from facetwire.operators.skew import Lookup, hot_keys, lookup
-from facetwire.session import BROADCAST_BYTES
+from facetwire.session import BROADCAST_BYTES, TINY_BYTES
 from facetwire.sources.tables import read_table
-from tests.builders import march, profile, settings, table, tweet
+from tests.builders import failing, march, profile, settings, table, tweet
 from tests.compare import bag
 
 
@@ -33,7 +33,13 @@ def test_only_a_key_beyond_its_fair_share_is_hot(spark):
     rows = with_hot_key(spark, 600_000)
     assert list(hot_keys(rows, ["key"])) == [rows.where("key = 0").select(F.xxhash64("key")).first()[0]]
     assert hot_keys(rows.where("key > 0"), ["key"]) == {}
-    assert hot_keys(with_hot_key(spark, 600), ["key"]) == {}
+    with settings(spark, {TINY_BYTES: -1}):
+        assert hot_keys(with_hot_key(spark, 600), ["key"]) == {}
+
+
+def test_tiny_inputs_are_not_read_for_measuring(spark):
+    unreadable = failing(with_hot_key(spark, 600))
+    assert Lookup.measure(unreadable, unreadable, ["key"]) == Lookup(["key"])
 
 
 def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
@@ -46,10 +52,11 @@ def test_copies_of_one_row_are_joined_by_many_tasks(spark, as_if_large):
 
 
 def test_a_table_is_broadcast_only_below_the_size_limit(spark):
-    names = spark.range(1000).toDF("key")
-    assert Lookup.measure(names, names, ["key"]).broadcast
+    rows, names = with_hot_key(spark, 600_000), spark.range(1000).toDF("key")
+    assert Lookup.measure(rows, names, ["key"]).broadcast
     with settings(spark, {BROADCAST_BYTES: 10_000}):
-        assert not Lookup.measure(names, names, ["key"]).broadcast
+        salted = Lookup.measure(rows, names, ["key"])
+    assert salted.hot and not salted.broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
