@@ -69,11 +69,13 @@ def learn_categories(lines: DataFrame, target: str, test_days: int = TEST_DAYS)
         return Categories(examples.drop("words").withColumn("predicted", F.lit(None).cast("string")), None)
 
     classes = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(training)
+    # Smoothing over features that no word has would favour the largest category.
+    varying = VarianceThresholdSelector(featuresCol="counts", outputCol="varying").fit(_hashed().transform(training))
+    features = "varying" if varying.selectedFeatures else "counts"
     steps = [
         _hashed(),
-        # Smoothing over features that no word has would favour the largest category.
-        VarianceThresholdSelector(featuresCol="counts", outputCol="features"),
-        NaiveBayes(labelCol="class", modelType="complement"),
+        varying,
+        NaiveBayes(featuresCol=features, labelCol="class", modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labelsArray[0]),
     ]
     model = Pipeline(stages=steps).fit(classes.transform(training))

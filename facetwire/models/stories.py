@@ -100,7 +100,8 @@ def _tweet_stories(tweets: DataFrame, placed: DataFrame) -> DataFrame:
     linking = lookup(with_link(posts).drop("text"), placed.select("link", "story"), ["link"]).drop("link")
 
     days_around = F.explode(F.sequence(F.date_sub("day", MAX_DAYS_APART), F.date_add("day", MAX_DAYS_APART)))
-    headlines = placed.dropna(subset="headline").select("headline", days_around.alias("day"), "story").distinct()
+    current = placed.dropna(subset="headline").select("headline", days_around.alias("day"), "story")
+    headlines = materialize(current.groupBy("headline", "day").agg(F.min("story").alias("story")))
     quotes = _with_headline(posts, F.regexp_replace("text", TWEET_MARKUP, " ")).dropna(subset="headline")
     quoting = lookup(materialize(quotes.drop("text")), headlines, ["headline", "day"]).drop("headline")
 

@@ -142,7 +142,8 @@ def as_items(tweets: DataFrame, parsed_news: DataFrame) -> DataFrame:
         "link",
         text.alias("text"),
     )
-    return from_tweets.unionByName(from_news)
+    # News tasks take longest, so they are started first.
+    return from_news.unionByName(from_tweets)
 
 
 def per_word(items: DataFrame, *kept: str) -> DataFrame:
