@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetwire.analytics.quality import line_audit
 from facetwire.jobs import merge
-from facetwire.jobs.daily_facets import Backfill, PeriodFacets
+from facetwire.jobs.daily_facets import DAYS_PER_STEP, Backfill, PeriodFacets
 from facetwire.jobs.ingest import ingest_lines, ingest_news, ingest_tweets
 from facetwire.jobs.keyword_extract import run_keyword_extract
 from facetwire.jobs.news_report import run_news_report
@@ -158,7 +158,8 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the facets of every daily file that is not finished yet."""
-    Backfill(spark, args.target).run(read_table(spark, args.tables, "tweets"), args.first_day, args.last_day)
+    archived = read_table(spark, args.tables, "tweets")
+    Backfill(spark, args.target).run(archived, args.first_day, args.last_day, args.days_per_step)
 
 
 def refresh_periods(spark: SparkSession, args: Namespace) -> None:
@@ -261,6 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(backfill, "tables", "target")
     sub.add_argument("--first-day", type=date)
     sub.add_argument("--last-day", type=date)
+    sub.add_argument("--days-per-step", type=int, default=DAYS_PER_STEP, help="the most days that a stop can cost")
 
     command(refresh_periods, "tables", "target").add_argument("--filed-since", type=date)
 

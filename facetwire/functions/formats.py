@@ -18,7 +18,8 @@ NEWS_LINK_HTML = " <a href={link}>details</a>"
 
 NULL_FIELD = "None"
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
-MAX_NAME_LENGTH = 80
+MAX_NAME_LENGTH = 40
+HASH_LENGTH = 12
 
 
 def fill(template: str, **values: Column) -> Column:
@@ -53,11 +54,16 @@ def tsv_line(*columns: str, blanked: str = "\t\n\r") -> Column:
     return F.concat_ws("\t", *(blank_out(field, blanked) for field in fields))
 
 
-def folder_name(text: Column) -> Column:
-    """A name that is safe on any file system and differs for different texts, even only in case.
+def file_name(text: Column, letters: str = "A-Za-z0-9_-") -> Column:
+    """A name that is safe on any file system and differs for different texts.
 
-    Short lower-case ASCII words name themselves; anything else gets a readable stem and a hash.
+    A short text of the given letters names itself; any other gets a readable stem and a hash.
     """
-    stem = F.substring(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), 1, MAX_NAME_LENGTH)
-    plain = text.rlike(rf"\A[a-z0-9]{{1,{MAX_NAME_LENGTH}}}\z")
-    return F.when(plain, text).otherwise(F.concat_ws("-", stem, F.substring(F.sha2(text, 256), 1, 16)))
+    is_plain = text.rlike(rf"\A[{letters}]{{1,{MAX_NAME_LENGTH}}}\z")
+    stem = F.right(F.regexp_replace(F.lower(text), f"[^{letters}]+", "_"), F.lit(MAX_NAME_LENGTH - HASH_LENGTH))
+    return F.when(is_plain, text).otherwise(F.concat_ws("-", stem, F.left(F.sha2(text, 256), F.lit(HASH_LENGTH))))
+
+
+def folder_name(word: Column) -> Column:
+    """The name of a watched word's output, which also differs for words that differ only in case."""
+    return file_name(word, "a-z0-9")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire.functions.formats import NEWS_HTML, TWEET_HTML, escaped, fill, folder_name
+from facetwire.functions.formats import NEWS_HTML, TWEET_HTML, escaped, file_name, fill, folder_name
 from facetwire.jobs.news_report import NewsReports
 from facetwire.jobs.tweet_report import TweetReports
 from facetwire.operators.panels import keyword_panels, news_panels, tweet_panels
 from facetwire.operators.periods import PERIOD_KEYS, with_names
 from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
-from facetwire.sinks.html_pages import LINK, ROWS_PER_PAGE, safe_stem, write_pages
+from facetwire.sinks.html_pages import LINK, ROWS_PER_PAGE, write_pages
 from facetwire.sources.news_archive import NEWS_FIELDS
 
 NEWS_PAGE = "{file_day}_web_news"
@@ -41,7 +41,8 @@ def publish_tweet_pages(reports: TweetReports, site: str, rows_per_page: int = R
 
     Where requests would share a name, all but the first get their request_id appended.
     """
-    stem = safe_stem(F.substring_index("report", "/", 1), F.regexp_replace("page_name", r"\.html\z", ""))
+    kind, name = F.substring_index("report", "/", 1), F.regexp_replace("page_name", r"\.html\z", "")
+    stem = F.concat_ws("/", file_name(kind), file_name(name))
     is_repeat = F.col("request_id") > F.min("request_id").over(Window.partitionBy(F.lower(stem)))
     named = with_names(reports.requests).withColumn(
         "stem", F.concat_ws("~", stem, F.when(is_repeat, F.col("request_id")))

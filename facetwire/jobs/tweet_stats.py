@@ -27,6 +27,7 @@ from facetwire.sources.lines import good_lines
 from facetwire.sources.tables import PROFILE_FIELDS
 from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines
 
+OUTPUTS = ("facets", "users_details", "tweets", "bad_lines")
 LISTED_FIELDS = ("text", "screen_name", "id")
 
 
@@ -39,7 +40,7 @@ def run_tweet_stats(
     spark: SparkSession, source: str, target: str, with_tweets: bool = False, min_count: int = MIN_COUNT
 ) -> TweetStats:
     """Count the gzipped files below `source`, a folder or a glob, into a target not used before."""
-    if folders.exists(spark, f"{target}/facets"):
+    if any(folders.exists(spark, f"{target}/{name}") for name in OUTPUTS):
         raise FileExistsError(f"{target} already holds statistics")
     parsed = materialize(parse_tweet_lines(read_tweet_lines(spark, source)))
     tweets = good_lines(parsed)

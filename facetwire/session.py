@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and splitting cost much per byte, so even a small shuffle is worth several cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Iterative jobs and streams repeat more steps than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every post they have counted, which outgrows the heap.

@@ -142,8 +142,3 @@ def write_pages(
     pages = _assemble(rows, rows_per_page)
     _publish(pages, site)
     return pages
-
-
-def safe_stem(*names: Column) -> Column:
-    """A short relative path that cannot leave the site, whatever the names hold."""
-    return F.concat_ws("/", *(F.right(F.regexp_replace(name, r"[^\w-]|\A\z", "_"), F.lit(40)) for name in names))

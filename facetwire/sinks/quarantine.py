@@ -16,10 +16,11 @@ def set_aside(parsed: DataFrame, path: str, scope: DataFrame | None = None) -> i
     """Save the bad lines of a materialized parse with their origin and reason, and count them.
 
     Given the scope of the run, which includes `file_day`, they replace that scope's earlier ones.
+    Without one the folder must be new.
     """
     bad = bad_lines(parsed)
     if scope is None:
-        bad.write.mode("append").parquet(path)
+        bad.write.parquet(path)
     else:
         PartitionedTable(parsed.sparkSession, path, bad.schema, ["file_day"]).replace(bad, scope)
     count = bad.count()

@@ -23,13 +23,13 @@ LARGE_FILE_BYTES = 64 * 1024 * 1024
 def whole_archive(spark: SparkSession, root: str) -> list[str]:
     """Patterns that cover every folder below a root, which must exist.
 
-    Spark skips folders whose name starts with an underscore unless a pattern leads past them, and
-    a timeline is named after an account, which may start with one.
+    Spark skips folders whose name starts with an underscore or a dot unless a pattern leads past
+    them, and the name of an account or a search may start with either.
     """
     if not folders.has_match(spark, root):
         raise FileNotFoundError(root)
     year = "[0-9]" * 4
-    return [root, f"{root}/_*/{year}", f"{root}/[^_]*/_*/{year}"]
+    return [root, f"{root}/[_.]*/{year}", f"{root}/[^_.]*/[_.]*/{year}"]
 
 
 def period_files(folder: str, year: str, month: str, day: str) -> str:

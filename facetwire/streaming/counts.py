@@ -15,7 +15,7 @@ from facetwire.operators.facets import HASHTAGS, MENTIONS, MIN_COUNT, TWEET_FACE
 from facetwire.operators.panels import TOP_TWEET_ITEMS
 from facetwire.operators.posts import fetched_posts, with_tag
 from facetwire.operators.ranking import by_count, top_k
-from facetwire.scratch import materialize
+from facetwire.scratch import discard, materialize
 from facetwire.sinks.commits import UpsertTable
 from facetwire.sources.lines import bad_lines, good_lines
 from facetwire.sources.tweet_archive import parse_tweet_lines
@@ -62,13 +62,13 @@ class DailyPanels(StreamingJob):
     def _refresh(self, changed: DataFrame, batch: int) -> None:
         """Counts only grow, so a new panel is the top of the old one and the top of the changed counts."""
         panel = ["day", "facet"]
-        leaders = top_k(changed, panel, by_count(), TOP_TWEET_ITEMS)
+        panels = leaders = materialize(top_k(changed, panel, by_count(), TOP_TWEET_ITEMS))
         if self.table.exists(before=batch):
-            leaders = materialize(leaders)
             stored = self.table.read(before=batch).drop("commit").join(leaders, panel, "left_semi")
             totals = leaders.unionByName(stored).groupBy(*panel, "item").agg(F.max("n").alias("n"))
-            leaders = top_k(totals, panel, by_count(), TOP_TWEET_ITEMS)
-        self.table.upsert(leaders, batch)
+            panels = top_k(totals, panel, by_count(), TOP_TWEET_ITEMS)
+        self.table.upsert(panels, batch)
+        discard(leaders)
 
     def read(self) -> DataFrame:
         return self.table.read().select("day", "facet", "rank", "item", "n")

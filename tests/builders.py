@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from facetwire.session import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_TASK, TINY_BYTES
 from facetwire.sources.tables import PROFILE_FIELDS, SCHEMAS
 
+# Settings that make a few rows take the paths meant for huge tables: no broadcasts, salted keys, joined lists.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: -1,
+    ROWS_PER_TASK: 4,
+    INLINE_VALUES: 0,
+    TINY_BYTES: -1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 JSON_NAMES = {
     "media_url_https": "mediaURLHttps",
     "media_url": "mediaURL",

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from facetwire.session import BROADCAST_BYTES, INLINE_VALUES, ROWS_PER_TASK, TINY_BYTES, build_session
-from tests.builders import settings
+from facetwire.session import build_session
+from tests.builders import AS_IF_LARGE, settings
 from tests.odd_tables import write_odd_tables
 
 
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
@@ -42,9 +43,7 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths meant for huge tables: no broadcasts, salted keys, joined lists."""
-    limits = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 4, INLINE_VALUES: 0, TINY_BYTES: -1}
-    with settings(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

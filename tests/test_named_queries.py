@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import SparkSession
 
 from facetwire.cli import NAMED_QUERIES
+from tests.builders import AS_IF_LARGE, settings
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -18,14 +21,27 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_sample_tables(spark, sample_dir, name, capsys):
-    result = NAMED_QUERIES[name](spark, sample_dir)
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
-    assert_matches_sql(result, sample_dir, STATEMENTS[name])
+def compare(spark: SparkSession, data_dir: str, name: str) -> None:
+    result = NAMED_QUERIES[name](spark, data_dir)
+    plan = result._jdf.queryExecution().simpleString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_matches_sql(result, data_dir, STATEMENTS[name])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, started several at a time because a tiny query leaves most cores idle."""
+    as_if_large = spark.newSession()
+    inputs = {"sample_tables": (spark, sample_dir), "odd_rows_as_if_large": (as_if_large, odd_dir)}
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with settings(as_if_large, AS_IF_LARGE), ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(compare, *inputs[case["data"]], case["name"]) for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("data", ["sample_tables", "odd_rows_as_if_large"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_odd_rows_with_every_large_key_split(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(NAMED_QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+def test_query_gives_the_rows_of_its_statement(comparisons, name, data):
+    comparisons[name, data].result()

@@ -106,6 +106,13 @@ def test_pages_escape_all_text_and_continue_long_listings(spark, tmp_path, eithe
     assert "<svg" in pages[0].html and "<img" in pages[0].html
 
 
+def test_searches_in_another_script_do_not_replace_each_others_pages(spark, tmp_path):
+    for report in ("searches/кот", "searches/кит"):
+        request = table(spark, "report_requests", [(1, report, "2024", "03", "*", 20, False)])
+        publish_tweet_pages(build_tweet_reports(table(spark, "tweets", []), request), str(tmp_path))
+    assert len(list(tmp_path.glob("searches/*.html"))) == 2
+
+
 def cells(html: str) -> list[tuple]:
     """The item and count of every table row and chart bar of a page."""
     found = re.findall(r"(?s)<td>([^<]*)</td><td>(\d+)<", html) + re.findall(r'(?s)"><title>([^<]*): (\d+)<', html)

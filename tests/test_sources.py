@@ -115,6 +115,12 @@ def test_only_the_files_of_requested_periods_are_opened(spark, tmp_path):
     assert bag(decode_tweets(lines).select("id", "report")) == bag([(1, "searches/bikes"), (4, "timelines/_b[e]x")])
 
 
+def test_reports_whose_names_look_hidden_are_read(spark, tmp_path):
+    reports = ["searches/.net", "timelines/_bex", "searches/a=b", "searches/50% & more", "searches/кот"]
+    archive = write_tweet_archive(tmp_path, [tweet(1, report=report) for report in reports])
+    assert bag(read_tweet_lines(spark, archive).select("report")) == bag((report,) for report in reports)
+
+
 def test_files_of_every_size_are_read_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "TINY_FILE_BYTES", 100)
     monkeypatch.setattr(files, "LARGE_FILE_BYTES", 2000)

@@ -20,6 +20,7 @@ from facetwire.operators.facets import HASHTAGS, MENTIONS, USERS, count_tweet_fa
 from facetwire.operators.keywords import word_table
 from facetwire.operators.posts import latest_profiles
 from facetwire.operators.ranking import by_count, top_k
+from facetwire.scratch import shared_folder
 from facetwire.sources.tables import read_table
 from facetwire.sources.tweet_archive import decode_tweets
 from facetwire.streaming.base import StreamingJob, wait_for
@@ -66,8 +67,11 @@ def run_with_a_crash(start, *streams) -> list:
 
     with patch.object(StreamingJob, "_for_each_batch", crashing), pytest.raises(Exception, match="stopped on purpose"):
         wait_for(start(*streams))
+    scratch = Path(shared_folder(streams[0].sparkSession))
+    before = set(scratch.iterdir())
     queries = start(*streams)
     wait_for(queries)
+    assert set(scratch.iterdir()) == before, "a stream that leaves scratch tables behind would fill the disk"
     return queries
 
 
