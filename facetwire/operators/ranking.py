@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire.operators.skew import hot_keys
+from facetwire.operators.skew import MAX_HOT_KEYS, hot_keys
 from facetwire.scratch import materialize
 
 GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -36,6 +36,8 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     hot = hot_keys(rows, keys)
     if not hot:
         return _numbered(rows, keys, order)
+    if len(hot) == MAX_HOT_KEYS:
+        return _numbered_in_slices(rows, keys, order)
     is_hot = F.xxhash64(*keys).isin(list(hot))
     small_groups = _numbered(rows.where(~is_hot), keys, order)
     return small_groups.unionByName(_numbered_in_slices(rows.where(is_hot), keys, order))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from facetwire.session import BROADCAST_BYTES, ROWS_PER_TASK, TINY_BYTES, shuffle_tasks, size_limit
 
-# A key that is not among this many largest holds under a thousandth of the rows.
+# A key that is not among this many largest holds under a thousandth of the rows, and is left to
+# Spark's adaptive splitting of partitions.
 MAX_HOT_KEYS = 1000
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 50_000
@@ -55,6 +56,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: SALTS_PER_TASK * min(tasks, math.ceil(size / share)) for key, size in largest.items() if size > share}
 
 
+def _salt_count(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    key = F.xxhash64(*keys)
+    by_key = F.create_map(*(F.lit(number).cast("bigint") for number in chain(*hot.items())))
+    return F.when(key.isin(list(hot)), F.element_at(by_key, key)).otherwise(1)
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    """Add `_salt`, which divides the rows of each hot key and is 0 for all others.
+
+    It comes from the row and its partition: exact copies are divided too, and a retried task sends
+    each row where it sent it before.
+    """
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _salt_count(keys, hot)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A measured way to join many rows per key with a table that has one or a few.
@@ -84,16 +100,9 @@ class Lookup:
         keys = list(self.keys)
         if not self.hot:
             return rows.join(F.broadcast(table) if self.broadcast else table, keys, how)
-        # The salt comes from the row and its partition: exact copies are spread too, and a retried
-        # task sends each row where it sent it before.
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts()))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)))
-        return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-    def _salts(self) -> Column:
-        key = F.xxhash64(*self.keys)
-        by_key = F.create_map(*(F.lit(number).cast("bigint") for number in chain(*self.hot.items())))
-        return F.when(key.isin(list(self.hot)), F.element_at(by_key, key)).otherwise(1)
+        salts = F.sequence(F.lit(0).cast("bigint"), _salt_count(keys, self.hot) - 1)
+        copied = table.withColumn("_salt", F.explode(salts))
+        return with_salt(rows, keys, self.hot).join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -38,7 +38,7 @@ LIMIT_DEFAULTS = {
     # Longest list of watch words or requested periods that is written into a query plan.
     INLINE_VALUES: 256,
     # Rows that come from less stored data than this fit one task, and are not searched for hot keys.
-    TINY_BYTES: 4 * 1024 * 1024,
+    TINY_BYTES: 1024 * 1024,
 }
 
 

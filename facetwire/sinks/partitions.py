@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from facetwire import folders
-from facetwire.operators.skew import hot_keys, is_tiny, lookup
+from facetwire.operators.skew import hot_keys, is_tiny, lookup, with_salt
 from facetwire.session import shuffle_tasks
 
 # The columns of Spark's binaryFile source, which opens no file unless its content is selected.
@@ -46,7 +46,10 @@ def one_task_per_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows so that a small folder becomes one file and a large one is written by many tasks."""
-    return rows.hint("rebalance", *keys) if hot_keys(rows, keys) else one_task_per_folder(rows, keys)
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return one_task_per_folder(rows, keys)
+    return with_salt(rows, keys, hot).hint("rebalance", *keys, "_salt").drop("_salt")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str], file_format: str) -> None:

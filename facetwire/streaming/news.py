@@ -104,24 +104,25 @@ class NewsTweetMatches(StreamingJob):
     """Tweets paired with the recent articles they link to, whichever of the two arrives first.
 
     The streams are joined under watermarks, which free each row once nothing to come can match it.
-    Articles are copied under `LINK_SALTS` salts, so the tweets of a viral link spread over as many tasks.
+    Articles are copied under some `salts`, so the tweets of a viral link spread over as many tasks.
+    Their number is part of the saved state, and must be the same at every start.
     """
 
     @property
     def table(self) -> Commits:
         return Commits(self.spark, f"{self.target}/matches")
 
-    def start(self, tweets: DataFrame, news_lines: DataFrame) -> list[StreamingQuery]:
+    def start(self, tweets: DataFrame, news_lines: DataFrame, salts: int = LINK_SALTS) -> list[StreamingQuery]:
         filed_at = F.timestamp_millis(day_start("file_day"))
         filed = linked(decode_news(news_lines)).select(
             F.col("link").alias("news_link"), F.col("file_day").alias("news_day"), filed_at.alias("news_at")
         )
         news = first_arrivals(filed.withWatermark("news_at", "1 day"), ["news_link", "news_at"]).withColumn(
-            "news_salt", F.explode(F.sequence(F.lit(0), F.lit(LINK_SALTS - 1)))
+            "news_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
         )
         linking = with_link(in_time(tweets.select("id", "created_at", "file_day", "text")))
         shares = thinned(linking.select("link", "id", "created_at", "at"), ["link", "id", "at"]).withColumn(
-            "salt", F.pmod(F.hash("id"), F.lit(LINK_SALTS))
+            "salt", F.pmod(F.hash("id"), F.lit(salts))
         )
         # Intervals follow the session's zone, so they get a day of slack here and `_record` is exact.
         near = F.col("at").between(

@@ -77,6 +77,14 @@ def test_replacing_touches_only_the_partitions_in_scope(spark, tmp_path, either_
     assert files_below(tmp_path / "day=1") == untouched
 
 
+def test_a_large_folder_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, as_if_large):
+    rows = spark.range(300).selectExpr("if(id < 3, 1, 2) AS day", "'copy' AS line")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        PartitionedTable(spark, str(tmp_path), rows.schema, ["day"]).replace(rows, rows.select("day").distinct())
+    assert len(files_below(tmp_path / "day=1")) == 1 < len(files_below(tmp_path / "day=2"))
+    assert spark.read.parquet(str(tmp_path)).count() == 300
+
+
 def test_a_large_facet_is_written_by_several_tasks_and_still_reads_in_order(spark, tmp_path, as_if_large):
     counts = spark.range(300).select(F.lit("words").alias("facet"), F.hex("id").alias("item"), F.col("id").alias("n"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
