@@ -24,9 +24,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
+def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = resolve(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or [])
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    return count_matches(spark, pattern) > 0
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:

@@ -21,7 +21,7 @@ RANKS_PER_BLOCK = 1000
 
 
 def before_last_days(tweets: DataFrame, days: int) -> DataFrame:
-    """The rows created before the archive's last UTC days, which stay free to judge a model by."""
+    """The rows created before the archive's last UTC days, which stay free to evaluate a model on."""
     day = utc_day("created_at")
     return tweets.where(F.datediff(overall(tweets, F.max(day)), day) >= days)
 

@@ -8,16 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parsing and splitting cost much per byte, so even a small shuffle is worth several cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Iterative jobs and streams repeat more steps than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and splitting cost much per byte, so even a small shuffle is worth several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams remember every post they have counted, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,9 +46,16 @@ LIMIT_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Results do not depend on these defaults; any session will do."""
-    builder = SparkSession.builder.appName("facetwire").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session, with the `SESSION_DEFAULTS` for whatever its user has not set.
+
+    Results do not depend on these; any other session will do.
+    """
+    builder = SparkSession.builder.appName("facetwire").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:

@@ -16,6 +16,7 @@ INCOMPLETE = "incomplete"
 
 WHOLE_MONTH = "*"
 DATED_FILE = r"/(\d{4}/\d\d/\d\d)[^/]*\z"
+MAX_NAMED_FILES = 1000
 TINY_FILE_BYTES = 256 * 1024
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 
@@ -53,6 +54,9 @@ def read_lines(spark: SparkSession, patterns: Iterable[str], names: str = "*") -
     found = [pattern for pattern in patterns if folders.has_match(spark, pattern)]
     if not found:
         return spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("file"))
+    if len(found) == 1 and folders.count_matches(spark, found[0]) <= MAX_NAMED_FILES:
+        # Spark takes a lone glob for a folder first, and logs a stack trace when it finds none.
+        found = [folders.escape_glob(path) for path in folders.matches(spark, found[0])]
     text = spark.read.text(found, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     size = F.col("_metadata.file_size")
     uneven = (size < TINY_FILE_BYTES) | (F.col("_metadata.file_name").endswith(".gz") & (size > LARGE_FILE_BYTES))

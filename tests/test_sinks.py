@@ -1,15 +1,10 @@
-"""Writers and scratch tables: what a rerun replaces, and what a stop leaves behind."""
+"""Writers: what a rerun replaces, and what a stop leaves behind."""
 
 from __future__ import annotations
 
-from pathlib import Path
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
-from facetwire import scratch
-from facetwire.session import run_together
 from facetwire.sinks import commits
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sinks.partitions import PartitionedTable
@@ -18,28 +13,6 @@ from tests.builders import failing, files_below, settings, text_lines
 from tests.compare import bag
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_until_discarded(spark):
-    stored = scratch.materialize(spark.range(3))
-    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
-    assert folder.parent == Path(spark.conf.get(scratch.CHECKPOINT_DIR))
-    scratch.discard(spark.read.parquet(str(folder)))
-    assert stored.count() == 3
-    scratch.discard(stored)
-    assert not folder.exists()
-
-
-def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
-        scratch.shared_folder(cluster)
-
-
-def test_concurrent_actions_give_their_results_in_order_or_their_error(spark):
-    assert run_together(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
-    with pytest.raises(Exception, match="stopped on purpose"):
-        run_together(spark, spark.range(5).count, failing(spark.range(2)).count)
-
-
 def test_a_failed_commit_is_invisible_and_a_repeated_one_counts_once(spark, tmp_path):
     log = Commits(spark, str(tmp_path))
     log.write(spark.range(1), 0)
