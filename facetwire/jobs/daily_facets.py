@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import day_start, utc_day
-from facetwire.operators.facets import TWEET_FACETS, count_facets, count_tweet_facets
-from facetwire.operators.posts import fetched_posts
+from facetwire.operators.facets import MIN_COUNT, TWEETS_BY_DAY, count_tweet_facets
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
 from facetwire.sinks.commits import Commits
@@ -102,14 +101,15 @@ class Backfill:
 
     def _finish(self, tweets: DataFrame, days: Sequence[datetime.date]) -> None:
         in_step = F.col("file_day").isin(list(days))
-        fetched = fetched_posts(tweets.where(in_step), *self.KEYS)
-        posts = materialize(fetched.groupBy(*fetched.columns).agg(F.count("*").alias("copies")))
-        counts = materialize(count_facets(posts, TWEET_FACETS, self.KEYS))
-        self.facets.replace(counts, posts.select("file_day").distinct())
-
-        read = posts.groupBy(*self.KEYS).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_posts"))
+        rows, keys = tweets.where(in_step), list(self.KEYS)
+        # Every post has exactly one day, so the uncut day facet also tells the number of posts.
+        is_frequent, is_day = F.col("n") >= MIN_COUNT, F.col("facet") == TWEETS_BY_DAY.name
+        counts = materialize(count_tweet_facets(rows, keys, min_count=1).where(is_frequent | is_day))
+        self.facets.replace(counts.where(is_frequent), counts.select("file_day").distinct())
+
+        read = rows.groupBy(keys).agg(F.count("*").alias("n_rows"))
+        posts = counts.where(is_day).groupBy(keys).agg(F.sum("n").alias("n_posts"))
         stored = self.facets.read().where(in_step)
-        written = stored.groupBy(*self.KEYS).agg(F.count("*").alias("n_facet_rows"), F.sum("n").alias("n_total"))
-        self._ledger.write(read.join(written, list(self.KEYS), "left").fillna(0), len(self._ledger.numbers()))
-        discard(posts)
+        written = stored.groupBy(keys).agg(F.count("*").alias("n_facet_rows"), F.sum("n").alias("n_total"))
+        self._ledger.write(read.join(posts, keys).join(written, keys, "left").fillna(0), len(self._ledger.numbers()))
         discard(counts)

@@ -115,6 +115,7 @@ def tweet_identities(tweets: DataFrame) -> DataFrame:
 
 
 def parse_matches(news_lines: DataFrame) -> DataFrame:
+    """Parse news lines, keeping a fingerprint of each as its `key`."""
     return parse_news_lines(news_lines.withColumn("key", digest("line")))
 
 
@@ -146,21 +147,19 @@ def as_items(tweets: DataFrame, parsed_news: DataFrame) -> DataFrame:
     return from_news.unionByName(from_tweets)
 
 
-def per_word(items: DataFrame, *kept: str) -> DataFrame:
-    return items.select(F.explode("words").alias("word"), *ITEM_COLUMNS, *kept)
+def per_word(items: DataFrame) -> DataFrame:
+    """One row per item and `word` that it mentions."""
+    return items.select(F.explode("words").alias("word"), *ITEM_COLUMNS)
 
 
-def matching_items(tweets: DataFrame, news_lines: DataFrame, watch_list: WatchList) -> DataFrame:
-    """Each distinct tweet or news line that mentions a watched word, with its `words`."""
-    return as_items(
+def keyword_items(tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame) -> DataFrame:
+    """One row per watched word and distinct tweet or news line that mentions it."""
+    watch_list = WatchList(watch_words)
+    items = as_items(
         watch_list.matching(tweet_identities(tweets), "text", wildcards=True),
         parse_matches(watch_list.matching(news_lines.select("line"), "line", wildcards=False)),
     )
-
-
-def keyword_items(tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame) -> DataFrame:
-    """One row per watched word and distinct tweet or news line that mentions it."""
-    return per_word(matching_items(tweets, news_lines, WatchList(watch_words)))
+    return per_word(items)
 
 
 def items_with_background(tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame) -> DataFrame:

@@ -86,6 +86,13 @@ def test_authors_get_the_tags_of_their_like_and_all_that_are_left_if_few(spark,
     assert bag(found) == bag([(15, 1, "helmet"), (15, 2, "cake"), (15, 3, "oven")])
 
 
+def test_an_author_of_thousands_of_tags_still_gets_the_few_that_are_left(spark):
+    many = [f"tag{n}" for n in range(2 * suggestions.RANKS_PER_BLOCK + 1)]
+    rows = [tweet(n, tags=many, user_id=n) for n in range(2)] + [tweet(2, tags=[*many, "rare", "rarer"], user_id=2)]
+    found = suggestions.suggest_hashtags(table(spark, "tweets", rows)).select("user_id", "tag")
+    assert bag(found) == bag((user, tag) for user in range(2) for tag in ("rare", "rarer"))
+
+
 def test_segments_are_compact_and_distances_are_right(spark, data_dir, sample_dir):
     rows = estimates.author_segments(spark, data_dir).orderBy("user_id").collect()
     users = run_sql(data_dir, PROFILE_COUNTS)

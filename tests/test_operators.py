@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from facetwire.analytics.hashtags import hashtag_pairs
 from facetwire.operators import pairs
 from facetwire.operators.facets import TWEET_FACETS, count_tweet_facets
 from facetwire.operators.keywords import WatchList, word_table
@@ -97,6 +98,12 @@ def test_pairs_of_a_set_longer_than_a_tile_are_counted_in_full(spark):
     assert bag(counted) == bag((*pair, n) for pair, n in expected.items())
 
 
+def test_tweets_with_very_many_tags_count_in_full(spark, either_size):
+    shared = [f"tag{n:03d}" for n in range(pairs.TILE + 4)]
+    rows = [tweet(n, tags=shared + [f"only{n}x{k}" for k in range(500)]) for n in range(2)] + [tweet(2, tags=["x"])]
+    assert bag(hashtag_pairs(table(spark, "tweets", rows))) == bag((*p, 2, 2, 2, 1.5) for p in combinations(shared, 2))
+
+
 @pytest.mark.parametrize("columns", [POST_COLUMNS, ["lang"]])
 def test_posts_differ_in_their_own_columns_only(spark, columns):
     same = [tweet(1), tweet(1, report="x"), tweet(1, file_day=march(9)), tweet(1, author=profile(followers_count=4))]

@@ -174,6 +174,11 @@ def test_an_alert_adds_up_both_streams_and_counts_each_item_once(spark, arriving
     assert Counter(row.origin for row in job.items.read().collect()) == {"tweet": 3, "rss": 2}
 
 
+def test_alerts_refuse_a_watch_list_too_long_for_a_stream(spark, arriving, tmp_path, as_if_large):
+    with pytest.raises(ValueError, match="inlineValues"):
+        KeywordAlerts(spark, str(tmp_path)).start(arriving("tweets"), arriving("rss_lines"), word_table(spark, ["a"]))
+
+
 @pytest.mark.parametrize("behind", ["tweets", "rss_lines"])
 def test_tweets_meet_their_articles_whichever_stream_is_behind(spark, arriving, tmp_path, behind):
     link = "https://post.example/1"
