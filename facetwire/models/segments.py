@@ -12,6 +12,8 @@ from facetwire.operators.skew import lookup
 from facetwire.scratch import materialize
 
 COUNTS = ("followers_count", "friends_count", "favourites_count", "statuses_count")
+# Spark's default of 20 steps can end before the segments have settled.
+MAX_STEPS = 200
 
 
 def author_segments(tweets: DataFrame, n_segments: int = 5, seed: int = 1) -> DataFrame:
@@ -31,7 +33,7 @@ def author_segments(tweets: DataFrame, n_segments: int = 5, seed: int = 1) -> Da
     }
     points = logs.withColumns(standardised).withColumn("features", array_to_vector(F.array(*COUNTS)))
     # The default solver fails where there are fewer distinct points than segments.
-    clustering = KMeans(k=n_segments, seed=seed, tol=1e-2, solver="row", predictionCol="segment")
+    clustering = KMeans(k=n_segments, seed=seed, tol=1e-2, maxIter=MAX_STEPS, solver="row", predictionCol="segment")
     assigned = clustering.fit(points).transform(points)
 
     means = materialize(assigned.groupBy("segment").agg(*(F.avg(count).alias(f"mean_{count}") for count in COUNTS)))
