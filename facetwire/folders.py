@@ -24,6 +24,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its file system, which means the same on every machine."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     file_system, location = resolve(spark, pattern)
     return len(file_system.globStatus(location) or [])

@@ -68,7 +68,8 @@ def with_salt(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> Data
     It comes from the row and its partition: exact copies are divided too, and a retried task sends
     each row where it sent it before.
     """
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), _salt_count(keys, hot)))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), _salt_count(keys, hot)))
 
 
 @dataclass(frozen=True)

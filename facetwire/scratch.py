@@ -47,9 +47,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def discard(table: DataFrame) -> None:
-    """Free the space of a table that `materialize` returned; any other DataFrame is left alone."""
-    if table in _written:
-        file_system, location = folders.resolve(table.sparkSession, _written.pop(table))
-        file_system.cancelDeleteOnExit(location)
-        file_system.delete(location, True)
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned; any other DataFrame is left alone."""
+    for table in tables:
+        if table in _written:
+            file_system, location = folders.resolve(table.sparkSession, _written.pop(table))
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from facetwire.sources.tables import SCHEMAS
-
 DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "array<string>": "VARCHAR[]"}
 
 
@@ -30,8 +29,8 @@ def bag(rows) -> Counter:
 
 def run_sql(data_dir: str, statement: str) -> list[tuple]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return database.sql(statement).fetchall()
 
 

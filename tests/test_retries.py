@@ -2,28 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from facetwire.analytics.rankings import rank_changes
 from facetwire.jobs.news_stats import write_news_stats
 from facetwire.sinks.commits import Commits
 from facetwire.sources.tables import read_table
+from tests.builders import dying_once
 from tests.compare import bag
 
 
-def dying_once(rows: DataFrame) -> DataFrame:
-    """Rows whose every reading task hands on its first block and then dies, on its first attempt."""
-
-    def blocks_then_death(blocks):
-        for block in blocks:
-            yield block
-            if TaskContext.get().attemptNumber() == 0:
-                raise InterruptedError("stopped on purpose")
-
-    return rows.mapInArrow(blocks_then_death, rows.schema)
-
-
 def test_a_commit_holds_each_row_once(spark, tmp_path):
     rows = spark.range(50_000, numPartitions=2)
     assert bag(Commits(spark, str(tmp_path)).write(dying_once(rows), 0).select("id")) == bag(rows)
