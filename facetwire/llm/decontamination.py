@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwire.llm.alignment import MATCH, align_pairs
-from facetwire.llm.rows import document_key, pack, unpack
+from facetwire.llm.rows import document_key, pack, unpack, use_small_batches
 from facetwire.llm.words import HASH_BASE, distinct, list_array, word_hashes
 from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
@@ -95,6 +95,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     `similarity` is the `alignment_score` as a fraction of a perfect copy's. The copy takes up the
     document's words from `start_word` up to, but not including, `end_word`, counted from 0.
     """
+    use_small_batches(documents.sparkSession)
     pieces = _item_pieces(benchmark, settings)
     seeds = _rare_seeds(documents, pieces, settings)
     passages = _passages(documents, seeds, settings.seed_words)

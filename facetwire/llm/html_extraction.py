@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.llm.html_lines import CELLS, HEADINGS, PROSE, Element, Line, page_lines
-from facetwire.llm.rows import pack, text_or_empty, unpack
+from facetwire.llm.rows import pack, text_or_empty, unpack, use_small_batches
 
 # A line that is not a paragraph or heading is navigation if links make up more of it than this.
 MAX_LINK_SHARE = 0.5
@@ -43,6 +43,7 @@ def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
+    use_small_batches(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(pages: pa.Array) -> pa.Array:

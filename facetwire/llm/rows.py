@@ -1,12 +1,24 @@
-"""Carrying a caller's rows through joins and windows, whatever their columns are called."""
+"""Carrying a caller's rows through joins, windows and Python tasks, whatever their columns are called."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session's user has chosen a size.
+
+    Each task holds several copies of a batch outside the heap, and Spark's default is 64 MiB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """All given columns as one struct, `row`, beside working columns whose names then can't clash with them."""

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from facetwire.llm.rows import document_key, pack, text_or_empty, unpack
+from facetwire.llm.rows import document_key, pack, text_or_empty, unpack, use_small_batches
 from facetwire.operators.graph import connected_components
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
@@ -108,6 +108,7 @@ def _flip_masks(radius: int) -> Column:
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+    use_small_batches(documents.sparkSession)
     value = fingerprint(text_or_empty(), shingle_words)
     return materialize(documents.select(document_key().alias("key"), value.alias("fingerprint")))
 

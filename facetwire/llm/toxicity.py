@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facetwire.llm.rows import pack, text_or_empty, unpack
+from facetwire.llm.rows import pack, text_or_empty, unpack, use_small_batches
 from facetwire.llm.words import distinct, list_array, word_hashes
 from facetwire.scratch import discard, materialize
 
@@ -73,12 +73,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     Each row is scored alone, repeated or not. Given columns are kept, unless they are named like a result.
     """
+    use_small_batches(documents.sparkSession)
     scored = pack(documents, score=model.score(text_or_empty()))
     return unpack(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows whose score is below the threshold, with all their columns."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.score(text_or_empty()) < threshold)
 
 
@@ -107,6 +109,7 @@ def fit_toxicity(
     """Learn from two tables of `text`, where `prior` is the share of toxic texts among the unlabelled ones."""
     if not 0 < prior < 1:
         raise ValueError("the class prior lies between 0 and 1")
+    use_small_batches(unlabelled.sparkSession)
     positives = _sample_terms(confirmed, training.max_confirmed)
     mixed = _sample_terms(unlabelled, training.max_unlabelled)
     if positives.isEmpty() or mixed.isEmpty():

@@ -35,13 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from facetwire import folders
-from facetwire.llm.rows import text_or_empty
+from facetwire.llm.rows import ARROW_BATCH_BYTES, text_or_empty, use_small_batches
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
 
 # Small enough for the thousands of rows that Spark and Parquet put in one batch.
 CHUNK_BYTES = 64 * 1024
-BATCH_BYTES = 8 * 1024 * 1024
 MAX_HEADER_BYTES = 1024 * 1024
 GZIP_LEVEL = 3
 
@@ -127,6 +126,7 @@ def write_archives(chunks: DataFrame, target: str) -> DataFrame:
         raise FileExistsError(f"{target} exists already")
     file_system.mkdirs(location)
     folder = folders.qualified(spark, target)
+    use_small_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -134,7 +134,7 @@ def write_archives(chunks: DataFrame, target: str) -> DataFrame:
             name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
             store, path = _locate(folder)
             draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-            with store.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as file:
+            with store.open_output_stream(draft, compression=None, buffer_size=ARROW_BATCH_BYTES) as file:
                 records, size = _write_records(chain([first], rows), file), file.tell()
             store.move(draft, f"{path}/{name}")
             yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
@@ -305,7 +305,7 @@ def _in_batches(chunks: Iterable[dict]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         rows.append(chunk)
         size += sum(len(chunk.get(name, "")) for name in ("warc_header", "http_header", "data"))
-        if size >= BATCH_BYTES:
+        if size >= ARROW_BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, CHUNKS)
             rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, CHUNKS)
