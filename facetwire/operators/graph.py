@@ -7,18 +7,21 @@ several tasks, and what flows into a hub is combined before it is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.operators.columns import overall
-from facetwire.operators.skew import Lookup, lookup
+from facetwire.operators.skew import Lookup, fits_broadcast, lookup
 from facetwire.scratch import discard, materialize
 
 DAMPING = 0.85
 # Among up to ten billion nodes, a score has on average come to its node in fewer steps than this.
 LONGEST_MEAN_PATH = 150
 RANK_STEPS_PER_TABLE = 8
-SEARCH_STEPS_PER_TABLE = 4
+# A search merges its tables of single levels when it has this many.
+MAX_LEVEL_TABLES = 16
 # The steps of one table share a single shuffle of the links, and each leaves its nodes where the next needs them.
 STEP_JOIN = "shuffle_hash"
 
@@ -160,22 +163,20 @@ def _all_stars(edges: DataFrame) -> bool:
 def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search from all start `node`s at once, over a materialized `src`, `dst` table.
 
-    Gives each reachable node its `hops` and the least start at that distance, `nearest`.
+    Gives each reachable node its `hops` and the least start at that distance, `nearest`. Each step
+    follows only the edges of the nodes that the step before reached.
     """
-    reached = materialize(starts.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))
-    # A link of length 0 to itself carries each node that has been reached through a step.
-    stays = edges.select("dst").union(reached.select("node")).distinct().select("dst", "dst", F.lit(0))
-    links = materialize(edges.select("src", "dst", F.lit(1)).union(stays).toDF("node", "dst", "length"))
-    senders = Lookup.shuffled(links, ["node"])
-
-    hops, length, level = F.col("hops"), F.col("length"), 0
-    while not reached.where(hops == level).isEmpty():
-        state = reached
-        for _ in range(SEARCH_STEPS_PER_TABLE):
-            offers = senders.join(links, state.hint(STEP_JOIN)).where((length == 0) | (hops == level))
-            best = F.min(F.struct((hops + length).alias("hops"), "nearest")).alias("best")
-            state = offers.groupBy(F.col("dst").alias("node")).agg(best).select("node", "best.*")
-            level += 1
-        reached, previous = materialize(state), reached
-        discard(previous)
+    frontier = materialize(starts.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))
+    links = edges.select(F.col("src").alias("node"), "dst")
+    from_few, from_many = Lookup(["node"], broadcast=True), Lookup.shuffled(links, ["node"])
+    levels, reached = [frontier], frontier
+    while not frontier.isEmpty():
+        offers = (from_few if fits_broadcast(frontier) else from_many).join(links, frontier)
+        best = (F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest")
+        frontier = materialize(offers.groupBy(F.col("dst").alias("node")).agg(*best).join(reached, "node", "left_anti"))
+        if len(levels) == MAX_LEVEL_TABLES:
+            merged, levels = levels, [materialize(reached)]
+            discard(*merged)
+        levels.append(frontier)
+        reached = reduce(DataFrame.union, levels)
     return reached

@@ -8,6 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,7 @@ from facetwire import folders
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     file_system.deleteOnExit(location)
     table = spark.read.schema(rows.schema).parquet(path)
     _written[table] = path
+    _temporary.get([]).append(table)
     return table
 
 
@@ -54,3 +60,29 @@ def discard(*tables: DataFrame) -> None:
             file_system, location = folders.resolve(table.sparkSession, _written.pop(table))
             file_system.cancelDeleteOnExit(location)
             file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes meanwhile, and discard them at the end."""
+    tables: list[DataFrame] = []
+    outer = _temporary.set(tables)
+    try:
+        yield tables
+    finally:
+        _temporary.reset(outer)
+        discard(*tables)
+
+
+def leaving_only_its_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function materialize its result and discard the tables that led to it."""
+
+    @wraps(build)
+    def built(*arguments, **options) -> DataFrame:
+        with temporary_tables() as tables:
+            materialize(build(*arguments, **options))
+            result = tables.pop()
+        _temporary.get([]).append(result)
+        return result
+
+    return built
