@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 
 from facetwire.analytics.hashtags import hashtag_graph
 from facetwire.operators.skew import Lookup, lookup
-from facetwire.scratch import materialize
-
-# Levels are added for as long as they raise modularity by this much.
-MIN_GAIN = 0.02
+from facetwire.scratch import leaving_only_its_result, materialize
 
 
 def _with_both_ends(edges: DataFrame, by_node: Lookup, table: DataFrame) -> DataFrame:
@@ -37,8 +34,12 @@ def _moves(edges: DataFrame, by_node: Lookup, degrees: DataFrame, total: int) ->
     return _with_both_ends(edges, by_node, degrees).groupBy("node").agg(best.alias("community"))
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
-    """Each `node`'s `community`, from a materialized table of `node`, `other`, `n` in both directions."""
+@leaving_only_its_result
+def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+    """Each `node`'s `community`, from a materialized table of `node`, `other`, `n` in both directions.
+
+    Levels are added for as long as they raise modularity by `min_gain`.
+    """
     total = edges.agg(F.sum("n")).first()[0] or 1
     members = edges.select("node", F.col("node").alias("community")).distinct()
     moves, reached = None, -1.0
@@ -49,8 +50,8 @@ def find_communities(edges: DataFrame) -> DataFrame:
         if moves is not None and modularity > reached:
             moved = lookup(members, moves.toDF("community", "next"), ["community"])
             members = moved.select("node", F.col("next").alias("community"))
-        if modularity < reached + MIN_GAIN:
-            return materialize(members)
+        if modularity < reached + min_gain:
+            return members
 
         reached = modularity
         by_node = Lookup.measure(edges, nodes, ["node"])
@@ -59,10 +60,15 @@ def find_communities(edges: DataFrame) -> DataFrame:
         edges = materialize(merged.toDF("node", "other", "n"))
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Pairs `a`, `b` with their weight `n` as the edges that `find_communities` takes."""
+    ends = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba")))
+    return materialize(pairs.select(F.inline(ends), "n"))
+
+
 def hashtag_communities(tweets: DataFrame) -> DataFrame:
     """Each paired tag's community, named after its least tag, and how much of its weight stays inside."""
-    both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in ("ab", "ba")))
-    edges = materialize(hashtag_graph(tweets).select(F.inline(both_ways), "n"))
+    edges = both_ways(hashtag_graph(tweets))
     members = find_communities(edges)
 
     stays = F.col("community") == F.col("other_community")

@@ -14,11 +14,9 @@ from facetwire.scratch import materialize
 from facetwire.sources.news_archive import decode_news
 
 NEIGHBOUR_OFFSETS = (-2, -1, 1, 2)
-MIN_TOGETHER = 2
-MIN_SHARED_NEIGHBOURS = 2
 
 
-def _usage_vectors(texts: DataFrame) -> DataFrame:
+def _usage_vectors(texts: DataFrame, min_together: int) -> DataFrame:
     """Per `term` and `neighbour`, as `weight`, their pointwise mutual information if it is positive."""
     worded = with_computed(texts, "words", words("text"))
     occurrences = worded.select("words", F.posexplode("words").alias("at", "term"))
@@ -27,7 +25,7 @@ def _usage_vectors(texts: DataFrame) -> DataFrame:
         occurrences.select("term", neighbours.alias("neighbour")).dropna().groupBy("term", "neighbour").count()
     )
     totals = materialize(together.groupBy("term").agg(F.sum("count").cast("double")))
-    repeated = together.where(F.col("count") >= MIN_TOGETHER)
+    repeated = together.where(F.col("count") >= min_together)
     for side in ("term", "neighbour"):
         repeated = lookup(repeated, totals.toDF(side, f"{side}_total"), [side])
     by_chance = F.col("term_total") * F.col("neighbour_total") / overall(together, F.sum("count"))
@@ -35,15 +33,23 @@ def _usage_vectors(texts: DataFrame) -> DataFrame:
     return materialize(weighted.where(F.col("weight") > 0))
 
 
-def similar_words(tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame, top: int = 10) -> DataFrame:
+def similar_words(
+    tweets: DataFrame,
+    news_lines: DataFrame,
+    watch_words: DataFrame,
+    top: int = 10,
+    min_together: int = 2,
+    min_shared_neighbours: int = 2,
+) -> DataFrame:
     """For each watched word, the terms whose neighbours in running text are most like its own.
 
     A watched word is represented by the terms it consists of and those that its search already
     finds, none of which is suggested. `similarity` is the exact cosine of the usage vectors.
     Only watched words are compared with the vocabulary, through the neighbours that they share.
+    A term's neighbours are those it meets at least `min_together` times.
     """
     news_texts = decode_news(news_lines.select("line").distinct()).select(F.explode(F.array("title", "description")))
-    vectors = _usage_vectors(tweets.select("text").union(news_texts).distinct())
+    vectors = _usage_vectors(tweets.select("text").union(news_texts).distinct(), min_together)
     length = F.sqrt(F.sum(F.col("weight") ** 2))
     terms = materialize(vectors.groupBy("term").agg(length.alias("term_length")))
 
@@ -58,7 +64,7 @@ def similar_words(tweets: DataFrame, news_lines: DataFrame, watch_words: DataFra
         lookup(vectors, watched.withColumnRenamed("weight", "word_weight"), ["neighbour"])
         .groupBy("word", "term")
         .agg(F.sum(F.col("weight") * F.col("word_weight")).alias("product"), F.count("*").alias("shared_neighbours"))
-        .where(F.col("shared_neighbours") >= MIN_SHARED_NEIGHBOURS)
+        .where(F.col("shared_neighbours") >= min_shared_neighbours)
         .join(own_terms, ["word", "term"], "left_anti")
         .join(terms, "term")
     )

@@ -9,33 +9,37 @@ from facetwire.analytics.volume import daily_tweets
 from facetwire.operators.columns import overall
 from facetwire.scratch import materialize
 
+# Weights are whole numbers, from this for the newest day down to 1.
+FULL_WEIGHT = 1000
 
-def volume_forecast(tweets: DataFrame, horizon_days: int = 7, history_days: int = 28) -> DataFrame:
+
+def volume_forecast(tweets: DataFrame, horizon_days: int = 7, half_life_days: float = 14) -> DataFrame:
     """The `actual` and `forecast` tweets of each report on the archive's last `horizon_days`.
 
     A forecast is the report's recent level times the weekday's factor. Factors are pooled over all
     reports, since most are too small to show a weekly rhythm of their own, and both parts are
-    medians, so a burst in the past does not inflate the future. Held-out days are never used.
+    medians, so a burst in the past does not inflate the future. Every earlier day counts, for half
+    as much with each `half_life_days` of age. Held-out days are never used.
     """
     daily = materialize(daily_tweets(tweets))
-    last_day = F.max("day")
-    first_day = F.greatest(F.min("day"), F.date_sub(last_day, horizon_days + history_days - 1))
+    weight = F.ceil(FULL_WEIGHT * F.pow(0.5, (F.col("age") - horizon_days) / half_life_days))
     series = materialize(
         daily.select("report")
         .distinct()
-        .withColumn("days", overall(daily, F.reverse(F.sequence(first_day, last_day))))
+        .withColumn("days", overall(daily, F.reverse(F.sequence(F.min("day"), F.max("day")))))
         .select("report", F.posexplode("days").alias("age", "day"))
         .join(daily, ["report", "day"], "left")
         .fillna(0, ["n"])
     )
     past, held_out = series.where(F.col("age") >= horizon_days), series.where(F.col("age") < horizon_days)
 
-    totals = past.groupBy("day").agg(F.sum("n").alias("n"))
-    weekdays = totals.groupBy(F.weekday("day").alias("weekday")).agg((F.median("n") + 1).alias("usual"))
+    totals = past.groupBy("day", "age").agg(F.sum("n").alias("n"))
+    usual_total = (F.percentile("n", 0.5, weight) + 1).alias("usual")
+    weekdays = totals.groupBy(F.weekday("day").alias("weekday")).agg(usual_total)
     usual = overall(weekdays, F.map_from_entries(F.collect_list(F.struct("weekday", "usual"))))
     factor = F.when(F.size(usual) == 7, F.try_element_at(usual, F.weekday("day"))).otherwise(1.0)
 
-    levels = past.withColumn("level", F.col("n") / factor).groupBy("report").agg(F.median("level").alias("level"))
+    levels = past.groupBy("report").agg(F.percentile(F.col("n") / factor, 0.5, weight).alias("level"))
     return held_out.join(levels, "report", "left").select(
         "report", "day", F.col("n").alias("actual"), (F.zeroifnull("level") * factor).alias("forecast")
     )

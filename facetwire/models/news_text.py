@@ -108,9 +108,9 @@ def discover_topics(lines: DataFrame, n_topics: int = 10, n_words: int = 10, see
         rarity = IDF(inputCol="counts").fit(counts).idf.toArray() + MIN_WORD_WEIGHT
         weighted = ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features")
         vectors = weighted.transform(counts)
-        clustering = KMeans(
-            k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=10, seed=seed, predictionCol="topic"
-        )
+        clustering = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", seed=seed, predictionCol="topic")
+        # The fit ends when the centres stop moving, not after a number of steps.
+        clustering.setMaxIter(2**31 - 1)
         assigned = materialize(clustering.fit(vectors).transform(vectors).select("link", "words", "topic"))
     described = lookup(assigned, materialize(_top_words(assigned, n_words)), ["topic"])
     return described.select("link", F.size("words").alias("n_words"), "topic", "top_words")

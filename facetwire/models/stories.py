@@ -1,8 +1,10 @@
 """Stories: the articles and tweets that report the same event.
 
-Two articles are one story if they appear within a few days and share a fingerprint: their headline,
-or a MinHash band of their three-word phrases. Stories grow through chains of such links. A tweet
-joins the story whose article it links to or whose headline it quotes.
+Two articles are one story if they appear within a few days and share a fingerprint: a MinHash band of
+their three-word phrases, or their headline together with a band of the words of their bodies. The
+issues of a column share only their title, and so stay apart. Stories grow through chains of such
+links, for as long as the event lasts. A tweet joins the story whose article it links to or whose
+headline it quotes.
 """
 
 from __future__ import annotations
@@ -19,16 +21,16 @@ from facetwire.operators.graph import connected_components
 from facetwire.operators.keywords import RSS, TWEET, TWEET_SOURCE, origin_counts
 from facetwire.operators.posts import with_link
 from facetwire.operators.skew import lookup
-from facetwire.scratch import materialize
+from facetwire.scratch import leaving_only_its_result, materialize
 
 MAX_DAYS_APART = 3
-# A fingerprint found on more days than this is standing text, such as a column's title or a footer.
-MAX_EVENT_DAYS = 7
 MIN_HEADLINE_WORDS = 4
 PHRASE_WORDS = 3
 # Articles with 70% of their phrases in common share a band with probability 0.996, with 10% 0.002.
 BANDS = 20
 HASHES_PER_BAND = 4
+# Under one headline, bodies with half their words in common share a band with probability 0.93, with 10% 0.02.
+HASHES_PER_BODY_BAND = 3
 TWEET_MARKUP = r"https?://\S*|[@#]\S+"
 
 
@@ -38,22 +40,25 @@ def _with_headline(rows: DataFrame, text: Column) -> DataFrame:
     return with_computed(rows, "headline", words(text)).withColumn("headline", key)
 
 
+def _bands(parts: DataFrame, hashes_per_band: int) -> DataFrame:
+    """One row of `node`, day and `fingerprint` for each MinHash band of an article's hashed `part`s."""
+    least = [F.min(F.xxhash64("part", F.lit(seed))) for seed in range(BANDS * hashes_per_band)]
+    bands = F.array(*(F.xxhash64(*least[band::BANDS]) for band in range(BANDS)))
+    signed = parts.groupBy("node", "day").agg(bands.alias("bands"))
+    return signed.select("node", "day", F.explode("bands").alias("fingerprint"))
+
+
 def _fingerprints(texts: DataFrame) -> DataFrame:
-    """One row of `node`, day and `fingerprint` for an article's headline and for each of its bands."""
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - PHRASE_WORDS + 1))
     phrases = (
-        texts.where(F.size("words") >= MIN_HEADLINE_WORDS)
+        with_computed(texts, "words", F.concat(words(or_empty("title")), "body"))
+        .where(F.size("words") >= MIN_HEADLINE_WORDS)
         .withColumn("start", starts)
-        .select("node", "day", "headline", F.xxhash64(F.slice("words", "start", PHRASE_WORDS)).alias("phrase"))
-    )
-    least = [F.min(F.xxhash64("phrase", F.lit(seed))) for seed in range(BANDS * HASHES_PER_BAND)]
-    bands = (F.xxhash64(*least[band::BANDS]) for band in range(BANDS))
-    return (
-        phrases.groupBy("node", "day", "headline")
-        .agg(F.array("headline", *bands).alias("fingerprints"))
-        .select("node", "day", F.explode("fingerprints").alias("fingerprint"))
-        .dropna()
+        .withColumn("part", F.xxhash64(F.slice("words", "start", PHRASE_WORDS)))
     )
+    body_words = texts.dropna(subset="headline").withColumn("word", F.explode("body"))
+    under_headline = body_words.withColumn("part", F.xxhash64("headline", "word"))
+    return _bands(phrases, HASHES_PER_BAND).union(_bands(under_headline, HASHES_PER_BODY_BAND))
 
 
 def _links(fingerprints: DataFrame) -> DataFrame:
@@ -62,23 +67,19 @@ def _links(fingerprints: DataFrame) -> DataFrame:
     This connects the same articles as linking every two would, with fewer links than articles.
     """
     daily = fingerprints.groupBy("fingerprint", "day").agg(F.min("node").alias("b"), F.count("*").alias("size"))
-    all_days = Window.partitionBy("fingerprint")
-    by_day = all_days.orderBy("day")
+    by_day = Window.partitionBy("fingerprint").orderBy("day")
     before = F.when(F.datediff("day", F.lag("day").over(by_day)) <= MAX_DAYS_APART, F.lag("b").over(by_day))
-    shared = materialize(
-        daily.withColumns({"a": before, "n_days": F.count("*").over(all_days)})
-        .where(F.col("n_days") <= MAX_EVENT_DAYS)
-        .where((F.col("size") > 1) | F.col("a").isNotNull())
-    )
+    shared = materialize(daily.withColumn("a", before).where((F.col("size") > 1) | F.col("a").isNotNull()))
     same_day = lookup(fingerprints, shared.select("fingerprint", "day", "b"), ["fingerprint", "day"])
     return shared.select("a", "b").union(same_day.select("node", "b"))
 
 
+@leaving_only_its_result
 def _article_stories(news_lines: DataFrame) -> DataFrame:
     """Each article with its `story`, which is named after its least link."""
-    in_order = F.concat(words(or_empty("title")), words(or_empty("description"))).alias("words")
+    body = words(or_empty("description")).alias("body")
     worded = _with_headline(articles(news_lines), F.col("title")).select(
-        "link", F.col("first_day").alias("day"), "source", "title", "headline", in_order
+        "link", F.col("first_day").alias("day"), "source", "title", "headline", body
     )
     texts = materialize(worded.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_links(materialize(_fingerprints(texts))))
@@ -86,7 +87,7 @@ def _article_stories(news_lines: DataFrame) -> DataFrame:
     names = members.groupBy("component").agg(F.min("link").alias("story"))
     stories = lookup(members, names, ["component"]).select("node", "story")
     placed = texts.join(stories, "node", "left").withColumn("story", F.coalesce("story", "link"))
-    return materialize(placed.drop("node", "words"))
+    return placed.drop("node", "body")
 
 
 def _tweet_stories(tweets: DataFrame, placed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Hashtag suggestions, learned from what authors with the same favourite tags use."""
+"""Hashtag suggestions, learned from what authors on the same themes use."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.functions.dates import utc_day
+from facetwire.models.communities import both_ways, find_communities
 from facetwire.operators.columns import overall
 from facetwire.operators.posts import with_tag
 from facetwire.operators.ranking import by_count, rank_all, top_k
 from facetwire.operators.skew import lookup
-from facetwire.scratch import materialize
+from facetwire.scratch import leaving_only_its_result, materialize
 from facetwire.session import shuffle_tasks
 
-FAVOURITE_TAGS = 5
 EVERYONE = "everyone"
 # Added to the size of every circle, so that a circle of two or three does not look unanimous.
 PRIOR_MEMBERS = 3.0
@@ -34,42 +34,42 @@ def _with_ranks(rows: DataFrame) -> DataFrame:
     return blocks.withColumn("rank", ranks).drop("first", "depth")
 
 
+def _themes(used: DataFrame) -> DataFrame:
+    """Each `tag`'s `theme`: its community among the tags that authors took up one after the other."""
+    steps = materialize(rank_all(used, ["user_id"], ["first_id", F.xxhash64("user_id", "tag"), "tag"]))
+    following = steps.select("user_id", (F.col("rank") - 1).alias("rank"), F.col("tag").alias("next"))
+    ends = F.least("tag", "next").alias("a"), F.greatest("tag", "next").alias("b")
+    pairs = steps.join(following, ["user_id", "rank"]).groupBy(*ends).agg(F.count("*").alias("n"))
+    return find_communities(both_ways(pairs)).toDF("tag", "theme")
+
+
+@leaving_only_its_result
 def suggest_hashtags(tweets: DataFrame, per_user: int = 5) -> DataFrame:
     """For each author with a tag, the best tags that they have not used.
 
-    An author belongs to the circle of each of their few favourite tags, and to that of everyone.
-    A tag's score is the greatest share of any of those circles that uses it, authors of many tags
-    counting less. The work is a fixed multiple of the (author, tag) rows; nobody is compared with
-    anybody. The ranking is exact: an author with k tags finds their best unused ones among the
-    first k + `per_user` of each circle.
+    Every tag of an author puts them in the circle of its theme, and all are in that of everyone. A
+    tag's score is the share of a circle that uses it, times the share of the author's tags that
+    belong to the circle. The work is a fixed multiple of the (author, tag) rows; nobody is compared
+    with anybody. The ranking is exact: an author with k tags of a circle finds their best unused
+    ones among its first k + `per_user`.
     """
-    used = materialize(with_tag(tweets).groupBy("user_id", "tag").agg(F.count_distinct("id").alias("n")))
-    favourites = top_k(used, ["user_id"], by_count("tag"), FAVOURITE_TAGS)
-    circles = F.array_append(F.collect_list(F.concat(F.lit("#"), "tag")), EVERYONE)
-    members = materialize(
-        favourites.groupBy("user_id")
-        .agg(circles.alias("circles"))
-        .join(used.groupBy("user_id").agg(F.count("*").cast("int").alias("n_tags")), "user_id")
-        # Decimal weights add up to the same sum in any order, which keeps ties repeatable.
-        .withColumn("weight", (1 / F.sqrt("n_tags")).cast("decimal(7,6)"))
-    )
-    memberships = members.select("user_id", "n_tags", "weight", F.explode("circles").alias("circle"))
-    sizes = memberships.groupBy("circle").agg(F.sum("weight").alias("size"))
-    usage = (
-        lookup(used, members, ["user_id"])
-        .select(F.explode("circles").alias("circle"), "tag", "weight")
-        .groupBy("circle", "tag")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    score = F.col("weight").cast("double") / (F.col("size").cast("double") + PRIOR_MEMBERS)
-    shares = materialize(lookup(usage, sizes, ["circle"]).select("circle", "tag", score.alias("score")))
-    ranked = materialize(rank_all(shares, ["circle"], by_count("tag", "score")))
+    used = materialize(with_tag(tweets).groupBy("user_id", "tag").agg(F.min("id").alias("first_id")))
+    circles = F.explode(F.array(F.concat(F.lit("#"), "theme"), F.lit(EVERYONE))).alias("circle")
+    uses = materialize(lookup(used, _themes(used), ["tag"], "left").select("user_id", "tag", circles).dropna())
+    memberships = materialize(uses.groupBy("user_id", "circle").agg(F.count("*").cast("int").alias("n_tags")))
+
+    sizes = materialize(memberships.groupBy("circle").agg(F.count("*").alias("size")))
+    share = (F.col("count") / (F.col("size") + PRIOR_MEMBERS)).alias("share")
+    usage = lookup(uses.groupBy("circle", "tag").count(), sizes, ["circle"]).select("circle", "tag", share)
+    ranked = materialize(rank_all(materialize(usage), ["circle"], by_count("tag", "share")))
 
-    wanted = _with_ranks(memberships.select("user_id", "circle", (F.col("n_tags") + per_user).alias("depth")))
+    interest, depth = (F.col("n_tags") / F.col("count")).alias("interest"), (F.col("n_tags") + per_user).alias("depth")
+    members = memberships.join(used.groupBy("user_id").count(), "user_id")
+    wanted = _with_ranks(members.select("user_id", "circle", interest, depth))
     candidates = (
         lookup(wanted, ranked, ["circle", "rank"])
         .groupBy("user_id", "tag")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.col("share") * F.col("interest")).alias("score"))
         .join(used, ["user_id", "tag"], "left_anti")
     )
     return top_k(candidates, ["user_id"], by_count("tag", "score"), per_user).select("user_id", "rank", "tag", "score")

@@ -86,6 +86,15 @@ def test_authors_get_the_tags_of_their_like_and_all_that_are_left_if_few(spark,
     assert bag(found) == bag([(15, 1, "helmet"), (15, 2, "cake"), (15, 3, "oven")])
 
 
+def test_an_authors_least_used_tag_can_decide_a_suggestion(spark):
+    usual = ["cake", "oven", "flour", "sugar", "eggs"]
+    tag_lists = [usual] * 6 + [["bike", "helmet"]] * 6 + [[f"other{n % 10}"] for n in range(80)]
+    rows = [tweet(n, tags=tags, user_id=n) for n, tags in enumerate(tag_lists)]
+    rows += [tweet(100 + n, tags=tags, user_id=100) for n, tags in enumerate([usual, usual, ["bike"]])]
+    found = suggestions.suggest_hashtags(table(spark, "tweets", rows))
+    assert found.where("user_id = 100 AND rank = 1").first().tag == "helmet"
+
+
 def test_an_author_of_thousands_of_tags_still_gets_the_few_that_are_left(spark):
     many = [f"tag{n}" for n in range(2 * suggestions.RANKS_PER_BLOCK + 1)]
     rows = [tweet(n, tags=many, user_id=n) for n in range(2)] + [tweet(2, tags=[*many, "rare", "rarer"], user_id=2)]
@@ -136,6 +145,12 @@ def test_held_out_days_do_not_change_the_forecast(spark, n_days):
     assert calm.count() == min(n_days, 7)
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    rows = [tweet(day * 10 + n, day) for day in range(1, 101) for n in range(5 if day <= 60 else 1)]
+    found = forecast.volume_forecast(table(spark, "tweets", rows), half_life_days=1000)
+    assert bag(found.select("forecast")) == {(5.0,): 7}
+
+
 def test_categories_are_train_labels_and_mostly_right(spark, data_dir, sample_dir):
     rows = estimates.news_category_model(spark, data_dir).collect()
     splits = f"""
@@ -207,7 +222,7 @@ def test_retold_articles_and_their_tweets_form_one_story(spark, either_size):
 
     event = [
         article("a", 1, headline, body),
-        article("b", 2, headline.upper() + "!"),
+        article("b", 2, headline.upper() + "!", sorted(body[5:])),
         article("c", 4, "Bridge shut", body[:38] + ["says", "mayor"]),
     ]
     others = [article("anniversary", 30, headline), article("untitled", 1), article("short", 1, "Storm", ["now"])]
@@ -224,6 +239,13 @@ def test_retold_articles_and_their_tweets_form_one_story(spark, either_size):
     assert [row.story == row.item for row in rows if row not in story] == [True] * len(others)
 
 
+def test_an_event_that_lasts_a_month_is_one_story(spark):
+    body = " ".join(made_up_words(random.Random(7), 40))
+    lines = [(item(description=body, link=f"{day}/{feed}"), march(day)) for day in range(1, 31) for feed in "abc"]
+    members = stories.story_members(table(spark, "tweets", []), table(spark, "rss_lines", lines))
+    assert bag(members.select("story")) == {("1/a",): 90}
+
+
 def test_the_listing_sample_is_fair_and_ignores_repeats_and_order(spark, either_size):
     rows = [tweet(2**60 + n, text="b\tc") for n in range(600)] + [tweet(1, report="small"), tweet(2, report="small")]
     repeats = [row | {"text": "z"} for row in rows[:50]] * 20
