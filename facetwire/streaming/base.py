@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import datetime
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,25 +11,48 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from facetwire import folders
 from facetwire.functions.dates import utc_day
 
 MAX_DELAY_DAYS = 2
 
 
+class OutOfOrderError(RuntimeError):
+    """Files came so far out of the order of their days that rows in them could no longer be counted."""
+
+
 class StreamingJob:
     """With an `interval` such as "5 minutes" a job runs until stopped; without, until it has caught up."""
 
+    # Whether the job forgets old days, and so needs its files in the order of their days.
+    needs_day_order = False
+
     def __init__(self, spark: SparkSession, target: str, interval: str | None = None):
         self.spark = spark
         self.target = target
         self.interval = interval
 
+    def catch_up(
+        self, days: Iterable[datetime.date], streams_of: Callable[[datetime.date], Sequence[DataFrame]]
+    ) -> None:
+        """Work off a backlog one day after the other, in whatever order its files were written.
+
+        A later call goes on with the last day that was begun, which may have got more files.
+        """
+        begun = f"{self.target}/progress/days"
+        last = max((path[-10:] for path in folders.matches(self.spark, f"{folders.escape_glob(begun)}/*")), default="")
+        until_caught_up = type(self)(self.spark, self.target)
+        for day in sorted(day for day in set(days) if day.isoformat() >= last):
+            file_system, marker = folders.resolve(self.spark, f"{begun}/{day}")
+            file_system.createNewFile(marker)
+            wait_for(until_caught_up.start(*streams_of(day)))
+
     def _for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle), "results")
 
-    def _set_aside(self, stream: DataFrame, name: str) -> StreamingQuery:
+    def set_aside(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append rows, exactly once, to the Parquet table `<target>/<name>`."""
         return self._start(stream.writeStream.format("parquet").option("path", f"{self.target}/{name}"), name)
 
@@ -38,10 +62,14 @@ class StreamingJob:
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Block until all queries end. If one fails the others are stopped and its error is raised."""
+    """Block until all queries end. If one fails or has had to drop rows, all are stopped and an error is raised."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        ended = False
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+            if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                raise OutOfOrderError(f"{dropped} row(s) came after their day was closed; start anew to count them")
     finally:
         for query in queries:
             query.stop()
@@ -80,7 +108,7 @@ def too_late(tweets: DataFrame) -> DataFrame:
 def in_time(tweets: DataFrame) -> DataFrame:
     """The rows that are not too late, with their time `at` under a watermark that drops none of them.
 
-    Files arrive in file_day order, so such a row is less than `MAX_DELAY_DAYS` + 1 days older than
+    Files are read in file_day order, so such a row is less than `MAX_DELAY_DAYS` + 1 days older than
     any before it. Rows dated after their own file count too, but must not move the watermark.
     """
     timed = tweets.withColumn("at", F.timestamp_millis("created_at"))

@@ -40,7 +40,7 @@ class FacetCounts(StreamingJob):
         counts = count_facets(_new_posts(good_lines(parsed), "report"), TWEET_FACETS, ["report"])
         return [
             self._for_each_batch(counts, self.table.upsert, "update"),
-            self._set_aside(bad_lines(parsed), "bad_lines"),
+            self.set_aside(bad_lines(parsed), "bad_lines"),
         ]
 
     def read(self) -> DataFrame:
@@ -80,6 +80,8 @@ class HashtagWindows(StreamingJob):
     The watermark frees the state of windows that no acceptable row can reach any more.
     """
 
+    needs_day_order = True
+
     @property
     def table(self) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.target}/windows", ["window_start", "tag"])
@@ -95,7 +97,7 @@ class HashtagWindows(StreamingJob):
         )
         return [
             self._for_each_batch(counts, self.table.upsert, "update"),
-            self._set_aside(too_late(tweets), "too_late"),
+            self.set_aside(too_late(tweets), "too_late"),
         ]
 
     def read(self) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from facetwire.sources import lines as files
 from facetwire.sources.tables import SCHEMAS
@@ -11,21 +15,36 @@ from facetwire.sources.tweet_archive import with_report_and_day
 FILES_PER_BATCH = 1000
 
 
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that is a week older than the newest, as one copied with its time may be.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Parquet files with the columns of one of the library's tables."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def _watch_lines(spark: SparkSession, folder: str, day: datetime.date | None, files_per_batch: int) -> DataFrame:
+    pattern = files.period_files(folder, *day.isoformat().split("-")) if day else f"{folder}/*/*/[0-9]*"
+    return files.lines_with_file(_reader(spark, files_per_batch).text(pattern, lineSep="\n"))
 
 
-def _watch_lines(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return files.lines_with_file(reader.text(pattern, lineSep="\n"))
+def watch_tweet_archive(
+    spark: SparkSession, root: str, day: datetime.date | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The raw lines below `<root>/<searches or timelines>/<name>/<yyyy>/<mm>/`, of one day or of all."""
+    return with_report_and_day(_watch_lines(spark, f"{root}/*/*", day, files_per_batch), root)
 
 
-def watch_tweet_archive(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The raw lines of `<root>/<searches or timelines>/<name>/<yyyy>/<mm>/*.gz`."""
-    return with_report_and_day(_watch_lines(spark, f"{root}/*/*/*/*/*.gz", files_per_batch), root)
+def watch_news_archive(
+    spark: SparkSession, root: str, day: datetime.date | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The raw lines below `<root>/<yyyy>/<mm>/`, of one day or of all."""
+    return _watch_lines(spark, root, day, files_per_batch).withColumn("file_day", files.day_of_file())
 
 
-def watch_news_archive(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The raw lines of `<root>/<yyyy>/<mm>/*.gz`."""
-    return _watch_lines(spark, f"{root}/*/*/*.gz", files_per_batch).withColumn("file_day", files.day_of_file())
+def archived_days(spark: SparkSession, *roots: str) -> list[datetime.date]:
+    """The days for which any of the archives has a file."""
+    lines = files.read_lines(spark, [pattern for root in roots for pattern in files.whole_archive(spark, root)])
+    return files.files_of(lines).agg(F.collect_set(files.day_of_file())).first()[0]

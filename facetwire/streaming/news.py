@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,7 @@ from facetwire.functions.dates import day_start, utc_day
 from facetwire.functions.text import digest
 from facetwire.operators.facets import MIN_COUNT
 from facetwire.operators.keywords import (
+    TWEET_IDENTITY,
     WatchList,
     as_items,
     dated,
@@ -21,8 +24,7 @@ from facetwire.operators.keywords import (
 )
 from facetwire.operators.posts import with_link
 from facetwire.operators.skew import lookup
-from facetwire.scratch import discard, materialize
-from facetwire.session import INLINE_VALUES
+from facetwire.scratch import discard, materialize, temporary_tables
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.lines import bad_lines, good_lines
 from facetwire.sources.news_archive import NEWS_FIELDS, decode_news, parse_news_lines
@@ -76,24 +78,42 @@ class KeywordAlerts(StreamingJob):
     def table(self) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.target}/alerts", ["word", "day"])
 
+    @property
+    def by_source(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.target}/sources", ["word", "day", "source"])
+
     def start(self, tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame) -> list[StreamingQuery]:
         watch_list = WatchList(watch_words)
-        if not watch_list.is_inline:
-            raise ValueError(f"to follow this many words in a stream, raise {INLINE_VALUES}")
-        found = as_items(
-            watch_list.mentioning(tweet_identities(tweets), "text", wildcards=True),
-            parse_matches(watch_list.mentioning(news_lines.select("line"), "line", wildcards=False)),
-        )
-        return [self._for_each_batch(per_word(first_arrivals(found, ["key"])), self._alert)]
+        posts, lines = tweet_identities(tweets), news_lines.select("line")
+        if watch_list.is_inline:
+            # A short list can be sought in the stream itself, so only matches need remembering.
+            posts = watch_list.mentioning(posts, "text", wildcards=True).drop("words")
+            lines = watch_list.mentioning(lines, "line", wildcards=False).drop("words")
+        both = posts.unionByName(lines, allowMissingColumns=True)
+        unseen = first_arrivals(both.withColumn("key", digest(*both.columns)), ["key"])
+        return [self._for_each_batch(unseen, partial(self._match, watch_list))]
+
+    def _match(self, watch_list: WatchList, unseen: DataFrame, batch: int) -> None:
+        with temporary_tables():
+            rows = materialize(unseen)
+            found = as_items(
+                watch_list.mentioning(rows.select(*TWEET_IDENTITY).dropna(subset="text"), "text", wildcards=True),
+                parse_matches(watch_list.mentioning(rows.select("line").dropna(), "line", wildcards=False)),
+            )
+            self._alert(self.items.write(per_word(found), batch), batch)
 
     def _alert(self, items: DataFrame, batch: int) -> None:
-        """Append the new items, and count again those of the words and days that they belong to."""
-        keys = self.table.keys
-        new = self.items.write(items.sortWithinPartitions("day"), batch)
-        same_days = self.items.read().where(F.col("day").isin(new.agg(F.collect_set("day")).first()[0]))
-        affected = lookup(same_days.drop("link", "text"), new.select(*keys).distinct(), keys, "left_semi")
-        n_sources = F.count_distinct(F.nullif("source", F.lit(""))).alias("n_sources")
-        totals = dated(affected).groupBy(*keys).agg(*origin_counts(), n_sources)
+        """Add new items to the counts per source, and sum those again for the words and days that changed."""
+        counts, keys = self.by_source, self.table.keys
+        sums = [F.sum(name).alias(name) for name in ("n_tweets", "n_news")]
+        changed = added = dated(items).fillna("", ["source"]).groupBy(*counts.keys).agg(*origin_counts())
+        if counts.exists(before=batch):
+            earlier = counts.read(before=batch).drop("commit").join(added, counts.keys, "left_semi")
+            changed = added.unionByName(earlier).groupBy(*counts.keys).agg(*sums)
+        counts.upsert(changed, batch)
+
+        affected = lookup(counts.read(), added.select(*keys).distinct(), keys, "left_semi")
+        totals = affected.groupBy(*keys).agg(*sums, F.count_if(F.col("source") != "").alias("n_sources"))
         self.table.upsert(totals.where(F.col("n_tweets") + F.col("n_news") >= MIN_COUNT), batch)
 
     def read(self) -> DataFrame:
@@ -108,6 +128,8 @@ class NewsTweetMatches(StreamingJob):
     Their number is part of the saved state, and must be the same at every start.
     """
 
+    needs_day_order = True
+
     @property
     def table(self) -> Commits:
         return Commits(self.spark, f"{self.target}/matches")

@@ -54,6 +54,8 @@ class PostingSessions(StreamingJob):
     and those still open; only the open ones are read again.
     """
 
+    needs_day_order = True
+
     @property
     def table(self) -> Commits:
         return Commits(self.spark, f"{self.target}/sessions")
@@ -61,7 +63,7 @@ class PostingSessions(StreamingJob):
     def start(self, tweets: DataFrame) -> list[StreamingQuery]:
         timely = in_time(tweets.select("user_id", "id", "created_at", "file_day"))
         posts = first_arrivals(timely, ["user_id", "id", "at"])
-        return [self._for_each_batch(posts, self._extend), self._set_aside(too_late(tweets), "too_late")]
+        return [self._for_each_batch(posts, self._extend), self.set_aside(too_late(tweets), "too_late")]
 
     def _extend(self, posts: DataFrame, batch: int) -> None:
         half_hours = materialize(

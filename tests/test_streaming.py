@@ -23,7 +23,7 @@ from facetwire.operators.ranking import by_count, top_k
 from facetwire.scratch import shared_folder
 from facetwire.sources.tables import read_table
 from facetwire.sources.tweet_archive import decode_tweets
-from facetwire.streaming.base import StreamingJob, wait_for
+from facetwire.streaming.base import OutOfOrderError, StreamingJob, wait_for
 from facetwire.streaming.counts import DailyPanels, FacetCounts, HashtagWindows
 from facetwire.streaming.inputs import watch_table
 from facetwire.streaming.news import LINK_SALTS, KeywordAlerts, NewItems, NewsTweetMatches
@@ -164,19 +164,22 @@ def test_a_news_item_is_published_once_with_its_first_day(spark, arriving, tmp_p
     assert bag(job.quarantine.read().select("line")) == bag([(made_up_damage,)])
 
 
-def test_an_alert_adds_up_both_streams_and_counts_each_item_once(spark, arriving, tmp_path):
+@pytest.mark.parametrize("other_words", [1, 1000])
+def test_an_alert_adds_up_both_streams_and_counts_each_item_once(spark, arriving, tmp_path, other_words):
     riding = partial(tweet, text="on the TRAM")
     tweets = arriving("tweets", [riding(1)], [riding(1), riding(2, 2)], [riding(3, author=None, file_day=march(50))])
     news = arriving("rss_lines", [(item(pubDate=None), march(1))], [(item(), march(1)), (item(), march(2))])
     job = KeywordAlerts(spark, f"{tmp_path}/out")
-    run_with_a_crash(partial(job.start, watch_words=word_table(spark, ["tram", "tram", "bus"])), tweets, news)
+    words = word_table(spark, ["tram", "tram", *(f"bus{n}" for n in range(other_words))])
+    run_with_a_crash(partial(job.start, watch_words=words), tweets, news)
     assert bag(job.read()) == bag([("tram", march(1), 2, 1, 2)])
     assert Counter(row.origin for row in job.items.read().collect()) == {"tweet": 3, "rss": 2}
 
 
-def test_alerts_refuse_a_watch_list_too_long_for_a_stream(spark, arriving, tmp_path, as_if_large):
-    with pytest.raises(ValueError, match="inlineValues"):
-        KeywordAlerts(spark, str(tmp_path)).start(arriving("tweets"), arriving("rss_lines"), word_table(spark, ["a"]))
+def test_rows_behind_the_watermark_are_an_error(spark, arriving, tmp_path):
+    stream = arriving("tweets", [tweet(1, 20)], [tweet(2, 20)], [tweet(3, 1)])
+    with pytest.raises(OutOfOrderError, match="1 row"):
+        wait_for(PostingSessions(spark, f"{tmp_path}/out").start(stream))
 
 
 @pytest.mark.parametrize("behind", ["tweets", "rss_lines"])
