@@ -47,16 +47,3 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
 
 def escape_glob(name: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", name)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system, in place of any file at the target."""
-    file_system, origin = resolve(spark, source)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    destination = hadoop.Path(target)
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(origin, destination):
-        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        context.rename(origin, destination, overwrite)

@@ -13,7 +13,7 @@ from facetwire.functions.dates import day_start, utc_day
 from facetwire.operators.facets import MIN_COUNT, TWEETS_BY_DAY, count_tweet_facets
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
-from facetwire.sinks.commits import Commits
+from facetwire.sinks.commits import COMPACT_AFTER, Commits
 from facetwire.sinks.partitions import PartitionedTable
 
 DAYS_PER_STEP = 31
@@ -25,12 +25,14 @@ class PeriodFacets:
 
     There are too many periods to give each a folder. A run instead commits its counts, then the
     list of its periods, and a period is read from the last run that lists it. A run that stops
-    halfway therefore changes nothing.
+    halfway therefore changes nothing. Readers start from a snapshot, saved every so many runs.
     """
 
     KEYS = ("report", "day")
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, compact_after: int = COMPACT_AFTER):
+        self._compact_after = compact_after
+        self._snapshots = Commits(spark, f"{target}/snapshots")
         self._facets = Commits(spark, f"{target}/facets")
         self._periods = Commits(spark, f"{target}/periods")
 
@@ -50,13 +52,22 @@ class PeriodFacets:
         run = len(self._periods.numbers()) + 1
         self._facets.write(count_tweet_facets(dated, self.KEYS).sortWithinPartitions("day", "report"), run)
         self._periods.write(periods, run)
+        discard(periods)
+        if run - max(self._snapshots.numbers(), default=0) >= self._compact_after:
+            self._snapshots.write(self.read(), run)
         return run
 
     def read(self) -> DataFrame:
         """The current report, day, facet, item and n, with the `run` that wrote them."""
-        last_runs = self._periods.read().groupBy(*self.KEYS).agg(F.max("commit").alias("commit"))
-        current = lookup(self._facets.read(), last_runs, last_runs.columns, "left_semi")
-        return current.select(*self.KEYS, "facet", "item", "n", F.col("commit").cast("int").alias("run"))
+        saved = max(self._snapshots.numbers(), default=0)
+        snapshot = self._snapshots.read([saved]).drop("commit") if saved else None
+        later = [run for run in self._periods.numbers() if run > saved]
+        if saved and not later:
+            return snapshot
+        last_runs = self._periods.read(later).groupBy(*self.KEYS).agg(F.max("commit").alias("commit"))
+        current = lookup(self._facets.read(later), last_runs, last_runs.columns, "left_semi")
+        newer = current.select(*self.KEYS, "facet", "item", "n", F.col("commit").cast("int").alias("run"))
+        return newer.unionByName(lookup(snapshot, last_runs, self.KEYS, "left_anti")) if saved else newer
 
 
 class Backfill:

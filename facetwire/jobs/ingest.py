@@ -1,6 +1,7 @@
 """Loading the raw archives into typed Parquet tables. Loading a file again replaces its rows.
 
-Tables are partitioned by day. Tweets are sorted by report within a day, so a filter on a report
+Tables are partitioned by day. A day's tweets are divided into a few buckets of reports, so loading
+one report's file rewrites only its bucket. They are sorted by report there, so a filter on a report
 skips the other row groups without a folder, and a tiny file, for every timeline and day.
 """
 
@@ -11,15 +12,25 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from facetwire.scratch import materialize
+from facetwire.scratch import discard, materialize
 from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sinks.quarantine import set_aside
-from facetwire.sources.lines import good_lines
-from facetwire.sources.news_archive import NEWS_FIELDS, distinct_daily_lines, parse_news_lines, read_news_lines
-from facetwire.sources.tables import SCHEMAS
-from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines
+from facetwire.sources.lines import files_of, good_lines
+from facetwire.sources.news_archive import (
+    NEWS_FIELDS,
+    days_read,
+    distinct_daily_lines,
+    parse_news_lines,
+    read_news_lines,
+)
+from facetwire.sources.tables import BUCKET, SCHEMAS
+from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines, with_report_and_day
+
+# Part of the layout of stored tables, so it can't change for a table that exists.
+REPORT_BUCKETS = 8
 
 
 class Ingested(NamedTuple):
@@ -38,9 +49,9 @@ def ingest_tweets(
 
     The table is returned and can be queried in SQL as `view`.
     """
-    parsed = materialize(parse_tweet_lines(read_tweet_lines(spark, archive, periods)))
-    table = PartitionedTable(spark, f"{target}/tweets.parquet", SCHEMAS["tweets"], ["file_day"], order=["report"])
-    return _load(parsed, table, f"{target}/bad_tweet_lines", view)
+    lines = read_tweet_lines(spark, archive, periods)
+    parsed, files = _bucketed(parse_tweet_lines(lines)), _tweet_files(lines, archive)
+    return _load(parsed, files, _bucketed_table(spark, target, "tweets"), f"{target}/bad_tweet_lines", view)
 
 
 def ingest_news(
@@ -54,28 +65,47 @@ def ingest_news(
 
     The table is returned and can be queried in SQL as `view`.
     """
-    parsed = materialize(parse_news_lines(distinct_daily_lines(read_news_lines(spark, archive, period))))
+    lines = read_news_lines(spark, archive, period)
+    parsed = parse_news_lines(distinct_daily_lines(lines))
     schema = parsed.select("file_day", *NEWS_FIELDS).schema
     table = PartitionedTable(spark, f"{target}/news.parquet", schema, ["file_day"])
-    return _load(parsed, table, f"{target}/bad_news_lines", view)
+    return _load(parsed, days_read(lines), table, f"{target}/bad_news_lines", view)
+
+
+def ingest_tweet_lines(spark: SparkSession, archive: str, target: str) -> None:
+    """Keep the raw lines as the table `tweet_lines`, which audits read."""
+    lines = read_tweet_lines(spark, archive)
+    _bucketed_table(spark, target, "tweet_lines").replace(_bucketed(lines), _tweet_files(lines, archive))
+
+
+def ingest_news_lines(spark: SparkSession, archive: str, target: str) -> None:
+    """Keep the raw lines as the table `rss_lines`, which audits and keyword searches read."""
+    lines = read_news_lines(spark, archive)
+    table = PartitionedTable(spark, f"{target}/rss_lines.parquet", SCHEMAS["rss_lines"], ["file_day"])
+    table.replace(lines, days_read(lines))
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.hash("report"), F.lit(REPORT_BUCKETS)))
 
 
-def ingest_lines(lines: DataFrame, target: str, name: str) -> None:
-    """Keep raw lines as the table `tweet_lines` or `rss_lines`, which audits and keyword searches read."""
-    table = PartitionedTable(lines.sparkSession, f"{target}/{name}.parquet", SCHEMAS[name], ["file_day"])
-    unpacked = materialize(lines)
-    table.replace(unpacked, _files_of(unpacked))
+def _bucketed_table(spark: SparkSession, target: str, name: str) -> PartitionedTable:
+    schema = f"{SCHEMAS[name]}, {BUCKET} int"
+    return PartitionedTable(spark, f"{target}/{name}.parquet", schema, ["file_day", BUCKET], order=["report"])
 
 
-def _files_of(rows: DataFrame) -> DataFrame:
-    return rows.select(*(column for column in ("report", "file_day") if column in rows.columns)).distinct()
+def _tweet_files(lines: DataFrame, archive: str) -> DataFrame:
+    return _bucketed(with_report_and_day(files_of(lines), archive)).drop("file").distinct()
 
 
-def _load(parsed: DataFrame, table: PartitionedTable, quarantine: str, view: str) -> Ingested:
-    files = _files_of(parsed)
+def _load(parsed: DataFrame, files: DataFrame, table: PartitionedTable, quarantine: str, view: str) -> Ingested:
+    decoded = materialize(parsed)
     n_bad_lines, _ = run_together(
-        table.spark, partial(set_aside, parsed, quarantine, files), partial(table.replace, good_lines(parsed), files)
+        table.spark,
+        partial(set_aside, decoded, quarantine, files.drop(BUCKET)),
+        partial(table.replace, good_lines(decoded), files),
     )
-    rows = table.read()
+    discard(decoded)
+    rows = table.read().drop(BUCKET)
     rows.createOrReplaceTempView(view)
     return Ingested(rows, n_bad_lines)

@@ -14,55 +14,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwire.functions.formats import folder_name, tsv_line
-from facetwire.operators.facets import KEYWORD_FACETS, count_facets
+from facetwire.operators.columns import with_computed
+from facetwire.operators.facets import KEYWORD_FACETS, WORDS, Facet, count_facets
 from facetwire.operators.keywords import WatchList, as_items, parse_matches, per_word, tweet_identities, word_table
 from facetwire.scratch import materialize
 from facetwire.session import run_together
 from facetwire.sinks.text_files import write_facets, write_lines
-from facetwire.sources.lines import bad_lines
-from facetwire.sources.news_archive import read_news_lines
-from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines
+from facetwire.sources.lines import bad_lines, good_lines
+from facetwire.sources.news_archive import parse_news_lines, read_news_lines
+from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines
+
+# The words of a text are split off before the text is repeated for each watched word.
+FACETS_OF_SPLIT_TEXT = [Facet(WORDS.name, "terms", F.col) if facet is WORDS else facet for facet in KEYWORD_FACETS]
 
 
 class KeywordExtract(NamedTuple):
     counts: DataFrame
     n_malformed_lines: int
+    n_bad_tweet_lines: int = 0
 
 
 def run_keyword_extract(
     spark: SparkSession, tweet_source: str, news_source: str, target: str, words: Sequence[str]
 ) -> KeywordExtract:
-    """Search the gzipped files below two sources, each a folder or a glob."""
-    tweets = decode_tweets(read_tweet_lines(spark, tweet_source))
-    return write_keyword_extract(tweets, read_news_lines(spark, news_source), word_table(spark, words), target)
+    """Search the files below two sources, each a folder or a glob."""
+    parsed, news_lines = parse_tweet_lines(read_tweet_lines(spark, tweet_source)), read_news_lines(spark, news_source)
+    extract = write_keyword_extract(good_lines(parsed), news_lines, word_table(spark, words), target)
+    return extract._replace(n_bad_tweet_lines=bad_lines(parsed).count())
 
 
 def write_keyword_extract(
     tweets: DataFrame, news_lines: DataFrame, watch_words: DataFrame, target: str
 ) -> KeywordExtract:
-    """Search for all words in one pass. Malformed lines that mention a word are counted and skipped."""
+    """Search for all words in one pass. Malformed news lines are all counted, and skipped."""
     spark, watch_list = tweets.sparkSession, WatchList(watch_words)
-    matching_tweets, news = run_together(
+    n_malformed_lines, matching_tweets, news = run_together(
         spark,
+        partial(_count_malformed, news_lines),
         partial(materialize, watch_list.matching(tweet_identities(tweets), "text", wildcards=True)),
         partial(materialize, parse_matches(watch_list.matching(news_lines.select("line"), "line", wildcards=False))),
     )
-    items = per_word(as_items(matching_tweets, news))
+    found = as_items(matching_tweets, news)
+    items = per_word(found)
+    split = with_computed(found, "terms", WORDS.items("text")).withColumn("word", F.explode("words"))
     scope = _by_folder(watch_list.words)
 
     def write_counts() -> DataFrame:
-        counts = materialize(count_facets(items, KEYWORD_FACETS, ["word"]))
+        counts = materialize(count_facets(split, FACETS_OF_SPLIT_TEXT, ["word"]))
         write_facets(_by_folder(counts), f"{target}/facets", scope)
         return counts
 
-    counts, n_malformed_lines, _ = run_together(
+    counts, _ = run_together(
         spark,
         write_counts,
-        bad_lines(news).count,
         partial(write_lines, _by_folder(items), tsv_line("day", "source", "link", "text"), f"{target}/news", scope),
     )
     return KeywordExtract(counts, n_malformed_lines)
 
 
+def _count_malformed(news_lines: DataFrame) -> int:
+    """Feeds repeat their lines, so each distinct one is parsed once and counts as often as it came."""
+    parsed = parse_news_lines(news_lines.groupBy("line").count())
+    return parsed.where(F.col("problem").isNotNull()).agg(F.sum("count")).first()[0] or 0
+
+
 def _by_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("word", folder_name(F.col("word")))

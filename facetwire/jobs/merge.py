@@ -15,10 +15,7 @@ from facetwire.operators.posts import POST_COLUMNS, distinct_posts
 from facetwire.operators.ranking import latest_per_key
 from facetwire.scratch import materialize
 from facetwire.sinks.commits import Commits, UpsertTable
-from facetwire.sinks.quarantine import set_aside
-from facetwire.sources.lines import good_lines
 from facetwire.sources.tables import PROFILE_FIELDS, TWEET_COLUMNS
-from facetwire.sources.tweet_archive import parse_tweet_lines
 
 
 def _upsert_newer(table: UpsertTable, incoming: DataFrame, version: str) -> DataFrame:
@@ -44,13 +41,6 @@ def merge_tweets(tweets: DataFrame, target: str) -> DataFrame:
     return _upsert_newer(table, latest, "file_day")
 
 
-def accept_delivery(lines: DataFrame, target: str) -> DataFrame:
-    """The tweets of a raw delivery. Its bad lines go to `<target>/bad_lines`."""
-    parsed = materialize(parse_tweet_lines(lines))
-    set_aside(parsed, f"{target}/bad_lines", parsed.select("report", "file_day").distinct())
-    return good_lines(parsed)
-
-
 def merge_profiles(profiles: DataFrame, target: str) -> DataFrame:
     """Upsert one profile per user into `<target>/users`, unless the stored one came with a tweet as new."""
     table = UpsertTable(profiles.sparkSession, f"{target}/users", ["user_id"])

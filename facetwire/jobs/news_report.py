@@ -22,7 +22,7 @@ from facetwire.scratch import materialize
 from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sources.lines import good_lines
-from facetwire.sources.news_archive import distinct_daily_lines, parse_news_lines, read_news_lines
+from facetwire.sources.news_archive import days_read, distinct_daily_lines, parse_news_lines, read_news_lines
 
 REPORT_TITLE = "Web News {period}"
 
@@ -36,11 +36,10 @@ class NewsReports(NamedTuple):
 
 
 def build_news_reports(lines: DataFrame, with_news: bool = False, top: int | None = TOP_NEWS_ITEMS) -> NewsReports:
-    """One report per day that has lines, even if all of them are bad."""
-    parsed = materialize(parse_news_lines(distinct_daily_lines(lines)))
-    news = good_lines(parsed)
+    """One report per day that has lines or a file, even if it has no good line."""
+    news = good_lines(materialize(parse_news_lines(distinct_daily_lines(lines))))
     counts = materialize(count_news_facets(news, ["file_day"]))
-    panels = build_panels(counts, parsed.select("file_day").distinct(), news_panels(top)).select(
+    panels = build_panels(counts, days_read(lines), news_panels(top)).select(
         "file_day", fill(REPORT_TITLE, period=day_period("file_day")).alias("title"), "panel", "rank", "item", "n"
     )
     return NewsReports(counts, materialize(panels), titled(news).where(F.lit(with_news)))
@@ -49,7 +48,7 @@ def build_news_reports(lines: DataFrame, with_news: bool = False, top: int | Non
 def write_news_reports(
     lines: DataFrame, target: str, with_news: bool = False, top: int | None = TOP_NEWS_ITEMS
 ) -> NewsReports:
-    """Build and save the report of every day that has lines."""
+    """Build and save the report of every day that has lines or a file."""
     reports = build_news_reports(lines, with_news, top)
     days = reports.panels.select("file_day").distinct()
 

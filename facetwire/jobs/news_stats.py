@@ -21,7 +21,13 @@ from facetwire.session import run_together
 from facetwire.sinks.quarantine import set_aside
 from facetwire.sinks.text_files import write_facets, write_lines
 from facetwire.sources.lines import good_lines
-from facetwire.sources.news_archive import NEWS_FIELDS, distinct_daily_lines, parse_news_lines, read_news_lines
+from facetwire.sources.news_archive import (
+    NEWS_FIELDS,
+    days_read,
+    distinct_daily_lines,
+    parse_news_lines,
+    read_news_lines,
+)
 
 
 class NewsStats(NamedTuple):
@@ -53,15 +59,15 @@ def run_news_stats(
 
 
 def write_news_stats(lines: DataFrame, target: str) -> NewsStats:
-    """Process every day that has lines, each on its own."""
+    """Process every day that has lines or a file, each on its own."""
     parsed = materialize(parse_news_lines(distinct_daily_lines(lines)))
-    days = parsed.select("file_day").distinct()
+    days = days_read(lines)
     news = good_lines(parsed)
     listing = news.select("file_day", tsv_line(*NEWS_FIELDS, blanked="\t\n").alias("line"))
 
     def write_counts() -> DataFrame:
         counts = materialize(count_news_facets(news, ["file_day"]))
-        write_facets(counts, f"{target}/facets", days)
+        write_facets(counts, f"{target}/facets", days, blanked="\t\n\r")
         return counts
 
     counts, n_bad_lines, _ = run_together(

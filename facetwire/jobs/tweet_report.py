@@ -3,6 +3,7 @@
     <target>/facets/report=<report>/period=<period>/                  all facet counts
     <target>/panels/report=<report>/period=<period>/request_id=<id>/  one file of panels
     <target>/tweets/report=<report>/period=<period>/                  the listing, if asked for
+    <target>/bad_lines/file_day=<day>/                                the raw lines that are no tweet
 
 A run replaces only its own reports and periods. A month is written 2024-03 and a day 2024-03-05,
 side by side, so a month's run keeps the outputs of its days.
@@ -29,13 +30,15 @@ from facetwire.operators.panels import (
     tweet_panels,
 )
 from facetwire.operators.periods import PERIOD_KEYS, hyphenated, listed_periods, period, select_periods
+from facetwire.operators.ranking import GROUP_LIMIT_THRESHOLD
 from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import materialize
 from facetwire.session import run_together
 from facetwire.sinks.partitions import PartitionedTable
+from facetwire.sinks.quarantine import accept_tweets
 from facetwire.sources.lines import read_lines
 from facetwire.sources.tables import SCHEMAS, TIMELINES
-from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines, with_report_and_day
+from facetwire.sources.tweet_archive import read_tweet_lines, with_report_and_day
 
 PANEL_FACETS = tuple(facet for facet in TWEET_FACETS if facet is not WORDS)
 PANEL_ORDER = ("panel", "rank")
@@ -49,17 +52,35 @@ class TweetReports(NamedTuple):
     listing: DataFrame
 
 
-def read_requested(archive: str, requests: DataFrame) -> DataFrame:
+def single_request(
+    spark: SparkSession, report: str, year: str, month: str, day: str, top: int | None, with_tweets: bool
+) -> DataFrame:
+    return spark.createDataFrame([(1, report, year, month, day, top, with_tweets)], SCHEMAS["report_requests"])
+
+
+def read_requested(archive: str, requests: DataFrame, target: str) -> DataFrame:
     """The tweets of a raw archive, decoded once and only from the files that the requests name."""
-    lines = read_tweet_lines(requests.sparkSession, archive, listed_periods(requests))
-    return materialize(decode_tweets(lines))
+    return accept_tweets(read_tweet_lines(requests.sparkSession, archive, listed_periods(requests)), target)
 
 
-def _request_panels(counts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rank each requested period once, as deep as any request needs, and cut it for each request."""
+def read_timelines(spark: SparkSession, archive: str, target: str, year: str = "*", month: str = "*") -> DataFrame:
+    """The tweets of every timeline in a raw archive, for one month or by default for all."""
+    lines = read_lines(spark, [f"{archive}/{TIMELINES}*/{year}/{month}"])
+    return accept_tweets(with_report_and_day(lines, archive), target)
+
+
+def rank_periods(counts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rank each requested period once. Only a period for which a long list is wanted is sorted whole."""
     top_n = F.col("top_n")
-    deepest = requests.agg(F.when(F.every(top_n.isNotNull()), F.max(top_n))).first()[0]
-    ranked = rank_panels(counts, PERIOD_KEYS, tweet_panels(deepest))
+    long_list = top_n.isNull() | (top_n > int(counts.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD)))
+    deepest = requests.agg(F.max(F.when(~long_list, top_n))).first()[0] or 0
+    periods = requests.groupBy(*PERIOD_KEYS).agg(F.bool_or(long_list).alias("long_list"))
+    uncut = F.col("long_list") & (F.col("facet") != PICTURES.facet)
+    return rank_panels(lookup(counts, periods, PERIOD_KEYS), PERIOD_KEYS, tweet_panels(deepest), uncut)
+
+
+def _request_panels(counts: DataFrame, requests: DataFrame) -> DataFrame:
+    top_n, ranked = F.col("top_n"), rank_periods(counts, requests)
     shown = F.col("panel").isin(TWEET_SERIES.title, PICTURES.title) | top_n.isNull() | (F.col("rank") <= top_n)
     answers = Lookup.measure(counts, requests, PERIOD_KEYS).join(ranked, requests)
     cut = answers.where(shown).select("request_id", *PANEL_ORDER, "item", "n")
@@ -120,16 +141,15 @@ def run_tweet_report(
     with_tweets: bool = False,
 ) -> TweetReports:
     """One report from the raw archive, for a day or, if `day` is *, a month. A `top` of None shows all."""
-    request = spark.createDataFrame([(1, report, year, month, day, top, with_tweets)], SCHEMAS["report_requests"])
-    return write_tweet_reports(read_requested(archive, request), request, target)
+    request = single_request(spark, report, year, month, day, top, with_tweets)
+    return write_tweet_reports(read_requested(archive, request, target), request, target)
 
 
 def run_timeline_reports(
     spark: SparkSession, archive: str, target: str, year: str = "*", month: str = "*"
 ) -> DataFrame:
     """The reports of every timeline in the raw archive, for one month or by default for all."""
-    lines = read_lines(spark, [f"{archive}/{TIMELINES}*/{year}/{month}"], "*.gz")
-    return write_timeline_reports(materialize(decode_tweets(with_report_and_day(lines, archive))), target)
+    return write_timeline_reports(read_timelines(spark, archive, target, year, month), target)
 
 
 def write_timeline_reports(tweets: DataFrame, target: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facetwire import folders
@@ -28,6 +28,8 @@ from facetwire.sources.tables import PROFILE_FIELDS
 from facetwire.sources.tweet_archive import parse_tweet_lines, read_tweet_lines
 
 OUTPUTS = ("facets", "users_details", "tweets", "bad_lines")
+# Marks a target as this job's own, so that a rerun never replaces folders that something else wrote.
+OWN_TARGET = "_tweet_stats"
 LISTED_FIELDS = ("text", "screen_name", "id")
 
 
@@ -39,9 +41,12 @@ class TweetStats(NamedTuple):
 def run_tweet_stats(
     spark: SparkSession, source: str, target: str, with_tweets: bool = False, min_count: int = MIN_COUNT
 ) -> TweetStats:
-    """Count the gzipped files below `source`, a folder or a glob, into a target not used before."""
-    if any(folders.exists(spark, f"{target}/{name}") for name in OUTPUTS):
-        raise FileExistsError(f"{target} already holds statistics")
+    """Count the files below `source`, a folder or a glob, in place of any earlier run into the target."""
+    if not folders.exists(spark, f"{target}/{OWN_TARGET}"):
+        if any(folders.exists(spark, f"{target}/{name}") for name in OUTPUTS):
+            raise FileExistsError(f"{target} holds folders that this job did not write")
+        file_system, marker = folders.resolve(spark, f"{target}/{OWN_TARGET}")
+        file_system.createNewFile(marker)
     parsed = materialize(parse_tweet_lines(read_tweet_lines(spark, source)))
     tweets = good_lines(parsed)
     outputs = [
@@ -49,8 +54,9 @@ def run_tweet_stats(
         partial(set_aside, parsed, f"{target}/bad_lines"),
         partial(write_profiles, tweets, target),
     ]
-    if with_tweets:
-        outputs.append(partial(write_lines, tweet_listing(tweets), tsv_line(*LISTED_FIELDS), f"{target}/tweets"))
+    if with_tweets or folders.exists(spark, f"{target}/tweets"):
+        listing = tweet_listing(tweets).where(F.lit(with_tweets))
+        outputs.append(partial(write_lines, listing, tsv_line(*LISTED_FIELDS), f"{target}/tweets"))
     counts, n_bad_lines, *_ = run_together(spark, *outputs)
     return TweetStats(counts, n_bad_lines)
 
@@ -61,9 +67,13 @@ def _write_counts(tweets: DataFrame, target: str, min_count: int) -> DataFrame:
     return counts
 
 
+def profile_line() -> Column:
+    """A latest profile as one line of twelve fields."""
+    return tsv_line("tweet_id", "user_id", *PROFILE_FIELDS)
+
+
 def write_profiles(tweets: DataFrame, target: str) -> None:
-    """Save each user's latest profile as one line of twelve fields."""
-    write_lines(latest_profiles(tweets), tsv_line("tweet_id", "user_id", *PROFILE_FIELDS), f"{target}/users_details")
+    write_lines(latest_profiles(tweets), profile_line(), f"{target}/users_details")
 
 
 def read_profile_lines(spark: SparkSession, target: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.operators.ranking import rank_all, top_k
@@ -72,18 +72,24 @@ def _panel_rows(counts: DataFrame, panels: Sequence[Panel]) -> DataFrame:
     )
 
 
-def rank_panels(counts: DataFrame, keys: Sequence[str], panels: Sequence[Panel]) -> DataFrame:
-    """Rows of keys, panel, rank, item and n, from facet counts that are cheap to read again."""
+def rank_panels(
+    counts: DataFrame, keys: Sequence[str], panels: Sequence[Panel], uncut: Column | None = None
+) -> DataFrame:
+    """Rows of keys, panel, rank, item and n, from facet counts that are cheap to read again.
+
+    Groups for which `uncut` holds are ranked whole, whatever their panel's top.
+    """
     order = [F.when(~F.col("series"), F.col("n")).desc(), F.asc_nulls_last("item"), F.desc("n")]
-    groups = [*keys, "panel"]
-    cut = [panel for panel in panels if panel.top is not None]
-    whole = [panel for panel in panels if panel.top is None]
+    groups, rows = [*keys, "panel"], _panel_rows(counts, panels)
+    whole = F.col("facet").isin([panel.facet for panel in panels if panel.top is None])
+    if uncut is not None:
+        whole |= uncut
+    tops = [panel.top for panel in panels if panel.top is not None]
     parts = []
-    if cut:
-        longest = top_k(_panel_rows(counts, cut), groups, order, max(panel.top for panel in cut))
-        parts.append(longest.where(F.col("rank") <= F.col("top")))
-    if whole:
-        parts.append(rank_all(_panel_rows(counts, whole), groups, order))
+    if tops:
+        parts.append(top_k(rows.where(~whole), groups, order, max(tops)).where(F.col("rank") <= F.col("top")))
+    if uncut is not None or len(tops) < len(panels):
+        parts.append(rank_all(rows.where(whole), groups, order))
     first, *others = (part.select(*groups, "rank", "item", "n") for part in parts)
     return first.union(others[0]) if others else first
 

@@ -61,7 +61,7 @@ def with_link(tweets: DataFrame) -> DataFrame:
     return tweets.where(F.col("text").contains("http")).withColumn("link", F.explode(links("text")))
 
 
-def latest_profiles(tweets: DataFrame) -> DataFrame:
-    """The profile that came with each user's newest tweet, never mixed from several rows."""
-    latest = latest_per_key(tweets.select("user_id", *PROFILE_ORDER), ["user_id"], PROFILE_ORDER)
-    return latest.select(F.col("id").alias("tweet_id"), "user_id", "author.*")
+def latest_profiles(tweets: DataFrame, *keys: str) -> DataFrame:
+    """Per value of the keys, the profile that came with each user's newest tweet, never mixed from several rows."""
+    latest = latest_per_key(tweets.select(*keys, "user_id", *PROFILE_ORDER), [*keys, "user_id"], PROFILE_ORDER)
+    return latest.select(*keys, F.col("id").alias("tweet_id"), "user_id", "author.*")

@@ -7,9 +7,10 @@ task or a browser. A report is known here by its `stem`, the path of its page wi
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from facetwire.functions.formats import MEDIA_HTML, escape_html, escaped, fill
 from facetwire.operators.panels import PICTURES, Panel
 from facetwire.operators.ranking import rank_all
 from facetwire.scratch import materialize
-from facetwire.sinks.partitions import one_task_per_folder
+from facetwire.task_files import is_file, replacing
 
 ROWS_PER_PAGE = 10_000
 
@@ -41,6 +42,7 @@ CHART = (
     "<p>{first_item} to {last_item}, at most {peak} a day</p>"
 )
 LINK = '<a href="{url}">{label}</a>'
+FORWARDING_PAGE = '<!DOCTYPE html>\n<meta charset="utf-8"><meta http-equiv="refresh" content="0; url={url}">'
 
 
 def _panel_rows(panels: DataFrame, layout: Sequence[Panel]) -> DataFrame:
@@ -107,21 +109,30 @@ def _assemble(rows: DataFrame, rows_per_page: int) -> DataFrame:
     back, on = F.when(page > 1, link("previous", page - 1)), F.when(F.col("continues"), link("next", page + 1))
     html = fill(PAGE, title=escaped("title"), style=F.lit(STYLE), links=F.concat_ws(" ", back, on))
     return pages.join(continued, ["stem", "page"], "left").select(
-        "stem", "page", _page_path(page).alias("path"), "title", html.alias("html")
+        "stem", "page", _page_path(page).alias("path"), "title", html.alias("html"), "continues"
     )
 
 
 def _publish(pages: DataFrame, site: str) -> None:
-    """Let Spark write each page beside the site, then move the finished files to their names."""
-    spark = pages.sparkSession
-    incoming = f"{site}/_incoming-{uuid.uuid4().hex}"
-    named = one_task_per_folder(pages.select(F.hex("path").alias("page"), "html"), ["page"])
-    named.write.partitionBy("page").text(incoming, compression="none")
-    for written in folders.matches(spark, f"{folders.escape_glob(incoming)}/page=*/part-*"):
-        path = bytes.fromhex(written.split("/")[-2].removeprefix("page=")).decode()
-        folders.move(spark, written, f"{site}/{path}")
-    file_system, location = folders.resolve(spark, incoming)
-    file_system.delete(location, True)
+    """Let the tasks write each page under its name.
+
+    Where an earlier report ran to more pages, those are replaced by ones that lead to the first.
+    """
+    root = folders.qualified(pages.sparkSession, site)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            with replacing(f"{root}/{page['path']}") as file:
+                file.write(f"{page['html']}\n".encode())
+            for number in () if page["continues"] else count(page["page"] + 1):
+                if not is_file(surplus := f"{root}/{page['stem']}.{number}.html"):
+                    break
+                with replacing(surplus) as file:
+                    file.write(page["forwarding"].encode())
+        yield from ()
+
+    forwarding = fill(FORWARDING_PAGE, url=F.substring_index(_page_path(F.lit(1)), "/", -1))
+    pages.withColumn("forwarding", forwarding).mapInArrow(write, "nothing int").write.save(format="noop", mode="append")
 
 
 def write_pages(
@@ -141,4 +152,4 @@ def write_pages(
         rows = rows.unionByName(_listing_rows(entries, len(layout) + 1), allowMissingColumns=True)
     pages = _assemble(rows, rows_per_page)
     _publish(pages, site)
-    return pages
+    return pages.drop("continues")

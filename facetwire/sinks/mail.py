@@ -8,17 +8,17 @@ from email.message import EmailMessage
 from pyspark.sql import DataFrame
 
 
-def mail_pages(pages: DataFrame, recipient: str, sender: str, smtp_host: str) -> int:
+def mail_pages(pages: DataFrame, recipient: str, sender: str, smtp_host: str, subject: str = "title") -> int:
     """Send each page as the attachment of a message of its own, and return their number.
 
     Pages are sent from here and not from tasks, because a retried task would send its mail again.
     """
     sent = 0
-    for page in pages.select("path", "title", "html").toLocalIterator():
-        message = EmailMessage()
-        message["From"], message["To"], message["Subject"] = sender, recipient, " ".join(page.title.split())
-        message.add_attachment(page.html, subtype="html", filename=page.path.rpartition("/")[2])
-        with smtplib.SMTP(smtp_host) as server:
+    with smtplib.SMTP(smtp_host) as server:
+        for path, heading, html in pages.select("path", subject, "html").toLocalIterator():
+            message = EmailMessage()
+            message["From"], message["To"], message["Subject"] = sender, recipient, " ".join(heading.split())
+            message.add_attachment(html, subtype="html", filename=path.rpartition("/")[2])
             server.send_message(message)
-        sent += 1
+            sent += 1
     return sent

@@ -23,19 +23,15 @@ def _has_partitions(spark: SparkSession, path: str, keys: Sequence[str]) -> bool
     return folders.has_match(spark, f"{folders.escape_glob(path)}/{keys[0]}=*")
 
 
-def with_blanks(rows: DataFrame, path: str, keys: Sequence[str], scope: DataFrame) -> DataFrame:
-    """Add an otherwise null row for each stored partition in scope that gets no new rows.
-
-    Spark replaces only the partitions that it writes to. Without such a row, a period that has
-    become empty would keep its earlier output.
-    """
+def _emptied_folders(rows: DataFrame, path: str, keys: Sequence[str], scope: DataFrame) -> list[str]:
+    """The stored partitions in scope that get no new rows."""
     spark = rows.sparkSession
     if not _has_partitions(spark, path, keys):
-        return rows
+        return []
     listing = StructType([*StructType.fromDDL(FILE_LISTING), *(rows.schema[key] for key in keys)])
-    stored = spark.read.format("binaryFile").schema(listing).load(path).select(*keys)
-    emptied = stored.join(scope, scope.columns, "left_semi").select(*keys).subtract(rows.select(*keys).distinct())
-    return rows.unionByName(emptied, allowMissingColumns=True)
+    stored = spark.read.format("binaryFile").schema(listing).load(path).join(scope, scope.columns, "left_semi")
+    emptied = stored.join(rows.select(*keys).distinct(), list(keys), "left_anti")
+    return [row[0] for row in emptied.select(F.regexp_replace("path", r"/[^/]*\z", "")).distinct().collect()]
 
 
 def one_task_per_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,9 +48,13 @@ def by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_salt(rows, keys, hot).hint("rebalance", *keys, "_salt").drop("_salt")
 
 
-def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str], file_format: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, keys: Sequence[str], scope: DataFrame, file_format: str) -> None:
+    """Replace the partitions in scope. Spark replaces those that get rows; the others are then written empty."""
+    emptied = _emptied_folders(rows, path, keys, scope)
     writer = rows.write.format(file_format).partitionBy(*keys)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    for folder in emptied:
+        rows.drop(*keys).limit(0).write.save(folder, file_format, "overwrite")
 
 
 class PartitionedTable:
@@ -87,8 +87,7 @@ class PartitionedTable:
         """The stored rows; none if nothing was written yet."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        stored = self.spark.read.schema(StructType(list(self.schema)).add("_present", "boolean"))
-        return stored.parquet(self.path).where("_present").select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Put `rows` in the place of the stored rows that match a row of `scope`.
@@ -100,9 +99,9 @@ class PartitionedTable:
         partitions = scope.select(*(column for column in scope.columns if column in self.keys)).distinct()
         if partitions.columns != scope.columns and self.exists():
             rows = rows.unionByName(lookup(self._read_only(partitions), scope, scope.columns, "left_anti"))
-        complete = with_blanks(rows.withColumn("_present", F.lit(True)), self.path, self.keys, partitions)
-        grouped = (one_task_per_folder if self.one_file else by_folder)(complete, self.keys)
-        overwrite_partitions(grouped.sortWithinPartitions(*self.keys, *self.order), self.path, self.keys, "parquet")
+        grouped = (one_task_per_folder if self.one_file else by_folder)(rows, self.keys)
+        ordered = grouped.sortWithinPartitions(*self.keys, *self.order)
+        overwrite_partitions(ordered, self.path, self.keys, partitions, "parquet")
 
     def _read_only(self, partitions: DataFrame) -> DataFrame:
         stored = self.read()

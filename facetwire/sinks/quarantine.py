@@ -6,8 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from facetwire.scratch import materialize
 from facetwire.sinks.partitions import PartitionedTable
-from facetwire.sources.lines import bad_lines
+from facetwire.sources.lines import bad_lines, good_lines
+from facetwire.sources.tweet_archive import parse_tweet_lines
 
 log = logging.getLogger(__name__)
 
@@ -16,13 +18,20 @@ def set_aside(parsed: DataFrame, path: str, scope: DataFrame | None = None) -> i
     """Save the bad lines of a materialized parse with their origin and reason, and count them.
 
     Given the scope of the run, which includes `file_day`, they replace that scope's earlier ones.
-    Without one the folder must be new.
+    Without one they replace all.
     """
     bad = bad_lines(parsed)
     if scope is None:
-        bad.write.parquet(path)
+        bad.write.parquet(path, "overwrite")
     else:
         PartitionedTable(parsed.sparkSession, path, bad.schema, ["file_day"]).replace(bad, scope)
     count = bad.count()
     log.info("set %d bad line(s) aside in %s", count, path)
     return count
+
+
+def accept_tweets(lines: DataFrame, target: str) -> DataFrame:
+    """The tweets of raw lines, decoded once. The bad lines are counted and go to `<target>/bad_lines`."""
+    parsed = materialize(parse_tweet_lines(lines))
+    set_aside(parsed, f"{target}/bad_lines", parsed.select("report", "file_day").distinct())
+    return good_lines(parsed)

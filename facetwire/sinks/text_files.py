@@ -1,6 +1,6 @@
 """Headerless tab-separated output. Large folders have several part files, which read in name order.
 
-Given a scope, a writer replaces that scope's partitions. Without one its folder must be new. Rows
+Given a scope, a writer replaces that scope's partitions. Without one it replaces all. Rows
 that go to several folders are read more than once, so they should be cheap to read.
 """
 
@@ -12,30 +12,30 @@ from pyspark.sql import functions as F
 from facetwire.functions.formats import tsv_line
 from facetwire.operators.ranking import by_count
 from facetwire.operators.skew import hot_keys
-from facetwire.sinks.partitions import by_folder, one_task_per_folder, overwrite_partitions, with_blanks
+from facetwire.sinks.partitions import by_folder, one_task_per_folder, overwrite_partitions
 
 
 def write_lines(rows: DataFrame, line: Column, path: str, scope: DataFrame | None = None) -> None:
     """Write one line per row."""
     if scope is None:
-        rows.select(line).write.text(path)
+        rows.select(line).write.mode("overwrite").text(path)
         return
     keys = scope.columns
-    lines = with_blanks(rows.select(*keys, line.alias("line")), path, keys, scope)
-    overwrite_partitions(by_folder(lines, keys), path, keys, "text")
+    overwrite_partitions(by_folder(rows.select(*keys, line.alias("line")), keys), path, keys, scope, "text")
 
 
-def write_facets(counts: DataFrame, path: str, scope: DataFrame | None = None) -> None:
-    """Write `n<TAB>item` lines, highest n first, in one `facet=<name>` folder per facet."""
+def write_facets(counts: DataFrame, path: str, scope: DataFrame | None = None, blanked: str = "\n") -> None:
+    """Write `n<TAB>item` lines, highest n first, in one `facet=<name>` folder per facet.
+
+    The item is the last field, so its tabs need not be `blanked`.
+    """
     keys = ["facet"] if scope is None else [*scope.columns, "facet"]
-    complete = counts if scope is None else with_blanks(counts, path, keys, scope)
     if hot_keys(counts, keys):
-        ordered = complete.orderBy(*keys, *by_count())
+        ordered = counts.orderBy(*keys, *by_count())
     else:
-        ordered = one_task_per_folder(complete, keys).sortWithinPartitions(*keys, *by_count())
-    # The item is the last field, so its tabs can stay.
-    lines = ordered.select(*keys, F.when(F.col("n").isNotNull(), tsv_line("n", "item", blanked="\n")).alias("line"))
+        ordered = one_task_per_folder(counts, keys).sortWithinPartitions(*keys, *by_count())
+    lines = ordered.select(*keys, tsv_line("n", "item", blanked=blanked).alias("line"))
     if scope is None:
-        lines.write.partitionBy(*keys).text(path)
+        lines.write.partitionBy(*keys).mode("overwrite").option("partitionOverwriteMode", "static").text(path)
     else:
-        overwrite_partitions(lines, path, keys, "text")
+        overwrite_partitions(lines, path, keys, scope, "text")

@@ -10,32 +10,46 @@ from pyspark.sql import functions as F
 from facetwire.functions.formats import NULL_FIELD
 from facetwire.sources import lines as files
 
-COUNT_AND_ITEM = r"(?s)\A([0-9]{1,18})\t(.+)\z"
+COUNT_AND_ITEM = r"(?s)\A([0-9]{1,18})\t(.*)\z"
 FACET_FOLDER = r"(?s)/(?:facet=)?([^/]*)/[^/]*\z"
 REPORT_AND_PERIOD = r"(?s)\A(?:/(.*?))??/(\d{4}/\d\d(?:/\d\d)?)(?:/facets)?/[^/]*/[^/]*\z"
+PARTITIONED = r"(?s)/report=([^/]*)/period=([^/]*)/[^/]*/[^/]*\z"
+DAY_FOLDER = r"(?s).*/file_day=([^/]*)/"
 
 
 def read_facet_lines(spark: SparkSession, source: str, required: bool = True) -> DataFrame:
     """The lines below `source`, with the `report`, `period` and `facet` that their folders name.
 
-    `source` holds either `<report>/<yyyy>/<mm>[/<dd>]` folders or the facets of a single report,
-    whose report and period are then empty. A facet's folder is `<facet>` or `facet=<facet>`.
+    `source` holds `<report>/<yyyy>/<mm>[/<dd>]` or `report=<report>/period=<period>` folders, or the
+    facets of a single report, whose report and period are then empty. A facet's folder is `<facet>`
+    or `facet=<facet>`.
     """
     path = files.path_below(spark, source)
+    partitioned = path.rlike(PARTITIONED)
+    report = F.when(partitioned, files.unquoted(F.regexp_extract(path, PARTITIONED, 1)))
+    period = F.when(partitioned, F.translate(F.regexp_extract(path, PARTITIONED, 2), "-", "/"))
     return files.read_lines(spark, files.whole_archive(spark, source) if required else [source]).select(
         "line",
-        F.regexp_extract(path, REPORT_AND_PERIOD, 1).alias("report"),
-        F.regexp_extract(path, REPORT_AND_PERIOD, 2).alias("period"),
+        report.otherwise(F.regexp_extract(path, REPORT_AND_PERIOD, 1)).alias("report"),
+        period.otherwise(F.regexp_extract(path, REPORT_AND_PERIOD, 2)).alias("period"),
         F.regexp_extract(path, FACET_FOLDER, 1).alias("facet"),
     )
 
 
-def parse_facet_lines(lines: DataFrame) -> DataFrame:
+def read_daily_facet_lines(spark: SparkSession, pattern: str) -> DataFrame:
+    """The lines below `file_day=<day>/facet=<facet>` folders, with that `file_day` and `facet`."""
+    facet = F.regexp_extract("file", FACET_FOLDER, 1).alias("facet")
+    return files.read_lines(spark, [pattern]).select("line", saved_day(), facet)
+
+
+def parse_facet_lines(lines: DataFrame, empty_items: bool = False) -> DataFrame:
     """Replace `line` by `n` and `item`, both null if the line is not a count, a tab and an item.
 
     The item is the rest of the line as it stands: quotes, tabs and words like None mean nothing.
     """
     good = F.col("line").rlike(COUNT_AND_ITEM)
+    if not empty_items:
+        good &= F.regexp_extract("line", COUNT_AND_ITEM, 2) != ""
     return lines.withColumns(
         {
             "n": F.when(good, F.regexp_extract("line", COUNT_AND_ITEM, 1).try_cast("bigint")),
@@ -44,8 +58,13 @@ def parse_facet_lines(lines: DataFrame) -> DataFrame:
     ).drop("line")
 
 
-def read_fields(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """A saved listing as text columns. A missing folder has no rows, and neither has a misshapen line."""
-    rows = files.read_lines(spark, [folder]).select(F.split("line", "\t").alias("fields"))
-    columns = (F.nullif(F.get("fields", at), F.lit(NULL_FIELD)).alias(name) for at, name in enumerate(names))
-    return rows.where(F.size("fields") == len(names)).select(*columns)
+def saved_day() -> Column:
+    """The day that the folders of a saved `file` name; null if they name none."""
+    return F.regexp_extract("file", DAY_FOLDER, 1).try_cast("date").alias("file_day")
+
+
+def read_fields(spark: SparkSession, folder: str, names: Sequence[str], null: str | None = NULL_FIELD) -> DataFrame:
+    """A saved listing as text columns and `file_day`. A missing folder has no rows, nor has a misshapen line."""
+    rows = files.read_lines(spark, [folder]).withColumn("fields", F.split("line", "\t"))
+    columns = (F.nullif(F.get("fields", at), F.lit(null)).alias(name) for at, name in enumerate(names))
+    return rows.where(F.size("fields") == len(names)).select(saved_day(), *columns)

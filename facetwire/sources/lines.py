@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ INCOMPLETE = "incomplete"
 WHOLE_MONTH = "*"
 DATED_FILE = r"/(\d{4}/\d\d/\d\d)[^/]*\z"
 MAX_NAMED_FILES = 1000
+LOOKUPS_AT_ONCE = 32
 TINY_FILE_BYTES = 256 * 1024
 LARGE_FILE_BYTES = 64 * 1024 * 1024
 
@@ -35,29 +39,50 @@ def whole_archive(spark: SparkSession, root: str) -> list[str]:
 
 def period_files(folder: str, year: str, month: str, day: str) -> str:
     """The pattern of one day's files, or one month's. A day may come in parts, as in 05.2.gz."""
-    name = "*" if day == WHOLE_MONTH else f"{folders.escape_glob(day)}[^0-9]*"
+    stem = folders.escape_glob(day)
+    name = "*" if day == WHOLE_MONTH else f"{{{stem},{stem}[^0-9]*}}"
     return f"{folder}/{folders.escape_glob(year)}/{folders.escape_glob(month)}/{name}"
 
 
+def _file(uri: str) -> Column:
+    return unquoted(F.col(uri)).alias("file")
+
+
+def unquoted(name: Column) -> Column:
+    """A path or folder name with its percent escapes decoded."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def lines_with_file(text: DataFrame) -> DataFrame:
     """The `line` and `file` of each row of a batch or streaming text scan."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(F.col("value").alias("line"), path.alias("file"))
+    return text.select(F.col("value").alias("line"), _file("_metadata.file_path"))
+
+
+def files_of(lines: DataFrame) -> DataFrame:
+    """Each `file` that Spark has listed for these lines. Unlike the lines, this shows empty files too."""
+    spark, java = lines.sparkSession, lines.sparkSession._jvm
+    listed = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, java.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(uris, spark).select(_file("value"))
 
 
-def read_lines(spark: SparkSession, patterns: Iterable[str], names: str = "*") -> DataFrame:
-    """Every line of the files called `names` below the patterns. A pattern may match nothing.
+def read_lines(spark: SparkSession, patterns: Iterable[str], deal_out: bool = True) -> DataFrame:
+    """Every line of the plain and compressed files below the patterns. A pattern may match nothing.
 
     A gzip file is read by one task, and tiny files leave tasks almost empty, so the lines of both
-    are dealt out evenly before any parsing. Those of all other files are not shuffled.
+    are dealt out evenly before any parsing, unless the caller shuffles them anyway.
     """
-    found = [pattern for pattern in patterns if folders.has_match(spark, pattern)]
+    patterns = list(patterns)
+    with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
+        found = list(compress(patterns, pool.map(partial(folders.has_match, spark), patterns)))
     if not found:
         return spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("file"))
     if len(found) == 1 and folders.count_matches(spark, found[0]) <= MAX_NAMED_FILES:
         # Spark takes a lone glob for a folder first, and logs a stack trace when it finds none.
         found = [folders.escape_glob(path) for path in folders.matches(spark, found[0])]
-    text = spark.read.text(found, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    text = spark.read.text(found, lineSep="\n", recursiveFileLookup=True)
+    if not deal_out:
+        return lines_with_file(text)
     size = F.col("_metadata.file_size")
     uneven = (size < TINY_FILE_BYTES) | (F.col("_metadata.file_name").endswith(".gz") & (size > LARGE_FILE_BYTES))
     return lines_with_file(text.where(~uneven)).union(lines_with_file(text.where(uneven)).hint("rebalance"))

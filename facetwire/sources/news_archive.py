@@ -1,4 +1,4 @@
-"""The raw news archive: one XML item per line in gzipped `<yyyy>/<mm>/<dd>.gz` files."""
+"""The raw news archive: one XML item per line, plain or compressed, in `<yyyy>/<mm>/<dd>.gz`."""
 
 from __future__ import annotations
 
@@ -25,13 +25,32 @@ XML_OPTIONS = {
 # What XML allows around its root element, and a line that has the outline of one such element.
 _AROUND_ROOT = r"(?:[ \t\r\n]|<\?.*?\?>|<!--.*?-->)*+"
 _PROLOG = rf"{_AROUND_ROOT}(?:<!DOCTYPE[^>]*>{_AROUND_ROOT})?"
-ONE_ELEMENT = rf"(?s)\A\x{{feff}}?({_PROLOG})<([^\s/>]++)(?:([^<>]*/>)|(.*</)\2\s*>){_AROUND_ROOT}\z"
+_ATTRIBUTES = r"""(?:[^<>"'/]++|"[^"]*+"|'[^']*+')*+"""
+ONE_ELEMENT = rf"(?s)\A\x{{feff}}?({_PROLOG})<([^\s/>]++)(?:({_ATTRIBUTES}/>)|(.*</)\2\s*>){_AROUND_ROOT}\z"
+# A CDATA section, or else a tag whose name differs from a child's only in case.
+_CHILD = "|".join(ITEM_CHILDREN)
+CDATA_OR_LOOKALIKE = rf"(?s)<(?:(!\[CDATA\[.*?\]\]>)|(/?+)(?!(?:{_CHILD})[\s/>])((?iu:{_CHILD}))(?=[\s/>]))"
 
 
 def read_news_lines(spark: SparkSession, root: str, period: tuple[str, str, str] | None = None) -> DataFrame:
-    """The lines of a whole archive, or only of the files of one (yyyy, mm, dd or *)."""
+    """The lines of a whole archive, or only of the files of one (yyyy, mm, dd or *).
+
+    They are not dealt out, since removing repeated lines, which comes before parsing, does that.
+    """
     patterns = [files.period_files(root, *period)] if period else files.whole_archive(spark, root)
-    return files.read_lines(spark, patterns, "*.gz").withColumn("file_day", files.day_of_file())
+    return files.read_lines(spark, patterns, deal_out=False).withColumn("file_day", files.day_of_file())
+
+
+def days_read(lines: DataFrame) -> DataFrame:
+    """The distinct `file_day` of lines; where they come from an archive, also that of its empty files."""
+    if "file" in lines.columns:
+        return files.files_of(lines).select(files.day_of_file().alias("file_day")).distinct()
+    return lines.select("file_day").distinct()
+
+
+def _with_exact_names(line: Column) -> Column:
+    """Spark would take <Title> for <title>, so such a name is doubled, which makes it an unknown one."""
+    return F.regexp_replace(line, CDATA_OR_LOOKALIKE, "<$1$2$3$3")
 
 
 def _as_one_element(line: Column) -> Column:
@@ -63,7 +82,8 @@ def parse_news_lines(lines: DataFrame) -> DataFrame:
     problem = F.when(line == "", files.EMPTY).when(item.isNull() | item["_unread"].isNotNull(), files.MALFORMED)
     undated = is_undated(_child_text("pubDate"))
     filed = F.col("file_day") if "file_day" in lines.columns else F.lit(None)
-    return with_computed(lines, "item", F.from_xml(_as_one_element(line), ITEM_XML, XML_OPTIONS)).select(
+    decoded = F.from_xml(_with_exact_names(_as_one_element(line)), ITEM_XML, XML_OPTIONS)
+    return with_computed(lines, "item", decoded).select(
         *lines.drop("line").columns,
         _child_text("rss_language").alias("language"),
         _child_text("rss_source").alias("source"),

@@ -52,6 +52,9 @@ SCHEMAS = {
     ),
 }
 
+# The partition column that divides an ingested day's reports.
+BUCKET = "bucket"
+
 # The two kinds of report in the tweet archive.
 SEARCHES = "searches/"
 TIMELINES = "timelines/"
@@ -60,8 +63,7 @@ TIMELINES = "timelines/"
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, which may be one file or a partitioned folder."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    # An ingested day that a reload left without tweets holds one blank row.
-    return table.where(F.col("id").isNotNull()) if name == "tweets" else table
+    return table.drop(BUCKET)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,7 +1,8 @@
-"""The raw tweet archive: gzipped JSON lines in `<report>/<yyyy>/<mm>/<dd>.json.gz`."""
+"""The raw tweet archive: JSON lines, plain or compressed, in `<report>/<yyyy>/<mm>/<dd>.json.gz`."""
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,9 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unread",
 }
-CHECK_FIELDS = "_closed boolean, _unread string"
+# Random, so that no line can bring this field along.
+CLOSED = f"_closed_{secrets.token_hex(8)}"
+CHECK_FIELDS = f"{CLOSED} boolean, _unread string"
 UP_TO_LAST_BRACE = r"(?s)\A(.*)\}[ \t\r\n]*\z"
 EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 
@@ -65,7 +68,7 @@ def read_tweet_lines(
             for report, year, month, day in sorted(wanted)
             if day == files.WHOLE_MONTH or (report, year, month, files.WHOLE_MONTH) not in wanted
         ]
-    return with_report_and_day(files.read_lines(spark, patterns, "*.gz"), root)
+    return with_report_and_day(files.read_lines(spark, patterns), root)
 
 
 def _with_closing_field(line: Column) -> Column:
@@ -78,14 +81,14 @@ def _with_closing_field(line: Column) -> Column:
     without_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     before_padded_brace = F.nullif(F.regexp_extract(line, UP_TO_LAST_BRACE, 1), F.lit(""))
     body = F.when(line.endswith("}"), without_last_byte).otherwise(before_padded_brace)
-    return F.concat(body, F.lit(',"_closed":true}'))
+    return F.concat(body, F.lit(f',"{CLOSED}":true}}'))
 
 
 def _read_cleanly(parsed: Column) -> Column:
-    return F.coalesce(parsed["_closed"] & parsed["_unread"].isNull(), F.lit(False))
+    return F.coalesce(parsed[CLOSED] & parsed["_unread"].isNull(), F.lit(False))
 
 
-def _is_json_object(line: Column) -> Column:
+def is_json_object(line: Column) -> Column:
     """Whether a line is one complete JSON object and nothing else."""
     checked = F.from_json(_with_closing_field(line), CHECK_FIELDS, STRICT_JSON)
     return checked.eqNullSafe(F.struct(F.lit(True), F.lit(None).cast("string"))) | line.rlike(EMPTY_OBJECT)
@@ -103,7 +106,7 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     problem = (
         F.when(line == "", files.EMPTY)
         # Only lines that failed to decode are read again, to tell bad syntax from a mistyped field.
-        .when(~_read_cleanly(tweet) & ~_is_json_object(line), files.MALFORMED)
+        .when(~_read_cleanly(tweet) & ~is_json_object(line), files.MALFORMED)
         .when(~identified, files.INCOMPLETE)
     )
     checked = with_computed(with_computed(lines, "tweet", decoded), "problem", problem)

@@ -7,6 +7,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from facetwire.jobs.tweet_report import rank_periods
+from facetwire.operators.facets import count_tweet_facets
+from facetwire.operators.periods import PERIOD_KEYS, select_periods
 from facetwire.plans import accounts, news, tweets
 from facetwire.sources.tables import read_table
 from facetwire.sources.tweet_archive import decode_tweets
@@ -44,6 +47,13 @@ def test_top_items_are_cut_before_they_are_shuffled(spark, sample_dir, plan_of):
     assert "WindowGroupLimit Exchange" in " ".join(steps(plan_of(tweets.media_listing(spark, sample_dir))))
 
 
+def test_bounded_periods_are_cut_early_beside_an_uncut_request(spark, sample_dir, plan_of):
+    requests = read_table(spark, sample_dir, "report_requests")
+    counts = count_tweet_facets(select_periods(read_table(spark, sample_dir, "tweets"), requests), PERIOD_KEYS)
+    assert not requests.where("top_n IS NULL").isEmpty()
+    assert "WindowGroupLimit Exchange" in " ".join(steps(plan_of(rank_periods(counts, requests))))
+
+
 def test_latest_profiles_are_chosen_before_they_are_shuffled(spark, sample_dir, plan_of):
     plan = plan_of(accounts.users_details(spark, sample_dir))
     assert "partial_max" in plan and steps(plan).count("Exchange") == 1 and "text" not in plan

@@ -54,6 +54,7 @@ def test_tweet_lines_are_judged_as_a_strict_json_parser_would(spark):
     whole = json_line(tweet(2**62, text='a "b" }', tags=["x"]))
     pieces = ["", " ", "\t", "\r", "}", "{", "]", ",", '"', "'", "\\", "0", ".5", "NaN", "null", "{}", whole]
     lines = [*damaged(whole, pieces, 1500), "{}", " { } ", "}", " } ", f"[{whole}]", '{"id":1,"createdAt":2,"user":3}']
+    lines += [whole[:-1] + ',"_closed":"x","_unread":"x"}', whole[:-1] + ',"_closed":true} junk}']
     found = {line: row.problem for line, row in parsed(spark, parse_tweet_lines, lines).items()}
     assert found == {line: tweet_problem(line) for line in lines}
 
@@ -94,6 +95,10 @@ def test_news_lines_are_read_as_an_xml_parser_would(spark):
         (item(pubDate="Tue, "), "pub_date", march(9)),
         (item(pubDate="Tue, 5 Mar 2024"), "pub_date", None),
         ('<item><link rel="self">x</link></item>', "link", "x"),
+        ("<item><Title>WRONG</Title><title>right</title></item>", "title", "right"),
+        ("<item><LINK>x</LINK><pubdate/></item>", "link", ""),
+        (item("<![CDATA[<Link>]]>"), "title", "<Link>"),
+        ('<item a=">"/>', "problem", None),
     ],
 )
 def test_news_field(spark, line, field, expected):

@@ -41,12 +41,27 @@ def test_tweet_statistics(spark, tmp_path):
     assert all(row.file.endswith("/2024/03/01.json.gz") for row in bad.collect())
 
 
-def test_tweet_statistics_list_tweets_only_when_asked_and_never_overwrite(spark, tmp_path):
-    archive, target = write_tweet_archive(tmp_path / "in", [tweet(1)]), tmp_path / "out"
-    assert run_tweet_stats(spark, archive, str(target)).counts.isEmpty()
-    assert not (target / "tweets").exists()
+def test_tweet_statistics_read_plain_files_and_replace_only_their_own_output(spark, tmp_path):
+    source, target = tmp_path / "01.json", tmp_path / "out"
+    write_file(source, [json_line(tweet(n, tags=["tram"])) for n in range(5)])
+    run_tweet_stats(spark, str(source), str(target), with_tweets=True)
+    assert text_lines(target / "facets/facet=hashtags") == ["5\ttram"]
+
+    write_file(source, [json_line(tweet(1))])
+    assert run_tweet_stats(spark, str(source), str(target)).counts.isEmpty()
+    assert text_lines(target / "facets/facet=hashtags") == text_lines(target / "tweets") == []
+
+    write_file(tmp_path / "other/tweets/mine.txt", ["not from this job"])
     with pytest.raises(FileExistsError):
-        run_tweet_stats(spark, archive, str(target))
+        run_tweet_stats(spark, str(source), str(tmp_path / "other"))
+
+
+@pytest.mark.parametrize("now", [[], ["feed timed out"]])
+def test_a_day_that_has_lost_its_news_keeps_no_line(spark, tmp_path, now):
+    for lines in ([item()], now):
+        write_file(tmp_path / "in/2024/03/01", lines)
+        run_news_stats(spark, f"{tmp_path}/in", f"{tmp_path}/out", run_date=march(2))
+    assert spark.read.text(f"{tmp_path}/out/news").isEmpty() and spark.read.text(f"{tmp_path}/out/facets").isEmpty()
 
 
 def test_the_day_before_crosses_months_and_years():
@@ -73,18 +88,19 @@ def test_news_statistics_default_to_yesterday_and_replace_only_their_day(spark,
 
     assert text_lines(categories) == ["1\tcity"]
     assert text_lines(target / "news/file_day=2024-03-01") == ["en\tpost\tcity\t2024-03-01\tA b\tx y\tc\rd"]
-    assert spark.read.parquet(str(target / "bad_lines")).dropna(subset="line").isEmpty()
+    assert spark.read.parquet(str(target / "bad_lines")).isEmpty()
     assert files_below(target / "facets/file_day=2024-03-02") == other_day
 
 
 def test_keyword_extract_saves_each_word_in_its_own_folder(spark, tmp_path):
     tweets = write_tweet_archive(tmp_path / "tweets", [tweet(1, text="new TRAM\nline"), tweet(2, text="l'or/../x")])
-    write_file(tmp_path / "news/2024/03/01.gz", [item(), item(pubDate=None), item("tram & bus"), item("Rain")])
+    write_file(tmp_path / "tweets/searches/bikes/2024/03/02.json", ["{"])
+    write_file(tmp_path / "news/2024/03/01.gz", [item(), item(pubDate=None), item("tram & bus"), item("Rain"), "", ""])
     target = tmp_path / "out"
 
     extract = run_keyword_extract(spark, tweets, str(tmp_path / "news"), str(target), ["tram", "l'or/../x", "nothing"])
 
-    assert extract.n_malformed_lines == 1
+    assert extract.n_malformed_lines == 3 and extract.n_bad_tweet_lines == 1
     assert sorted(text_lines(target / "news/word=tram")) == [
         "2024-03-01\tpost\thttps://post.example/1\tTram line opens: First ride",
         "2024-03-01\ttwitter/alda\thttps://twitter.com/alda/status/1\tnew TRAM line",
