@@ -1,13 +1,7 @@
-"""The state of the archives: bad lines, schema drift, and gaps and delays in collection."""
+"""The state of the archives: bad lines, and gaps and delays in collection."""
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import suppress
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +12,6 @@ from facetwire.sources.lines import EMPTY, INCOMPLETE, MALFORMED
 from facetwire.sources.news_archive import parse_news_lines
 from facetwire.sources.tweet_archive import parse_tweet_lines
 
-JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
 
 class MalformedLineError(ValueError):
     """A strict audit found lines that are neither empty nor valid JSON or XML."""
@@ -62,47 +54,6 @@ def line_audit(tweet_lines: DataFrame, news_lines: DataFrame, strict: bool = Fal
     return audit
 
 
-def field_census(tweet_lines: DataFrame) -> DataFrame:
-    """Every JSON field path and type in the archive, at any depth, and when it was seen.
-
-    No schema is assumed, so lines are walked in Python. Each block of lines is reduced to its
-    counts before anything returns to Spark.
-    """
-
-    def fields(members: Iterable[tuple[str, object]]) -> set[tuple[str, type]]:
-        found, pending = set(), list(members)
-        while pending:
-            path, value = pending.pop()
-            found.add((path, type(value)))
-            if isinstance(value, dict):
-                pending += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", element) for element in value]
-        return found
-
-    def count_blocks(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # NaN and Infinity are not JSON, and `int` rejects both.
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=int)
-        for block in blocks:
-            for day, lines in block.groupby("file_day")["line"]:
-                counts = Counter()
-                for line in lines:
-                    with suppress(ValueError, RecursionError):
-                        if isinstance(root := decoder.decode(line), dict):
-                            counts.update(fields(root.items()))
-                # Half of a surrogate pair may stand in a JSON key, but not in UTF-8.
-                yield pd.DataFrame(
-                    [(path.encode(errors="replace"), JSON_TYPES[kind], day, n) for (path, kind), n in counts.items()]
-                )
-
-    return (
-        tweet_lines.select("file_day", "line")
-        .mapInPandas(count_blocks, "path string, json_type string, file_day date, n bigint")
-        .groupBy("path", "json_type")
-        .agg(F.sum("n").alias("n_lines"), F.min("file_day").alias("first_day"), F.max("file_day").alias("last_day"))
-    )
-
-
 def archive_coverage(tweets: DataFrame) -> DataFrame:
     """Per report and calendar day: what was filed, what was new or late, and the length of any gap."""
     delay = F.datediff("file_day", utc_day("created_at"))

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from facetwire.analytics.quality import line_audit
 from facetwire.jobs import merge
+from facetwire.jobs.compaction import PackedArchives
 from facetwire.jobs.daily_facets import DAYS_PER_STEP, Backfill, PeriodFacets
-from facetwire.jobs.ingest import ingest_lines, ingest_news, ingest_tweets
+from facetwire.jobs.deletions import RetainedTweets
+from facetwire.jobs.ingest import ingest_news, ingest_news_lines, ingest_tweet_lines, ingest_tweets
 from facetwire.jobs.keyword_extract import run_keyword_extract
-from facetwire.jobs.news_report import run_news_report
+from facetwire.jobs.news_report import REPORT_TITLE, run_news_report
 from facetwire.jobs.news_stats import run_news_stats, write_news_stats
 from facetwire.jobs.pages import publish_news_pages, publish_tweet_pages
-from facetwire.jobs.saved_report import publish_news_stats, publish_tweet_stats, run_saved_report
-from facetwire.jobs.tweet_report import run_timeline_reports, run_tweet_report
+from facetwire.jobs.period_stats import write_requested_stats
+from facetwire.jobs.saved_report import publish_news_stats, publish_tweet_stats, run_saved_news_report, run_saved_report
+from facetwire.jobs.timeline_pages import run_timeline_pages
+from facetwire.jobs.tweet_report import read_requested, run_timeline_reports, run_tweet_report, single_request
 from facetwire.jobs.tweet_stats import run_tweet_stats
 from facetwire.operators.facets import MIN_COUNT
 from facetwire.operators.keywords import word_table
@@ -29,12 +33,14 @@ from facetwire.operators.posts import latest_profiles
 from facetwire.plans import accounts, archive, estimates, news, reports, tweets
 from facetwire.session import build_session
 from facetwire.sinks.mail import mail_pages
+from facetwire.sinks.quarantine import accept_tweets
+from facetwire.sources.lines import bad_lines
 from facetwire.sources.news_archive import read_news_lines
 from facetwire.sources.tables import read_table, register_tables
-from facetwire.sources.tweet_archive import decode_tweets, read_tweet_lines
+from facetwire.sources.tweet_archive import decode_tweets, parse_tweet_lines, read_tweet_lines
 from facetwire.streaming.base import wait_for
 from facetwire.streaming.counts import DailyPanels, FacetCounts, HashtagWindows
-from facetwire.streaming.inputs import watch_news_archive, watch_tweet_archive
+from facetwire.streaming.inputs import FILES_PER_BATCH, archived_days, watch_news_archive, watch_tweet_archive
 from facetwire.streaming.news import KeywordAlerts, NewItems, NewsTweetMatches
 from facetwire.streaming.users import LatestProfiles, PostingSessions
 
@@ -71,9 +77,9 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
-def _mail(pages: DataFrame, args: Namespace) -> None:
+def _mail(pages: DataFrame, args: Namespace, subject: str = "title") -> None:
     if args.email:
-        log.info("mailed %d page(s)", mail_pages(pages, args.email, args.sender, args.smtp_host))
+        log.info("mailed %d page(s)", mail_pages(pages, args.email, args.sender, args.smtp_host, subject))
 
 
 def tweet_stats(spark: SparkSession, args: Namespace) -> None:
@@ -92,7 +98,7 @@ def news_stats(spark: SparkSession, args: Namespace) -> None:
 def keyword_extract(spark: SparkSession, args: Namespace) -> None:
     """Save the tweets and news that mention each word, with their counts."""
     extract = run_keyword_extract(spark, args.tweet_source, args.news_source, args.target, args.word)
-    log.info("skipped %d malformed news line(s)", extract.n_malformed_lines)
+    log.info("skipped %d news line(s) and %d tweet line(s)", extract.n_malformed_lines, extract.n_bad_tweet_lines)
 
 
 def tweet_report(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +114,18 @@ def timeline_reports(spark: SparkSession, args: Namespace) -> None:
     run_timeline_reports(spark, args.archive, args.target, args.year, args.month)
 
 
+def timeline_pages(spark: SparkSession, args: Namespace) -> None:
+    """Publish the monthly page of every timeline in the archive, and save its facets and profiles."""
+    options = args.year, args.month, args.top, args.tweets
+    _mail(run_timeline_pages(spark, args.archive, args.target, args.site, *options).pages, args, "subject")
+
+
+def report_stats(spark: SparkSession, args: Namespace) -> None:
+    """Save the facet files and profiles of one search or timeline for a day, or with day * for a month."""
+    request = single_request(spark, args.report, args.year, args.month, args.day, None, args.tweets)
+    write_requested_stats(read_requested(args.archive, request, args.target), request, args.target)
+
+
 def news_report(spark: SparkSession, args: Namespace) -> None:
     """Build the news report of a day, or with day * of each day of a month."""
     built = run_news_report(spark, args.archive, args.target, args.year, args.month, args.day, args.news, args.top)
@@ -120,6 +138,11 @@ def saved_report(spark: SparkSession, args: Namespace) -> None:
     log.info("skipped %d line(s)", run_saved_report(spark, args.source, args.target, args.top).n_skipped_lines)
 
 
+def saved_news_report(spark: SparkSession, args: Namespace) -> None:
+    """Build news report panels from the output of news-stats."""
+    run_saved_news_report(spark, args.source, args.target, args.title, args.top, args.news, args.date)
+
+
 def tweet_page(spark: SparkSession, args: Namespace) -> None:
     """Turn the output of tweet-stats into an HTML page."""
     publish_tweet_stats(spark, args.title, args.source, args.page, args.top, args.tweets)
@@ -135,11 +158,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     if args.tweet_archive:
         ingest_tweets(spark, args.tweet_archive, args.target)
         if args.keep_lines:
-            ingest_lines(read_tweet_lines(spark, args.tweet_archive), args.target, "tweet_lines")
+            ingest_tweet_lines(spark, args.tweet_archive, args.target)
     if args.news_archive:
         ingest_news(spark, args.news_archive, args.target)
         if args.keep_lines:
-            ingest_lines(read_news_lines(spark, args.news_archive), args.target, "rss_lines")
+            ingest_news_lines(spark, args.news_archive, args.target)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -148,9 +171,23 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     _deliver(line_audit(*lines, strict=args.strict), args.output)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Pack the daily files of both raw archives into a few large files per month, and check them."""
+    packed = PackedArchives(spark, args.target).pack(args.tweet_archive, args.news_archive, args.month)
+    log.info("packed and checked %d daily file(s)", packed.count())
+
+
+def apply_deletions(spark: SparkSession, args: Namespace) -> None:
+    """Add a raw delivery to a tweet table, and remove from both what its deletion notices withdraw."""
+    stored = read_table(spark, args.tables, "tweets") if args.tables else None
+    deletions = RetainedTweets(spark, args.target).load(read_tweet_lines(spark, args.archive), stored)
+    log.info("%d line(s) were neither a tweet nor a notice", deletions.n_bad_lines)
+    _deliver(deletions.account, args.output)
+
+
 def merge_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a raw delivery into the stored tweets, profiles and facet counts."""
-    delivered = merge.accept_delivery(read_tweet_lines(spark, args.archive), args.target)
+    delivered = accept_tweets(read_tweet_lines(spark, args.archive), args.target)
     merge.merge_tweets(delivered, args.target)
     merge.merge_profiles(latest_profiles(delivered), args.target)
     merge.merge_facet_counts(delivered, args.target)
@@ -178,14 +215,25 @@ def follow(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.stream} needs --{option.replace('_', '-')}")
         return value
 
+    kind, needed = STREAMS[args.stream]
+    job = kind(spark, args.target, args.interval)
     inputs = {
-        "tweet_lines": lambda: watch_tweet_archive(spark, given("tweet_archive")),
-        "tweets": lambda: decode_tweets(watch_tweet_archive(spark, given("tweet_archive"))),
-        "news_lines": lambda: watch_news_archive(spark, given("news_archive")),
-        "words": lambda: word_table(spark, given("word")),
+        "tweet_lines": lambda day: watch_tweet_archive(spark, given("tweet_archive"), day, args.files_per_batch),
+        "tweets": lambda day: decode_tweets(inputs["tweet_lines"](day)),
+        "news_lines": lambda day: watch_news_archive(spark, given("news_archive"), day, args.files_per_batch),
+        "words": lambda day: word_table(spark, given("word")),
     }
-    job, needed = STREAMS[args.stream]
-    wait_for(job(spark, args.target, args.interval).start(*(inputs[name]() for name in needed)))
+
+    def streams_of(day: datetime.date | None) -> list[DataFrame]:
+        return [inputs[name](day) for name in needed]
+
+    all_days = streams_of(None)
+    if job.needs_day_order:
+        job.catch_up(archived_days(spark, *filter(None, (args.tweet_archive, args.news_archive))), streams_of)
+    queries = job.start(*all_days)
+    if "tweets" in needed:
+        queries.append(job.set_aside(bad_lines(parse_tweet_lines(inputs["tweet_lines"](None))), "bad_lines"))
+    wait_for(queries)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -219,6 +267,12 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", help="a new folder for the result; without one its first rows are shown")
         return sub
 
+    def with_mail(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        sub.add_argument("--email", help="also mail the published pages to this address")
+        sub.add_argument("--sender", default="facetwire@localhost")
+        sub.add_argument("--smtp-host", default="localhost")
+        return sub
+
     sub = command(tweet_stats, "source", "target", listing="tweets")
     sub.add_argument("--min-count", type=int, default=MIN_COUNT, help="leave out rarer items")
 
@@ -236,14 +290,18 @@ def build_parser() -> argparse.ArgumentParser:
         command(tweet_report, "archive", "target", *period, "report", top=TOP_TWEET_ITEMS, listing="tweets"),
         command(news_report, "archive", "target", *period, top=TOP_NEWS_ITEMS, listing="news"),
     ):
-        sub.add_argument("--site", help="also publish HTML pages in this folder")
-        sub.add_argument("--email", help="also mail the published pages to this address")
-        sub.add_argument("--sender", default="facetwire@localhost")
-        sub.add_argument("--smtp-host", default="localhost")
+        with_mail(sub).add_argument("--site", help="also publish HTML pages in this folder")
+    command(report_stats, "archive", "target", *period, "report", listing="tweets")
+
+    pages = with_mail(command(timeline_pages, "archive", "target", "site", listing="tweets"))
+    pages.add_argument("--top", type=_top, help="rows per panel; by default all")
+    for sub in (pages, command(timeline_reports, "archive", "target")):
+        sub.add_argument("--year", default="*")
+        sub.add_argument("--month", default="*")
 
-    sub = command(timeline_reports, "archive", "target")
-    sub.add_argument("--year", default="*")
-    sub.add_argument("--month", default="*")
+    sub = command(saved_news_report, "source", "target", top=TOP_NEWS_ITEMS, listing="news")
+    sub.add_argument("--title", default=REPORT_TITLE, help="{period} stands for the day")
+    sub.add_argument("--date", default="*", help="one day, as yyyy-mm-dd; by default all")
 
     command(saved_report, "source", "target", top=TOP_TWEET_ITEMS)
     command(tweet_page, "title", "source", "page", top=TOP_TWEET_ITEMS, listing="tweets")
@@ -257,7 +315,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = with_output(command(audit, "tweet-archive", "news-archive"))
     sub.add_argument("--strict", action="store_true", help="fail if any line is malformed")
 
+    command(compact, "tweet-archive", "news-archive", "target").add_argument("--month", help="as yyyy-mm")
     command(merge_delivery, "archive", "target")
+    sub = with_output(command(apply_deletions, "archive", "target"))
+    sub.add_argument("--tables", help="also take over the tweets table of this folder")
 
     sub = command(backfill, "tables", "target")
     sub.add_argument("--first-day", type=date)
@@ -271,6 +332,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--tweet-archive")
     sub.add_argument("--news-archive")
     sub.add_argument("--word", action="append", help="may be repeated")
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     sub.add_argument("--interval", help="such as '5 minutes'; without one the job ends when it has caught up")
 
     with_output(command(query, "tables")).add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name")

@@ -10,15 +10,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwire.analytics.listings import titled
+from facetwire.analytics.listings import news_listing, titled
+from facetwire.functions.dates import day_period
 from facetwire.functions.formats import TWEET_URL, fill
+from facetwire.jobs.news_report import REPORT_TITLE
 from facetwire.jobs.pages import news_entries, tweet_entries
 from facetwire.jobs.tweet_report import save_panels
 from facetwire.jobs.tweet_stats import LISTED_FIELDS
 from facetwire.operators.panels import TOP_NEWS_ITEMS, TOP_TWEET_ITEMS, Panel, build_panels, news_panels, tweet_panels
 from facetwire.scratch import materialize
 from facetwire.sinks.html_pages import write_pages
-from facetwire.sources.facet_files import parse_facet_lines, read_facet_lines, read_fields
+from facetwire.sinks.partitions import PartitionedTable
+from facetwire.sources.facet_files import (
+    parse_facet_lines,
+    read_daily_facet_lines,
+    read_facet_lines,
+    read_fields,
+    saved_day,
+)
+from facetwire.sources.lines import files_of, read_lines
 from facetwire.sources.news_archive import NEWS_FIELDS
 
 
@@ -35,6 +45,35 @@ def run_saved_report(spark: SparkSession, source: str, target: str, top: int | N
     return SavedReport(save_panels(panels, "report", target), lines.where(~is_good).count())
 
 
+def run_saved_news_report(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    title: str = REPORT_TITLE,
+    top: int | None = TOP_NEWS_ITEMS,
+    with_news: bool = False,
+    day: str = "*",
+) -> DataFrame:
+    """Write and return the panels of one day (yyyy-mm-dd) in the target of the news statistics, or of all.
+
+    They replace those days in `<target>/panels`, and the entries of the listing those in
+    `<target>/news`. `{period}` in the title stands for the day. Saved text is taken as it stands.
+    """
+    folder = f"file_day={day}"
+    saved_days = files_of(read_lines(spark, [f"{source}/*/{folder}"])).select(saved_day()).distinct()
+    days = saved_days if day == "*" else spark.range(1).select(F.to_date(F.lit(day)).alias("file_day"))
+    lines = read_daily_facet_lines(spark, f"{source}/facets/{folder}")
+    counts = materialize(parse_facet_lines(lines, empty_items=True).dropna(subset="n"))
+    heading = F.replace(F.lit(title), F.lit("{period}"), day_period("file_day")).alias("title")
+    ranked = build_panels(counts, days, news_panels(top))
+    panels = materialize(ranked.select("file_day", heading, "panel", "rank", "item", "n"))
+
+    news = read_fields(spark, f"{source}/news/{folder}", NEWS_FIELDS, null=None).where(F.lit(with_news))
+    for name, rows in (("panels", panels), ("news", news_listing(news))):
+        PartitionedTable(spark, f"{target}/{name}", rows.schema, ["file_day"]).replace(rows, days)
+    return panels
+
+
 def publish_tweet_stats(
     spark: SparkSession,
     title: str,

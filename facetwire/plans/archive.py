@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from facetwire.analytics import quality
+from facetwire.analytics import census, quality
 from facetwire.jobs import merge
+from facetwire.jobs.deletions import RetainedTweets
 from facetwire.operators.posts import latest_profiles
 from facetwire.scratch import new_folder
+from facetwire.sinks.quarantine import accept_tweets
 from facetwire.sources.tables import read_table, read_tables, spread
 
 
@@ -21,7 +23,7 @@ def archive_line_audit(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def tweet_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON field of the raw tweets, its types and when they were seen."""
-    return quality.field_census(spread(read_table(spark, data_dir, "tweet_lines")))
+    return census.field_census(spread(read_table(spark, data_dir, "tweet_lines")))
 
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def tweet_archive_merge(spark: SparkSession, data_dir: str, target: str | None =
     """Store the tweets table and merge the raw delivery into it."""
     target = target or new_folder(spark, "tweet-store")
     merge.merge_tweets(read_table(spark, data_dir, "tweets"), target)
-    delivered = merge.accept_delivery(spread(read_table(spark, data_dir, "tweet_lines")), target)
+    delivered = accept_tweets(spread(read_table(spark, data_dir, "tweet_lines")), target)
     merged = merge.merge_tweets(delivered, target)
     return merged.select("report", "id", "file_day", "action", "created_at", "user_id", "text")
 
@@ -54,5 +56,11 @@ def facet_counts_merge(spark: SparkSession, data_dir: str, target: str | None =
     """Store the facet counts of the tweets table and add the raw delivery's new posts."""
     target = target or new_folder(spark, "facet-store")
     merge.merge_facet_counts(read_table(spark, data_dir, "tweets"), target)
-    delivered = merge.accept_delivery(spread(read_table(spark, data_dir, "tweet_lines")), target)
+    delivered = accept_tweets(spread(read_table(spark, data_dir, "tweet_lines")), target)
     return merge.merge_facet_counts(delivered, target)
+
+
+def tweet_deletions_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the tweets and the raw delivery without those that its notices withdraw, and account for them."""
+    tweets, lines = read_tables(spark, data_dir, "tweets", "tweet_lines")
+    return RetainedTweets(spark, target or new_folder(spark, "retained-tweets")).load(spread(lines), tweets).account

@@ -77,3 +77,15 @@ FACET_COUNTS_MERGE = f"""
 SELECT facet, item, coalesce(earlier.n, 0) AS n_before, merged.n
 FROM {shared.tweet_facets(_BOTH)} AS merged LEFT JOIN {shared.tweet_facets(min_count=1)} AS earlier USING (facet, item)
 """
+
+TWEET_DELETIONS_JOB = f"""
+WITH withdrawn AS (
+    SELECT DISTINCT try_cast(doc ->> '$.delete.statusId' AS BIGINT) AS gone
+    FROM (SELECT {JSON_OBJECT} AS doc FROM tweet_lines) WHERE json_type(doc, '$.delete.statusId') LIKE '%BIGINT')
+SELECT origin, report, file_day, count(*) AS n_before, count(*) - count(gone) AS n_after,
+    list_sort(list_distinct(list(gone))) AS removed_ids
+FROM (
+    SELECT 'stored' AS origin, report, file_day, id FROM tweets
+    UNION ALL SELECT 'delivered', report, file_day, id FROM {DECODED_TWEETS})
+LEFT JOIN withdrawn ON id = gone GROUP BY ALL
+"""

@@ -12,6 +12,8 @@ from facetwire.analytics.keywords import keyword_reports
 from facetwire.jobs.keyword_extract import write_keyword_extract
 from facetwire.jobs.news_report import build_news_reports, write_news_reports
 from facetwire.jobs.pages import publish_keyword_pages, publish_news_pages, publish_tweet_pages
+from facetwire.jobs.period_stats import read_period_profiles, write_requested_stats
+from facetwire.jobs.timeline_pages import publish_timeline_pages
 from facetwire.jobs.tweet_report import build_tweet_reports, write_timeline_reports, write_tweet_reports
 from facetwire.jobs.tweet_stats import read_profile_lines, write_profiles
 from facetwire.scratch import new_folder
@@ -49,6 +51,19 @@ def users_details_tsv(spark: SparkSession, data_dir: str, target: str | None = N
     return read_profile_lines(spark, target)
 
 
+def report_profiles_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Save the profiles and facet files of every requested report and period, and read the profiles back."""
+    target = target or new_folder(spark, "period-stats")
+    write_requested_stats(*read_tables(spark, data_dir, "tweets", "report_requests"), target)
+    return read_period_profiles(spark, target)
+
+
+def timeline_html_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every timeline's monthly page in `<target>/site`, and describe its sections."""
+    target = target or new_folder(spark, "timeline-pages")
+    return publish_timeline_pages(read_table(spark, data_dir, "tweets"), target, f"{target}/site").sections
+
+
 def report_html_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the HTML page of every requested tweet report."""
     reports = build_tweet_reports(*read_tables(spark, data_dir, "tweets", "report_requests"))

@@ -22,22 +22,26 @@ TIMELINE_REPORTS_JOB = "SELECT * FROM " + panels(
     top="NULL",
 )
 
-_NEWS_TITLE = "strftime(file_day, 'Web News %Y/%m/%d')"
-RSS_REPORT_JOB = f"SELECT file_day, {_NEWS_TITLE} AS title, panel, rank, item, n FROM " + panels(
-    counts=shared.news_facets(shared.news(), "file_day,"),
-    reports="(SELECT DISTINCT file_day FROM rss_lines)",
-    keys="file_day,",
-    layout="""(VALUES ('Top Languages', 'language'), ('Top Sources', 'source'), ('Top categories', 'category'),
-        ('news by day', 'pubDate'))""",
-    top="10",
-)
+RSS_REPORT_JOB = shared.news_panels(shared.news_facets(shared.news(), "file_day,"))
 
 KEYWORD_EXTRACT_JOB = f"SELECT * FROM {shared.KEYWORD_FACETS}"
 
 _FIELDS = ", ".join(f"{field.strip()}::VARCHAR" for field in f"tweet_id, user_id, {shared.PROFILE}".split(","))
-USERS_DETAILS_TSV = rf"""
-SELECT user_id,
-    array_to_string([regexp_replace(coalesce(field, 'None'), '[\t\r\n]', ' ', 'g') FOR field IN [{_FIELDS}]], chr(9))
-        AS line
-FROM {shared.LATEST_PROFILES}
+_PROFILE_LINE = rf"""
+    array_to_string([regexp_replace(coalesce(field, 'None'), '[\t\r\n]', ' ', 'g') FOR field IN [{_FIELDS}]], chr(9))"""
+USERS_DETAILS_TSV = f"SELECT user_id, {_PROFILE_LINE} AS line FROM {shared.LATEST_PROFILES}"
+
+REPORT_PROFILES_JOB = f"""
+SELECT report, period, user_id, tweet_id, {_PROFILE_LINE} AS line
+FROM (
+    SELECT report, concat_ws('/', yyyy, mm, nullif(dd, '*')) AS period, id AS tweet_id, user_id, author.*
+    FROM {shared.REQUESTED_TWEETS} JOIN report_requests USING (request_id, report)
+    QUALIFY row_number() OVER (PARTITION BY report, period, user_id ORDER BY {shared.NEWEST_PROFILE_FIRST}) = 1)
+"""
+
+TIMELINE_HTML_PAGES = f"""
+SELECT account, period, account || '_' || replace(period, '/', '-') || '.html' AS page_name,
+    'Twitter/timelines/' || account || ' ' || period AS title, panel AS section, count(n) AS n_entries,
+    if(panel = 'Top Media', count(n), coalesce(sum(n), 0))::BIGINT AS n_total, min(item) FILTER (rank = 1) AS first_item
+FROM ({TIMELINE_REPORTS_JOB}) GROUP BY account, period, panel
 """

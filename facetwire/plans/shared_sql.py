@@ -87,6 +87,14 @@ def panels(counts: str, reports: str, keys: str, layout: str, top: str) -> str:
         FROM wanted LEFT JOIN ranked USING ({keys} panel))"""
 
 
+def news_panels(counts: str) -> str:
+    """The titled panels of every day of the news archive, as a whole statement."""
+    layout = """(VALUES ('Top Languages', 'language'), ('Top Sources', 'source'), ('Top categories', 'category'),
+        ('news by day', 'pubDate'))"""
+    ranked = panels(counts, "(SELECT DISTINCT file_day FROM rss_lines)", "file_day,", layout, top="10")
+    return f"SELECT file_day, strftime(file_day, 'Web News %Y/%m/%d') AS title, panel, rank, item, n FROM {ranked}"
+
+
 TAGS = f"""(
     SELECT id, report, created_at, file_day, {DAY} AS day, {lower("h.text")} AS tag
     FROM tweets, unnest(hashtag_entities) AS _(h) WHERE h.text IS NOT NULL)"""

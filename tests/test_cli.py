@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
-from facetwire.cli import main
+from facetwire.cli import STREAMS, main
 from facetwire.jobs.daily_facets import Backfill, PeriodFacets
 from facetwire.sinks.commits import UpsertTable
 from facetwire.streaming.news import KeywordAlerts
@@ -50,6 +50,44 @@ def test_reports_are_published_and_mailed(run, tmp_path):
         assert next(message.iter_attachments()).get_content() == (tmp_path / "site" / path).read_text()
 
 
+def test_every_timeline_gets_a_page_its_statistics_and_a_mail(run, tmp_path):
+    with patch("smtplib.SMTP") as connect:
+        run("timeline-pages --archive {tweets} --target {out}/a --site {out}/site --tweets --email reader@post.example")
+    page = (tmp_path / "site/timelines/_bex/2024/03/_bex_2024-03.html").read_text()
+    assert "<h1>Twitter/timelines/_bex 2024/03</h1>" in page and "<td>tram</td><td>2</td>" in page
+    assert page.count("/alda/status/") == 2
+    assert connect().__enter__().send_message.call_args.args[0]["Subject"] == "timelines__bex"
+    folder = "report=timelines%2F_bex/period=2024-03"
+    assert text_lines(tmp_path / "a/facets" / folder / "facet=words") == ["2\tride", "2\ttram"]
+    assert text_lines(tmp_path / "a/users_details" / folder) == ["1\t1\tNone\talda" + "\tNone" * 8]
+
+
+@pytest.mark.parametrize(
+    ("name", "total", "expected"),
+    [("sessions", "sum(n_tweets)", 4), ("hashtag-windows", "sum(n)", 4 * 4), ("matches", "count(*)", 4)],
+)
+def test_an_archive_that_was_written_report_by_report_is_followed_whole(spark, run, tmp_path, name, total, expected):
+    files = [(f"timelines/{account}", day) for account in "ab" for day in (1, 20)]
+    post = {"text": "https://post.example/1", "tags": ["tram"]}
+    write_tweet_archive(tmp_path / "copy", [tweet(n, day, report=at, **post) for n, (at, day) in enumerate(files)])
+    write_file(tmp_path / "copy/timelines/c/2024/03/01.json", ["made-up line that is no JSON"])
+    write_file(tmp_path / "rss/2024/03/20.gz", [item()])
+    run(f"follow {name} --tweet-archive {{out}}/copy --news-archive {{news}} --target {{out}}/a --files-per-batch 2")
+    assert STREAMS[name][0](spark, f"{tmp_path}/a").read().selectExpr(total).first()[0] == expected
+    assert spark.read.parquet(f"{tmp_path}/a/bad_lines").count() == 1
+
+
+def test_commands_that_keep_archives_and_saved_statistics(spark, run, tmp_path):
+    run("compact --tweet-archive {tweets} --news-archive {news} --target {out}/packed --month 2024-03")
+    run("apply-deletions --archive {tweets} --target {out}/retained --output {out}/account")
+    run(f"report-stats --archive {{tweets}} --target {{out}}/stats {MARCH} 01 --report timelines/_bex")
+    run("saved-news-report --source {out}/nothing --target {out}/news --date 2024-03-01")
+    assert spark.read.parquet(f"{tmp_path}/packed").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/account").first().n_after == 2
+    assert spark.read.text(f"{tmp_path}/stats/users_details").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/news/panels").count() == 4
+
+
 def test_ingested_tables_serve_queries_sql_and_daily_counts(spark, run, tmp_path):
     run("ingest --tweet-archive {tweets} --news-archive {news} --target {out}/tables --keep-lines")
     run("query news_listing --tables {out}/tables --output {out}/listing")

@@ -7,10 +7,11 @@ from html import unescape
 
 from facetwire.jobs.news_report import run_news_report
 from facetwire.jobs.pages import publish_tweet_pages
-from facetwire.jobs.saved_report import run_saved_report
+from facetwire.jobs.period_stats import read_period_profiles, write_requested_stats
+from facetwire.jobs.saved_report import run_saved_news_report, run_saved_report
 from facetwire.jobs.tweet_report import build_tweet_reports, run_timeline_reports, run_tweet_report
 from facetwire.plans import news_sql, reports, reports_sql
-from tests.builders import files_below, item, table, tweet, write_file, write_tweet_archive
+from tests.builders import files_below, item, table, text_lines, tweet, write_file, write_tweet_archive
 from tests.compare import bag, run_sql
 
 TAGGED = [tweet(n, day, text=f"post {n}", tags=["tram", "rain"]) for n, day in enumerate([1, 1, 2, 2])]
@@ -39,7 +40,7 @@ def test_a_months_report_keeps_those_of_its_days_and_a_rerun_replaces_its_own(sp
     month = spark.read.parquet(str(target / "panels")).where("period = '2024-03'")
     assert panel(month, "Top Hashtags") == [("rain", 4)]
     assert panel(month, "tweets by day") == [("2024-03-01", 2), ("2024-03-02", 2)]
-    assert spark.read.parquet(str(target / "tweets")).dropna(subset="id").isEmpty()
+    assert spark.read.parquet(str(target / "tweets")).isEmpty()
 
 
 def test_timelines_are_discovered_and_replaced_one_by_one(spark, tmp_path):
@@ -87,6 +88,36 @@ def test_saved_facets_may_be_missing_empty_or_damaged(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/panels")).count() == 3 + 7
 
 
+def test_statistics_per_period_rebuild_panels_and_are_replaced_period_by_period(spark, tmp_path):
+    def save(rows: list[dict], day: str) -> None:
+        request = table(spark, "report_requests", [(1, "searches/bikes", "2024", "03", day, 1, day == "*")])
+        write_requested_stats(table(spark, "tweets", rows), request, str(tmp_path))
+
+    save(TAGGED, "01")
+    save(TAGGED, "*")
+    listing = tmp_path / "tweets/report=searches%2Fbikes/period=2024-03"
+    assert len(text_lines(listing)) == 4 and len(files_below(tmp_path / "tweets")) == 1
+    rebuilt = run_saved_report(spark, f"{tmp_path}/facets", f"{tmp_path}/out").panels.where("report = 'searches/bikes'")
+    assert panel(rebuilt.where("period = '2024/03'"), "Top Hashtags") == [("rain", 4), ("tram", 4)]
+
+    save([], "*")
+    assert bag(read_period_profiles(spark, str(tmp_path)).select("period", "tweet_id")) == bag([("2024/03/01", 1)])
+    assert text_lines(listing) == []
+
+
+def test_saved_news_facets_are_taken_as_they_stand(spark, tmp_path):
+    write_file(tmp_path / "in/facets/file_day=2024-03-01/facet=source/part-0", ["2\tNone", "2\t", '3\t "a"'])
+    write_file(tmp_path / "in/news/file_day=2024-03-01/part-0", ["en\tpost\tNone\t2024-03-01\tRain\t\tWet"])
+
+    panels = run_saved_news_report(spark, f"{tmp_path}/in", f"{tmp_path}/out", "News of {period}", with_news=True)
+
+    assert panel(panels, "Top Sources") == [(' "a"', 3), ("", 2), ("None", 2)]
+    assert panel(panels, "Top Languages") == [(None, None)]
+    assert bag(spark.read.parquet(f"{tmp_path}/out/panels").select("title")) == {("News of 2024/03/01",): 6}
+    entry = spark.read.parquet(f"{tmp_path}/out/news").first().html
+    assert entry == "<h2>Rain (None)</h2><i>post, 2024-03-01</i><br />Wet"
+
+
 def test_pages_escape_all_text_and_continue_long_listings(spark, tmp_path, either_size):
     # A made-up attack, in every field that reaches a page.
     attack = '"><script>x</script>'
@@ -105,6 +136,9 @@ def test_pages_escape_all_text_and_continue_long_listings(spark, tmp_path, eithe
     assert [">next<" in page.html for page in pages] == [True, True, False, False]
     assert "<svg" in pages[0].html and "<img" in pages[0].html
 
+    publish_tweet_pages(built, str(tmp_path / "site"), rows_per_page=7)
+    assert all('http-equiv="refresh"' in (tmp_path / "site" / page.path).read_text() for page in pages[1:3])
+
 
 def test_searches_in_another_script_do_not_replace_each_others_pages(spark, tmp_path):
     for report in ("searches/кот", "searches/кит"):

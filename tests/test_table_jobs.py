@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import zlib
+from unittest.mock import patch
+
 import pytest
 
 from facetwire.analytics.quality import MalformedLineError, line_audit
 from facetwire.jobs import merge
+from facetwire.jobs.compaction import LostLinesError, PackedArchives
 from facetwire.jobs.daily_facets import Backfill, PeriodFacets
+from facetwire.jobs.deletions import RetainedTweets
 from facetwire.jobs.ingest import ingest_news, ingest_tweets
 from facetwire.operators.facets import count_tweet_facets
 from facetwire.sinks.commits import Commits, UpsertTable
@@ -15,6 +20,7 @@ from tests.builders import (
     failing,
     files_below,
     item,
+    json_line,
     march,
     profile,
     stop_at,
@@ -29,6 +35,7 @@ from tests.compare import bag
 def test_loading_a_tweet_file_again_replaces_its_rows_and_no_others(spark, tmp_path):
     archive = write_tweet_archive(tmp_path / "in", [tweet(1), tweet(2, report="searches/tram"), tweet(3, day=2)])
     ingest_tweets(spark, archive, str(tmp_path))
+    before = files_below(tmp_path / "tweets.parquet")
     write_tweet_archive(tmp_path / "in", [tweet(4), tweet(4)])
     write_file(tmp_path / "in/searches/bikes/2024/03/02.json.gz", ['{"limit": 3}'])
 
@@ -36,9 +43,14 @@ def test_loading_a_tweet_file_again_replaces_its_rows_and_no_others(spark, tmp_p
 
     assert bag(spark.sql("SELECT id FROM archived_tweets")) == bag([(2,), (4,), (4,)])
     assert bag(read_table(spark, str(tmp_path), "tweets").select("id")) == bag([(2,), (4,), (4,)])
+    assert spark.read.parquet(f"{tmp_path}/tweets.parquet").count() == 3
+    assert len(before.items() & files_below(tmp_path / "tweets.parquet").items()) == 1
     assert loaded.n_bad_lines == 1
     assert spark.read.parquet(str(tmp_path / "bad_tweet_lines")).first().reason == "incomplete"
 
+    write_file(tmp_path / "in/searches/bikes/2024/03/01.json.gz", [])
+    assert bag(ingest_tweets(spark, archive, str(tmp_path)).table.select("id")) == bag([(2,)])
+
 
 def test_loading_a_news_day_again_replaces_its_rows(spark, tmp_path):
     archive = tmp_path / "in"
@@ -48,6 +60,41 @@ def test_loading_a_news_day_again_replaces_its_rows(spark, tmp_path):
     write_file(archive / "2024/03/01.gz", [item("New")])
     loaded = ingest_news(spark, str(archive), str(tmp_path), ("2024", "03", "01"))
     assert bag(loaded.table.select("file_day", "title")) == bag([(march(1), "New"), (march(2), "Kept")])
+    write_file(archive / "2024/03/01.gz", [])
+    assert ingest_news(spark, str(archive), str(tmp_path), ("2024", "03", "01")).table.count() == 1
+
+
+def test_packing_a_month_again_replaces_only_that_month_and_a_loss_is_an_error(spark, tmp_path):
+    write_file(tmp_path / "tweets/timelines/_bex/2024/03/01.json", ["", "{", "{"])
+    write_file(tmp_path / "news/2024/04/02.gz", ["é"])
+    store, sources = PackedArchives(spark, f"{tmp_path}/out"), (f"{tmp_path}/tweets", f"{tmp_path}/news")
+    assert ("rss", "", march(33), 1, 2, zlib.crc32("é".encode())) in bag(store.pack(*sources))
+    april = files_below(tmp_path / "out/archive=rss")
+
+    write_file(tmp_path / "tweets/timelines/_bex/2024/03/02.json.gz", ["later"])
+    store.pack(*sources, month="2024-03")
+    assert bag(store.read("tweets", "2024-03", "timelines/_bex").select("line")) == {("",): 1, ("{",): 2, ("later",): 1}
+    assert store.read("tweets", "2024-03-02", "timelines/_bex").count() == 1
+    assert files_below(tmp_path / "out/archive=rss") == april
+
+    write_file(tmp_path / "news/2024/04/02.gz", ["è"])
+    with patch.object(store.table, "replace"), pytest.raises(LostLinesError):
+        store.pack(*sources)
+
+
+def test_a_withdrawn_tweet_leaves_the_table_and_never_comes_back(spark, tmp_path):
+    def delivery(day: int, *lines: str):
+        return table(spark, "tweet_lines", [(line, "searches/bikes", march(day)) for line in lines])
+
+    big, store = 2**62 + 1, RetainedTweets(spark, str(tmp_path))
+    notice = '{"delete": {"statusId": %s}}'
+    stored = table(spark, "tweets", [tweet(1), tweet(1), tweet(big, 2), tweet(3)])
+    first = store.load(delivery(1, notice % 1, notice % '"3"', notice % "3.0", notice % 3 + "}"), stored)
+    assert bag(first.account.drop("origin", "report")) == bag([(march(1), 3, 1, [1]), (march(2), 1, 1, [])])
+    assert first.n_bad_lines == 3
+
+    store.load(delivery(5, notice % big, json_line(tweet(1)), json_line(tweet(big - 1))))
+    assert bag(spark.read.parquet(f"{tmp_path}/tweets").select("id")) == bag([(3,), (big - 1,)])
 
 
 def test_a_strict_audit_fails_on_a_malformed_line_but_not_on_an_empty_one(spark):
@@ -107,6 +154,15 @@ def test_late_tweets_replace_only_their_periods(spark, tmp_path, either_size):
     assert bag(users) == bag([*untouched, ("a", march(2), 3, 2)])
 
 
+def test_a_snapshot_spares_readers_the_runs_before_it(spark, tmp_path):
+    store = PeriodFacets(spark, str(tmp_path), compact_after=2)
+    for day, size in [(1, 2), (2, 2), (1, 3)]:
+        store.refresh(table(spark, "tweets", [tweet(n, day) for n in range(size)]))
+    users = store.read().where("facet = 'users'").select("day", "n", "run")
+    assert bag(users) == bag([(march(1), 3, 3), (march(2), 2, 2)])
+    assert all("/snapshots/" in file or "/0000000003-" in file for file in users.inputFiles())
+
+
 def test_a_backfill_resumes_without_redoing_or_doubling_days(spark, tmp_path):
     tweets = table(spark, "tweets", [tweet(n, 1 + n % 4, tags=["tram"]) for n in range(7)] * 2)
     unbroken = bag(Backfill(spark, f"{tmp_path}/unbroken").run(tweets))
