@@ -20,15 +20,12 @@ import gzip
 import hashlib
 import io
 import re
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, count
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +35,7 @@ from facetwire import folders
 from facetwire.llm.rows import ARROW_BATCH_BYTES, text_or_empty, use_small_batches
 from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize
+from facetwire.task_files import locate, replacing
 
 # Small enough for the thousands of rows that Spark and Parquet put in one batch.
 CHUNK_BYTES = 64 * 1024
@@ -131,13 +129,10 @@ def write_archives(chunks: DataFrame, target: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if first := next(rows, None):
-            name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
-            store, path = _locate(folder)
-            draft = f"{path}/.{name}.{uuid.uuid4().hex}"
-            with store.open_output_stream(draft, compression=None, buffer_size=ARROW_BATCH_BYTES) as file:
+            archive = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz"
+            with replacing(archive) as file:
                 records, size = _write_records(chain([first], rows), file), file.tell()
-            store.move(draft, f"{path}/{name}")
-            yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records], "bytes": [size]})
+            yield pa.record_batch({"archive": [archive], "records": [records], "bytes": [size]})
 
     written = chunks.select(*WRITTEN_COLUMNS).mapInArrow(write, "archive string, records bigint, bytes bigint")
     return materialize(written)
@@ -217,12 +212,6 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     return revisits
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The pyarrow file system and path for a qualified Hadoop path."""
-    scheme, host, inside = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups()
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}{quote(inside)}")
-
-
 def _field_pattern(name: str) -> str:
     return rf"(?im)^{re.escape(name)}:[ \t]*([^\r\n]*)"
 
@@ -255,7 +244,7 @@ def _write_records(chunks: Iterable[dict], file: BinaryIO) -> int:
 
 
 def _archive_chunks(archive: str, chunk_bytes: int) -> Iterator[dict]:
-    store, path = _locate(archive)
+    store, path = locate(archive)
     with store.open_input_stream(path, compression=None) as file:
         stream = gzip.GzipFile(fileobj=file, mode="rb") if archive.endswith(".gz") else io.BufferedReader(file)
         try:
