@@ -90,8 +90,8 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame, training: Training
     Texts labelled toxic are the confirmed ones, and their share of the review is the prior; nothing
     else is taken from a clean label. Null labels and ids are ignored. Where labels disagree, toxic wins.
     """
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
-    review = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(training.max_labels)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    review = _lowest_draws(known, _draw(F.col("doc_id")), training.max_labels).distinct()
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(review), "doc_id")
     toxic = F.col("toxic") == 1
     reviewed = materialize(texts.select(_draw().alias("draw"), "toxic", F.when(toxic, F.col("text")).alias("text")))
@@ -163,24 +163,29 @@ def _present(cues: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return distinct(places[cues.take(places, mode="clip") == terms])
 
 
-def _draw() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(text_or_empty()), 64 - DRAW_BITS)
+def _draw(value: Column | str = "text") -> Column:
+    return F.shiftrightunsigned(F.xxhash64(value), 64 - DRAW_BITS)
 
 
-def _sample_terms(texts: DataFrame, most: int) -> DataFrame:
-    """The `draw` and distinct `terms` of the `most` different texts with the lowest draws."""
-    draws = materialize(texts.select(_draw().alias("draw")))
+def _lowest_draws(rows: DataFrame, draw: Column, most: int) -> DataFrame:
+    """The rows whose draw is among the `most` lowest different ones."""
+    draws = materialize(rows.select(draw.alias("draw")))
     # Leave out draws that are far too high, so that the task which picks the lowest gets few.
     share = min(1.0, 2 * (most + 100) / max(draws.agg(F.approx_count_distinct("draw")).first()[0], 1))
     lowest = draws.where(F.col("draw") <= int(share * (1 << DRAW_BITS))).distinct().orderBy("draw").limit(most)
     highest_drawn = lowest.agg(F.max("draw")).first()[0]
     discard(draws)
+    return rows.where(draw <= F.lit(highest_drawn))
+
+
+def _sample_terms(texts: DataFrame, most: int) -> DataFrame:
+    """The `draw` and distinct `terms` of up to `most` different texts."""
 
     @F.arrow_udf("array<bigint>")
     def terms(values: pa.Array) -> pa.Array:
         return list_array(map(distinct, word_hashes(values, STEM_LETTERS)), np.int64)
 
-    drawn = texts.select(text_or_empty().alias("text")).where(_draw() <= F.lit(highest_drawn)).distinct()
+    drawn = _lowest_draws(texts.select(text_or_empty().alias("text")), _draw(), most).distinct()
     return materialize(drawn.select(_draw().alias("draw"), terms("text").alias("terms")))
 
 
