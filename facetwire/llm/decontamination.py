@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from facetwire.llm.alignment import MATCH, align_pairs
 from facetwire.llm.rows import document_key, pack, unpack, use_small_batches
 from facetwire.llm.words import HASH_BASE, distinct, list_array, word_hashes
+from facetwire.operators.columns import with_computed
 from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
 
@@ -114,8 +115,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     length, score = F.size("words"), F.col("alignment.score")
     similar = F.greatest(settings.min_similarity * length, F.lit(settings.unsure_words))
     needed = F.least(similar, length, F.lit(settings.sure_words))
-    # As a generator's output, the alignment is computed once for both the filter and the result.
-    aligned = paired.select("*", F.explode(F.array(align("words", "stretch"))).alias("alignment"))
+    aligned = with_computed(paired, "alignment", align("words", "stretch"))
     leak = F.struct(
         score.alias("alignment_score"),
         (score / (MATCH * length)).alias("similarity"),
@@ -226,7 +226,7 @@ def _passages(documents: DataFrame, seeds: DataFrame, seed_words: int) -> DataFr
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([list(around_seeds(words)) for words in _word_codes(texts)], pa.list_(ARROW_PASSAGE))
 
-    found = documents.select(document_key().alias("key"), cut("text").alias("found")).select("key", F.inline("found"))
+    found = documents.select(document_key().alias("key"), F.inline(cut("text")))
     passages = materialize(found.withColumn("passage", F.monotonically_increasing_id()))
     bitmap.destroy()
     return passages

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from facetwire.llm.rows import pack, text_or_empty, unpack
+from facetwire.operators.columns import with_computed
 from facetwire.scratch import discard, materialize
 from facetwire.session import shuffle_tasks
 
@@ -148,7 +149,7 @@ def _with_range(records: DataFrame, splitters: np.ndarray, **per_range: np.ndarr
         columns = [values[found].astype(np.int64) for values in per_range.values()]
         return pa.StructArray.from_arrays(columns, list(per_range))
 
-    return records.withColumn("found", find_range("key")).select(*records.columns, "found.*")
+    return with_computed(records, "found", find_range("key")).select(*records.columns, "found.*")
 
 
 def _tell_repeats_apart(records: DataFrame, ranges: Ranges, stuck: np.ndarray) -> DataFrame:
