@@ -187,7 +187,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     responses, revisits = (records.where(F.col("record_type") == name) for name in ("response", "revisit"))
     measures = ("payload_bytes", "payload_digest")
     referred = responses.select(F.col("record_id").alias("response_id"), F.col("page_id").alias("refers_to"), *measures)
-    resolved = lookup(revisits.drop(*measures), referred.distinct(), ["response_id"], "left")
+    revisited = materialize(referred.join(revisits.select("response_id").distinct(), "response_id").distinct())
+    resolved = lookup(revisits.drop(*measures), revisited, ["response_id"], "left")
     matches = F.when(F.col("declared").startswith("sha256:"), F.col("declared").endswith(F.col("payload_digest")))
     return resolved.unionByName(responses, allowMissingColumns=True).select(
         "page_id", *measures, "record_type", "refers_to", "url", matches.alias("digest_matches")
