@@ -7,7 +7,6 @@ that go to several folders are read more than once, so they should be cheap to r
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from facetwire.functions.formats import tsv_line
 from facetwire.operators.ranking import by_count

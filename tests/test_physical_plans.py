@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 
+from facetwire.analytics import census
 from facetwire.jobs.tweet_report import rank_periods
 from facetwire.operators.facets import count_tweet_facets
 from facetwire.operators.periods import PERIOD_KEYS, select_periods
@@ -64,6 +66,13 @@ def test_requested_reports_and_days_reach_the_scan(spark, sample_dir, plan_of):
     assert "In(report" in pushed and "In(file_day" in pushed
 
 
+def test_the_field_census_stays_in_the_jvm(spark, odd_dir, plan_of):
+    with patch.object(census, "materialize", wraps=census.materialize) as stored:
+        result = census.field_census(read_table(spark, odd_dir, "tweet_lines"))
+    plans = [plan_of(rows) for rows in (result, *(call.args[0] for call in stored.call_args_list))]
+    assert stored.called and not re.search("Python|Pandas|Arrow", "".join(plans))
+
+
 def test_a_line_is_decoded_once(spark, sample_dir, plan_of):
     assert plan_of(news.news_listing(spark, sample_dir)).count("from_xml(") == 1
     assert plan_of(decode_tweets(read_table(spark, sample_dir, "tweet_lines"))).count("from_json(StructField(id") == 1

@@ -8,7 +8,7 @@ import pytest
 from facetwire.analytics.census import TOO_DEEP
 from facetwire.cli import NAMED_QUERIES
 from facetwire.sources.tables import SCHEMAS
-from tests.builders import arrow_table, at, item, march, tweet
+from tests.builders import arrow_table, item, march, tweet
 from tests.compare import bag
 
 
@@ -61,8 +61,8 @@ def test_feed_health_tells_missing_from_unreadable_and_null_from_empty(result):
 
 
 def test_the_census_counts_lines_reaches_every_level_and_reports_what_is_too_deep(result):
-    lines = ['{"a":[1,2.5,"{\\"x\\":1}",null,[{"B":{"c":true}}]]}', '{"\\u0061" : "true"}', '{"a":1} x', "[1]", "{}", ""]
-    lines += ['{"a":' * 12_000 + "1" + "}" * 12_000, '{"a":' * 12_000]
+    lines = ['{"a":[1,2.5,"{\\"x\\":1}",null,[{"B":{"c":true}}]]}', '{"\\u0061" : "true"}', '{"a":1} x']
+    lines += ["[1]", "{}", "", '{"a":' * 12_000 + "1" + "}" * 12_000, '{"a":' * 12_000]
     once = [("a", "array"), ("a", "string"), ("a[][]", "object"), ("a[][].B", "object"), ("a[][].B.c", "boolean")]
     once += [*(("a[]", kind) for kind in ("number", "string", "null", "array")), (None, TOO_DEEP)]
     found = result("tweet_field_census", tweet_lines=[(line, "x", march(day)) for line in lines for day in (1, 3)])
