@@ -36,12 +36,12 @@ URL_RULES = (
 
 
 def held_out() -> Column:
-    """The third of the documents that the toxicity model never sees, so that it can be measured on them."""
+    """The third of the documents whose labels the toxicity model never sees, so that it can be measured on them."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    return fit_from_labels(documents.where(~held_out()), labels.where(~held_out()))
+    return fit_from_labels(documents, labels.where(~held_out()))
 
 
 def standard_mix(documents: DataFrame, size: Column) -> DataFrame:
@@ -57,7 +57,7 @@ def record_bytes() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score, from a model that has not seen the held-out ones."""
+    """Every document's toxicity score, from a model that has not seen the held-out ones' labels."""
     documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = score_toxicity(documents, toxicity_model(documents, labels), TOXIC_FROM)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

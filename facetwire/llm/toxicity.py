@@ -6,14 +6,20 @@ confirmed text. A flexible model drives this estimate below zero by memorising t
 so it is held at zero (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator",
 2017).
 
-Spark draws samples of a bounded size and finds the cues in them: the words and stems that confirmed
-texts hold far more often than others. numpy then weighs the cues. Scoring reads whole texts, without
-a shuffle. Copies of a text count once in training. A null or empty text has no cues and gets the
-lowest score, as does every text if nothing is confirmed.
+Only the labelled texts are a sample. Their words and stems are counted over the whole corpus, and
+those that confirmed texts hold far more often than others become cues. All unlabelled texts are
+then dealt into random blocks of a bounded size; a task fits the cues' weights to each block with
+numpy, and the weights are averaged (McDonald et al., "Efficient Large-Scale Distributed Training of
+Conditional Maximum Entropy Models", 2009). Scoring reads whole texts, without a shuffle.
+
+Copies of a text count once in training. A null or empty text has no cues and gets the lowest score,
+as does every text if nothing is confirmed.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +29,10 @@ from pyspark.sql import functions as F
 
 from facetwire.llm.rows import pack, text_or_empty, unpack, use_small_batches
 from facetwire.llm.words import distinct, list_array, word_hashes
-from facetwire.scratch import discard, materialize
+from facetwire.operators.skew import lookup
+from facetwire.scratch import discard, materialize, temporary_tables
 
-STEM_LETTERS = 7
+STEM_LETTERS = (4, 5, 6, 7)
 DRAW_BITS = 62
 # Adam's step size, and the decay of its running means of the gradient and its square.
 LEARNING_RATE, MEAN_DECAY, SQUARE_DECAY = 0.1, 0.9, 0.999
@@ -33,16 +40,18 @@ LEARNING_RATE, MEAN_DECAY, SQUARE_DECAY = 0.1, 0.9, 0.999
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what is learned from, whatever the size of the corpus.
+    """Bounds on the labelled sample, the model and the work of one task, whatever the size of the corpus.
 
-    A cue is a term whose texts are estimated to be toxic with at least the chance `min_precision`,
-    on evidence of a log-likelihood ratio of at least `min_evidence`.
+    The model's vocabulary is the `max_terms` words and stems that most confirmed texts share, two
+    at least. A cue is a term whose texts are estimated to be toxic with at least the chance
+    `min_precision`, on evidence of a log-likelihood ratio of at least `min_evidence`.
     """
 
     max_labels: int = 50_000
     max_confirmed: int = 5_000
-    max_unlabelled: int = 20_000
+    max_terms: int = 250_000
     max_cues: int = 20_000
+    texts_per_block: int = 100_000
     min_evidence: float = 6.0
     min_precision: float = 0.5
     steps: int = 500
@@ -110,23 +119,28 @@ def fit_toxicity(
     if not 0 < prior < 1:
         raise ValueError("the class prior lies between 0 and 1")
     use_small_batches(unlabelled.sparkSession)
-    positives = _sample_terms(confirmed, training.max_confirmed)
-    mixed = _sample_terms(unlabelled, training.max_unlabelled)
-    if positives.isEmpty() or mixed.isEmpty():
-        model = ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    else:
-        cues = _find_cues(positives, mixed, prior, training)
-        examples = _cue_lists(positives, cues), _cue_lists(mixed, cues)
-        model = ToxicityModel(cues, *minimise_risk(*examples, len(cues), prior, training.steps))
-    discard(positives, mixed)
-    return model
+    with temporary_tables():
+        positives = _sample_terms(confirmed, training.max_confirmed)
+        texts = unlabelled.select(text_or_empty().alias("text")).withColumn("draw", _draw())
+        copies = materialize(texts.groupBy("draw").agg(F.count("*").alias("copies")))
+        blocks = math.ceil(copies.count() / training.texts_per_block)
+        if not blocks or positives.isEmpty():
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+        cues = _find_cues(positives, texts, copies, prior, training)
+        return _weigh_cues(cues, _cue_lists(positives, cues), texts, blocks, prior, training.steps)
 
 
 def minimise_risk(
-    confirmed: pa.ListArray, unlabelled: pa.ListArray, features: int, prior: float, steps: int
+    confirmed: pa.ListArray,
+    unlabelled: pa.ListArray,
+    features: int,
+    prior: float,
+    steps: int,
+    counts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float]:
     """Weights of at least 0 and a bias, for texts given as lists of feature numbers.
 
+    Each unlabelled list stands for as many texts as its entry in `counts` says, by default for one.
     With the sigmoid loss and scores s, the risk is
     `prior * mean(1 - s(confirmed)) + max(0, mean(s(unlabelled)) - prior * mean(s(confirmed)))`.
     While the second term's estimate is negative, a step raises that estimate instead.
@@ -135,7 +149,8 @@ def minimise_risk(
     rows, columns = texts.value_parent_indices().to_numpy(), texts.flatten().to_numpy()
     is_confirmed = np.arange(len(texts)) < len(confirmed)
     as_toxic = is_confirmed * prior / len(confirmed)
-    as_clean = ~is_confirmed / len(unlabelled) - as_toxic
+    counts = np.ones(len(unlabelled)) if counts is None else counts
+    as_clean = np.append(np.zeros(len(confirmed)), counts / counts.sum()) - as_toxic
 
     parameters = np.append(np.zeros(features), np.log(prior / (1 - prior)))
     mean = square = np.zeros_like(parameters)
@@ -159,8 +174,9 @@ def _present(cues: np.ndarray, terms: np.ndarray) -> np.ndarray:
     """The numbers of the cues that are among the terms."""
     if not len(cues):
         return np.empty(0, np.int64)
+    terms = distinct(terms)
     places = np.searchsorted(cues, terms)
-    return distinct(places[cues.take(places, mode="clip") == terms])
+    return places[cues.take(places, mode="clip") == terms]
 
 
 def _draw(value: Column | str = "text") -> Column:
@@ -189,27 +205,75 @@ def _sample_terms(texts: DataFrame, most: int) -> DataFrame:
     return materialize(drawn.select(_draw().alias("draw"), terms("text").alias("terms")))
 
 
-def _find_cues(positives: DataFrame, mixed: DataFrame, prior: float, training: Training) -> np.ndarray:
-    """The hashes of the terms with the most evidence, by a G-test of confirmed against all other sampled texts."""
-    confirmed, unlabelled = positives.count(), mixed.count()
-    overlap = positives.select("draw", F.lit(True).alias("also_confirmed"))
-    marked = mixed.join(F.broadcast(overlap), "draw", "left").withColumn("other", F.isnull("also_confirmed"))
-    expected = confirmed / (confirmed + marked.where("other").count() + 1)
+def count_terms(texts: DataFrame, terms: np.ndarray) -> DataFrame:
+    """Per `term` of the sorted hashes that occurs, the texts it is `seen` in and the unconfirmed `others` among them.
 
-    texts = positives.unionByName(marked, allowMissingColumns=True)
-    counts = texts.select(F.explode("terms").alias("term"), "other").groupBy("term").agg(
-        F.count_if(F.isnull("other")).alias("hits"), F.count_if("other").alias("others"), F.count("other").alias("seen")
-    )
+    Rows give a `text`, its number of `copies` and whether it is `confirmed`. Each task sends one sum per term.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, len(terms)))
+        for batch in batches:
+            rows = zip(word_hashes(batch["text"], STEM_LETTERS), batch["copies"].tolist(), batch["confirmed"].tolist())
+            for hashes, copies, confirmed in rows:
+                sums[int(confirmed)][_present(terms, hashes)] += 1 / copies
+        met = sums.any(axis=0)
+        yield pa.record_batch({"term": terms[met], "seen": sums.sum(axis=0)[met], "others": sums[0, met]})
+
+    tallies = texts.select("text", "copies", "confirmed").mapInArrow(tally, "term bigint, seen double, others double")
+    return tallies.groupBy("term").agg(*(F.round(F.sum(name)).alias(name) for name in ("seen", "others")))
+
+
+def _find_cues(
+    positives: DataFrame, texts: DataFrame, copies: DataFrame, prior: float, training: Training
+) -> np.ndarray:
+    """The hashes of the terms with the most evidence, by a G-test of confirmed texts against all others."""
     hits, others = F.col("hits"), F.col("others")
+    shared = positives.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("hits"))
+    vocabulary = materialize(shared.where(hits > 1).orderBy(F.desc("hits"), "term").limit(training.max_terms))
+
+    marked = copies.join(F.broadcast(positives.select("draw", F.lit(True).alias("confirmed"))), "draw", "left")
+    unlabelled, overlap = marked.agg(F.count("*"), F.count("confirmed")).first()
+    special = materialize(marked.where(F.col("confirmed") | (F.col("copies") > 1)))
+    corpus = lookup(texts, special, ["draw"], "left").fillna({"copies": 1, "confirmed": False})
+    in_corpus = count_terms(corpus, np.sort(vocabulary.select("term").toArrow()["term"].to_numpy()))
+
+    confirmed = positives.count()
+    expected = confirmed / (confirmed + unlabelled - overlap + 1)
     evidence = hits * F.log(hits / (hits + others) / expected) + others * F.log(
         F.greatest(others, F.lit(1)) / (hits + others) / (1 - expected)
     )
     precise = prior * hits / confirmed >= training.min_precision * F.col("seen") / unlabelled
-    candidates = counts.where((hits > 0) & precise).select("term", evidence.alias("evidence"))
-    strong = candidates.where(F.col("evidence") >= training.min_evidence)
+    counts = vocabulary.join(in_corpus, "term", "left").fillna(0).withColumn("evidence", evidence)
+    strong = counts.where(precise & (F.col("evidence") >= training.min_evidence))
     return np.sort(strong.orderBy(F.desc("evidence"), "term").limit(training.max_cues).toArrow()["term"].to_numpy())
 
 
+def _weigh_cues(
+    cues: np.ndarray, confirmed: pa.ListArray, texts: DataFrame, blocks: int, prior: float, steps: int
+) -> ToxicityModel:
+    """The mean of the models fitted to each block of texts. Texts with the same cues travel as one row."""
+
+    @F.arrow_udf("array<int>")
+    def present(values: pa.Array) -> pa.Array:
+        return list_array((_present(cues, terms) for terms in word_hashes(values, STEM_LETTERS)), np.int32)
+
+    def fit(block: pa.Table) -> pa.Table:
+        block = block.sort_by("first")
+        lists, counts = block["cues"].combine_chunks().cast(confirmed.type), block["texts"].to_numpy()
+        parameters = np.append(*minimise_risk(confirmed, lists, len(cues), prior, steps, counts))
+        return pa.table({"place": np.arange(len(parameters)), "value": parameters})
+
+    different = texts.select("draw", present("text").alias("cues")).distinct()
+    alike = different.groupBy((F.col("draw") % blocks).alias("block"), "cues")
+    patterns = alike.agg(F.count("*").alias("texts"), F.min("draw").alias("first"))
+    fitted = patterns.groupBy("block").applyInArrow(fit, "place bigint, value double")
+    # Decimals add up alike in any order, so reruns give the same model.
+    mean = F.avg(F.col("value").cast("decimal(20, 10)")).cast("double").alias("value")
+    parameters = fitted.groupBy("place").agg(mean).toArrow().sort_by("place")["value"].to_numpy()
+    return ToxicityModel(cues, parameters[:-1], float(parameters[-1]))
+
+
 def _cue_lists(sample: DataFrame, cues: np.ndarray) -> pa.ListArray:
     @F.arrow_udf("array<int>")
     def present(term_lists: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -28,11 +28,12 @@ def word_count(column: str = "text") -> Column:
     return F.regexp_count(text_or_empty(column), F.lit(f"[^{SPACES}]+")).cast("bigint")
 
 
-def word_hashes(texts: pa.Array, stem_letters: int | None = None) -> Iterator[np.ndarray]:
+def word_hashes(texts: pa.Array, stem_letters: Sequence[int] = ()) -> Iterator[np.ndarray]:
     """For each text, the 64-bit hashes of its words in order; none for null.
 
-    Words are runs of letters and digits, compared without regard to case or Unicode form. With
-    `stem_letters`, each word's hash is followed by that of its first so many letters.
+    Words are runs of letters and digits, compared without regard to case or Unicode form. Each
+    word's hash is followed by those of its stems: its beginnings of the lengths in `stem_letters`
+    that are shorter than the word. A stem differs from the word that is spelled like it.
     """
     texts = texts.fill_null("")
     block_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BLOCK_BYTES
@@ -41,9 +42,14 @@ def word_hashes(texts: pa.Array, stem_letters: int | None = None) -> Iterator[np
         codes = np.frombuffer(" ".join(["", *folded, ""]).encode("utf-32-le"), "<u4")
         starts, ends = _word_spans(codes)
         if stem_letters:
-            starts, ends = starts.repeat(2), np.column_stack([ends, np.minimum(ends, starts + stem_letters)]).ravel()
+            lengths = np.array([0, *stem_letters])
+            word, kind = np.nonzero(lengths < (ends - starts)[:, None])
+            starts, ends = starts[word], np.where(kind, starts[word] + lengths[kind], ends[word])
+            hashes = _span_hashes(codes, starts, ends) ^ (kind > 0)
+        else:
+            hashes = _span_hashes(codes, starts, ends)
         text_ends = np.cumsum([len(text) + 1 for text in folded])
-        yield from np.split(_span_hashes(codes, starts, ends), np.searchsorted(starts, text_ends[:-1]))
+        yield from np.split(hashes, np.searchsorted(starts, text_ends[:-1]))
 
 
 def _word_spans(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,22 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from facetwire.llm.toxicity import Training, drop_toxic, fit_from_labels, fit_toxicity, minimise_risk, score_toxicity
+from facetwire.llm.toxicity import (
+    STEM_LETTERS,
+    Training,
+    count_terms,
+    drop_toxic,
+    fit_from_labels,
+    fit_toxicity,
+    minimise_risk,
+    score_toxicity,
+)
+from facetwire.llm.words import word_hashes
 from tests.llm.corpus import abusive, frame, prose, records, with_clashes
 
 CORPUS = [(number, abusive(number) if number % 5 == 0 else prose(number)) for number in range(1000)]
@@ -15,7 +27,7 @@ LABELS = "doc_id bigint, toxic int"
 def model(spark):
     """Knows a third of the toxic texts and no clean one; half of the corpus is copies of one toxic text."""
     corpus = frame(spark, CORPUS + [CORPUS[0]] * 1000 + [(None, None), (None, "")])
-    return fit_toxicity(frame(spark, CORPUS[::15]), with_clashes(corpus, "terms"), 0.2, Training(max_unlabelled=400))
+    return fit_toxicity(frame(spark, CORPUS[::15]), with_clashes(corpus, "terms"), 0.2, Training(texts_per_block=400))
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -48,6 +60,44 @@ def test_nothing_is_toxic_if_nothing_is_confirmed(spark):
     assert {row["score"] for row in records(score_toxicity(documents, fitted))} == {0.0}
 
 
+def test_one_confirmed_text_or_no_corpus_rejects_nothing(spark):
+    documents = frame(spark, CORPUS[:20])
+    assert drop_toxic(documents, fit_toxicity(frame(spark, CORPUS[:1]), documents, 0.2)).count() == 20
+    assert drop_toxic(documents, fit_toxicity(documents, frame(spark, []), 0.2)).count() == 20
+
+
+def test_terms_are_counted_in_every_different_text(spark):
+    texts = [text for _, text in CORPUS[:200]] + [""]
+    rows = [(text, 1 + place % 7, place < 30) for place, text in enumerate(texts) for _ in range(1 + place % 7)]
+    held = [set(hashes.tolist()) for hashes in word_hashes(pa.array(texts), STEM_LETTERS)]
+    seen, others = (Counter(term for terms in part for term in terms) for part in (held, held[30:]))
+    wanted = sorted(seen)[::3]
+    corpus = frame(spark, rows, "text string, copies bigint, confirmed boolean").repartition(3)
+    counted = records(count_terms(corpus, np.array(wanted)).orderBy("term"))
+    assert counted == [{"term": term, "seen": seen[term], "others": others[term]} for term in wanted]
+
+
+def test_the_model_does_not_depend_on_partitions_copies_or_join_strategy(spark, model, as_if_large):
+    corpus = frame(spark, CORPUS[::-1] + [CORPUS[1]] * 300 + [(None, None)]).repartition(5)
+    again = fit_toxicity(frame(spark, CORPUS[::15]), corpus, 0.2, Training(texts_per_block=400))
+    assert (list(again.cues), list(again.weights), again.bias) == (list(model.cues), list(model.weights), model.bias)
+
+
+def test_new_forms_of_a_known_stem_are_recognised(spark):
+    # Made-up abuse, with another ending in every text.
+    corpus = [(number, prose(number) + f" zork{number}" * (number % 5 == 0)) for number in range(600)]
+    fitted = fit_toxicity(frame(spark, corpus[::15]), frame(spark, corpus), 0.2)
+    unseen = frame(spark, [(1, f"{prose(701)} zorkish"), (2, prose(702))])
+    assert [row["doc_id"] for row in records(drop_toxic(unseen, fitted))] == [2]
+
+
+def test_counted_lists_train_like_repeated_ones():
+    confirmed, lists = pa.array([[0], [0, 1]] * 5), [[0], [0, 1], [], [1]]
+    repeated = minimise_risk(confirmed, pa.array(lists[:2] * 5 + lists[2:] * 45), 2, 0.1, 30)
+    counted = minimise_risk(confirmed, pa.array(lists), 2, 0.1, 30, np.array([5, 5, 45, 45]))
+    assert np.append(*counted) == pytest.approx(np.append(*repeated))
+
+
 def test_toxic_texts_among_the_unlabelled_are_not_learned_as_clean():
     # Feature 0 marks the toxic tenth. Feature 1 is in half of all texts of either kind.
     confirmed = pa.array([[0], [0, 1]] * 5)

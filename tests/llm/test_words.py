@@ -6,7 +6,7 @@ from facetwire.llm.words import word_hashes
 from tests.llm.corpus import VOCABULARY, prose
 
 
-def hashes(*texts: str | None, stem_letters: int | None = None) -> list[list[int]]:
+def hashes(*texts: str | None, stem_letters: tuple[int, ...] = ()) -> list[list[int]]:
     return [found.tolist() for found in word_hashes(pa.array(texts, pa.string()), stem_letters)]
 
 
@@ -31,5 +31,12 @@ def test_a_word_has_the_same_hash_wherever_it_stands():
     assert hashes(*texts) == [[known[word] for word in text.split()] for text in texts]
 
 
-def test_a_stem_follows_each_word():
-    assert hashes("walking up", stem_letters=4) == hashes("walking walk up up")
+def test_a_word_is_followed_by_the_stems_that_it_shares_with_its_relatives():
+    walking, walked, walk, up, all_four = hashes(
+        "walking", "Walked", "walk", "up", "walking walked walk up", stem_letters=(4, 5)
+    )
+    assert [len(found) for found in (walking, walked, walk, up)] == [3, 3, 1, 1]
+    assert set(walking) & set(walked) == {walking[1]} != set(walk)
+    assert [walking[:1], up] == hashes("walking", "up")
+    assert all_four == walking + walked + walk + up
+    assert hashes(None, "?", stem_letters=(4,)) == [[], []]
