@@ -34,9 +34,9 @@ HASHES_PER_BODY_BAND = 3
 TWEET_MARKUP = r"https?://\S*|[@#]\S+"
 
 
-def _with_headline(rows: DataFrame, text: Column) -> DataFrame:
+def _with_headline(rows: DataFrame, text: Column, min_words: int) -> DataFrame:
     """Add `headline`, a hash of a text's words in order; null if they are too few to mean one event."""
-    key = F.when(F.size("headline") >= MIN_HEADLINE_WORDS, F.xxhash64("headline"))
+    key = F.when(F.size("headline") >= min_words, F.xxhash64("headline"))
     return with_computed(rows, "headline", words(text)).withColumn("headline", key)
 
 
@@ -48,11 +48,11 @@ def _bands(parts: DataFrame, hashes_per_band: int) -> DataFrame:
     return signed.select("node", "day", F.explode("bands").alias("fingerprint"))
 
 
-def _fingerprints(texts: DataFrame) -> DataFrame:
+def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), F.size("words") - PHRASE_WORDS + 1))
     phrases = (
         with_computed(texts, "words", F.concat(words(or_empty("title")), "body"))
-        .where(F.size("words") >= MIN_HEADLINE_WORDS)
+        .where(F.size("words") >= max(min_words, PHRASE_WORDS))
         .withColumn("start", starts)
         .withColumn("part", F.xxhash64(F.slice("words", "start", PHRASE_WORDS)))
     )
@@ -75,14 +75,14 @@ def _links(fingerprints: DataFrame) -> DataFrame:
 
 
 @leaving_only_its_result
-def _article_stories(news_lines: DataFrame) -> DataFrame:
+def _article_stories(news_lines: DataFrame, min_words: int) -> DataFrame:
     """Each article with its `story`, which is named after its least link."""
     body = words(or_empty("description")).alias("body")
-    worded = _with_headline(articles(news_lines), F.col("title")).select(
+    worded = _with_headline(articles(news_lines), F.col("title"), min_words).select(
         "link", F.col("first_day").alias("day"), "source", "title", "headline", body
     )
     texts = materialize(worded.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(_links(materialize(_fingerprints(texts))))
+    components = connected_components(_links(materialize(_fingerprints(texts, min_words))))
     members = materialize(texts.select("node", "link").join(components, "node"))
     names = members.groupBy("component").agg(F.min("link").alias("story"))
     stories = lookup(members, names, ["component"]).select("node", "story")
@@ -90,7 +90,7 @@ def _article_stories(news_lines: DataFrame) -> DataFrame:
     return placed.drop("node", "body")
 
 
-def _tweet_stories(tweets: DataFrame, placed: DataFrame) -> DataFrame:
+def _tweet_stories(tweets: DataFrame, placed: DataFrame, min_words: int) -> DataFrame:
     """The item, story, day and source of each tweet about a story; of several, the first by name."""
     posts = tweets.select(
         F.col("id").cast("string").alias("item"),
@@ -103,19 +103,22 @@ def _tweet_stories(tweets: DataFrame, placed: DataFrame) -> DataFrame:
     days_around = F.explode(F.sequence(F.date_sub("day", MAX_DAYS_APART), F.date_add("day", MAX_DAYS_APART)))
     current = placed.dropna(subset="headline").select("headline", days_around.alias("day"), "story")
     headlines = materialize(current.groupBy("headline", "day").agg(F.min("story").alias("story")))
-    quotes = _with_headline(posts, F.regexp_replace("text", TWEET_MARKUP, " ")).dropna(subset="headline")
+    quotes = _with_headline(posts, F.regexp_replace("text", TWEET_MARKUP, " "), min_words).dropna(subset="headline")
     quoting = lookup(materialize(quotes.drop("text")), headlines, ["headline", "day"]).drop("headline")
 
     first = F.min(F.struct("story", "day", "source")).alias("first")
     return linking.unionByName(quoting).groupBy("item").agg(first).select("item", "first.*")
 
 
-def story_members(tweets: DataFrame, news_lines: DataFrame) -> DataFrame:
-    """One row per article, and per tweet about one: its story, origin, item (link or id), source and day."""
-    placed = _article_stories(news_lines)
+def story_members(tweets: DataFrame, news_lines: DataFrame, min_headline_words: int = MIN_HEADLINE_WORDS) -> DataFrame:
+    """One row per article, and per tweet about one: its story, origin, item (link or id), source and day.
+
+    A headline or a whole article of fewer than `min_headline_words` is too common to link anything.
+    """
+    placed = _article_stories(news_lines, min_headline_words)
     item = F.col("link").alias("item")
     from_news = placed.select("story", F.lit(RSS).alias("origin"), item, "source", "day", "title")
-    from_tweets = _tweet_stories(tweets, placed).withColumn("origin", F.lit(TWEET))
+    from_tweets = _tweet_stories(tweets, placed, min_headline_words).withColumn("origin", F.lit(TWEET))
     return from_news.unionByName(from_tweets, allowMissingColumns=True)
 
 

@@ -246,6 +246,13 @@ def test_an_event_that_lasts_a_month_is_one_story(spark):
     assert bag(members.select("story")) == {("1/a",): 90}
 
 
+@pytest.mark.parametrize(("min_words", "n_members"), [(2, 2), (3, 1)])
+def test_a_short_headline_is_quoted_only_if_it_has_enough_words(spark, min_words, n_members):
+    lines = table(spark, "rss_lines", [(item("Bridge closes", link="https://a"), march(1))])
+    tweets = table(spark, "tweets", [tweet(1, 1, text="bridge closes")])
+    assert bag(stories.story_members(tweets, lines, min_words).select("story")) == {("https://a",): n_members}
+
+
 def test_the_listing_sample_is_fair_and_ignores_repeats_and_order(spark, either_size):
     rows = [tweet(2**60 + n, text="b\tc") for n in range(600)] + [tweet(1, report="small"), tweet(2, report="small")]
     repeats = [row | {"text": "z"} for row in rows[:50]] * 20
