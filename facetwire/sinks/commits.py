@@ -2,12 +2,14 @@
 
 A commit is a new numbered folder, and counts once Spark has put its _SUCCESS marker there. Nothing
 written earlier is touched, so a writer that stops halfway leaves the table as it was, and a number
-that is written twice counts once.
+that is written twice counts once. A commit is found by its number, so the cost of a stream's batch
+does not grow with the batches before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +28,44 @@ class Commits:
         self.path = path
 
     def numbers(self, before: int | None = None) -> list[int]:
-        """The finished commits, oldest first."""
-        return [number for number in self._finished() if before is None or number < before]
+        """The finished commits, oldest first. This lists the whole table."""
+        return [number for number in self._all_finished() if before is None or number < before]
+
+    def has(self, number: int) -> bool:
+        return self._finished(number) is not None
+
+    def last(self, before: int | None = None) -> int | None:
+        """The newest finished commit, if any. The table is listed unless that is the one just `before`."""
+        if before and self.has(before - 1):
+            return before - 1
+        return max(self.numbers(before), default=None)
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Commit rows under a number, in place of any earlier attempt, and return them as stored."""
-        attempt = len(folders.matches(self.spark, f"{folders.escape_glob(self.path)}/{number:010d}-*"))
-        folder = f"{self.path}/{number:010d}-{attempt:04d}"
+        folder = self._folder(number, self._attempts(number))
         numbered = rows.withColumn("commit", F.lit(number).cast("bigint"))
         numbered.write.parquet(folder)
         return self.spark.read.schema(numbered.schema).parquet(folder)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all finished ones."""
-        finished = self._finished()
-        paths = [finished[number] for number in (finished if numbers is None else numbers)]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        paths = list(self._all_finished().values() if numbers is None else map(self._finished, numbers))
+        if not paths or None in paths:
+            raise FileNotFoundError(f"{self.path} lacks the commits to read")
         return self.spark.read.parquet(*paths)
 
-    def _finished(self) -> dict[int, str]:
-        """The folder of each number's last finished attempt."""
+    def _folder(self, number: int, attempt: int) -> str:
+        return f"{self.path}/{number:010d}-{attempt:04d}"
+
+    def _attempts(self, number: int) -> int:
+        return next(attempt for attempt in count() if not folders.exists(self.spark, self._folder(number, attempt)))
+
+    def _finished(self, number: int) -> str | None:
+        """The folder of a number's last finished attempt."""
+        attempts = (self._folder(number, attempt) for attempt in reversed(range(self._attempts(number))))
+        return next((folder for folder in attempts if folders.exists(self.spark, f"{folder}/_SUCCESS")), None)
+
+    def _all_finished(self) -> dict[int, str]:
         markers = folders.matches(self.spark, f"{folders.escape_glob(self.path)}/[0-9]*-*/_SUCCESS")
         paths = (marker.removesuffix("/_SUCCESS") for marker in markers)
         return {int(path.rpartition("/")[2].partition("-")[0]): path for path in paths}
@@ -65,7 +84,7 @@ class UpsertTable:
         self._snapshots = Commits(spark, f"{path}/snapshots")
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._changes.numbers(before))
+        return self._changes.last(before) is not None
 
     def next_number(self) -> int:
         return max(self._changes.numbers(), default=-1) + 1
@@ -74,18 +93,19 @@ class UpsertTable:
         """Commit rows with distinct, non-null keys, and return the commit's number."""
         number = self.next_number() if number is None else number
         self._changes.write(rows, number)
-        if number - max(self._snapshots.numbers(), default=0) >= COMPACT_AFTER:
-            self._snapshots.write(self.read().withColumnRenamed("commit", "_written_in"), number)
+        if number and number % COMPACT_AFTER == 0:
+            self._snapshots.write(self.read(before=number + 1).withColumnRenamed("commit", "_written_in"), number)
         return number
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or before a commit. Each row carries the `commit` that last wrote it."""
-        changes, snapshots = self._changes.numbers(before), self._snapshots.numbers(before)
-        if snapshots:
-            base = self._snapshots.read(snapshots[-1:]).drop("commit").withColumnRenamed("_written_in", "commit")
-            later = [number for number in changes if number > snapshots[-1]]
+        newest = self._changes.last(before) or 0
+        saved = next(filter(self._snapshots.has, range(newest, 0, -1)), -1)
+        later = list(filter(self._changes.has, range(saved + 1, newest + 1)))
+        if saved < 0:
+            base, later = self._changes.read(later[:1]), later[1:]
         else:
-            base, later = self._changes.read(changes[:1]), changes[1:]
+            base = self._snapshots.read([saved]).drop("commit").withColumnRenamed("_written_in", "commit")
         if not later:
             return base
         changed = self._changes.read(later)

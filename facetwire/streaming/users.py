@@ -75,8 +75,8 @@ class PostingSessions(StreamingJob):
             )
         )
         pieces = half_hours.select(*SESSION_COLUMNS)
-        if earlier := self.table.numbers(before=batch):
-            pieces = pieces.union(self.table.read(earlier[-1:]).where(~F.col("closed")).select(*SESSION_COLUMNS))
+        if (earlier := self.table.last(before=batch)) is not None:
+            pieces = pieces.union(self.table.read([earlier]).where(~F.col("closed")).select(*SESSION_COLUMNS))
         oldest_to_come = overall(half_hours, day_start(F.date_sub(F.max("file_day"), MAX_DELAY_DAYS)))
         closed = F.coalesce(F.col("last_at") + SESSION_GAP_MS < oldest_to_come, F.lit(False))
         self.table.write(join_sessions(pieces).withColumn("closed", closed), batch)

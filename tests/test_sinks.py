@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from facetwire import folders
 from facetwire.sinks import commits
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sinks.partitions import PartitionedTable
@@ -21,7 +22,10 @@ def test_a_failed_commit_is_invisible_and_a_repeated_one_counts_once(spark, tmp_
     assert log.numbers() == [0]
     log.write(spark.range(5, 6), 1)
     log.write(spark.range(6, 7), 1)
-    assert bag(log.read()) == bag([(0, 0), (6, 1)])
+    assert bag(log.read()) == bag(log.read([0, 1])) == bag([(0, 0), (6, 1)])
+    assert [log.last(before) for before in (0, 1, 2, 9, None)] == [None, 0, 1, 1, 1]
+    with pytest.raises(FileNotFoundError):
+        log.read([1, 2])
 
 
 def test_upserts_read_the_same_before_and_after_snapshots(spark, tmp_path, monkeypatch):
@@ -36,6 +40,18 @@ def test_upserts_read_the_same_before_and_after_snapshots(spark, tmp_path, monke
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_batch_does_not_list_the_commits_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+    stored = UpsertTable(spark, str(tmp_path), ["id"])
+    for batch in range(3):
+        stored.upsert(spark.range(batch, batch + 2), batch)
+    monkeypatch.setattr(folders, "matches", lambda *_: pytest.fail("the table was listed"))
+    for batch in range(3, 6):
+        assert stored.exists(before=batch)
+        stored.upsert(spark.range(batch, batch + 2), batch)
+    assert bag(stored.read(before=6)) == bag([*((batch, batch) for batch in range(6)), (6, 5)])
+
+
 def test_replacing_touches_only_the_partitions_in_scope(spark, tmp_path, either_size):
     schema = "day int, report string, n int"
     stored = PartitionedTable(spark, str(tmp_path), schema, ["day"])
