@@ -41,7 +41,7 @@ from facetwire.sources.tweet_archive import decode_tweets, parse_tweet_lines, re
 from facetwire.streaming.base import wait_for
 from facetwire.streaming.counts import DailyPanels, FacetCounts, HashtagWindows
 from facetwire.streaming.inputs import FILES_PER_BATCH, archived_days, watch_news_archive, watch_tweet_archive
-from facetwire.streaming.news import KeywordAlerts, NewItems, NewsTweetMatches
+from facetwire.streaming.news import LINK_SALTS, KeywordAlerts, NewItems, NewsTweetMatches
 from facetwire.streaming.users import LatestProfiles, PostingSessions
 
 log = logging.getLogger(__name__)
@@ -62,7 +62,7 @@ STREAMS = {
     "sessions": (PostingSessions, ["tweets"]),
     "new-items": (NewItems, ["news_lines"]),
     "keyword-alerts": (KeywordAlerts, ["tweets", "news_lines", "words"]),
-    "matches": (NewsTweetMatches, ["tweets", "news_lines"]),
+    "matches": (NewsTweetMatches, ["tweets", "news_lines", "salts"]),
 }
 
 
@@ -222,9 +222,10 @@ def follow(spark: SparkSession, args: Namespace) -> None:
         "tweets": lambda day: decode_tweets(inputs["tweet_lines"](day)),
         "news_lines": lambda day: watch_news_archive(spark, given("news_archive"), day, args.files_per_batch),
         "words": lambda day: word_table(spark, given("word")),
+        "salts": lambda day: args.link_salts,
     }
 
-    def streams_of(day: datetime.date | None) -> list[DataFrame]:
+    def streams_of(day: datetime.date | None) -> list:
         return [inputs[name](day) for name in needed]
 
     all_days = streams_of(None)
@@ -333,6 +334,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--news-archive")
     sub.add_argument("--word", action="append", help="may be repeated")
     sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    sub.add_argument(
+        "--link-salts", type=int, default=LINK_SALTS, help="tasks that share a link in matches; the same at every start"
+    )
     sub.add_argument("--interval", help="such as '5 minutes'; without one the job ends when it has caught up")
 
     with_output(command(query, "tables")).add_argument("name", choices=sorted(NAMED_QUERIES), metavar="name")

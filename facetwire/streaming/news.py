@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from facetwire import folders
 from facetwire.analytics.news import linked
 from facetwire.functions.dates import day_start, utc_day
 from facetwire.functions.text import digest
@@ -112,7 +113,7 @@ class KeywordAlerts(StreamingJob):
             changed = added.unionByName(earlier).groupBy(*counts.keys).agg(*sums)
         counts.upsert(changed, batch)
 
-        affected = lookup(counts.read(), added.select(*keys).distinct(), keys, "left_semi")
+        affected = lookup(counts.read(before=batch + 1), added.select(*keys).distinct(), keys, "left_semi")
         totals = affected.groupBy(*keys).agg(*sums, F.count_if(F.col("source") != "").alias("n_sources"))
         self.table.upsert(totals.where(F.col("n_tweets") + F.col("n_news") >= MIN_COUNT), batch)
 
@@ -125,7 +126,7 @@ class NewsTweetMatches(StreamingJob):
 
     The streams are joined under watermarks, which free each row once nothing to come can match it.
     Articles are copied under some `salts`, so the tweets of a viral link spread over as many tasks.
-    Their number is part of the saved state, and must be the same at every start.
+    Their number is part of the saved state, so a start with another number is refused.
     """
 
     needs_day_order = True
@@ -135,6 +136,7 @@ class NewsTweetMatches(StreamingJob):
         return Commits(self.spark, f"{self.target}/matches")
 
     def start(self, tweets: DataFrame, news_lines: DataFrame, salts: int = LINK_SALTS) -> list[StreamingQuery]:
+        self._keep_salts(salts)
         filed_at = F.timestamp_millis(day_start("file_day"))
         filed = linked(decode_news(news_lines)).select(
             F.col("link").alias("news_link"), F.col("file_day").alias("news_day"), filed_at.alias("news_at")
@@ -154,6 +156,14 @@ class NewsTweetMatches(StreamingJob):
         same_link = (F.col("link") == F.col("news_link")) & (F.col("salt") == F.col("news_salt"))
         return [self._for_each_batch(shares.join(news, same_link & near), self._record)]
 
+    def _keep_salts(self, salts: int) -> None:
+        """Under another number of salts, new rows would miss the remembered ones that they match."""
+        marks = f"{self.target}/progress/salts"
+        file_system, marker = folders.resolve(self.spark, f"{marks}/{salts}")
+        if salts < 1 or (folders.exists(self.spark, marks) and not file_system.exists(marker)):
+            raise ValueError(f"the number of salts must be positive, and the one noted in {marks} at the first start")
+        file_system.createNewFile(marker)
+
     def _record(self, candidates: DataFrame, batch: int) -> None:
         days_later = F.datediff(utc_day("created_at"), "news_day")
         matches = candidates.where(days_later.between(-DAYS_BEFORE_NEWS, DAYS_AFTER_NEWS))

@@ -77,6 +77,15 @@ def test_an_archive_that_was_written_report_by_report_is_followed_whole(spark, r
     assert spark.read.parquet(f"{tmp_path}/a/bad_lines").count() == 1
 
 
+def test_matches_keep_the_number_of_salts_that_they_began_with(run, tmp_path):
+    follow = "follow matches --tweet-archive {tweets} --news-archive {news} --target {out}/a --link-salts "
+    with pytest.raises(ValueError, match="salts"):
+        run(follow + "0")
+    run(follow + "3")
+    with pytest.raises(ValueError, match="salts"):
+        run(follow + "4")
+
+
 def test_commands_that_keep_archives_and_saved_statistics(spark, run, tmp_path):
     run("compact --tweet-archive {tweets} --news-archive {news} --target {out}/packed --month 2024-03")
     run("apply-deletions --archive {tweets} --target {out}/retained --output {out}/account")
