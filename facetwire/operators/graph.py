@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.operators.columns import overall
-from facetwire.operators.skew import Lookup, fits_broadcast, lookup
+from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
 
 DAMPING = 0.85
 # Among up to ten billion nodes, a score has on average come to its node in fewer steps than this.
 LONGEST_MEAN_PATH = 150
 RANK_STEPS_PER_TABLE = 8
-# A search merges its tables of single levels when it has this many.
-MAX_LEVEL_TABLES = 16
+HOPS_PER_TABLE = 4
+# A search merges its tables when it has this many.
+MAX_SEARCH_TABLES = 16
 # The steps of one table share a single shuffle of the links, and each leaves its nodes where the next needs them.
 STEP_JOIN = "shuffle_hash"
 
@@ -164,19 +165,29 @@ def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search from all start `node`s at once, over a materialized `src`, `dst` table.
 
     Gives each reachable node its `hops` and the least start at that distance, `nearest`. Each step
-    follows only the edges of the nodes that the step before reached.
+    follows only the edges of the nodes that the step before reached. An edge with a null end is ignored.
     """
     frontier = materialize(starts.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest")))
-    links = edges.select(F.col("src").alias("node"), "dst")
-    from_few, from_many = Lookup(["node"], broadcast=True), Lookup.shuffled(links, ["node"])
-    levels, reached = [frontier], frontier
+    links = edges.where(F.isnotnull("src") & F.isnotnull("dst")).select(F.col("src").alias("node"), "dst")
+    senders = Lookup.shuffled(links, ["node"])
+    tables, reached, hops = [frontier], frontier, 0
     while not frontier.isEmpty():
-        offers = (from_few if fits_broadcast(frontier) else from_many).join(links, frontier)
-        best = (F.min("hops") + 1).alias("hops"), F.min("nearest").alias("nearest")
-        frontier = materialize(offers.groupBy(F.col("dst").alias("node")).agg(*best).join(reached, "node", "left_anti"))
-        if len(levels) == MAX_LEVEL_TABLES:
-            merged, levels = levels, [materialize(reached)]
+        waves = []
+        for _ in range(HOPS_PER_TABLE):
+            hops += 1
+            offers = senders.join(links, frontier).groupBy(F.col("dst").alias("node"))
+            frontier = offers.agg(F.min("nearest").alias("nearest")).join(reached, "node", "left_anti")
+            waves.append(frontier.withColumn("hops", F.lit(hops)))
+        found = materialize(_first_visits(waves))
+        if len(tables) == MAX_SEARCH_TABLES:
+            merged, tables = tables, [materialize(reached)]
             discard(*merged)
-        levels.append(frontier)
-        reached = reduce(DataFrame.union, levels)
+        tables.append(found)
+        reached, frontier = reduce(DataFrame.union, tables), found.where(F.col("hops") == hops)
     return reached
+
+
+def _first_visits(waves: list[DataFrame]) -> DataFrame:
+    """Each node with its fewest hops. Waves avoid only stored nodes, so several of them may visit the same one."""
+    visits = reduce(DataFrame.union, waves).groupBy("node")
+    return visits.agg(F.min("hops").alias("hops"), F.min_by("nearest", "hops").alias("nearest"))

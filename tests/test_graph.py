@@ -9,6 +9,7 @@ import pytest
 
 from facetwire.operators import graph
 from facetwire.plans import accounts, accounts_sql
+from facetwire.scratch import materialize
 from tests.compare import bag, run_sql
 
 
@@ -60,3 +61,19 @@ def test_search_reaches_any_distance_and_prefers_the_least_start(spark, either_s
     )
     expected = [(n, 0, n) for n in (1, 2, 3)] + [(n, n - 9, 1) for n in range(10, 15)]
     assert bag(found) == bag(expected + [(n, n - 14, 2) for n in range(15, 21)])
+
+
+def test_search_of_a_random_graph_with_cycles_across_merged_tables(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_SEARCH_TABLES", 2)
+    draw = random.Random(5)
+    edges = [(n, n + step) for n in range(40) for step in (1, draw.randint(-4, 3), draw.randint(-4, 3))]
+    expected, frontier, hops = {}, {0: 0, 2: 2}, 0
+    while frontier:
+        expected |= {node: (node, hops, nearest) for node, nearest in frontier.items()}
+        offers = [(dst, frontier[src]) for src, dst in edges if src in frontier and dst not in expected]
+        frontier, hops = dict(sorted(offers, reverse=True)), hops + 1
+    assert hops > 3 * graph.HOPS_PER_TABLE
+
+    links = spark.createDataFrame([*edges, (0, None), (None, 99)], "src int, dst int")
+    found = graph.nearest_starts(materialize(links), spark.createDataFrame([(0,), (2,)], "node int"))
+    assert bag(found) == bag(expected.values())
