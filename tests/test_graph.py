@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from facetwire.operators import graph
 from facetwire.plans import accounts, accounts_sql
-from facetwire.scratch import materialize
+from facetwire.scratch import materialize, shared_folder
 from tests.compare import bag, run_sql
 
 
@@ -77,3 +78,14 @@ def test_search_of_a_random_graph_with_cycles_across_merged_tables(spark, monkey
     links = spark.createDataFrame([*edges, (0, None), (None, 99)], "src int, dst int")
     found = graph.nearest_starts(materialize(links), spark.createDataFrame([(0,), (2,)], "node int"))
     assert bag(found) == bag(expected.values())
+
+
+@pytest.mark.parametrize(
+    "query", [accounts.mention_pagerank, accounts.mutual_mention_groups, accounts.timeline_mention_distance]
+)
+def test_a_graph_query_keeps_no_table_but_its_result(spark, odd_dir, query):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.iterdir())
+    result = query(spark, odd_dir)
+    (kept,) = set(scratch.iterdir()) - before
+    assert bag(result) == bag(spark.read.parquet(str(kept)))
