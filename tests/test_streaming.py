@@ -23,7 +23,7 @@ from facetwire.operators.ranking import by_count, top_k
 from facetwire.scratch import shared_folder
 from facetwire.sources.tables import read_table
 from facetwire.sources.tweet_archive import decode_tweets
-from facetwire.streaming.base import OutOfOrderError, StreamingJob, wait_for
+from facetwire.streaming.base import OutOfOrderError, StreamingJob, thinned, wait_for
 from facetwire.streaming.counts import DailyPanels, FacetCounts, HashtagWindows
 from facetwire.streaming.inputs import watch_table
 from facetwire.streaming.news import LINK_SALTS, KeywordAlerts, NewItems, NewsTweetMatches
@@ -203,3 +203,9 @@ def test_tweets_meet_their_articles_whichever_stream_is_behind(spark, arriving,
     assert bag(matches) == bag([(2, march(10)), (4, march(10)), (5, march(11))])
     # Only the tweet and the article of the last day remain, the article once more under every salt.
     assert rows_in_state(query) == 2 + LINK_SALTS
+
+
+def test_a_much_fetched_tweet_leaves_each_task_once_and_no_other_is_lost(spark):
+    fetched = spark.range(3000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS id")
+    others = [(n,) for n in range(2, 3000) if n % 3]
+    assert bag(thinned(fetched, ["id"])) == bag([*[(0,)] * 4, (None,), *others])
