@@ -1,6 +1,6 @@
 """Finding benchmark items in a corpus, copied word for word or with edits.
 
-1. The n-grams of the items are counted over the whole corpus, and the rare ones become seeds.
+1. The n-grams of the items become seeds, however common: a much repeated copy makes its own n-grams common.
 2. Each document gives up the passages around its seeds, and the seeds join those to the items.
 3. Smith-Waterman alignment scores each item against the stretch of the passage that it points to.
 
@@ -13,7 +13,6 @@ as one, under the least `item_id`. Each document row is judged by its own text,
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from facetwire.llm.alignment import MATCH, align_pairs
 from facetwire.llm.rows import document_key, pack, unpack, use_small_batches
-from facetwire.llm.words import HASH_BASE, distinct, list_array, word_hashes
+from facetwire.llm.words import HASH_BASE, list_array, word_hashes
 from facetwire.operators.columns import with_computed
 from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
@@ -47,11 +46,9 @@ ARROW_PASSAGE = pa.struct(
 class LeakSettings:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of `seed_words` is rare if it is in at most the fraction `rare_share` of the documents,
-    not counting as many as hold the item's rarest one, so that a widely copied item keeps its seeds.
-    The rarest of any `seed_window` consecutive n-grams is a seed as well, so five unchanged words are
-    always found. A phrase of more than `template_items` items is their template and seeds none of
-    them, unless an item has nothing less shared.
+    An item is aligned wherever a document shares `seed_words` consecutive words with it.
+    A phrase of more than `template_items` items is their template and seeds none of them, unless an
+    item has nothing less shared.
 
     An alignment is a leak if it scores as much as `sure_words` unchanged words, or the fraction
     `min_similarity` of a perfect copy but at least `unsure_words`; a shorter item must be there whole.
@@ -59,8 +56,6 @@ class LeakSettings:
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-4
-    seed_window: int = 3
     template_items: int = 16
     min_similarity: float = 0.6
     sure_words: int = 13
@@ -98,7 +93,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, settings: LeakSetting
     """
     use_small_batches(documents.sparkSession)
     pieces = _item_pieces(benchmark, settings)
-    seeds = _rare_seeds(documents, pieces, settings)
+    seeds = _seeds(pieces, settings)
     passages = _passages(documents, seeds, settings.seed_words)
     stretches = _seeded_stretches(passages, seeds)
     discard(seeds)
@@ -168,7 +163,7 @@ def _is_set(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return (bitmap[(grams & (BITMAP_BITS - 1)) >> 6] >> (grams & 63)) & 1 == 1
 
 
-def _rare_seeds(documents: DataFrame, pieces: DataFrame, settings: LeakSettings) -> DataFrame:
+def _seeds(pieces: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each seed's `gram`, with its `piece`, that piece's `length`, and its `item_place` there."""
     seed_words = settings.seed_words
 
@@ -178,36 +173,11 @@ def _rare_seeds(documents: DataFrame, pieces: DataFrame, settings: LeakSettings)
 
     placed = F.posexplode(all_grams("words")).alias("item_place", "gram")
     grams = materialize(pieces.select("piece", "item_id", F.size("words").alias("length"), placed))
-    bitmap = _bitmap(grams)
-
-    @F.arrow_udf("array<bigint>")
-    def benchmark_grams(texts: pa.Array) -> pa.Array:
-        per_text = (_gram_hashes(words, seed_words) for words in _word_codes(texts))
-        return list_array((distinct(found[_is_set(bitmap.value, found)]) for found in per_text), np.int64)
-
-    in_corpus = documents.select(F.explode(benchmark_grams("text")).alias("gram")).groupBy("gram").count()
-    in_items = grams.groupBy("gram").agg(F.count_distinct(F.struct("item_id")).alias("items"))
-    counted = in_items.join(in_corpus, "gram", "left")
-    spread = materialize(counted.select("gram", "items", F.zeroifnull("count").alias("texts")))
-
-    piece = Window.partitionBy("piece")
-    in_order, others = piece.orderBy("item_place"), settings.seed_window - 1
-    texts = F.col("texts")
-    own = F.col("items") <= F.greatest(F.min("items").over(piece), F.lit(settings.template_items))
-    rare = texts - F.min(texts).over(piece) <= math.ceil(settings.rare_share * documents.count())
-    rarest_nearby = texts <= F.max("least_ahead").over(in_order.rowsBetween(-others, 0))
-    full_window = F.count("*").over(in_order.rowsBetween(0, others)) > others
-    seeds = materialize(
-        lookup(grams, spread, ["gram"])
-        .withColumn("own", own)
-        .where("own")
-        .withColumn("least_ahead", F.when(full_window, F.min(texts).over(in_order.rowsBetween(0, others))))
-        .withColumn("seed", rare | rarest_nearby)
-        .where("seed")
-        .select("gram", "piece", "length", "item_place")
-    )
+    spread = materialize(grams.groupBy("gram").agg(F.count_distinct(F.struct("item_id")).alias("items")))
+    own = F.col("items") <= F.greatest(F.min("items").over(Window.partitionBy("piece")), F.lit(settings.template_items))
+    owned = lookup(grams, spread, ["gram"]).withColumn("own", own).where("own")
+    seeds = materialize(owned.select("gram", "piece", "length", "item_place"))
     discard(grams, spread)
-    bitmap.destroy()
     return seeds
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
 from facetwire.llm.alignment import align_pairs
 from facetwire.llm.decontamination import drop_contaminated, flag_contamination
@@ -74,6 +75,22 @@ def test_copies_are_found_and_clean_documents_are_left_alone(spark, either_size)
     assert by_id[6]["leaked_items"] == 2
 
 
+@pytest.mark.parametrize("verbatim", [[], [QUESTION]], ids=["alone", "beside a verbatim copy"])
+def test_an_edited_copy_is_found_however_often_it_is_repeated(spark, verbatim):
+    # Made-up edits: every fifth word is changed, or so many that a single run of three words is left.
+    words = QUESTION.split()
+    light, heavy = (
+        " ".join("changed" if place in places else word for place, word in enumerate(words))
+        for places in (range(4, 40, 5), range(3, 40, 3))
+    )
+    copies = [light] * 1000 + [heavy] * 1000 + verbatim
+    scores = {copy: plain_alignment_score(words, inside(copy).split()) for copy in set(copies)}
+    flags = flag_contamination(frame(spark, list(enumerate(map(inside, copies)))), frame(spark, [(1, QUESTION)], ITEMS))
+    assert bag(flags.select("doc_id", "item_id", "alignment_score")) == bag(
+        (doc_id, 1, scores[copy]) for doc_id, copy in enumerate(copies)
+    )
+
+
 def test_clean_rows_stay_whole_and_a_short_item_must_be_there_whole(spark):
     rows = [(1, inside(prose(5, 6))), (1, inside(prose(5, 5))), (None, None), (None, None)]
     documents = with_clashes(frame(spark, rows), "item_id")
