@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from facetwire.llm.alignment import MATCH, align_pairs
@@ -46,9 +46,9 @@ ARROW_PASSAGE = pa.struct(
 class LeakSettings:
     """What makes a seed, and what makes a leak.
 
-    An item is aligned wherever a document shares `seed_words` consecutive words with it.
-    A phrase of more than `template_items` items is their template and seeds none of them, unless an
-    item has nothing less shared.
+    An item is aligned wherever a document shares `seed_words` consecutive words with it, however
+    many other items have them too. `templates` names instructions that items share and that are no
+    leak by themselves: their n-grams seed nothing, but count in an alignment that others have seeded.
 
     An alignment is a leak if it scores as much as `sure_words` unchanged words, or the fraction
     `min_similarity` of a perfect copy but at least `unsure_words`; a shorter item must be there whole.
@@ -56,7 +56,7 @@ class LeakSettings:
     """
 
     seed_words: int = 3
-    template_items: int = 16
+    templates: tuple[str, ...] = ()
     min_similarity: float = 0.6
     sure_words: int = 13
     unsure_words: int = 8
@@ -143,10 +143,11 @@ def _item_pieces(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     half = PIECE_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - half, F.lit(1)), F.lit(half))
     cuts = F.transform(starts, lambda start: F.slice("words", start, PIECE_WORDS))
-    pieces = benchmark.select("item_id", split("text").alias("words")).select("item_id", F.explode(cuts).alias("words"))
-    telling = pieces.where(F.size("words") >= settings.min_item_words)
-    merged = telling.groupBy("words").agg(F.min("item_id").alias("item_id"))
-    return materialize(merged.withColumn("piece", F.monotonically_increasing_id()))
+    items = benchmark.select("item_id", split("text").alias("words"))
+    merged = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
+    pieces = merged.select("item_id", F.explode(cuts).alias("words"))
+    telling = pieces.where(F.size("words") >= settings.min_item_words).distinct()
+    return materialize(telling.withColumn("piece", F.monotonically_increasing_id()))
 
 
 def _bitmap(table: DataFrame) -> Broadcast:
@@ -172,13 +173,10 @@ def _seeds(pieces: DataFrame, settings: LeakSettings) -> DataFrame:
         return list_array((_gram_hashes(words.values.to_numpy(), seed_words) for words in word_lists), np.int64)
 
     placed = F.posexplode(all_grams("words")).alias("item_place", "gram")
-    grams = materialize(pieces.select("piece", "item_id", F.size("words").alias("length"), placed))
-    spread = materialize(grams.groupBy("gram").agg(F.count_distinct(F.struct("item_id")).alias("items")))
-    own = F.col("items") <= F.greatest(F.min("items").over(Window.partitionBy("piece")), F.lit(settings.template_items))
-    owned = lookup(grams, spread, ["gram"]).withColumn("own", own).where("own")
-    seeds = materialize(owned.select("gram", "piece", "length", "item_place"))
-    discard(grams, spread)
-    return seeds
+    grams = pieces.select("piece", F.size("words").alias("length"), placed)
+    templates = _word_codes(pa.array(settings.templates, pa.string()))
+    in_templates = [gram for words in templates for gram in _gram_hashes(words, seed_words).tolist()]
+    return materialize(grams.where(~F.col("gram").isin(in_templates)))
 
 
 def _passages(documents: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:

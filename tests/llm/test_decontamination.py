@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from facetwire.llm.alignment import align_pairs
-from facetwire.llm.decontamination import drop_contaminated, flag_contamination
+from facetwire.llm.decontamination import LeakSettings, drop_contaminated, flag_contamination
 from tests.compare import bag
 from tests.llm.corpus import frame, prose, records, with_clashes
 
@@ -61,7 +61,7 @@ def test_copies_are_found_and_clean_documents_are_left_alone(spark, either_size)
         (9, prose(60), None),
         (20, inside(" ".join(QUESTION.split()[:7])), None),
         (21, inside(" ".join(sorted(QUESTION.split()))), None),
-        (22, inside(TEMPLATE), None),
+        (22, inside(TEMPLATE), 100),
         (23, "ba de", None), (24, None, None), (25, "", None), (None, prose(61), None),
     ]
     documents = with_clashes(frame(spark, [case[:2] for case in cases]), "item_id", "contaminated", "words")
@@ -91,6 +91,29 @@ def test_an_edited_copy_is_found_however_often_it_is_repeated(spark, verbatim):
     )
 
 
+def test_words_that_many_items_share_are_a_leak_of_each(spark):
+    passage = prose(6, 100)
+    quoting = [(number, f"{passage} {prose(200 + number, 15)}") for number in range(17)]
+    variant = f"{prose(7, 20)} name{{}} {prose(8, 19)}".format
+    benchmark = frame(spark, [*quoting, *((number, variant(number)) for number in range(100, 400))], ITEMS)
+    flags = flag_contamination(frame(spark, [(1, inside(passage)), (2, inside(variant(0))), (3, prose(60))]), benchmark)
+    assert bag(flags.select("doc_id", "leaked_items", "item_id", "alignment_score")) == bag(
+        [(1, 17, 0, 200), (2, 300, 100, 77), (3, 0, None, None)]
+    )
+
+
+def test_the_start_of_a_long_shared_passage_is_a_leak_of_each_item(spark):
+    benchmark = frame(spark, [(number, f"{ESSAY} {prose(200 + number, 15)}") for number in range(17)], ITEMS)
+    flags = flag_contamination(frame(spark, [(1, " ".join(ESSAY.split()[:50]))]), benchmark)
+    assert bag(flags.select("leaked_items", "item_id", "alignment_score")) == bag([(17, 0, 100)])
+
+
+def test_a_named_template_is_no_leak_by_itself(spark):
+    documents = frame(spark, [(1, inside(TEMPLATE)), (2, inside(f"{TEMPLATE} {prose(105, 20)}"))])
+    flags = flag_contamination(documents, frame(spark, BENCHMARK, ITEMS), LeakSettings(templates=(TEMPLATE.upper(),)))
+    assert bag(flags.select("doc_id", "item_id", "similarity")) == bag([(1, None, None), (2, 105, 1.0)])
+
+
 def test_clean_rows_stay_whole_and_a_short_item_must_be_there_whole(spark):
     rows = [(1, inside(prose(5, 6))), (1, inside(prose(5, 5))), (None, None), (None, None)]
     documents = with_clashes(frame(spark, rows), "item_id")
