@@ -98,15 +98,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot. Shards are balanced by bytes, so none has a fixed place once more are added."""
-    checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
-    # A digest stands in for each text, since the layout needs no more than to tell texts apart.
-    records = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", record_bytes().alias("size"), checksum, F.hex(F.xxhash64(text_or_empty())).alias("text")
-    )
-    return assign_shards(materialize(records), F.col("size"), SHARDS).select(
+    return assign_shards(read_corpus_table(spark, data_dir, "documents"), record_bytes(), SHARDS).select(
         "doc_id",
-        "size",
-        "text_crc32",
+        record_bytes().alias("size"),
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
