@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import dropwhile
+from itertools import dropwhile, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,6 @@ from facetwire.llm.rows import pack, text_or_empty, unpack, use_small_batches
 MAX_LINK_SHARE = 0.5
 # How much a line counts for the element that holds it, and for the next ones around that.
 VOTES = (1.0, 0.6, 0.3)
-# A region takes in look-alike neighbours that have at least this part of its votes.
-SIBLING_SHARE = 0.2
 # A headline may stand this many lines before its region.
 HEADLINE_REACH = 3
 
@@ -120,13 +118,35 @@ def _content_regions(lines: list[Line], dense_chars: np.ndarray) -> list[Element
     if not votes:
         return []
 
-    best, most = votes.most_common(1)[0]
+    best, _ = votes.most_common(1)[0]
     if best.article and best.article.tag == "article":
         return [best.article]
-    if best.tag != "section" and not best.classes:
-        return [best]
-    alike = (other for other in votes if _kind(other) == _kind(best) and votes[other] >= SIBLING_SHARE * most)
-    return sorted(alike, key=lambda other: other.first)
+    return _with_siblings(lines, best, dense_chars > 0)
+
+
+def _with_siblings(lines: list[Line], region: Element, dense: np.ndarray) -> list[Element]:
+    """A region and the siblings of its kind that hold dense text, however little or deep, in page order.
+
+    Elements without a class look alike whatever they hold, so among those the article ends at a thread
+    of remarks: a sibling that has no text of its own, but several containers with text.
+    """
+    with_text: set[Element] = set()
+    for index in np.flatnonzero(dense):
+        element = lines[index].block
+        while element and element not in with_text:
+            with_text.add(element)
+            element = element.parent
+    alike = sorted((other for other in with_text if _kind(other) == _kind(region)), key=lambda other: other.first)
+    if region.tag == "section" or region.classes:
+        return alike
+
+    def continues(other: Element) -> bool:
+        holders = {_holder(lines[index].block) for index in range(other.first, other.stop) if dense[index]}
+        return other in holders or len(holders) == 1
+
+    place = alike.index(region)
+    before, after = (list(takewhile(continues, side)) for side in (reversed(alike[:place]), alike[place + 1 :]))
+    return [*reversed(before), region, *after]
 
 
 def _holder(block: Element) -> Element:

@@ -44,6 +44,14 @@ def test_the_whole_article_and_nothing_else_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("part", ["<section>{}</section>", '<div class="part">{}</div>', "<div>{}</div>"])
+@pytest.mark.parametrize("closing", ["<p>{}</p>", "{}", "<div><div><div><p>{}</p></div></div></div>"])
+def test_short_parts_of_an_article_are_kept_beside_a_long_one(part, closing):
+    first, *middle, last = blocks = [prose(number, 85) for number in range(12)]
+    parts = f"<p>{first}</p>", "".join(f"<p>{block}</p>" for block in middle), closing.format(last)
+    assert main_text(f"{LINKS}<main>{''.join(map(part.format, parts))}</main>{SMALL_PRINT}").split("\n") == blocks
+
+
 def test_references_are_decoded_and_spaces_collapsed():
     html = "<p> Fish\n &amp;amp;\t<b>ch</b>ips&nbsp;&#8364;5 <!-- x --><span hidden>no</span>&lt;p&gt; </p>"
     assert main_text(html) == "Fish &amp; chips €5 <p>"
