@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from facetwire.llm.rows import text_or_empty
 from facetwire.operators.ranking import rank_all
+from facetwire.operators.skew import Lookup
+from facetwire.scratch import materialize
 
-MESSAGE_SPANS = "array<struct<role string, name string, start int, end int, trained boolean>>"
+# About what the markers, the header and the span of a message add to its text.
+MESSAGE_BYTES = 64
+# A file writer holds a hundred rows or more before it looks at their size, so the examples of
+# conversations over LONG_BYTES are dealt out to tasks that each render about TASK_BYTES.
+LONG_BYTES = 256 * 1024
+TASK_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -41,35 +48,39 @@ def rotate_perspectives(
     speaker: str = "speaker",
     narrators: Sequence[str] = ("system",),
     template: ChatTemplate = ChatTemplate(),
-    turns_per_part: int = 512,
+    turns_per_part: int | None = None,
+    bytes_per_part: int = 8 * 1024 * 1024,
 ) -> DataFrame:
-    """One example per `conv_id`, `part` and `perspective`, from rows of `conv_id`, `turn`, speaker and `text`.
+    """The whole dialogue per `conv_id` and `perspective`, from rows of `conv_id`, `turn`, speaker and `text`.
 
     `text` is the rendered dialogue. `messages` gives each turn's role, name, whether it is trained,
     and the `start` and `end` of its content and closing marker, in code points from 0. `loss_spans`
     is the mask: the spans of the trained turns. `narrators` speak as the system in every perspective.
 
-    A longer conversation continues in further parts, each rendered for those who speak in it, so no
-    row or task grows with a conversation. Turns are ordered by number, speaker and text, null last,
-    and a repeated row is a repeated message. Null text is empty. A null speaker is a user without a
-    name or a perspective. A part without participants is rendered once, with a null perspective and
-    an empty mask. Rows with a null `conv_id` form one conversation. Other columns are ignored.
+    An example is one row, with `part` 0. If it outgrows `bytes_per_part`, or a given `turns_per_part`,
+    it is stored in several rows, sized by its average turn. Every participant gets every part and no
+    part repeats earlier turns, so a perspective's texts, joined in the order of `part`, are exactly
+    the whole example. Spans count from the start of their own row.
+
+    Turns are ordered by number, speaker and text, null last, and a repeated row is a repeated message.
+    Null text is empty. A null speaker is a user without a name or a perspective. A conversation without
+    participants is rendered once, with a null perspective and an empty mask. Rows with a null `conv_id`
+    form one conversation. Other columns are ignored.
     """
-    if turns_per_part < 1:
+    if turns_per_part is not None and turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
+    if bytes_per_part < 1:
+        raise ValueError("a part needs at least one byte")
     content = template.defused(text_or_empty()).alias("text")
-    said = turns.select("conv_id", "turn", F.col(speaker).cast("string").alias("speaker"), content)
-    ranked = rank_all(said, ["conv_id"], [F.asc_nulls_last(name) for name in ("turn", "speaker", "text")])
-    narrates = F.coalesce(F.col("speaker").isin(list(narrators)), F.lit(False))
-    parts = ranked.groupBy("conv_id", F.floor((F.col("rank") - 1) / turns_per_part).cast("int").alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "speaker", narrates.alias("narrates"), "text"))).alias("turns"),
-        F.collect_set(F.when(~narrates, F.col("speaker"))).alias("participants"),
-    )
-    views = parts.withColumn("perspective", F.explode_outer("participants"))
+    # Inside a struct, a null id joins like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    said = turns.select(conversation, "turn", F.col(speaker).cast("string").alias("speaker"), content)
+    said = said.withColumn("narrates", F.coalesce(F.col("speaker").isin(list(narrators)), F.lit(False)))
+    views = _views(said, turns_per_part, bytes_per_part)
     rendered = views.withColumn("rendered", F.transform("turns", lambda turn: _message(turn, template)))
     trained = F.filter("messages", lambda message: message["trained"])
     return rendered.withColumn("messages", _spans(F.col("rendered"))).select(
-        "conv_id",
+        "conversation.conv_id",
         "part",
         "perspective",
         F.array_join(F.col("rendered")["text"], "").alias("text"),
@@ -80,6 +91,46 @@ def rotate_perspectives(
     )
 
 
+def _views(said: DataFrame, turns_per_part: int | None, bytes_per_part: int) -> DataFrame:
+    """The `turns` of every `part` of a `conversation`, once for each `perspective` on that conversation."""
+    long = materialize(_long_conversations(said, turns_per_part, bytes_per_part))
+    lookup = Lookup.measure(said, long, ["conversation"])
+    sized = lookup.join(said, long.select("conversation", "part_turns"), "left")
+    short_parts = _parts(sized.where(F.isnull("part_turns")))
+    # Someone who is silent in one part still sees it, so the participants are those of the whole conversation.
+    long_parts = lookup.join(_parts(sized.where(F.isnotnull("part_turns"))).drop("participants"), long)
+    view = "conversation", "part", "turns", F.explode_outer("participants").alias("perspective")
+    tasks = 1 + (long.agg(F.sum("rendered_bytes")).first()[0] or 0) // TASK_BYTES
+    long_views = long_parts.select(*view).repartition(tasks, "conversation", "part", "perspective")
+    return short_parts.select(*view).unionByName(long_views)
+
+
+def _long_conversations(said: DataFrame, turns_per_part: int | None, bytes_per_part: int) -> DataFrame:
+    """The conversations that need large rows or several, with the `part_turns` that fit in one."""
+    measured = said.groupBy("conversation").agg(
+        F.count("*").alias("n"), F.sum(F.octet_length("text") + MESSAGE_BYTES).alias("size"), _participants()
+    )
+    fitting = F.greatest(F.floor(F.col("n") * (bytes_per_part / F.col("size"))), F.lit(1))
+    part_turns = F.least(fitting, F.lit(turns_per_part))
+    rendered_bytes = F.col("size") * F.greatest(F.size("participants"), F.lit(1))
+    return measured.where((F.col("size") > LONG_BYTES) | (F.col("n") > part_turns)).select(
+        "conversation", "participants", part_turns.alias("part_turns"), rendered_bytes.alias("rendered_bytes")
+    )
+
+
+def _parts(said: DataFrame) -> DataFrame:
+    """The ordered `turns` of each `part`, and who speaks in it. With null `part_turns` there is one part."""
+    ranked = rank_all(said, ["conversation"], [F.asc_nulls_last(name) for name in ("turn", "speaker", "text")])
+    part = F.coalesce(F.floor((F.col("rank") - 1) / F.col("part_turns")), F.lit(0))
+    return ranked.groupBy("conversation", part.cast("int").alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "speaker", "narrates", "text"))).alias("turns"), _participants()
+    )
+
+
+def _participants() -> Column:
+    return F.collect_set(F.when(~F.col("narrates"), F.col("speaker"))).alias("participants")
+
+
 def _message(turn: Column, template: ChatTemplate) -> Column:
     """A turn as the row's `perspective` sees it."""
     own = F.coalesce(turn["speaker"] == F.col("perspective"), F.lit(False))
@@ -96,15 +147,24 @@ def _message(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _spans(messages: Column) -> Column:
-    def append(spans: Column, message: Column) -> Column:
-        offset = F.coalesce(F.try_element_at(spans, F.lit(-1))["end"] + 1, F.lit(0))
-        span = F.struct(
+    def span(message: Column, upto: Column) -> Column:
+        return F.struct(
             message["role"].alias("role"),
             message["name"].alias("name"),
-            (offset + message["header_length"]).alias("start"),
-            (offset + F.char_length(message["text"]) - 1).alias("end"),
+            (upto - F.char_length(message["text"]) + message["header_length"]).alias("start"),
+            (upto - 1).alias("end"),
             message["trained"].alias("trained"),
         )
-        return F.concat(spans, F.array(span))
 
-    return F.aggregate(messages, F.array().cast(MESSAGE_SPANS), append)
+    lengths = F.transform(messages, lambda message: F.char_length(message["text"]))
+    return F.zip_with(messages, _running_totals(lengths), span)
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Adds at distances of 1, 2, 4 and so on, since appending totals one by one would copy the array each time."""
+
+    def add_earlier(totals: Column, power: Column) -> Column:
+        distance = F.pow(2, power).cast("int")
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - distance), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(numbers)).cast("int")), numbers, add_earlier)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from facetwire.llm.chat import ChatTemplate, rotate_perspectives
 from tests.llm.corpus import frame, plan_of, prose, records, with_clashes
 
@@ -20,6 +22,18 @@ def trained(example: dict) -> list[str]:
     return [example["text"][span["start"] : span["end"]].removesuffix("<|im_end|>") for span in example["loss_spans"]]
 
 
+def meeting(length: int) -> list[tuple]:
+    """Made-up turns of two regulars, after a system prompt and between two guests who speak once each."""
+    regulars = [(("ada", "bo")[turn % 2], f"🍵 {turn}") for turn in range(length - 3)]
+    dialogue = [("system", "Be brief."), ("early", "Hello."), *regulars, ("late", "Bye.")]
+    return [(turn, *said) for turn, said in enumerate(dialogue)]
+
+
+def seen_by(perspective: str, dialogue: list[tuple]) -> str:
+    roles = {"system": "system", perspective: "assistant"}
+    return "".join(f"<|im_start|>{roles.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for _, who, text in dialogue)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     dialogue = [("system", "Be brief."), ("ada", "Tea 🍵?"), ("bo", "Yes."), ("Cy Oru", "No."), ("ada", "Ok")]
     found = examples(spark, [(1, turn, *said) for turn, said in enumerate(dialogue)][::-1])
@@ -64,5 +78,33 @@ def test_a_huge_conversation_continues_in_parts_and_loses_no_turn(spark, as_if_l
     assert sorted(int(text) for example in found.values() for text in trained(example)) == list(range(101))
 
 
+@pytest.mark.parametrize("length", [513, 5000])
+def test_a_long_dialogue_is_one_whole_example_for_each_participant(spark, either_size, length):
+    dialogue = meeting(length)
+    found = examples(spark, [(1, *turn) for turn in dialogue])
+    assert set(found) == {(1, 0, who) for who in ("early", "ada", "bo", "late")}
+    for (*_, perspective), example in found.items():
+        assert example["text"] == seen_by(perspective, dialogue)
+        assert trained(example) == [text for _, who, text in dialogue if who == perspective]
+        contents = [example["text"][message["start"] : message["end"]] for message in example["messages"]]
+        assert contents == [f"{text}<|im_end|>" for *_, text in dialogue]
+
+
+@pytest.mark.parametrize("limit", [{"turns_per_part": 8}, {"bytes_per_part": 600}], ids=["turns", "bytes"])
+def test_parts_add_up_to_the_whole_dialogue_even_for_a_silent_participant(spark, either_size, limit):
+    dialogue = meeting(30)
+    rows = [(conv_id, *turn) for conv_id in (1, None) for turn in dialogue]
+    rows += [(2, turn, "system", text) for turn, _, text in dialogue] + [(3, 0, "cy", "Hi.")]
+    found = examples(spark, rows, **limit)
+    views = [(conv_id, who) for conv_id in (1, None) for who in ("early", "ada", "bo", "late")]
+    divided = {(conv_id, part, who) for conv_id, who in (*views, (2, None)) for part in range(4)}
+    assert set(found) == divided | {(3, 0, "cy")}
+    for conv_id, perspective in views:
+        parts = [found[conv_id, part, perspective] for part in range(4)]
+        assert "".join(part["text"] for part in parts) == seen_by(perspective, dialogue)
+        own_turns = [text for _, who, text in dialogue if who == perspective]
+        assert [text for part in parts for text in trained(part)] == own_turns
+
+
 def test_an_empty_table_has_no_examples(spark):
     assert examples(spark, []) == {}
