@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from facetwire import folders
 from facetwire.operators.ranking import latest_per_key
+from facetwire.operators.skew import lookup
 
 COMPACT_AFTER = 32
 
@@ -97,8 +98,12 @@ class UpsertTable:
             self._snapshots.write(self.read(before=number + 1).withColumnRenamed("commit", "_written_in"), number)
         return number
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or before a commit. Each row carries the `commit` that last wrote it."""
+    def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
+        """The table now, or before a commit. Each row carries the `commit` that last wrote it.
+
+        `within` holds the wanted values of some key columns. Other rows are then dropped before
+        their versions are compared.
+        """
         newest = self._changes.last(before) or 0
         saved = next(filter(self._snapshots.has, range(newest, 0, -1)), -1)
         later = list(filter(self._changes.has, range(saved + 1, newest + 1)))
@@ -107,7 +112,10 @@ class UpsertTable:
         else:
             base = self._snapshots.read([saved]).drop("commit").withColumnRenamed("_written_in", "commit")
         if not later:
-            return base
+            return base if within is None else lookup(base, within, within.columns, "left_semi")
         changed = self._changes.read(later)
+        if within is not None:
+            versions = lookup(base.unionByName(changed), within, within.columns, "left_semi")
+            return latest_per_key(versions, self.keys, ["commit"])
         newest = changed if len(later) == 1 else latest_per_key(changed, self.keys, ["commit"])
         return newest.unionByName(base.join(changed.select(*self.keys), self.keys, "left_anti"))

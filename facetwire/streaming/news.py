@@ -24,7 +24,6 @@ from facetwire.operators.keywords import (
     tweet_identities,
 )
 from facetwire.operators.posts import with_link
-from facetwire.operators.skew import lookup
 from facetwire.scratch import discard, materialize, temporary_tables
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.lines import bad_lines, good_lines
@@ -88,33 +87,41 @@ class KeywordAlerts(StreamingJob):
         posts, lines = tweet_identities(tweets), news_lines.select("line")
         if watch_list.is_inline:
             # A short list can be sought in the stream itself, so only matches need remembering.
-            posts = watch_list.mentioning(posts, "text", wildcards=True).drop("words")
-            lines = watch_list.mentioning(lines, "line", wildcards=False).drop("words")
+            posts, lines = self._mentioning(watch_list, posts, lines)
         both = posts.unionByName(lines, allowMissingColumns=True)
-        unseen = first_arrivals(both.withColumn("key", digest(*both.columns)), ["key"])
+        unseen = first_arrivals(both.withColumn("key", digest(*TWEET_IDENTITY, "line")), ["key"])
         return [self._for_each_batch(unseen, partial(self._match, watch_list))]
 
+    @staticmethod
+    def _mentioning(watch_list: WatchList, posts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (
+            watch_list.mentioning(posts, "text", wildcards=True),
+            watch_list.mentioning(lines, "line", wildcards=False),
+        )
+
     def _match(self, watch_list: WatchList, unseen: DataFrame, batch: int) -> None:
         with temporary_tables():
-            rows = materialize(unseen)
-            found = as_items(
-                watch_list.mentioning(rows.select(*TWEET_IDENTITY).dropna(subset="text"), "text", wildcards=True),
-                parse_matches(watch_list.mentioning(rows.select("line").dropna(), "line", wildcards=False)),
-            )
-            self._alert(self.items.write(per_word(found), batch), batch)
+            rows = materialize(unseen.drop("key"))
+            posts = rows.where(F.col("text").isNotNull()).drop("line")
+            lines = rows.where(F.col("line").isNotNull()).drop(*TWEET_IDENTITY)
+            if not watch_list.is_inline:
+                posts, lines = self._mentioning(watch_list, posts, lines)
+            self._alert(self.items.write(per_word(as_items(posts, parse_matches(lines))), batch), batch)
 
     def _alert(self, items: DataFrame, batch: int) -> None:
         """Add new items to the counts per source, and sum those again for the words and days that changed."""
         counts, keys = self.by_source, self.table.keys
         sums = [F.sum(name).alias(name) for name in ("n_tweets", "n_news")]
-        changed = added = dated(items).fillna("", ["source"]).groupBy(*counts.keys).agg(*origin_counts())
+        added = dated(items).fillna("", ["source"]).groupBy(*counts.keys).agg(*origin_counts())
+        current = added.withColumn("commit", F.lit(batch))
         if counts.exists(before=batch):
-            earlier = counts.read(before=batch).drop("commit").join(added, counts.keys, "left_semi")
-            changed = added.unionByName(earlier).groupBy(*counts.keys).agg(*sums)
-        counts.upsert(changed, batch)
+            earlier = counts.read(before=batch, within=materialize(added.select(*keys).distinct()))
+            current = current.unionByName(earlier).groupBy(*counts.keys).agg(*sums, F.max("commit").alias("commit"))
+        # Every source of the batch's words and days, which is all that either table needs.
+        current = materialize(current)
+        counts.upsert(current.where(F.col("commit") == batch), batch)
 
-        affected = lookup(counts.read(before=batch + 1), added.select(*keys).distinct(), keys, "left_semi")
-        totals = affected.groupBy(*keys).agg(*sums, F.count_if(F.col("source") != "").alias("n_sources"))
+        totals = current.groupBy(*keys).agg(*sums, F.count_if(F.col("source") != "").alias("n_sources"))
         self.table.upsert(totals.where(F.col("n_tweets") + F.col("n_news") >= MIN_COUNT), batch)
 
     def read(self) -> DataFrame:

@@ -40,6 +40,17 @@ def test_upserts_read_the_same_before_and_after_snapshots(spark, tmp_path, monke
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
 
 
+def test_a_part_of_a_table_is_read_with_one_scan_of_each_commit(spark, tmp_path, monkeypatch, capsys, either_size):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 3)
+    stored = UpsertTable(spark, str(tmp_path), ["odd", "id"])
+    wanted = spark.range(1, 2).toDF("odd")
+    for number in range(6):
+        stored.upsert(spark.range(number, number + 3).select((F.col("id") % 2).alias("odd"), "id"))
+        assert bag(stored.read(within=wanted)) == bag(stored.read().where("odd = 1"))
+    stored.read(within=wanted).explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+
+
 def test_a_batch_does_not_list_the_commits_before_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
     stored = UpsertTable(spark, str(tmp_path), ["id"])

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from facetwire.functions.dates import utc_day
 from facetwire.operators.facets import HASHTAGS, MENTIONS, USERS, count_tweet_facets
-from facetwire.operators.keywords import word_table
+from facetwire.operators.keywords import WatchList, word_table
 from facetwire.operators.posts import latest_profiles
 from facetwire.operators.ranking import by_count, top_k
 from facetwire.scratch import shared_folder
+from facetwire.sinks.commits import UpsertTable
 from facetwire.sources.tables import read_table
 from facetwire.sources.tweet_archive import decode_tweets
 from facetwire.streaming.base import OutOfOrderError, StreamingJob, thinned, wait_for
@@ -176,6 +177,38 @@ def test_an_alert_adds_up_both_streams_and_counts_each_item_once(spark, arriving
     assert Counter(row.origin for row in job.items.read().collect()) == {"tweet": 3, "rss": 2}
 
 
+def test_alerts_search_each_text_once_and_read_their_counts_once_per_batch(spark, arriving, tmp_path):
+    tweets = arriving("tweets", *([tweet(n, text="on the tram")] for n in range(3)))
+    news = arriving("rss_lines", [(item(), march(1))])
+    job = KeywordAlerts(spark, f"{tmp_path}/out")
+    with (
+        patch.object(WatchList, "mentioning", autospec=True, side_effect=WatchList.mentioning) as searches,
+        patch.object(UpsertTable, "read", autospec=True, side_effect=UpsertTable.read) as reads,
+    ):
+        wait_for(job.start(tweets, news, word_table(spark, ["tram"])))
+    assert [call.args[2] for call in searches.call_args_list] == ["text", "line"]
+    assert [call.kwargs["before"] for call in reads.call_args_list] == [1, 2]
+    assert bag(job.read()) == bag([("tram", march(1), 3, 1, 2)])
+
+
+def test_alerts_survive_odd_rows_and_rewrite_only_what_changed(spark, arriving, tmp_path, either_size):
+    # The texts, the damaged lines and the time before the year 1 are made up.
+    riding = partial(tweet, text="on the tram")
+    tweets = arriving(
+        "tweets",
+        [riding(1), riding(1), riding(2, by="bex"), riding(3, 2), riding(4, 3), riding(5, 3), tweet(6)],
+        [riding(1), tweet(7, text="")],
+        [riding(1, text="off the tram"), riding(8, 2, author=None), riding(9, created_at=-(10**14))],
+    )
+    news = arriving("rss_lines", [(line, march(1)) for line in (item(rss_source=""), "<item>tram", "", None)])
+    job = KeywordAlerts(spark, f"{tmp_path}/out")
+    wait_for(job.start(tweets, news, word_table(spark, ["tram"])))
+    alerts = [(march(1), 3, 1, 2, 2), (march(2), 2, 0, 1, 2), (march(3), 2, 0, 1, 0)]
+    assert bag(job.table.read().drop("word")) == bag(alerts)
+    sources = job.by_source.read().where(F.col("day") == march(1)).select("source", "commit")
+    assert bag(sources) == bag([("twitter/alda", 2), ("twitter/bex", 0), ("", 0)])
+
+
 def test_rows_behind_the_watermark_are_an_error(spark, arriving, tmp_path):
     stream = arriving("tweets", [tweet(1, 20)], [tweet(2, 20)], [tweet(3, 1)])
     with pytest.raises(OutOfOrderError, match="1 row"):
