period_rerun_replace: count each period after a single shuffle

Symptom: Each run shuffled its posts to remove repeats, which scattered every period over all tasks, and then shuffled about eleven partial counts per post to bring the periods together again.
Evidence: the profiler on 0.06 GB: 537 MB of shuffle written and 537 MB read, 293 MB of it partial counts; 714 CPU seconds a GB, 103 MB in the largest task, 3,698,588 rows read.
Fix: Partition by report and day once, so that one stage removes repeats and counts. The number of tasks follows the measured rows. Oversized periods, and runs too small to give each core a task, keep the two shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 724 -> 792 s, shuffle 5.18 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 2.27 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 445 -> 277 MB; at 6 GB of input CPU 3111 -> 2584 s, shuffle 33.14 -> 16.11 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 13.43 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 508 -> 382 MB; with hot keys, at 1 GB of input CPU 742 -> 721 s, shuffle 5.18 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 2.27 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 445 -> 277 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Sequence
 from itertools import batched
 
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 
 from facetwire.functions.dates import day_start, utc_day
 from facetwire.operators.facets import MIN_COUNT, TWEETS_BY_DAY, count_tweet_facets
-from facetwire.operators.skew import lookup
+from facetwire.operators.skew import Lookup, lookup
 from facetwire.scratch import discard, materialize
+from facetwire.session import ROWS_PER_TASK, shuffle_tasks, size_limit
 from facetwire.sinks.commits import COMPACT_AFTER, Commits
 from facetwire.sinks.partitions import PartitionedTable
 
 DAYS_PER_STEP = 31
+# A task that counts whole periods does the work of two stages, so it gets only a part of the usual share of rows.
+TASKS_PER_SHARE = 4
+# Fewer rows are not worth a task and a file of their own.
+MIN_TASK_ROWS = 10_000
 LEDGER = "report string, file_day date, n_rows bigint, n_posts bigint, n_facet_rows bigint, n_total bigint"
 
 
@@ -43,16 +49,18 @@ class PeriodFacets:
         """
         dated = tweets.withColumn("day", utc_day("created_at"))
         if arrived is None:
-            periods = dated.select(*self.KEYS).distinct()
+            sizes = self._sizes(dated)
+            periods = sizes.select(*self.KEYS)
         else:
             periods = materialize(arrived.select("report", utc_day("created_at").alias("day")).distinct())
             # As a plain bound on the stored column, the first day lets the scan skip older files.
             since = periods.agg(day_start(F.min("day"))).first()[0]
             dated = lookup(dated.where(F.col("created_at") >= F.lit(since)), periods, self.KEYS, "left_semi")
+            sizes = self._sizes(dated)
         run = len(self._periods.numbers()) + 1
-        self._facets.write(count_tweet_facets(dated, self.KEYS).sortWithinPartitions("day", "report"), run)
+        self._facets.write(self._count(dated, sizes).sortWithinPartitions("day", "report"), run)
         self._periods.write(periods, run)
-        discard(periods)
+        discard(periods, sizes)
         if run - max(self._snapshots.numbers(), default=0) >= self._compact_after:
             self._snapshots.write(self.read(), run)
         return run
@@ -69,6 +77,33 @@ class PeriodFacets:
         newer = current.select(*self.KEYS, "facet", "item", "n", F.col("commit").cast("int").alias("run"))
         return newer.unionByName(lookup(snapshot, last_runs, self.KEYS, "left_anti")) if saved else newer
 
+    def _sizes(self, dated: DataFrame) -> DataFrame:
+        return materialize(dated.groupBy(*self.KEYS).agg(F.count("*").alias("n_rows")))
+
+    def _count(self, dated: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Send each period whole to one task, which removes its repeats and counts it without another shuffle.
+
+        Rows stay spread, at the price of a second shuffle, if their period has more of them than a
+        task should get, or if the whole run has too few to give each core a task.
+        """
+        spark = dated.sparkSession
+        total, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).fillna(0).first()
+        share = total / (TASKS_PER_SHARE * shuffle_tasks(spark))
+        per_task = min(size_limit(spark, ROWS_PER_TASK), max(MIN_TASK_ROWS, share))
+        tasks = math.ceil(total / per_task)
+        if tasks < spark.sparkContext.defaultParallelism:
+            return count_tweet_facets(dated, self.KEYS)
+        if largest <= per_task:
+            return count_tweet_facets(dated.repartition(tasks, *self.KEYS), self.KEYS)
+
+        # There are fewer such periods than tasks. Their hash also matches where a key is null.
+        period = F.xxhash64(*self.KEYS).alias("_period")
+        rows, oversized = dated.select("*", period), sizes.where(F.col("n_rows") > per_task).select(period)
+        by_period = Lookup.measure(rows, oversized, ["_period"])
+        small = by_period.join(rows, oversized, "left_anti").repartition(tasks, *self.KEYS)
+        large = by_period.join(rows, oversized, "left_semi")
+        return count_tweet_facets(small, self.KEYS).unionByName(count_tweet_facets(large, self.KEYS))
+
 
 class Backfill:
     """Facets of every daily file, written some days at a time, with a ledger of the finished days.

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from unittest.mock import patch
 
 import pytest
 
 from facetwire.analytics.quality import MalformedLineError, line_audit
+from facetwire.functions.dates import utc_day
 from facetwire.jobs import merge
 from facetwire.jobs.compaction import LostLinesError, PackedArchives
 from facetwire.jobs.daily_facets import Backfill, PeriodFacets
 from facetwire.jobs.deletions import RetainedTweets
 from facetwire.jobs.ingest import ingest_news, ingest_tweets
 from facetwire.operators.facets import count_tweet_facets
+from facetwire.session import ROWS_PER_TASK
 from facetwire.sinks.commits import Commits, UpsertTable
 from facetwire.sources.tables import read_table
 from tests.builders import (
@@ -23,6 +26,7 @@ from tests.builders import (
     json_line,
     march,
     profile,
+    settings,
     stop_at,
     table,
     tweet,
@@ -154,6 +158,42 @@ def test_late_tweets_replace_only_their_periods(spark, tmp_path, either_size):
     assert bag(users) == bag([*untouched, ("a", march(2), 3, 2)])
 
 
+def small_periods(spark) -> list[dict]:
+    """For each core, a period of four rows, of which one is a repeat."""
+    days = range(10, 10 + spark.sparkContext.defaultParallelism)
+    return [tweet(n % 3, day, text="on the tram") for day in days for n in range(4)]
+
+
+def test_periods_are_counted_in_one_shuffle(spark, tmp_path, capsys):
+    with (
+        settings(spark, {ROWS_PER_TASK: 4}),
+        patch.object(Commits, "write", autospec=True, side_effect=Commits.write) as writes,
+    ):
+        PeriodFacets(spark, str(tmp_path)).refresh(table(spark, "tweets", small_periods(spark)))
+    writes.call_args_list[0].args[1].explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", capsys.readouterr().out) == [PeriodFacets.KEYS]
+
+
+def test_oversized_periods_stay_spread_and_odd_rows_count_as_usual(spark, tmp_path, either_size):
+    # The texts and the missing reports and times are made up.
+    large = [tweet(n % 3, text="tram tram", report=report) for report in ("a", None) for n in range(9)]
+    small = [tweet(1, 2), tweet(1, 2), tweet(1, 2, text=""), tweet(2, 2, author=None, hashtag_entities=None)]
+    small += [tweet(1, created_at=None), tweet(2, created_at=None), *small_periods(spark)]
+    tweets, store = table(spark, "tweets", large + small), PeriodFacets(spark, str(tmp_path))
+    with (
+        settings(spark, {ROWS_PER_TASK: 4}),
+        patch("facetwire.jobs.daily_facets.discard"),
+        patch("facetwire.jobs.daily_facets.count_tweet_facets", wraps=count_tweet_facets) as counted,
+    ):
+        store.refresh(tweets)
+    assert [call.args[0].count() for call in counted.call_args_list] == [len(small), len(large)]
+
+    store.refresh(tweets.limit(0))
+    expected = count_tweet_facets(tweets.withColumn("day", utc_day("created_at")), PeriodFacets.KEYS)
+    assert bag(Commits(spark, f"{tmp_path}/facets").read().drop("commit")) == bag(expected)
+    assert bag(store.read().drop("run")) == bag(expected.dropna())
+
+
 def test_a_snapshot_spares_readers_the_runs_before_it(spark, tmp_path):
     store = PeriodFacets(spark, str(tmp_path), compact_after=2)
     for day, size in [(1, 2), (2, 2), (1, 3)]:
