@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facetwire.scratch import materialize
+from facetwire.scratch import discard, materialize
 from facetwire.sinks.partitions import PartitionedTable
 from facetwire.sources import lines as files
 from facetwire.sources.tweet_archive import with_report_and_day
@@ -33,7 +33,7 @@ class PackedArchives:
         self.table = PartitionedTable(spark, target, SCHEMA, ["archive", "month"], order=["report", "file_day"])
 
     def pack(self, tweet_source: str, news_source: str, month: str | None = None) -> DataFrame:
-        """Replace one month (yyyy-mm), or all that have files, and check the store against a second reading.
+        """Replace one month (yyyy-mm), or all that have files, and check the store against a separate reading.
 
         Returns `n_lines`, `n_bytes` and the sum of the lines' CRC-32 as `checksum` per daily file.
         """
@@ -47,11 +47,15 @@ class PackedArchives:
 
         lines = filed(tweet_lines, news_lines)
         months = filed(files.files_of(tweet_lines), files.files_of(news_lines)).select("archive", "month").distinct()
-        self.table.replace(lines, months)
+        # The reading for the check comes first, since it also tells which months need several tasks.
+        expected = materialize(_totals(lines))
+        self.table.replace(lines, months, counts=expected.withColumns({"month": _month(), "n_rows": F.col("n_lines")}))
 
         stored = materialize(_totals(self.table.read().join(F.broadcast(months), months.columns, "left_semi")))
-        both = stored.union(_totals(lines))
-        if differing := both.groupBy(*both.columns).count().where(F.col("count") != 2).first():
+        both = stored.union(expected)
+        differing = both.groupBy(*both.columns).count().where(F.col("count") != 2).first()
+        discard(expected)
+        if differing:
             raise LostLinesError(f"the store differs from {' '.join(str(differing[key]) for key in FILE_KEYS)}")
         return stored
 

@@ -37,18 +37,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= size_limit(table.sparkSession, BROADCAST_BYTES)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> dict[int, int]:
     """For the hash of each key with more rows than a task should get, the number of salts it needs.
 
     The answer is an estimate. It decides only how rows are spread over tasks, never which are kept.
+    The rows are not read if their `counts` are given: the keys and `n_rows`, in any number of parts.
     """
     if is_tiny(rows):
         return {}
     most, tasks = size_limit(rows.sparkSession, ROWS_PER_TASK), shuffle_tasks(rows.sparkSession)
     least = min(most, MIN_HOT_ROWS)
-    fraction = min(1.0, DRAWN_PER_HOT_KEY / least)
-    drawn = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    sizes = drawn.rollup("key").agg((F.count("*") / fraction).alias("size")).where(F.col("size") > least)
+    hashed = F.xxhash64(*keys).alias("key")
+    if counts is None:
+        fraction = min(1.0, DRAWN_PER_HOT_KEY / least)
+        measured, total = rows.select(hashed).sample(fraction, seed=0), F.count("*") / fraction
+    else:
+        measured, total = counts.select(hashed, "n_rows"), F.sum("n_rows")
+    sizes = measured.rollup("key").agg(total.alias("size")).where(F.col("size") > least)
     largest = dict(sizes.orderBy(F.desc("size"), "key").take(MAX_HOT_KEYS + 1))
 
     all_rows = largest.pop(None, 0)

@@ -40,9 +40,9 @@ def one_task_per_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism if is_tiny(rows) else shuffle_tasks(spark), *keys)
 
 
-def by_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def by_folder(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Shuffle rows so that a small folder becomes one file and a large one is written by many tasks."""
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, counts)
     if not hot:
         return one_task_per_folder(rows, keys)
     return with_salt(rows, keys, hot).hint("rebalance", *keys, "_salt").drop("_salt")
@@ -89,17 +89,20 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, scope: DataFrame) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame, counts: DataFrame | None = None) -> None:
         """Put `rows` in the place of the stored rows that match a row of `scope`.
 
         A scope may be finer than the partitions. The other rows of the partitions that it touches
         are then carried over; all remaining partitions are left as they are.
+
+        Finding the large partitions takes a reading of the rows, unless `counts` tells how many
+        each will hold, as for `hot_keys`.
         """
         rows = rows.select(*self.schema.names)
         partitions = scope.select(*(column for column in scope.columns if column in self.keys)).distinct()
         if partitions.columns != scope.columns and self.exists():
             rows = rows.unionByName(lookup(self._read_only(partitions), scope, scope.columns, "left_anti"))
-        grouped = (one_task_per_folder if self.one_file else by_folder)(rows, self.keys)
+        grouped = one_task_per_folder(rows, self.keys) if self.one_file else by_folder(rows, self.keys, counts)
         ordered = grouped.sortWithinPartitions(*self.keys, *self.order)
         overwrite_partitions(ordered, self.path, self.keys, partitions, "parquet")
 

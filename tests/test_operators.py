@@ -38,6 +38,12 @@ def test_only_a_key_beyond_its_fair_share_is_hot(spark):
         assert hot_keys(with_hot_key(spark, 600), ["key"]) == {}
 
 
+def test_known_counts_reveal_hot_keys_without_a_reading(spark):
+    counts = spark.createDataFrame([(0, 40_000), (0, 40_000), (1, 40_000), (None, 1)], "key bigint, n_rows bigint")
+    hot = hot_keys(failing(with_hot_key(spark, 600_000)), ["key"], counts)
+    assert list(hot) == [counts.select(F.xxhash64("key")).first()[0]]
+
+
 def test_tiny_inputs_are_not_read_for_measuring(spark):
     unreadable = failing(with_hot_key(spark, 600))
     assert Lookup.measure(unreadable, unreadable, ["key"]) == Lookup(["key"])

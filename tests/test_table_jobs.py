@@ -7,6 +7,7 @@ import zlib
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from facetwire.analytics.quality import MalformedLineError, line_audit
 from facetwire.functions.dates import utc_day
@@ -18,6 +19,7 @@ from facetwire.jobs.ingest import ingest_news, ingest_tweets
 from facetwire.operators.facets import count_tweet_facets
 from facetwire.session import ROWS_PER_TASK
 from facetwire.sinks.commits import Commits, UpsertTable
+from facetwire.sources.lines import read_lines
 from facetwire.sources.tables import read_table
 from tests.builders import (
     failing,
@@ -86,6 +88,25 @@ def test_packing_a_month_again_replaces_only_that_month_and_a_loss_is_an_error(s
         store.pack(*sources)
 
 
+def test_packing_reads_a_line_once_to_store_it_and_once_to_check_it(spark, tmp_path, either_size):
+    # The lines and the file that names no day are made up.
+    write_file(tmp_path / "tweets/searches/bikes/2024/03/01.json", ["", "{", "{"])
+    write_file(tmp_path / "tweets/searches/bikes/2024/03/01.2.json.gz", ["{"] * 4)
+    write_file(tmp_path / "news/2024/04/02.gz", [])
+    write_file(tmp_path / "news/stray.xml", [""])
+    n_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda line: n_read.add(1) is None, "boolean").asNondeterministic()
+
+    def tallied_lines(*arguments, **options):
+        return read_lines(*arguments, **options).where(tally("line"))
+
+    with patch("facetwire.sources.lines.read_lines", tallied_lines):
+        packed = PackedArchives(spark, f"{tmp_path}/out").pack(f"{tmp_path}/tweets", f"{tmp_path}/news")
+    of_tweets = ("tweets", "searches/bikes", march(1), 7, 6, 6 * zlib.crc32(b"{"))
+    assert bag(packed) == bag([of_tweets, ("rss", "", None, 1, 0, 0)])
+    assert n_read.value == 2 * 8
+
+
 def test_a_withdrawn_tweet_leaves_the_table_and_never_comes_back(spark, tmp_path):
     def delivery(day: int, *lines: str):
         return table(spark, "tweet_lines", [(line, "searches/bikes", march(day)) for line in lines])
